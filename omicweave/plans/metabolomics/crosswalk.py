@@ -26,9 +26,9 @@ _DUMP_COLUMNS = {"structure": "structure_text", "type": "structure_type"}
 def extract_crosswalk(structures: DataFrame) -> DataFrame:
     """One pair per InChIKey row of a structures table. A missing key stays, as null."""
     kind = F.col("structure_type")
-    # The plain test is pushed down to the source. Databases may ignore case or trailing spaces, so
-    # Spark then compares the bytes.
-    is_key = (kind == INCHIKEY_TYPE) & (kind.cast("binary") == F.lit(INCHIKEY_TYPE.encode()))
+    # Databases may ignore case or trailing spaces. Only the prefix test is pushed down to them, and
+    # Spark compares the bytes itself.
+    is_key = kind.startswith(INCHIKEY_TYPE) & (kind.cast("binary") == F.lit(INCHIKEY_TYPE.encode()))
     return (
         structures.withColumnsRenamed(_DUMP_COLUMNS)
         .where(is_key)
