@@ -34,8 +34,3 @@ def is_finite(number: ColumnOrName) -> Column:
 def is_measured(intensity: ColumnOrName) -> Column:
     """Whether an intensity is a real signal: finite and above zero. Null for null."""
     return to_column(intensity).between(math.ulp(0.0), sys.float_info.max)
-
-
-def measured_only(intensities: ColumnOrName) -> Column:
-    """An array of intensities with null in place of everything that isn't a real signal."""
-    return F.transform(intensities, lambda value: F.when(is_measured(value), value))

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 from itertools import groupby
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from omicweave.graph.merge import resolve_endpoints, rows_of
 from omicweave.graph.model import ImportView
 from omicweave.graph.schema import GraphSchema
 from omicweave.graph.store import GraphStore
+from omicweave.session import run_together
 from omicweave.sources.records import from_records
 
 logger = logging.getLogger(__name__)
@@ -89,20 +91,23 @@ def _apply_together(store: GraphStore, rows: ImportView, load_no: int, deliverie
     accepted = {delivery.file_name for delivery in deliveries if delivery.status == "loaded"}
     node_tables = [spec for spec in schema.nodes if spec.file_name in accepted]
     edge_tables = [spec for spec in schema.edges if spec.file_name in accepted]
-    node_rows = rows_of(rows.node_rows, node_tables).where(f"load_no = {load_no}")
-    edge_rows = rows_of(rows.edge_rows, edge_tables).where(f"load_no = {load_no}")
-    load = store.prepare(schema, node_rows if node_tables else None, edge_rows if edge_tables else None)
+    node_rows, edge_rows = (frame.where(f"load_no = {load_no}") for frame in (rows.node_rows, rows.edge_rows))
 
-    n_resolved = {spec.file_name: 0 for spec in edge_tables}
+    load, n_resolved = store.begin(schema), {spec.file_name: 0 for spec in edge_tables}
+    if node_tables:
+        load = store.add_nodes(load, node_rows, node_tables)
     if edge_tables:
         resolved = resolve_endpoints(edge_rows, edge_tables, store.view(load.manifest).node_rows)
-        n_resolved.update(resolved.groupBy("file_name").count().collect())
+        add_edges = partial(store.add_edges, load, edge_rows, edge_tables)
+        load, counts = run_together(store.spark, [add_edges, resolved.groupBy("file_name").count().collect])
+        n_resolved.update(counts)
+    added = store.count_added(load)
 
     def outcome(delivery: Delivery) -> Delivery:
         if delivery.status == "refused":
             logger.warning("Refused %s of load %d: a row has no key", delivery.file_name, load_no)
             return delivery
-        n_added = load.n_added[delivery.file_name]
+        n_added = added[delivery.file_name]
         n_usable = n_resolved.get(delivery.file_name, delivery.n_rows)
         return replace(delivery, n_added=n_added, n_dangling=delivery.n_rows - n_usable, n_known=n_usable - n_added)
 

@@ -43,8 +43,14 @@ def merge_edges(
     order: str = "row_id",
 ) -> DataFrame:
     """One row per edge between ``nodes``: its keys and ``columns``, by default all properties."""
-    complete = rows.where("src_key IS NOT NULL AND dst_key IS NOT NULL")
-    return resolve_endpoints(_first_rows(complete, tables, EDGE_KEY, columns, order), tables, nodes)
+    return resolve_endpoints(first_pairs(rows, tables, columns, order), tables, nodes)
+
+
+def first_pairs(
+    rows: DataFrame, tables: Sequence[EdgeSpec], columns: Sequence[str] | None = None, order: str = "row_id"
+) -> DataFrame:
+    """Like ``merge_edges``, before asking whether the ends are nodes."""
+    return _first_rows(rows.where("src_key IS NOT NULL AND dst_key IS NOT NULL"), tables, EDGE_KEY, columns, order)
 
 
 def resolve_endpoints(rows: DataFrame, tables: Sequence[EdgeSpec], nodes: DataFrame) -> DataFrame:

@@ -9,24 +9,24 @@
 
 A load writes its new rows as a segment, then publishes a manifest that lists it. Readers follow the
 newest manifest, so they see all of a load or none, and the leftovers of a failed load do no harm.
-Files cover disjoint, sorted key ranges, so a lookup skips nearly all of a table on Parquet's own
-statistics. Run one load at a time per graph.
+Every file is sorted by key, so Parquet's own statistics and page index lead a lookup straight to the
+one page of each file that could hold the key. Run one load at a time per graph.
 """
 
 import json
 import logging
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from omicweave.functions.expressions import named
-from omicweave.graph.merge import merge_edges, merge_nodes, rows_of
+from omicweave.graph.merge import first_pairs, merge_nodes, resolve_endpoints, rows_of
 from omicweave.graph.model import PropertyGraph
-from omicweave.graph.schema import EDGE_KEY, NODE_KEY, ORIGIN, GraphSchema, TableSpec, properties_of
+from omicweave.graph.schema import EDGE_KEY, NODE_KEY, ORIGIN, EdgeSpec, GraphSchema, NodeSpec, properties_of
 from omicweave.operators.keyed import absent_from
 from omicweave.operators.reshape import union_all
 from omicweave.session import run_together
@@ -52,12 +52,17 @@ class Manifest:
 
 @dataclass(frozen=True)
 class Load:
-    """What a load wrote: new rows per file name, and node rows set aside for lack of a key."""
+    """A load: the version it leads to, the folders it wrote, and how many keyless node rows it set aside."""
 
     manifest: Manifest
-    n_added: dict[str, int] = field(default_factory=dict)
+    new_folders: Sequence[str] = ()
     n_rejected: int = 0
 
+    def including(self, folder: str) -> "Load":
+        """The same load with one more folder."""
+        manifest = replace(self.manifest, folders=[*self.manifest.folders, folder])
+        return replace(self, manifest=manifest, new_folders=[*self.new_folders, folder])
+
 
 class GraphStore:
     """A folder that holds any number of graphs, each under its own name."""
@@ -93,6 +98,12 @@ class GraphStore:
         nodes = self._read(manifest, "nodes", schema.node_layout())
         return PropertyGraph(schema, nodes, self._read(manifest, "edges", schema.edge_layout()))
 
+    def count_added(self, load: Load) -> dict[str, int]:
+        """How many nodes or edges a load added, for each file name of its graph."""
+        added = self.view(replace(load.manifest, folders=load.new_folders)).elements()
+        counts = dict(added.groupBy("file_name").count().collect())
+        return {spec.file_name: counts.get(spec.file_name, 0) for spec in load.manifest.schema.tables}
+
     def rejected_rows(self, name: str) -> DataFrame:
         """The node rows that loads set aside because they had no key."""
         manifest = self._existing(name)
@@ -106,49 +117,54 @@ class GraphStore:
         *,
         order: str = "row_id",
         strict: bool = False,
+        check_ends: bool = True,
     ) -> Load:
         """Add the nodes and then the edges that are new. Nothing stored ever changes.
 
-        Edge rows with an end that isn't stored by then are dropped. Node rows without a key are set
-        aside and reported; if ``strict``, they fail the load instead and nothing is stored.
+        Node rows without a key are set aside and reported; if ``strict``, they fail the load instead and
+        nothing is stored. Edge rows with an end that isn't stored by then are dropped. A caller that made
+        its node rows from those very ends can spare the two joins with ``check_ends=False``.
         """
-        load = self.prepare(schema, node_rows, edge_rows, order=order)
+        load = self.begin(schema)
+        if node_rows is not None:
+            load = self.add_nodes(load, node_rows, schema.nodes, order)
         if strict and load.n_rejected:
             raise NullKeyError(f"{load.n_rejected} node rows of the {schema.name} graph have no key")
+        if edge_rows is not None:
+            load = self.add_edges(load, edge_rows, schema.edges, order, check_ends)
         self.publish(load)
         return load
 
-    def prepare(
-        self, schema: GraphSchema, node_rows: DataFrame | None, edge_rows: DataFrame | None, *, order: str = "row_id"
-    ) -> Load:
-        """The first half of ``merge``: write what is new, without showing it to readers."""
+    def begin(self, schema: GraphSchema) -> Load:
+        """Start a load on top of the newest version. Readers see nothing of it until ``publish``."""
         current = self.current(schema)
-        load = Load(replace(current, schema=_extended(current.schema, schema), version=current.version + 1))
-        if node_rows is not None:
-            nodes = merge_nodes(node_rows, schema.nodes, [*ORIGIN, *properties_of(schema.nodes)], order)
-            keyless = rows_of(node_rows, schema.nodes).where("node_key IS NULL")
-            load, (rejected, n_rejected) = run_together(
-                self.spark,
-                [
-                    partial(self._add, load, "nodes", nodes, NODE_KEY, schema.nodes),
-                    partial(self._set_aside, schema, keyless),
-                ],
-            )
-            if n_rejected:
-                load = replace(load, manifest=_listing(load.manifest, rejected), n_rejected=n_rejected)
-        if edge_rows is not None:
-            nodes = self._read(load.manifest, "nodes", schema.node_layout())
-            edges = merge_edges(edge_rows, schema.edges, nodes, [*ORIGIN, *properties_of(schema.edges)], order)
-            load = self._add(load, "edges", edges, EDGE_KEY, schema.edges)
-        return load
+        return Load(replace(current, schema=_extended(current.schema, schema), version=current.version + 1))
+
+    def add_nodes(self, load: Load, rows: DataFrame, tables: Sequence[NodeSpec], order: str = "row_id") -> Load:
+        """Write the new nodes among the rows of some tables, and set aside the rows without a key."""
+        nodes = merge_nodes(rows, tables, [*ORIGIN, *properties_of(tables)], order)
+        keyless = rows_of(rows, tables).where("node_key IS NULL")
+        load, (rejected, n_rejected) = run_together(
+            self.spark, [partial(self._add, load, "nodes", nodes, NODE_KEY), partial(self._set_aside, load, keyless)]
+        )
+        return replace(load.including(rejected), n_rejected=load.n_rejected + n_rejected) if n_rejected else load
+
+    def add_edges(
+        self, load: Load, rows: DataFrame, tables: Sequence[EdgeSpec], order: str = "row_id", check_ends: bool = True
+    ) -> Load:
+        """Write the new edges among the rows of some tables."""
+        edges = first_pairs(rows, tables, [*ORIGIN, *properties_of(tables)], order)
+        if check_ends:
+            edges = resolve_endpoints(edges, tables, self._keys(load, "nodes", NODE_KEY))
+        return self._add(load, "edges", edges, EDGE_KEY)
 
     def publish(self, load: Load, notes: Sequence[dict[str, Any]] = ()) -> None:
-        """The second half of ``merge``: show a prepared load, and its journal notes, all at once."""
+        """Show a load to readers, together with any notes for the journal, all at once."""
         manifest = replace(load.manifest, journal=[*load.manifest.journal, *notes])
         name = manifest.schema.name
         path = f"{self.path}/{name}/manifests/{manifest.version:010d}.json"
         filesystem.publish_text(self.spark, path, json.dumps(asdict(manifest)))
-        logger.info("Added %d nodes and edges to the %s graph", sum(load.n_added.values()), name)
+        logger.info("Published version %d of the %s graph", manifest.version, name)
         if load.n_rejected:
             logger.warning("Set aside %d node rows of the %s graph that have no key", load.n_rejected, name)
 
@@ -183,33 +199,23 @@ class GraphStore:
             return from_records(self.spark, [], layout)
         return self.spark.read.schema(layout).option("basePath", f"{root}/{kind}").parquet(*folders).drop("segment")
 
-    def _add(self, load: Load, kind: str, rows: DataFrame, keys: Sequence[str], tables: Sequence[TableSpec]) -> Load:
-        stored = self._read(load.manifest, kind, ", ".join(f"{key} STRING" for key in keys))
-        folder, counts = _new_folder(kind), Observation()
-        per_table = {spec.file_name: f"count_if(file_name = '{spec.file_name}')" for spec in tables}
-        (
-            absent_from(rows, stored, keys)
-            .repartitionByRange(*keys)
-            .observe(counts, *named(**per_table))
-            .sortWithinPartitions(*keys)
-            .write.parquet(f"{self.path}/{load.manifest.schema.name}/{folder}", partitionBy="file_name")
-        )
-        n_added = counts.get
-        manifest = _listing(load.manifest, folder) if any(n_added.values()) else load.manifest
-        return replace(load, manifest=manifest, n_added=load.n_added | n_added)
-
-    def _set_aside(self, schema: GraphSchema, rows: DataFrame) -> tuple[str, int]:
-        folder, counts = _new_folder("rejected"), Observation()
-        rows.observe(counts, *named(n_rows="count(*)")).write.parquet(f"{self.path}/{schema.name}/{folder}")
-        return folder, counts.get["n_rows"]
-
+    def _keys(self, load: Load, kind: str, keys: Sequence[str]) -> DataFrame:
+        return self._read(load.manifest, kind, ", ".join(f"{key} STRING" for key in keys))
 
-def _new_folder(kind: str) -> str:
-    return f"{kind}/segment=s{uuid.uuid4().hex}"
+    def _add(self, load: Load, kind: str, rows: DataFrame, keys: Sequence[str]) -> Load:
+        folder, path = self._new_folder(load, kind)
+        new_rows = absent_from(rows, self._keys(load, kind, keys), keys)
+        new_rows.sortWithinPartitions(*keys).write.parquet(path, partitionBy="file_name")
+        return load.including(folder) if filesystem.list_names(self.spark, path) else load
 
+    def _set_aside(self, load: Load, rows: DataFrame) -> tuple[str, int]:
+        (folder, path), counts = self._new_folder(load, "rejected"), Observation()
+        rows.observe(counts, *named(n_rows="count(*)")).write.parquet(path)
+        return folder, counts.get["n_rows"]
 
-def _listing(manifest: Manifest, folder: str) -> Manifest:
-    return replace(manifest, folders=[*manifest.folders, folder])
+    def _new_folder(self, load: Load, kind: str) -> tuple[str, str]:
+        folder = f"{kind}/segment=s{uuid.uuid4().hex}"
+        return folder, f"{self.path}/{load.manifest.schema.name}/{folder}"
 
 
 def _extended(stored: GraphSchema, incoming: GraphSchema) -> GraphSchema:

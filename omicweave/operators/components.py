@@ -84,11 +84,16 @@ def cluster_by_shared_items(holdings: DataFrame, companions: DataFrame | None =
     member; ``n_members``; and ``n_items``. Each holder is linked to one other holder of the item,
     never to all of them.
     """
-    holdings = materialize(holdings.distinct())
-    owners = holdings.groupBy("item").agg(*named(owner="min(member)", n_holders="count(*)"))
-    shared = skew_join(holdings, owners.where("n_holders > 1"), "item")
+    # An item with a single holder only has to be counted.
+    owners = materialize(
+        holdings.groupBy("item")
+        .agg(*named(owner="min(member)", is_shared="min(member) != max(member)"))
+        .groupBy("owner", *named(item="IF(is_shared, item, NULL)"))
+        .agg(*named(n_items="count(*)"))
+    )
+    shared = skew_join(holdings, owners.where("item IS NOT NULL"), "item")
     ties = [
-        owners.selectExpr("owner AS src", "owner AS dst", "1 AS n_items"),
+        owners.selectExpr("owner AS src", "owner AS dst", "n_items"),
         shared.selectExpr("member AS src", "owner AS dst", "0 AS n_items"),
     ]
     if companions is not None:
@@ -108,42 +113,57 @@ def cluster_by_shared_items(holdings: DataFrame, companions: DataFrame | None =
 
 
 def strong_components(links: DataFrame) -> DataFrame:
-    """Nodes that can all reach one another: each ``node`` with one node of its set as ``component``.
+    """Nodes that can all reach one another: each ``node`` with a number for its set as ``component``.
 
-    Every node on a cycle of two or more is listed; a node that isn't listed is a set of its own.
+    Every node on a cycle is listed; a node that isn't listed is a set of its own.
 
-    Each pass finds, for every node, the node with the least hash that reaches it and the one that
-    it reaches. Where they are the same, that node's set is complete. Nodes of one set agree on both,
-    so links between nodes that disagree are dropped, which splits the rest into independent parts
+    Each pass finds, for every node, the lowest-numbered node that reaches it and the lowest one that it
+    reaches. Where they are the same, that node's set is complete. Nodes of one set agree on both, so
+    links between nodes that disagree are dropped, which splits the rest into independent parts
     (Fleischer et al., IPDPS 2000).
     """
+    links = materialize(links.select("src", "dst"))
+    numbers = materialize(_number_by_traffic(links))
+    for end in ("src", "dst"):
+        links = skew_join(links, numbers.toDF(end, "number"), end).drop(end).withColumnRenamed("number", end)
+
     loop = LoopState()
-    found = [links.selectExpr("src AS node", "src AS component").limit(0)]
-    links, size = loop.advance(links.select("src", "dst").where("src != dst"), n_links="count(*)")
-    for salt in count():
+    found = [numbers.selectExpr("number", "number AS component").limit(0)]
+    while True:
+        links, size = loop.advance(links, n_links="count(*)")
         if not size["n_links"]:
-            break
-        bounds = materialize(_least_reaching_and_reached(links, salt))
-        found.append(bounds.where("reaching = reached").selectExpr("node", "reached AS component"))
+            return numbers.join(union_all(found), "number").drop("number")
+        bounds = _least_reaching_and_reached(links)
+        found.append(bounds.where("reaching = reached").selectExpr("number", "reached AS component"))
         undecided = bounds.where("reaching != reached")
-        links = skew_join(links, undecided.withColumnRenamed("node", "src"), "src")
-        links = skew_join(links, undecided.withColumnRenamed("node", "dst"), ["dst", "reaching", "reached"])
-        links, size = loop.advance(_without_loose_ends(links.select("src", "dst")), n_links="count(*)")
-    return union_all(found)
+        links = skew_join(links, undecided.withColumnRenamed("number", "src"), "src")
+        links = skew_join(links, undecided.withColumnRenamed("number", "dst"), ["dst", "reaching", "reached"])
+        links = _without_loose_ends(links.select("src", "dst"))
 
 
-def _least_reaching_and_reached(links: DataFrame, salt: int) -> DataFrame:
-    """Spread labels along the links and against them at once, in two copies of the graph."""
-    doubled = links.selectExpr("*", "explode(array(true, false)) AS along").selectExpr(
-        "struct(along, IF(along, src, dst) AS key) AS src",
-        "struct(along, IF(along, dst, src) AS key) AS dst",
-    )
-    seeds = doubled.selectExpr("explode(array(src, dst)) AS node").selectExpr(
-        "node", f"struct(xxhash64({salt}, node.key) AS priority, node.key) AS label"
+def _number_by_traffic(links: DataFrame) -> DataFrame:
+    """A unique ``number`` for each node with links both in and out; busy nodes get low ones, ties at random.
+
+    The busiest node nearly always lies in the largest set, which the first pass then completes.
+    """
+    place_in_partition = f"monotonically_increasing_id() % {2**33}"
+    return (
+        links.selectExpr("stack(2, src, 1, 0, dst, 0, 1) AS (node, n_out, n_in)")
+        .groupBy("node")
+        .agg(*named(traffic="double(sum(n_out)) * sum(n_in)"))
+        .where("traffic > 0")
+        .sortWithinPartitions(F.desc("traffic"), F.xxhash64("node"), "node")
+        .selectExpr("node", f"{place_in_partition} * {2**24} + spark_partition_id() AS number")
     )
-    labels = least_labels(seeds, doubled, origin="struct(node.along, label.key)")
-    return labels.groupBy(*named(node="node.key")).agg(
-        *named(reaching="max_by(label.key, node.along)", reached="min_by(label.key, node.along)")
+
+
+def _least_reaching_and_reached(links: DataFrame) -> DataFrame:
+    """Spread numbers along the links, among even copies of the nodes, and against them, among odd copies."""
+    doubled = links.selectExpr("stack(2, 2 * src, 2 * dst, 2 * dst + 1, 2 * src + 1) AS (src, dst)")
+    seeds = doubled.selectExpr("explode(array(src, dst)) AS node").distinct().selectExpr("node", "node DIV 2 AS label")
+    labels = least_labels(seeds, doubled, origin="2 * label + node % 2")
+    return labels.groupBy(*named(number="node DIV 2")).agg(
+        *named(reaching="min_by(label, node)", reached="max_by(label, node)")
     )
 
 

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from omicweave.functions.across import sum_of
 from omicweave.functions.expressions import named
 from omicweave.operators.components import both_ways
 from omicweave.operators.joins import skew_join
@@ -14,33 +15,36 @@ HOP_WEIGHTS = (0.25, 1.0, 1.0)
 
 
 def embed_nodes(
-    nodes: DataFrame, links: DataFrame, dimensions: int = 32, hop_weights: Sequence[float] = HOP_WEIGHTS
+    nodes: DataFrame, links: DataFrame, dimensions: int = 24, hop_weights: Sequence[float] = HOP_WEIGHTS
 ) -> DataFrame:
     """Each ``node`` with a unit-length ``embedding``; nodes with like surroundings lie close.
 
-    Every node starts from random signs drawn from its hash. At each hop it takes the sum of its
-    neighbours' vectors, each divided by the root of that neighbour's degree so that hubs don't make
-    everything alike. Links count in both directions. The work is one join and one sum per hop.
+    Every node starts from the bits of its 64-bit hash, read as signs; the hash also stands in for the
+    node in all joins. At each hop a node takes the sum of its neighbours' vectors, each divided by the
+    root of that neighbour's degree so that hubs don't make everything alike. Links count both ways.
     """
-    neighbours = both_ways(materialize(links))
-    degrees = neighbours.groupBy(*named(node="src")).agg(*named(degree="count(*)"))
-    signs = f"transform(sequence(1, {dimensions}), axis -> IF(xxhash64(axis, node) < 0, -1D, 1D))"
-    layer = _normalized(nodes.join(degrees, "node", "left").select("*", *named(vector=signs)))
-    blend = layer.selectExpr("node", f"transform(vector, x -> x * {hop_weights[0]}D) AS blend")
-
-    sums = ", ".join(f"sum(vector[{axis}] * pull)" for axis in range(dimensions))
-    for weight in hop_weights[1:]:
-        senders = layer.selectExpr("node AS src", "vector", "1 / sqrt(degree) AS pull")
-        received = skew_join(neighbours, senders, "src").groupBy(*named(node="dst"))
-        layer = materialize(_normalized(received.agg(*named(degree="count(*)", vector=f"array({sums})"))))
-        added = f"zip_with(blend, vector, (sum, x) -> sum + x * {weight}D)"
-        blend = blend.join(layer, "node", "left").selectExpr("node", f"coalesce({added}, blend) AS blend")
-    return _normalized(blend.toDF("node", "vector")).toDF("node", "embedding")
-
-
-def _normalized(frame: DataFrame) -> DataFrame:
-    unit = (
-        "aggregate(vector, 0D, (squares, x) -> squares + x * x,"
-        " squares -> transform(vector, x -> float(IF(squares > 0, x / sqrt(squares), 0D))))"
-    )
-    return frame.withColumn("vector", *named(vector=unit))
+    if not 1 <= dimensions <= 64:
+        raise ValueError("dimensions must be from 1 to 64")
+    axes = [f"x{axis}" for axis in range(dimensions)]
+    signs = {name: f"(2 * getbit(id, {bit}) - 1) / sqrt({dimensions})" for bit, name in enumerate(axes)}
+    neighbours = both_ways(materialize(links.selectExpr("xxhash64(src) AS src", "xxhash64(dst) AS dst")))
+
+    blend = nodes.selectExpr("node", "xxhash64(node) AS id")
+    terms = {name: [f"{hop_weights[0]}D * {signs[name]}"] for name in axes}
+    layer, sent = neighbours.groupBy(*named(id="src")).agg(*named(degree="count(*)")), signs
+    for hop, weight in enumerate(hop_weights[1:], 1):
+        received = skew_join(neighbours.toDF("id", "dst"), layer.selectExpr("*", "1 / sqrt(degree) AS pull"), "id")
+        sums = named(degree="count(*)", **{name: f"sum({sent[name]} * pull)" for name in axes})
+        layer = materialize(_unit_vectors(received.groupBy(*named(id="dst")).agg(*sums), axes, "id", "degree"))
+        sent = {name: f"vector[{axis}]" for axis, name in enumerate(axes)}
+        blend = blend.join(layer.selectExpr("id", f"vector AS hop_{hop}"), "id", "left")
+        for axis, name in enumerate(axes):
+            terms[name].append(f"{weight}D * hop_{hop}[{axis}]")
+    blended = blend.select("node", *named(**{name: sum_of(terms[name]) for name in axes}))
+    return _unit_vectors(blended, axes, "node").toDF("node", "embedding")
+
+
+def _unit_vectors(frame: DataFrame, axes: list[str], *kept: str) -> DataFrame:
+    length = f"greatest(sqrt({' + '.join(f'{name} * {name}' for name in axes)}), 1e-300)"
+    scaled = ", ".join(f"float({name} * scale)" for name in axes)
+    return frame.selectExpr("*", f"1 / {length} AS scale").selectExpr(*kept, f"array({scaled}) AS vector")

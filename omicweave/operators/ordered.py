@@ -5,11 +5,12 @@ slices of about equal size. A window runs over each slice alone, and what the gr
 contribute comes from a table with one row per slice.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -37,8 +38,9 @@ class SlicedGroups:
     """Ordered groups, cut into slices. Start with ``of``, add totals, and finish with ``rows``."""
 
     frame: DataFrame
+    keys: Sequence[str]
     order: Sequence[str]
-    in_cut_group: Column | None
+    in_cut_group: str | None = None
 
     @classmethod
     def of(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "SlicedGroups":
@@ -48,28 +50,25 @@ class SlicedGroups:
         """
         spark = frame.sparkSession
         frame, counted = materialize_observed(frame, n_rows="count(*)")
-        frame = frame.withColumn("_group", F.struct(*keys) if keys else F.lit(0))
+        frame = frame.selectExpr("*", f"xxhash64({', '.join(['0', *keys])}) AS _hash", "0 AS _slice")
         n_slices = min(
             counted["n_rows"] // MIN_SLICE_ROWS.get(spark),
             _SLICES_PER_PARTITION * SHUFFLE_PARTITIONS.get(spark),
             MAX_SLICES,
         )
         if n_slices < 2:
-            return cls(frame.withColumn("_slice", F.lit(0)), order, None)
+            return cls(frame, ["_hash", *keys], order)
 
-        frame = frame.withColumn("_point", F.struct(F.xxhash64("_group").alias("_hash"), *order))
-        cuts = _cut_points(frame, counted["n_rows"], n_slices)
-        sliced = frame.withColumn("_slice", _count_not_above(cuts, F.col("_point"), n_slices))
-        bounding_cuts = F.array(F.get(cuts, F.col("_slice") - 1), F.get(cuts, "_slice"))
-        in_cut_group = F.array_contains(bounding_cuts["_hash"], F.xxhash64("_group"))
-        return cls(sliced.drop("_point"), order, in_cut_group)
+        points = frame.selectExpr("*", f"struct(_hash, {', '.join(order)}) AS _point")
+        cuts = _cut_points(points, counted["n_rows"], n_slices)
+        if not cuts:
+            return cls(frame, ["_hash", *keys], order)
+        in_cut_group = f"_hash IN ({', '.join(sorted({str(cut['_hash']) for cut in cuts}))})"
+        return cls(_assign_slices(points, cuts, in_cut_group), ["_hash", *keys], order, in_cut_group)
 
     def with_totals(self, **totals: Total) -> "SlicedGroups":
         """Add a column per total. Later calls may use earlier totals, and share their shuffle."""
-        within_slice = {
-            name: _over(total.function, total.value, total.span, "_group, _slice", self.order)
-            for name, total in totals.items()
-        }
+        within_slice = {name: _over(total, [*self.keys, "_slice"], self.order) for name, total in totals.items()}
         frame = self.frame.select("*", *named(**within_slice))
         if self.in_cut_group is None:
             return replace(self, frame=frame)
@@ -77,24 +76,28 @@ class SlicedGroups:
         # Only a group with a cut in it has several slices, so this has at most 2 * MAX_SLICES rows.
         carried = F.broadcast(self._from_other_slices(totals))
         combined = {name: F.expr(_combined(total, name, f"_carried.{name}")) for name, total in totals.items()}
-        frame = frame.join(carried, ["_group", "_slice"], "left").withColumns(combined)
-        return replace(self, frame=frame.drop("_carried"))
+        frame = frame.join(carried, F.expr(f"{self._slice_key} = _key"), "left").withColumns(combined)
+        return replace(self, frame=frame.drop("_key", "_carried"))
 
     def rows(self) -> DataFrame:
         """The rows with their totals."""
-        return self.frame.drop("_group", "_slice")
+        return self.frame.drop("_hash", "_slice")
+
+    @property
+    def _slice_key(self) -> str:
+        return f"struct({', '.join(self.keys)}, _slice)"
 
     def _from_other_slices(self, totals: dict[str, Total]) -> DataFrame:
         per_slice = {name: f"{total.function}({total.value})" for name, total in totals.items()}
         across_slices = {
-            name: _over(total.function, name, total.span, "_group", ["_slice"], "1 PRECEDING")
+            name: _over(total._replace(value=name), self.keys, ["_slice"], until="1 PRECEDING")
             for name, total in totals.items()
         }
         return (
             self.frame.where(self.in_cut_group)
-            .groupBy("_group", "_slice")
+            .groupBy(*self.keys, "_slice")
             .agg(*named(**per_slice))
-            .select("_group", "_slice", F.struct(*named(**across_slices)).alias("_carried"))
+            .select(*named(_key=self._slice_key), F.struct(*named(**across_slices)).alias("_carried"))
         )
 
 
@@ -126,44 +129,35 @@ def average_rank(frame: DataFrame, key: str, value: str, name: str = "average_ra
     return skew_join(frame, ranks, [key, value], "left").select(*frame.columns, name)
 
 
-def _cut_points(frame: DataFrame, n_rows: int, n_slices: int) -> Column:
-    """A constant array of the ``n_slices - 1`` ascending points that divide the rows evenly.
+def _cut_points(frame: DataFrame, n_rows: int, n_slices: int) -> list[dict]:
+    """Fewer than ``n_slices`` ascending values of ``_point`` that divide the rows about evenly.
 
-    They are estimated from a sample of bounded size. Any ascending points give the same totals.
+    They come from a sample of bounded size. Any ascending points would give the same totals.
     """
     fraction = min(1.0, _SAMPLES_PER_SLICE * n_slices / n_rows)
-    sample = frame.select("_point").sample(fraction, seed=0)
-    evenly_spaced = (
-        f"transform(sequence(1L, {n_slices - 1}),"
-        f" cut -> get(points, int(cut * size(points) DIV {n_slices})))"
-    )
-    points = sample.agg(*named(points="sort_array(collect_list(_point))"))
-    (as_json,) = points.selectExpr(f"to_json({evenly_spaced})").first()
-    return F.from_json(F.lit(as_json), ArrayType(sample.schema["_point"].dataType))
-
-
-def _count_not_above(ascending: Column, point: Column, size_bound: int) -> Column:
-    """How many elements of a sorted array are at most ``point``, by binary search."""
-    steps = [1 << bit for bit in reversed(range(size_bound.bit_length()))]
-    return F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda n, step: F.when(F.get(ascending, n + step - 1) <= point, n + step).otherwise(n),
-    )
-
-
-def _over(
-    function: str, value: str, span: str, partition: str, order: Sequence[str], until: str = "CURRENT ROW"
-) -> str:
-    if span == "whole_group":
-        return f"{function}({value}) OVER (PARTITION BY {partition})"
-    # A frame that shrinks is recomputed for every row, so "from this row on" sorts backwards.
-    direction = "ASC" if span == "up_to_row" else "DESC"
-    sort = ", ".join(f"{column} {direction}" for column in order)
-    return (
-        f"{function}({value}) OVER (PARTITION BY {partition} ORDER BY {sort}"
-        f" ROWS BETWEEN UNBOUNDED PRECEDING AND {until})"
-    )
+    spacing = f"ceil(size(points) / {n_slices})"
+    sample = frame.select("_point").sample(fraction, seed=0).selectExpr("sort_array(collect_list(_point)) AS points")
+    (cuts,) = sample.selectExpr(f"to_json(filter(points, (point, n) -> n > 0 AND n % {spacing} = 0))").first()
+    return json.loads(cuts)
+
+
+def _assign_slices(frame: DataFrame, cuts: list[dict], in_cut_group: str) -> DataFrame:
+    """Set ``_slice`` to the number of cuts at or before the row, by a binary search in generated code."""
+    frame = frame.withColumn("_cuts", F.from_json(F.lit(json.dumps(cuts)), ArrayType(frame.schema["_point"].dataType)))
+    for bit in reversed(range(len(cuts).bit_length())):
+        is_past = f"{in_cut_group} AND get(_cuts, _slice + {2**bit - 1}) <= _point"
+        frame = frame.withColumn("_slice", F.expr(f"_slice + IF({is_past}, {2**bit}, 0)"))
+    return frame.drop("_cuts", "_point")
+
+
+def _over(total: Total, partition: Sequence[str], order: Sequence[str], until: str = "CURRENT ROW") -> str:
+    window = f"PARTITION BY {', '.join(partition)}"
+    if total.span != "whole_group":
+        # A frame that shrinks is recomputed for every row, so "from this row on" sorts backwards.
+        direction = "ASC" if total.span == "up_to_row" else "DESC"
+        sort = ", ".join(f"{column} {direction}" for column in order)
+        window += f" ORDER BY {sort} ROWS BETWEEN UNBOUNDED PRECEDING AND {until}"
+    return f"{total.function}({total.value}) OVER ({window})"
 
 
 def _combined(total: Total, own: str, carried: str) -> str:

@@ -17,37 +17,49 @@ from omicweave.sources.scratch import materialize, materialize_observed
 # Lets executors run this module's tasks without having the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_TASK_ROWS = Setting("spark.omicweave.maxCoverRowsPerTask", 500_000)
+MAX_TASK_MEMBERS = Setting("spark.omicweave.maxCoverMembersPerTask", 500_000)
 
 _SET, _ITEM = ["problem", "set_id"], ["problem", "item"]
-_CHOICES = "problem STRING, set_id STRING, n_covered BIGINT"
+_CHOICES = "problem STRING, set_id STRING, size BIGINT, n_covered BIGINT"
 
 
-def greedy_cover(members: DataFrame) -> DataFrame:
-    """The sets that greedy choice takes: ``problem``, ``set_id`` and the ``n_covered`` new items.
+def greedy_cover(blocks: DataFrame) -> DataFrame:
+    """The sets that greedy choice takes: ``problem``, ``set_id``, ``size`` and the ``n_covered`` new items.
 
-    ``members`` holds distinct, non-null text rows (``problem``, ``set_id``, ``item``); it is read
-    several times, so pass a written table. Greedy choice takes the set with the most uncovered
-    items, ties to the least id, until no item is left.
+    A row of ``blocks`` says that within a ``problem`` each of its ``set_ids`` holds all of its ``items``;
+    both are non-empty arrays of text. Greedy choice takes the set with the most uncovered items, ties to
+    the least id, until no item is left.
 
     A problem that is counted and found small is solved inside a task. A larger one is worn down in
-    parallel: a set that beats every set it shares an item with would be taken before all of them,
-    with the same items, so all such sets are taken at once. Both ways give the same answer.
+    parallel until it is small: a set that beats every set it shares an item with would be taken before
+    all of them, with the same items, so all such sets are taken at once. Both ways give the same answer.
     """
-    limit = MAX_TASK_ROWS.get(members.sparkSession)
+    solved, large = _solve_small_problems(blocks)
+    if large is None:
+        return solved
+    pairs = large.selectExpr("*", "explode(set_ids) AS set_id").selectExpr(*_SET, "explode(items) AS item")
+    members = whole = materialize(pairs.distinct())
     choices = []
-    while True:
-        large, counted = materialize_observed(
-            members.groupBy("problem").count().where(f"count > {limit}"), n_problems="count(*)"
-        )
-        small = skew_join(members, large, "problem", "left_anti")
-        choices.append(small.groupBy("problem").applyInArrow(_cover_in_task, _CHOICES))
-        if not counted["n_problems"]:
-            return union_all(choices)
-        members = skew_join(members, large, "problem", "left_semi")
+    while large is not None:
         choices.append(materialize(_unbeaten_sets(members)))
         covered = skew_join(members, choices[-1], _SET, "left_semi")
-        members = materialize(skew_join(members, covered, _ITEM, "left_anti"))
+        remaining = materialize(skew_join(members, covered, _ITEM, "left_anti"))
+        finished, large = _solve_small_problems(remaining.select("*", *named(set_ids="array(set_id)", items="array(item)")))
+        choices.append(finished.drop("size"))
+        members = large.select(*remaining.columns) if large else None
+    sizes = whole.groupBy(*_SET).agg(*named(size="count(*)"))
+    return solved.unionByName(sizes.join(union_all(choices), _SET))
+
+
+def _solve_small_problems(blocks: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The choices for the problems that fit in a task, and the blocks of the others, if there are any."""
+    sizes = blocks.groupBy("problem").agg(*named(n_members="sum(bigint(size(set_ids)) * size(items))"))
+    large, counted = materialize_observed(
+        sizes.where(f"n_members > {MAX_TASK_MEMBERS.get(blocks.sparkSession)}"), n_problems="count(*)"
+    )
+    small = skew_join(blocks, large, "problem", "left_anti").select("problem", "set_ids", "items")
+    solved = small.groupBy("problem").applyInArrow(_cover_in_task, _CHOICES)
+    return solved, skew_join(blocks, large, "problem", "left_semi") if counted["n_problems"] else None
 
 
 def _unbeaten_sets(members: DataFrame) -> DataFrame:
@@ -63,21 +75,21 @@ def _unbeaten_sets(members: DataFrame) -> DataFrame:
     )
 
 
-def _cover_in_task(key: tuple[pa.Scalar], members: pa.Table) -> pa.Table:
-    items_of = defaultdict(list)
-    for set_id, item in zip(members["set_id"].to_pylist(), members["item"].to_pylist()):
-        items_of[set_id].append(item)
+def _cover_in_task(key: tuple[pa.Scalar], blocks: pa.Table) -> pa.Table:
+    items_of = defaultdict(set)
+    for set_ids, items in zip(blocks["set_ids"].to_numpy(), blocks["items"].to_numpy()):
+        for set_id in set_ids:
+            items_of[set_id].update(items)
     queue = sorted((-len(items), set_id) for set_id, items in items_of.items())
-    covered, taken = set(), {}
+    problem, covered, choices = key[0].as_py(), set(), []
     while queue:
         # Counts only fall, so a set whose count is still right at the head of the queue is the best.
         deficit, set_id = heapq.heappop(queue)
-        items_of[set_id] = uncovered = [item for item in items_of[set_id] if item not in covered]
-        if len(uncovered) == -deficit:
-            covered.update(uncovered)
-            taken[set_id] = len(uncovered)
-        elif uncovered:
-            heapq.heappush(queue, (-len(uncovered), set_id))
-    return pa.table(
-        {"problem": pa.repeat(key[0], len(taken)), "set_id": list(taken), "n_covered": list(taken.values())}
-    )
+        items = items_of[set_id]
+        n_new = len(items - covered)
+        if n_new == -deficit:
+            covered |= items
+            choices.append({"problem": problem, "set_id": set_id, "size": len(items), "n_covered": n_new})
+        elif n_new:
+            heapq.heappush(queue, (-n_new, set_id))
+    return pa.Table.from_pylist(choices)

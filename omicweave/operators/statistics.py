@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from omicweave.functions.across import count_of, max_of, mean_of, min_of, sum_of
 from omicweave.functions.expressions import named
 from omicweave.operators.joins import skew_join
 from omicweave.operators.ordered import SlicedGroups, Total
@@ -42,29 +43,26 @@ def exact_median(frame: DataFrame, keys: Sequence[str], value: str, name: str =
     )
 
 
-def welch_test(frame: DataFrame, first: str, second: str) -> DataFrame:
-    """Compare two array columns of two or more numbers each by the unequal-variance t-test.
+def welch_test(frame: DataFrame, first: list[str], second: list[str]) -> DataFrame:
+    """Compare the non-null values of two sets of columns in each row by the unequal-variance t-test.
 
-    Adds ``mean_difference`` (second minus first) and the two-sided ``p_value``, which is null when
-    neither array varies.
+    Keeps the rows with at least two values on each side. Adds ``n_first``, ``n_second``,
+    ``mean_difference`` (second minus first) and the two-sided ``p_value``, null if neither side varies.
     """
 
-    def mean(values: str) -> str:
-        return f"aggregate({values}, 0D, (total, x) -> total + x) / size({values})"
+    def variance_of_mean(values: list[str], mean: str, n: str) -> str:
+        squares = sum_of(f"({value} - {mean}) * ({value} - {mean})" for value in values)
+        return f"IF({min_of(values)} = {max_of(values)}, 0D, {squares} / ({n} - 1) / {n})"
 
-    def variance_of_mean(values: str, centre: str) -> str:
-        squares = f"aggregate({values}, 0D, (total, x) -> total + pow(x - {centre}, 2))"
-        constant = f"array_min({values}) = array_max({values})"
-        return f"IF({constant}, 0D, {squares} / (size({values}) - 1) / size({values}))"
-
-    freedom = (
-        f"try_divide(pow(_v1 + _v2, 2), _v1 * _v1 / (size({first}) - 1) + _v2 * _v2 / (size({second}) - 1))"
-    )
+    variances = {"_v1": variance_of_mean(first, "_m1", "n_first"), "_v2": variance_of_mean(second, "_m2", "n_second")}
+    freedom = "try_divide(pow(_v1 + _v2, 2), _v1 * _v1 / (n_first - 1) + _v2 * _v2 / (n_second - 1))"
     t_squared = "pow(_m2 - _m1, 2) / (_v1 + _v2)"
     tails = f"reflect('{_BETA}', 'regularizedBeta', _df / (_df + {t_squared}), _df / 2, 0.5D)"
     return (
-        frame.select("*", *named(_m1=mean(first), _m2=mean(second)))
-        .select("*", *named(_v1=variance_of_mean(first, "_m1"), _v2=variance_of_mean(second, "_m2")))
+        frame.select("*", *named(n_first=count_of(first), n_second=count_of(second)))
+        .where("n_first >= 2 AND n_second >= 2")
+        .select("*", *named(_m1=mean_of(first), _m2=mean_of(second)))
+        .select("*", *named(**variances))
         .select("*", *named(_df=freedom))
         .select("*", *named(mean_difference="_m2 - _m1", p_value=f"IF(_df IS NULL, NULL, double({tails}))"))
         .drop("_m1", "_m2", "_v1", "_v2", "_df")

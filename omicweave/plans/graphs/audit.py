@@ -9,6 +9,7 @@ from omicweave.graph.merge import ENDS, end_files, flag_endpoints, resolve_endpo
 from omicweave.graph.model import ImportView, PropertyGraph
 from omicweave.graph.schema import EDGE_KEY, NODE_KEY, properties_of
 from omicweave.operators.joins import skew_join
+from omicweave.sources.scratch import materialize
 
 
 def dangling_rows(rows: ImportView) -> DataFrame:
@@ -49,14 +50,15 @@ def property_conflicts(rows: ImportView) -> DataFrame:
     tables = [spec for spec in rows.schema.nodes if spec.properties]
     names = {spec.file_name: list(properties_of([spec])) for spec in tables}
     cases = " ".join(f"WHEN '{file_name}' THEN array({', '.join(columns)})" for file_name, columns in names.items())
-    versions = (
-        rows_of(rows.node_rows, tables)
-        .where("node_key IS NOT NULL")
-        .selectExpr(*NODE_KEY, "row_id", f"CASE file_name {cases} END AS stated")
+    candidates = rows_of(rows.node_rows, tables)
+    resent = candidates.groupBy(*NODE_KEY).count().where("count > 1")
+    versions = materialize(
+        skew_join(candidates, resent, NODE_KEY, "left_semi").selectExpr(
+            *NODE_KEY, "row_id", f"CASE file_name {cases} END AS stated"
+        )
     )
-    resent = versions.groupBy(*NODE_KEY).agg(*named(kept="min_by(stated, row_id)", n="count(*)")).where("n > 1")
     return (
-        skew_join(versions, resent, NODE_KEY)
+        skew_join(versions, versions.groupBy(*NODE_KEY).agg(*named(kept="min_by(stated, row_id)")), NODE_KEY)
         .where("stated != kept")
         .select("*", F.posexplode(mapped("file_name", names)).alias("position", "property_name"))
         .where("stated[position] IS DISTINCT FROM kept[position]")

@@ -7,8 +7,8 @@ the proteins, and only then ask for the metabolite by experiment and key, so tho
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from omicweave.functions.expressions import named, quoted
-from omicweave.functions.numbers import measured_only
+from omicweave.functions.across import array_of, measured
+from omicweave.functions.expressions import named
 from omicweave.functions.text import distinct_tokens, split_list
 from omicweave.graph.model import PropertyGraph
 from omicweave.operators.joins import skew_join
@@ -16,7 +16,7 @@ from omicweave.operators.keyed import first_per_key
 from omicweave.operators.statistics import pearson
 from omicweave.plans.integration.names import named_peaks, with_folded_name
 from omicweave.plans.metabolomics.peaks import HEIGHT_PREFIX
-from omicweave.plans.proteomics.groups import intensities, sample_at, sample_names
+from omicweave.plans.proteomics.groups import sample_at, sample_names, signals
 from omicweave.plans.reactions.tables import catalysts, pathway_steps
 
 _SEEN_NAME = ["experiment_id", "folded_name"]
@@ -27,9 +27,9 @@ def pathway_abundance(groups: DataFrame, graph: PropertyGraph) -> DataFrame:
     pathways = skew_join(catalysts(graph), pathway_steps(graph), "reaction_id").drop("reaction_id").distinct()
     listed = groups.select("row_id", F.explode(distinct_tokens("protein_ids")).alias("protein_id"))
     belonging = skew_join(listed, pathways, "protein_id").drop("protein_id").distinct()
-    signals = groups.select("row_id", "experiment_id", measured_only(intensities(groups)).alias("signals"))
+    amounts = groups.select("row_id", "experiment_id", *named(signals=array_of(signals(groups))))
     return (
-        skew_join(belonging, signals, "row_id")
+        skew_join(belonging, amounts, "row_id")
         .selectExpr("experiment_id", "pathway_id", "posexplode(signals) AS (position, signal)")
         .where("signal IS NOT NULL")
         .groupBy("experiment_id", "position", "pathway_id")
@@ -59,11 +59,11 @@ def enzyme_metabolite_correlation(
     A protein's values are those of the first group that lists it, and a metabolite's those of the first
     confident peak with its name. Both are compared on the log2 scale where both are measured.
     """
-    listed = groups.select("row_id", "experiment_id", "protein_ids", measured_only(intensities(groups)).alias("amounts"))
+    listed = groups.select("row_id", "experiment_id", "protein_ids", *named(amounts=array_of(signals(groups))))
     listed = listed.withColumn("protein_id", F.explode(split_list("protein_ids")))
     amounts = first_per_key(listed, ["experiment_id", "protein_id"], "row_id", ["amounts"])
-    same_samples = F.array(*(quoted(HEIGHT_PREFIX + sample) for sample in sample_names(groups)))
-    peaks = named_peaks(alignments).withColumn("heights", measured_only(same_samples))
+    same_samples = array_of(measured(HEIGHT_PREFIX + sample) for sample in sample_names(groups))
+    peaks = named_peaks(alignments).withColumn("heights", F.expr(same_samples))
     heights = first_per_key(peaks, _SEEN_NAME, "row_id", ["heights"])
 
     partners = skew_join(catalysts(graph), _named_participants(graph), "reaction_id").drop("reaction_id").distinct()

@@ -45,7 +45,7 @@ def predict_super_class(graph: PropertyGraph) -> DataFrame:
     return naming.transform(model.transform(examples)).select(*labelled.columns, "predicted_class_id")
 
 
-def node_embeddings(graph: PropertyGraph, dimensions: int = 32) -> DataFrame:
+def node_embeddings(graph: PropertyGraph, dimensions: int = 24) -> DataFrame:
     """A unit vector for every node; the dot product of two tells how alike their surroundings are."""
     schema = graph.schema
     ends = [

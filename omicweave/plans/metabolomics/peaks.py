@@ -1,9 +1,10 @@
 """Comparing aligned peaks with known features, across ion modes and between conditions."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from omicweave.functions.expressions import named, one_of, quoted
+from omicweave.functions.across import max_of, mean_of, measured
+from omicweave.functions.expressions import named, one_of
 from omicweave.functions.numbers import as_number, is_finite, is_measured
 from omicweave.operators.joins import flag_matches, skew_join
 from omicweave.operators.keyed import first_per_key
@@ -94,21 +95,11 @@ def ion_mode_agreement(alignments: DataFrame, library: DataFrame) -> DataFrame:
 
 def fold_changes(alignments: DataFrame, control: str = "ctrl_", treated: str = "treat_") -> DataFrame:
     """Treated over control for the strongest peak of each compound that an experiment identified."""
-
-    def measured_heights(prefix: str) -> Column:
-        columns = [quoted(name) for name in alignments.columns if name.startswith(HEIGHT_PREFIX + prefix)]
-        return F.filter(F.expr(f"CAST(array({', '.join(columns)}) AS ARRAY<DOUBLE>)"), is_measured)
-
-    def mean(heights: str) -> str:
-        return f"try_divide(aggregate({heights}, 0D, (sum, x) -> sum + x), size({heights}))"
-
-    peaks = (
-        alignments.where(is_confident())
-        .withColumns({"ctrl": measured_heights(control), "treat": measured_heights(treated)})
-        .select("*", *named(top="coalesce(array_max(concat(ctrl, treat)), 0D)"))
-        .select("*", *named(mean_ctrl=mean("ctrl"), mean_treat=mean("treat")))
-    )
-    strongest = first_per_key(peaks, COMPOUND, "struct(-top, row_id)", ["row_id", "ion_mode", "mean_ctrl", "mean_treat"])
-    return strongest.where("coalesce(mean_ctrl, mean_treat) IS NOT NULL").select(
-        "*", *named(fold_change="try_divide(mean_treat, mean_ctrl)")
+    controls, treatments, heights = (
+        [measured(name) for name in alignments.columns if name.startswith(HEIGHT_PREFIX + prefix)]
+        for prefix in (control, treated, "")
     )
+    summary = named(top=max_of(heights), mean_ctrl=mean_of(controls), mean_treat=mean_of(treatments))
+    peaks = alignments.where(is_confident()).select(*COMPOUND, "row_id", "ion_mode", *summary).where("top IS NOT NULL")
+    strongest = first_per_key(peaks, COMPOUND, "struct(-top, row_id)").drop("top")
+    return strongest.selectExpr("*", "try_divide(mean_treat, mean_ctrl) AS fold_change")

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from omicweave.functions.across import array_of
 from omicweave.functions.expressions import named
 from omicweave.functions.numbers import is_measured
 from omicweave.functions.text import is_present
@@ -16,7 +17,7 @@ from omicweave.operators.statistics import benjamini_hochberg, exact_median, pea
 from omicweave.plans.proteomics.groups import (
     CONTAMINANT_PREFIX,
     DECOY_PREFIX,
-    log_intensities,
+    log_signals,
     measured_intensities,
     sample_at,
     sample_names,
@@ -60,25 +61,17 @@ def differential_abundance(groups: DataFrame, control: str = "ctrl_", treated: s
 
     Samples belong to a condition by the prefix of their name. A group needs two measured samples of each.
     """
-    samples = sample_names(groups)
-
-    def measured_in(prefix: str) -> str:
-        chosen = [f"logs[{place}]" for place, sample in enumerate(samples) if sample.startswith(prefix)]
-        return f"array_compact(CAST(array({', '.join(chosen)}) AS ARRAY<DOUBLE>))"
-
-    conditions = (
-        groups.select("row_id", "experiment_id", log_intensities(groups).alias("logs"))
-        .selectExpr(
-            "row_id",
-            "experiment_id",
-            f"inline(array(struct({measured_in(control)} AS ctrl, {measured_in(treated)} AS treat)))",
-        )
-        .where("size(ctrl) >= 2 AND size(treat) >= 2")
+    logs = log_signals(groups)
+    controls, treatments = (
+        [column for column, sample in zip(logs, sample_names(groups)) if sample.startswith(prefix)]
+        for prefix in (control, treated)
     )
-    tests = welch_test(conditions, "ctrl", "treat").select(
+    tests = welch_test(groups.select("row_id", "experiment_id", *named(**logs)), controls, treatments).selectExpr(
         "row_id",
         "experiment_id",
-        *named(n_ctrl="size(ctrl)", n_treat="size(treat)", fold_change="pow(2, mean_difference)"),
+        "n_first AS n_ctrl",
+        "n_second AS n_treat",
+        "pow(2, mean_difference) AS fold_change",
         "p_value",
     )
     return benjamini_hochberg(tests, ["experiment_id"], "row_id")
@@ -87,7 +80,7 @@ def differential_abundance(groups: DataFrame, control: str = "ctrl_", treated: s
 def sample_correlation(groups: DataFrame, min_groups: int = 3) -> DataFrame:
     """Correlation of log2 intensities for each pair of an experiment's samples, over the groups in both."""
     pairs = (
-        groups.select("experiment_id", log_intensities(groups).alias("logs"))
+        groups.select("experiment_id", *named(logs=array_of(log_signals(groups).values())))
         .selectExpr("*", "posexplode(logs) AS (first, x)")
         .selectExpr("*", "posexplode(logs) AS (second, y)")
         .where("first < second")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from omicweave.functions.expressions import named
-from omicweave.functions.text import distinct_tokens, split_list
+from omicweave.functions.text import distinct_tokens, is_present, split_list
 from omicweave.graph.catalog import PROTEOMICS_GRAPH
 from omicweave.graph.store import GraphStore, Load
 from omicweave.operators.ordered import first_seen_ids, number_rows
@@ -62,6 +62,13 @@ def with_token_sets(groups: DataFrame) -> DataFrame:
     )
 
 
+def evidenced_groups(groups: DataFrame) -> DataFrame:
+    """``with_token_sets`` for the groups that have at least one protein and one peptide."""
+    return with_token_sets(groups.where(" AND ".join(f"{name} RLIKE '[^;]'" for name in LIST_COLUMNS))).where(
+        is_present("protein_ids") & is_present("peptide_sequences")
+    )
+
+
 def peptide_protein_pairs(groups: DataFrame) -> DataFrame:
     """``experiment_id``, ``peptide_sequence`` and ``uniprot_id``, once for each group that lists both."""
     return (
@@ -124,4 +131,4 @@ def load_proteomics_graph(groups: DataFrame, store: GraphStore) -> Load:
         edges(by_protein, "INFERENCE", "explode(peptides)", "protein"),
         edges(detected, "QUANTIFICATION", sample_key, "explode(proteins)", "lfq_intensity"),
     ]
-    return store.merge(PROTEOMICS_GRAPH, union_all(node_rows), union_all(edge_rows))
+    return store.merge(PROTEOMICS_GRAPH, union_all(node_rows), union_all(edge_rows), check_ends=False)

@@ -10,8 +10,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omicweave.functions.expressions import named, quoted
-from omicweave.functions.numbers import as_number, is_measured, measured_only, null_if_nan
+from omicweave.functions.across import array_of, measured
+from omicweave.functions.expressions import constant, named, quoted
+from omicweave.functions.numbers import as_number, is_measured, null_if_nan
 from omicweave.operators.ordered import number_rows
 from omicweave.operators.reshape import require_columns
 from omicweave.sources.lines import DelimitedFile
@@ -44,18 +45,22 @@ def sample_names(groups: DataFrame, *also_required: str) -> list[str]:
 
 def intensities(groups: DataFrame) -> Column:
     """A group's intensities as an array, in the order of ``sample_names``."""
-    columns = ", ".join(quoted(INTENSITY_PREFIX + sample) for sample in sample_names(groups))
-    return F.expr(f"CAST(array({columns}) AS ARRAY<DOUBLE>)")
+    return F.expr(array_of(quoted(INTENSITY_PREFIX + sample) for sample in sample_names(groups)))
 
 
-def log_intensities(groups: DataFrame) -> Column:
-    """The log2 of a group's intensities as an array, with null for those that aren't measured."""
-    return F.transform(measured_only(intensities(groups)), lambda intensity: F.log2(intensity))
+def signals(groups: DataFrame) -> list[str]:
+    """SQL for each sample's intensity, null unless it is measured, in the order of ``sample_names``."""
+    return [measured(INTENSITY_PREFIX + sample) for sample in sample_names(groups)]
+
+
+def log_signals(groups: DataFrame) -> dict[str, str]:
+    """SQL for the log2 of each of the ``signals``, under the column names ``log_0``, ``log_1`` and so on."""
+    return {f"log_{position}": f"log2({signal})" for position, signal in enumerate(signals(groups))}
 
 
 def sample_at(groups: DataFrame, position: str) -> Column:
-    """The name of the sample at a position of those arrays."""
-    return F.get(F.lit(sample_names(groups)).cast("array<string>"), position)
+    """The name of the sample at a position of ``sample_names``."""
+    return F.get(constant(sample_names(groups)).cast("array<string>"), position)
 
 
 def unpivot_samples(groups: DataFrame, *kept: str) -> DataFrame:

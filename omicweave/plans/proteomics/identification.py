@@ -13,9 +13,8 @@ from omicweave.operators.joins import skew_join
 from omicweave.operators.ordered import SlicedGroups, Total
 from omicweave.operators.set_cover import greedy_cover
 from omicweave.operators.similarity import similar_sets
-from omicweave.plans.proteomics.edges import peptide_protein_pairs, with_token_sets
+from omicweave.plans.proteomics.edges import evidenced_groups, peptide_protein_pairs, with_token_sets
 from omicweave.plans.proteomics.groups import DECOY_PREFIX
-from omicweave.sources.scratch import materialize
 
 PEPTIDE = ["experiment_id", "peptide_sequence"]
 PROTEIN = ["experiment_id", "uniprot_id"]
@@ -50,8 +49,7 @@ def decoy_q_values(groups: DataFrame) -> DataFrame:
 def razor_peptides(groups: DataFrame) -> DataFrame:
     """Tell unique from shared peptides, and give each to the group with the most peptides."""
     holders = (
-        with_token_sets(groups)
-        .where("size(proteins) > 0")
+        evidenced_groups(groups)
         .selectExpr(
             "experiment_id",
             "struct(-size(peptides) AS deficit, row_id, proteins[0] AS leader) AS claim",
@@ -73,11 +71,7 @@ def protein_clusters(groups: DataFrame) -> DataFrame:
     One protein of each group holds its peptides for the others, so the work grows with the sum of the
     two lists, not their product.
     """
-    held = (
-        with_token_sets(groups)
-        .where("size(proteins) > 0 AND size(peptides) > 0")
-        .withColumn("holder", F.expr("struct(experiment_id, array_min(proteins) AS protein)"))
-    )
+    held = evidenced_groups(groups).selectExpr("*", "struct(experiment_id, array_min(proteins) AS protein) AS holder")
     holdings = held.selectExpr("*", "explode(peptides) AS peptide").selectExpr(
         "holder AS member", "struct(experiment_id, peptide) AS item"
     )
@@ -95,10 +89,8 @@ def protein_clusters(groups: DataFrame) -> DataFrame:
 
 def parsimonious_proteins(groups: DataFrame) -> DataFrame:
     """A small set of proteins per experiment that explains all its peptides, by greedy choice."""
-    evidence = materialize(peptide_protein_pairs(groups).distinct())
-    members = evidence.selectExpr("experiment_id AS problem", "uniprot_id AS set_id", "peptide_sequence AS item")
-    chosen = greedy_cover(members).toDF(*PROTEIN, "n_explained")
-    return evidence.groupBy(*PROTEIN).agg(*named(n_peptides="count(*)")).join(chosen, PROTEIN)
+    blocks = evidenced_groups(groups).selectExpr("experiment_id AS problem", "proteins AS set_ids", "peptides AS items")
+    return greedy_cover(blocks).toDF(*PROTEIN, "n_peptides", "n_explained")
 
 
 def similar_proteins(groups: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:

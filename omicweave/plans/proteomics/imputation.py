@@ -11,9 +11,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from omicweave.functions.across import array_of, count_of, mean_of, sum_of
 from omicweave.functions.expressions import named
 from omicweave.operators.joins import skew_join
-from omicweave.plans.proteomics.groups import log_intensities, sample_at, sample_names
+from omicweave.plans.proteomics.groups import log_signals, sample_at, sample_names, signals
 
 
 class Holdout(NamedTuple):
@@ -29,14 +30,16 @@ def impute_intensities(groups: DataFrame, holdout: Holdout | None = None, min_me
     A sample's condition is its name up to the last underscore. Hidden values influence no estimate;
     they come back as ``log2_actual``.
     """
-    samples = sample_names(groups)
+    samples, logs = sample_names(groups), log_signals(groups)
     hidden = F.when(holdout.rows, samples.index(holdout.sample)) if holdout else F.lit(None).cast("int")
+    visible = {column: f"IF(hidden = {position}, NULL, {column})" for position, column in enumerate(logs)}
     rows = (
-        groups.select("row_id", "experiment_id", log_intensities(groups).alias("logs"), hidden.alias("hidden"))
-        .where(f"size(array_compact(logs)) >= {min_measured}")
-        .select("*", *named(visible="transform(logs, (x, position) -> IF(position = hidden, NULL, x))"))
+        groups.where(f"{count_of(signals(groups))} >= {min_measured}")
+        .select("row_id", "experiment_id", *named(**logs), hidden.alias("hidden"))
+        .select("row_id", "experiment_id", "hidden", *named(**visible, withheld=f"{array_of(logs)}[hidden]"))
     )
-    cells = _cells_with_context(skew_join(rows, _loadings(rows, len(samples)), "experiment_id"), samples)
+    loaded = skew_join(rows, _loadings(rows, list(logs)), "experiment_id")
+    cells = _cells_with_context(loaded, {column: sample.rpartition("_")[0] for column, sample in zip(logs, samples)})
 
     least_squares = "sum((residual - rest) * (replicates - rest)), sum(pow(replicates - rest, 2))"
     # One row per possible number of replicates.
@@ -50,41 +53,37 @@ def impute_intensities(groups: DataFrame, holdout: Holdout | None = None, min_me
         .select(
             "row_id",
             sample_at(groups, "position").alias("sample_name"),
-            *named(is_hidden="actual IS NOT NULL", log2_actual="actual", log2_estimate=f"loading + {blend}"),
+            *named(
+                is_hidden="position <=> hidden",
+                log2_actual="IF(position = hidden, withheld, NULL)",
+                log2_estimate=f"loadings[position] + {blend}",
+            ),
         )
     )
 
 
-def _loadings(rows: DataFrame, n_samples: int) -> DataFrame:
+def _loadings(rows: DataFrame, columns: list[str]) -> DataFrame:
     """How far each sample of an experiment lies above its groups' levels, shrunk a little towards 0."""
-    per_sample = ", ".join(
-        f"coalesce(sum(visible[{place}] - level), 0D) / (count(visible[{place}]) + 1)" for place in range(n_samples)
-    )
-    total, n = _sum_and_count("visible", range(n_samples))
-    levelled = rows.select("*", *named(level=f"try_divide({total}, {n})"))
-    return levelled.groupBy("experiment_id").agg(*named(loadings=f"array({per_sample})"))
-
-
-def _cells_with_context(rows: DataFrame, samples: list[str]) -> DataFrame:
-    """One row per group and sample, with the mean residual of its replicates and of the rest."""
-    conditions = [sample.rpartition("_")[0] for sample in samples]
-    cells = []
-    for place, condition in enumerate(conditions):
-        same = [other for other, name in enumerate(conditions) if name == condition and other != place]
-        different = [other for other, name in enumerate(conditions) if name != condition]
-        same_total, n_same = _sum_and_count("residuals", same)
-        rest_total, n_rest = _sum_and_count("residuals", different)
-        cells.append(
-            f"struct({place} AS position, {n_same} AS n_replicates,"
-            f" try_divide({same_total}, {n_same}) AS replicates, try_divide({rest_total}, {n_rest}) AS rest)"
-        )
+    per_sample = (f"coalesce(sum({column} - level), 0D) / (count({column}) + 1)" for column in columns)
+    levelled = rows.select("*", *named(level=mean_of(columns)))
+    return levelled.groupBy("experiment_id").agg(*named(loadings=array_of(per_sample)))
+
+
+def _cells_with_context(rows: DataFrame, conditions: dict[str, str]) -> DataFrame:
+    """One row per group and sample: its ``residual``, and the mean one of its ``replicates`` and the ``rest``."""
+    residuals = {column: F.expr(f"{column} - loadings[{position}]") for position, column in enumerate(conditions)}
+    arms = []
+    for condition in dict.fromkeys(conditions.values()):
+        own = [column for column in conditions if conditions[column] == condition]
+        positions = ", ".join(str(position) for position, column in enumerate(conditions) if column in own)
+        rest = mean_of([column for column in conditions if column not in own])
+        arms.append(f"struct(array({positions}), {sum_of(own)}, {count_of(own)}, {rest})")
     return (
-        rows.select("*", *named(residuals="zip_with(visible, loadings, (x, loading) -> x - loading)"))
-        .selectExpr("*", f"inline(array({', '.join(cells)}))")
-        .select("*", *named(residual="residuals[position]", loading="loadings[position]", actual="logs[position]"))
+        rows.withColumns(residuals)
+        .select("*", *named(residuals=array_of(conditions)))
+        .selectExpr("*", f"inline(array({', '.join(arms)})) AS (positions, arm_total, arm_size, rest)")
+        .selectExpr("*", "explode(positions) AS position")
+        .selectExpr("*", "residuals[position] AS residual")
+        .selectExpr("*", "arm_size - int(residual IS NOT NULL) AS n_replicates")
+        .selectExpr("*", "try_divide(arm_total - coalesce(residual, 0D), n_replicates) AS replicates")
     )
-
-
-def _sum_and_count(array: str, places: list[int] | range) -> tuple[str, str]:
-    total = " + ".join(["0D", *(f"coalesce({array}[{place}], 0D)" for place in places)])
-    return total, " + ".join(["0", *(f"int({array}[{place}] IS NOT NULL)" for place in places)])

@@ -11,28 +11,26 @@ from pyspark.sql import functions as F
 from omicweave.functions.expressions import named
 from omicweave.functions.numbers import is_finite
 from omicweave.operators.joins import skew_join
-from omicweave.plans.proteomics.edges import peptide_protein_pairs, with_token_sets
+from omicweave.plans.proteomics.edges import evidenced_groups
 from omicweave.plans.proteomics.groups import DECOY_PREFIX
 from omicweave.plans.proteomics.identification import PEPTIDE, PROTEIN
 from omicweave.sources.scratch import LoopState, materialize
 
+_BUNDLE = ["first_row", "peptide_sequence"]
 _BANDS_PER_DOUBLING = 2
 _MIN_GROUP_PROBABILITY = 0.01
 
 
-def protein_probabilities(groups: DataFrame, iterations: int = 5) -> DataFrame:
+def protein_probabilities(groups: DataFrame, iterations: int = 3) -> DataFrame:
     """Per experiment and protein: ``n_peptides``, ``n_unique_peptides``, ``is_decoy`` and ``probability``."""
-    pairs = peptide_protein_pairs(groups).distinct()
-    sharing = pairs.groupBy(*PEPTIDE).agg(*named(n_proteins="count(*)"))
-    peptides = sharing.join(peptide_probabilities(groups).hint("merge"), PEPTIDE)
-    evidence = materialize(skew_join(pairs, peptides.hint("merge"), PEPTIDE))
+    evidence = materialize(_peptide_bundles(trusted_groups(groups)))
     proteins = materialize(
         evidence.groupBy(*PROTEIN).agg(
             *named(
-                n_peptides="count(*)",
-                n_unique_peptides="count_if(n_proteins = 1)",
-                log_unique_wrong="sum(IF(n_proteins = 1, log1p(-correct), 0D))",
-                even_split="-expm1(sum(log1p(-correct / n_proteins)))",
+                n_peptides="sum(n_peptides)",
+                n_unique_peptides="sum(IF(n_proteins = 1, n_peptides, 0))",
+                log_unique_wrong="sum(IF(n_proteins = 1, n_peptides * log1p(-correct), 0D))",
+                even_split="-expm1(sum(n_peptides * log1p(-correct / n_proteins)))",
             )
         )
     )
@@ -42,9 +40,9 @@ def protein_probabilities(groups: DataFrame, iterations: int = 5) -> DataFrame:
     beliefs = proteins.selectExpr(*PROTEIN, "log_unique_wrong", "even_split AS belief")
     for _ in range(iterations):
         claims = skew_join(shared, beliefs, PROTEIN)
-        totals = claims.groupBy(*PEPTIDE).agg(*named(all_beliefs="sum(belief)"))
-        revised = skew_join(claims, totals, PEPTIDE).groupBy(*PROTEIN, "log_unique_wrong").agg(
-            *named(belief="-expm1(log_unique_wrong + sum(log1p(-correct * belief / all_beliefs)))")
+        totals = claims.groupBy(*_BUNDLE).agg(*named(all_beliefs="sum(belief)"))
+        revised = skew_join(claims, totals, _BUNDLE).groupBy(*PROTEIN, "log_unique_wrong").agg(
+            *named(belief="-expm1(log_unique_wrong + sum(n_peptides * log1p(-correct * belief / all_beliefs)))")
         )
         beliefs, _ = loop.advance(revised)
     return proteins.join(beliefs.select(*PROTEIN, "belief"), PROTEIN, "left").selectExpr(
@@ -56,26 +54,48 @@ def protein_probabilities(groups: DataFrame, iterations: int = 5) -> DataFrame:
     )
 
 
-def peptide_probabilities(groups: DataFrame) -> DataFrame:
-    """The chance that each peptide of an experiment is ``correct``, from its most trusted group.
+def trusted_groups(groups: DataFrame) -> DataFrame:
+    """The groups that have evidence, with the chance that any one of their peptides is ``correct``.
 
     A group is wrong as often as decoys occur among the groups, of all experiments, that score about
     the same. Its peptides share that doubt equally, so a lone protein inherits exactly the group's trust.
     """
     band = F.when(is_finite("score"), F.expr(f"floor({_BANDS_PER_DOUBLING} * log2(1 + greatest(score, 0)))"))
-    banded = (
-        with_token_sets(groups)
-        .where("size(proteins) > 0 AND size(peptides) > 0")
-        .withColumn("band", band.otherwise(-1))
-    )
+    banded = evidenced_groups(groups).withColumn("band", band.otherwise(-1))
     decoys = f"count_if(startswith(protein_ids, '{DECOY_PREFIX}'))"
     error = f"least(({decoys} + 0.5D) / (count(*) - {decoys} + 1), {1 - _MIN_GROUP_PROBABILITY}D)"
     # A double has at most 1,024 doublings, which bounds the number of bands.
     errors = F.broadcast(banded.groupBy("band").agg(*named(error=error)))
-    return (
-        banded.join(errors, "band")
-        .selectExpr("experiment_id", "-expm1(ln(error) / size(peptides)) AS correct", "peptides")
-        .selectExpr("experiment_id", "correct", "explode(peptides) AS peptide_sequence")
-        .groupBy(*PEPTIDE)
+    return banded.join(errors, "band").selectExpr(
+        "row_id", "experiment_id", "proteins", "peptides", "-expm1(ln(error) / size(peptides)) AS correct"
+    )
+
+
+def _peptide_bundles(groups: DataFrame) -> DataFrame:
+    """Each protein with its bundles: ``n_peptides`` equally ``correct`` peptides of the same ``n_proteins``.
+
+    The peptides that only one group lists form one bundle. A peptide of several groups is a bundle of
+    its own, and is as correct as its most trusted group makes it.
+    """
+    sightings = groups.selectExpr("row_id", "experiment_id", "explode(peptides) AS peptide_sequence")
+    repeated = sightings.groupBy(*PEPTIDE).agg(*named(n_groups="count(*)", first_row="min(row_id)")).where("n_groups > 1")
+    common = materialize(skew_join(sightings, materialize(repeated), PEPTIDE))
+
+    n_common = common.groupBy("row_id").agg(*named(n_common="count(*)"))
+    private = groups.join(n_common, "row_id", "left").selectExpr(
+        "experiment_id",
+        "explode(proteins) AS uniprot_id",
+        "row_id AS first_row",
+        "'' AS peptide_sequence",
+        "correct",
+        "size(peptides) - coalesce(n_common, 0) AS n_peptides",
+        "size(proteins) AS n_proteins",
+    )
+    holders = (
+        skew_join(common, groups.drop("experiment_id"), "row_id")
+        .selectExpr("*", "explode(proteins) AS uniprot_id")
+        .groupBy(*PROTEIN, *_BUNDLE)
         .agg(*named(correct="max(correct)"))
     )
+    spread = holders.groupBy(*_BUNDLE).agg(*named(correct="max(correct)", n_peptides="1", n_proteins="count(*)"))
+    return private.where("n_peptides > 0").unionByName(skew_join(holders.drop("correct"), spread, _BUNDLE))

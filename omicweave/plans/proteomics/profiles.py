@@ -15,9 +15,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from omicweave.functions.across import array_of, count_of, mean_of
 from omicweave.functions.expressions import named
-from omicweave.functions.numbers import is_measured
-from omicweave.plans.proteomics.groups import intensities, log_intensities, sample_at, sample_names
+from omicweave.plans.proteomics.groups import log_signals, sample_at, sample_names, signals
 from omicweave.sources.scratch import materialize_observed
 
 # Lets executors run this module's tasks without having the package installed.
@@ -29,11 +29,12 @@ _MIN_TOTAL_VARIANCE = 1e-9
 
 def response_profiles(groups: DataFrame) -> DataFrame:
     """``row_id``, ``experiment_id`` and ``profile`` of each fully measured group."""
-    centred = "aggregate(logs, 0D, (sum, x) -> sum + x, sum -> transform(logs, x -> x - sum / size(logs)))"
+    logs = log_signals(groups)
     return (
-        groups.where(F.forall(intensities(groups), is_measured))
-        .withColumn("logs", log_intensities(groups))
-        .select("row_id", "experiment_id", *named(profile=centred))
+        groups.where(f"{count_of(signals(groups))} = {len(logs)}")
+        .select("row_id", "experiment_id", *named(**logs))
+        .select("*", *named(level=mean_of(list(logs))))
+        .select("row_id", "experiment_id", *named(profile=array_of(f"{column} - level" for column in logs)))
     )
 
 
