@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from omicweave.functions.expressions import named
-from omicweave.operators.joins import skew_join
+from omicweave.operators.joins import skew_join, splittable_equal
 from omicweave.operators.propagation import least_labels
 from omicweave.operators.reshape import union_all
 from omicweave.sources.scratch import LoopState, materialize
@@ -20,11 +20,10 @@ def both_ways(links: DataFrame, *kept: str) -> DataFrame:
     return links.selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))", *kept)
 
 
-def rename_ends(links: DataFrame, parents: DataFrame) -> DataFrame:
-    """Replace both ends of each link by their ``parent``. Nodes without one stay as they are."""
+def rename_ends(links: DataFrame, names: DataFrame) -> DataFrame:
+    """Rename both ends of each link by a frame of old and new names; links with an unlisted end vanish."""
     for end in ("src", "dst"):
-        joined = skew_join(links, parents.withColumnRenamed("node", end), end, "left")
-        links = joined.withColumn(end, F.coalesce("parent", end)).drop("parent")
+        links = skew_join(links, names.toDF(end, "new_name"), end).drop(end).withColumnRenamed("new_name", end)
     return links
 
 
@@ -64,52 +63,27 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _least_nearby(links: DataFrame, salt: int) -> DataFrame:
-    def ranked(node: str) -> str:
-        return f"struct(xxhash64({salt}, {node}) AS priority, {node} AS parent)"
-
-    neighbours = both_ways(links)
-    own_or_next = f"min(least({ranked('src')}, {ranked('dst')}))"
-    best = neighbours.groupBy("dst").agg(*named(best=own_or_next))
+    neighbourhoods = links.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (src, dst)")
+    leaves, arrives, least = splittable_equal("node", "src"), *named(node="dst", parent=f"min_by(parent, xxhash64({salt}, parent))")
+    parents = neighbourhoods.withColumnRenamed("src", "parent").groupBy(arrives).agg(least)
     for _ in range(_CONTRACTION_HOPS - 1):
-        offers = skew_join(neighbours, best.withColumnRenamed("dst", "src"), "src")
-        best = offers.groupBy("dst").agg(*named(best="min(best)"))
-    return best.selectExpr("dst AS node", "best.parent")
+        parents = parents.join(neighbourhoods, leaves).groupBy(arrives).agg(least)
+    return parents
 
 
-def cluster_by_shared_items(holdings: DataFrame, companions: DataFrame | None = None) -> DataFrame:
-    """Cluster members that hold the same item, directly or through a chain of any length.
+def cluster_items(holdings: DataFrame) -> DataFrame:
+    """Cluster items that have a holder in common, directly or through a chain of any length.
 
-    ``holdings`` has (``member``, ``item``). ``companions`` may add (``member``, ``holder``) rows for
-    members that belong with a holder. The result has one row per ``member``: ``cluster``, its least
-    member; ``n_members``; and ``n_items``. Each holder is linked to one other holder of the item,
-    never to all of them.
+    ``holdings`` has a whole-number ``holder``; its other columns, all non-null, name the item. The result
+    has each item once, with its least ``holder`` and the number of its ``cluster``. A holder is linked to
+    one other holder of each item, never to all of them.
     """
-    # An item with a single holder only has to be counted.
-    owners = materialize(
-        holdings.groupBy("item")
-        .agg(*named(owner="min(member)", is_shared="min(member) != max(member)"))
-        .groupBy("owner", *named(item="IF(is_shared, item, NULL)"))
-        .agg(*named(n_items="count(*)"))
-    )
-    shared = skew_join(holdings, owners.where("item IS NOT NULL"), "item")
-    ties = [
-        owners.selectExpr("owner AS src", "owner AS dst", "n_items"),
-        shared.selectExpr("member AS src", "owner AS dst", "0 AS n_items"),
-    ]
-    if companions is not None:
-        ties.append(companions.selectExpr("member AS src", "holder AS dst", "0 AS n_items"))
-    links = materialize(union_all(ties).groupBy("src", "dst").agg(*named(n_items="sum(n_items)")))
-
-    members = links.groupBy(*named(node="src")).agg(*named(n_items="sum(n_items)"))
-    placed = materialize(
-        members.join(connected_components(links), "node", "left").selectExpr(
-            "node AS member", "coalesce(component, node) AS component", "n_items"
-        )
+    item = [name for name in holdings.columns if name != "holder"]
+    items = materialize(holdings.groupBy(*item).agg(*named(node="min(holder)", is_shared="min(holder) < max(holder)")))
+    links = skew_join(holdings, items.where("is_shared"), item).selectExpr("holder AS src", "node AS dst")
+    return skew_join(items, connected_components(links), "node", "left").selectExpr(
+        *item, "node AS holder", "coalesce(component, node) AS cluster"
     )
-    clusters = placed.groupBy("component").agg(
-        *named(cluster="min(member)", n_members="count(*)", n_items="sum(n_items)")
-    )
-    return skew_join(placed.drop("n_items"), clusters, "component").drop("component")
 
 
 def strong_components(links: DataFrame) -> DataFrame:
@@ -124,8 +98,7 @@ def strong_components(links: DataFrame) -> DataFrame:
     """
     links = materialize(links.select("src", "dst"))
     numbers = materialize(_number_by_traffic(links))
-    for end in ("src", "dst"):
-        links = skew_join(links, numbers.toDF(end, "number"), end).drop(end).withColumnRenamed("number", end)
+    links = rename_ends(links, numbers)
 
     loop = LoopState()
     found = [numbers.selectExpr("number", "number AS component").limit(0)]
@@ -159,7 +132,7 @@ def _number_by_traffic(links: DataFrame) -> DataFrame:
 
 def _least_reaching_and_reached(links: DataFrame) -> DataFrame:
     """Spread numbers along the links, among even copies of the nodes, and against them, among odd copies."""
-    doubled = links.selectExpr("stack(2, 2 * src, 2 * dst, 2 * dst + 1, 2 * src + 1) AS (src, dst)")
+    doubled = links.selectExpr("stack(2, 2 * src, 2 * dst, 2 * dst + 1, 2 * src + 1) AS (src, dst)", "0 AS cost")
     seeds = doubled.selectExpr("explode(array(src, dst)) AS node").distinct().selectExpr("node", "node DIV 2 AS label")
     labels = least_labels(seeds, doubled, origin="2 * label + node % 2")
     return labels.groupBy(*named(number="node DIV 2")).agg(

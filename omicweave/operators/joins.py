@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from omicweave.functions.expressions import quoted
@@ -22,13 +22,22 @@ def skew_join(
     Joins whose sides are both unique per key have no hot key; use a plain join for them.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    renewed = {key: F.expr(f"least({quoted(key)}, NULL)") for key in keys}
+    renewed = {key: F.expr(_same_value(key)) for key in keys}
     return left.withColumns(renewed).join(right.withColumns(renewed), keys, how).withColumns(renewed)
 
 
+def splittable_equal(left: str, right: str) -> Column:
+    """A join condition on two differently named columns that has the effect of ``skew_join``."""
+    return F.expr(f"{_same_value(left)} = {_same_value(right)}")
+
+
 def flag_matches(
     frame: DataFrame, others: DataFrame, on: str | Sequence[str], flag: str
 ) -> DataFrame:
     """Add a boolean column that tells whether ``others`` has a row with the same key."""
     known = others.select(on).distinct().withColumn(flag, F.lit(True))
     return skew_join(frame, known, on, "left").withColumn(flag, F.isnotnull(flag))
+
+
+def _same_value(key: str) -> str:
+    return f"least({quoted(key)}, NULL)"

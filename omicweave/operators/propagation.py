@@ -1,68 +1,75 @@
-"""Spreading labels along links until nothing changes.
+"""Spreading values along links until nothing changes.
 
-Links are rows of (``src``, ``dst``). Several hops run in one Spark plan before the state is written
-to shared storage, which keeps lineage short without paying for a write at every hop.
+Several hops run in one Spark plan before the state is written to shared storage, which keeps lineage
+short without paying for a write at every hop. A hop is one join and one hash aggregate of numbers.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from omicweave.functions.expressions import named
-from omicweave.operators.joins import skew_join
-from omicweave.sources.scratch import LoopState, materialize
+from omicweave.operators.joins import skew_join, splittable_equal
+from omicweave.operators.ordered import number_rows
+from omicweave.sources.scratch import LoopState, materialize, materialize_observed
 
-HOPS_PER_WRITE = 6
+HOPS_PER_WRITE = 8
 STEPS_PER_WRITE = 4
 
+# A travelling label is one number: the label times this, plus its hops since the last write.
+_LABEL_UNIT = HOPS_PER_WRITE + 1
 
-def least_labels(
-    seeds: DataFrame, links: DataFrame, passed_on: str = "label", origin: str | None = None
-) -> DataFrame:
-    """The least ``label`` that reaches each ``node`` from the seeds, over paths of any length.
 
-    ``passed_on`` is SQL for the label after crossing a link; it may use the link's columns. Where
-    labels pass unchanged, ``origin`` may give SQL for the node that a label started from. A node
-    then also adopts the newest label of that node, which crosses long chains in few hops.
+def least_labels(seeds: DataFrame, links: DataFrame, origin: str | None = None) -> DataFrame:
+    """The least ``label`` that reaches each ``node`` from the seeds, over paths of any length.
 
-    Both frames are read many times, so pass written tables.
+    Labels are whole numbers from 0. Links have ``src``, ``dst`` and a whole, non-negative ``cost`` that a
+    label gains by crossing them. Where all costs are 0, ``origin`` may give SQL for the node that a
+    ``label`` started from. A ``node`` then also adopts that node's newest label, which crosses long
+    chains in few hops.
     """
+    moves = links.selectExpr(
+        f"stack(3, src, dst, cost * {_LABEL_UNIT}L + 1, src, src, 0L, dst, dst, 0L) AS (src, dst, gain)"
+    )
+    moves = materialize(moves.distinct())
+    leaves, arrives, least = splittable_equal("node", "src"), *named(node="dst", best="min(best + gain)")
+
     loop = LoopState()
-    state = seeds.selectExpr("node", "struct(label, 0 AS hops) AS best")
-    frontier = state
+    state = frontier = seeds.selectExpr("node", f"label * {_LABEL_UNIT}L AS best")
     while True:
-        offers = frontier
-        for hop in range(1, HOPS_PER_WRITE + 1):
-            moved = skew_join(offers.selectExpr("node AS src", "best.*"), links, "src").selectExpr(
-                "dst AS node", f"struct({passed_on} AS label, hops + 1 AS hops) AS best"
-            )
-            standing = frontier if hop < HOPS_PER_WRITE else frontier.union(state)
-            offers = moved.union(standing).groupBy("node").agg(*named(best="min(best)"))
+        for _ in range(HOPS_PER_WRITE):
+            frontier = frontier.join(moves, leaves).groupBy(arrives).agg(least)
+        merged = frontier.union(state).groupBy("node").agg(*named(best="min(best)"))
 
         # A label that arrived before the last hop has been passed on already.
-        is_new = f"best.hops = {HOPS_PER_WRITE}"
-        written, progress = loop.advance(offers, n_new=f"count_if({is_new})")
+        is_new = f"best % {_LABEL_UNIT} = {HOPS_PER_WRITE}"
+        written, progress = loop.advance(merged, n_new=f"count_if({is_new})")
+        labels = written.selectExpr("node", f"best DIV {_LABEL_UNIT} AS label", f"{is_new} AS is_new")
         if not progress["n_new"]:
-            return written.select("node", "best.label")
-        at_rest = ["node", "struct(best.label, 0 AS hops) AS best"]
-        state, frontier = written.selectExpr(*at_rest), written.where(is_new).selectExpr(*at_rest)
+            return labels.drop("is_new")
+        restless = labels.where("is_new").drop("is_new")
         if origin:
-            frontier = frontier.union(_adopt_from_origin(state, origin))
+            restless = restless.union(_adopted_from_origin(labels, origin))
+        state, frontier = (rows.selectExpr("node", f"label * {_LABEL_UNIT} AS best") for rows in (labels, restless))
 
 
-def _adopt_from_origin(state: DataFrame, origin: str) -> DataFrame:
-    followers = state.select("node", "best.label").withColumn("origin", F.expr(origin))
-    adopted = skew_join(followers, state.withColumnRenamed("node", "origin"), "origin")
-    return adopted.where("best.label < label").select("node", "best")
+def _adopted_from_origin(labels: DataFrame, origin: str) -> DataFrame:
+    leaders = labels.selectExpr("node AS origin", "label AS newest")
+    followers = skew_join(labels.withColumn("origin", F.expr(origin)), leaders, "origin")
+    return followers.where("newest < label").select("node", "newest")
 
 
 def nearest_sources(sources: DataFrame, links: DataFrame) -> DataFrame:
     """Every ``node`` that can be reached, its ``distance``, and the least ``source`` that near.
 
-    ``sources`` has a column ``node``. Links carry a whole, non-negative ``length``.
+    ``sources`` has distinct values of ``node``. Links have ``src``, ``dst`` and a whole ``length`` from 0.
     """
-    seeds = materialize(sources.selectExpr("node", "struct(0 AS distance, node AS source) AS label"))
-    farther = "struct(label.distance + length AS distance, label.source)"
-    return least_labels(seeds, materialize(links), farther).select("node", "label.*")
+    ranked, counted = materialize_observed(number_rows(sources, [], ["node"], "label"), n_sources="count(*)")
+    # One number orders first by distance and then by the rank of the source.
+    n_sources = max(counted["n_sources"], 1)
+    reached = least_labels(ranked, links.selectExpr("src", "dst", f"length * {n_sources}L AS cost")).selectExpr(
+        "node", f"int(label DIV {n_sources}) AS distance", f"label % {n_sources} AS rank"
+    )
+    return skew_join(reached, ranked.toDF("source", "rank"), "rank").drop("rank")
 
 
 def forward_closure(given: DataFrame, needs: DataFrame, yields: DataFrame) -> DataFrame:
@@ -73,21 +80,19 @@ def forward_closure(given: DataFrame, needs: DataFrame, yields: DataFrame) -> Da
     the given ones. A rule that needs nothing never fires.
     """
     sizes = needs.groupBy("rule").agg(*named(n_needed="count(*)"))
-    needs, yields = materialize(skew_join(needs, sizes, "rule")), materialize(yields)
+    needs = materialize(skew_join(needs, sizes, "rule").withColumnRenamed("item", "input"))
+    yields = materialize(yields.selectExpr("rule AS maker", "item"))
+    is_input, is_maker = splittable_equal("item", "input"), splittable_equal("rule", "maker")
+    when_ready, earliest = named(step="IF(count(*) = max(n_needed), max(step) + 1, NULL)"), named(step="min(step)")
+
     loop = LoopState()
     known, _ = loop.advance(given.selectExpr("item", "0 AS step"))
     steps_taken = 0
     while True:
         available = known
         for _ in range(STEPS_PER_WRITE):
-            fired = (
-                skew_join(available, needs, "item")
-                .groupBy("rule")
-                .agg(*named(step="max(step) + 1", is_ready="count(*) = max(n_needed)"))
-                .where("is_ready")
-            )
-            made = skew_join(fired, yields, "rule").select("item", "step")
-            available = made.union(known).groupBy("item").agg(*named(step="min(step)"))
+            fired = available.join(needs, is_input).groupBy("rule").agg(*when_ready).where("step IS NOT NULL")
+            available = fired.join(yields, is_maker).selectExpr("item", "step").union(known).groupBy("item").agg(*earliest)
         steps_taken += STEPS_PER_WRITE
         known, progress = loop.advance(available, last_step="max(step)")
         if progress["last_step"] != steps_taken:

@@ -105,12 +105,12 @@ def within_two_edits(probes: DataFrame, entries: DataFrame) -> DataFrame:
     as "ic acid" doesn't bring names together, and the hashes per text are bounded at any length.
     """
     n_partitions = SHUFFLE_PARTITIONS.get(probes.sparkSession)
-    as_they_are = entries.repartition(n_partitions, "entry").selectExpr(
+    as_they_are = entries.repartition(n_partitions).selectExpr(
         "entry", "length(entry) AS size", "0 AS growth", "0 AS shift"
     )
     # A probe is ``growth`` longer than its entry; ``shift`` of that arose in the first piece.
     as_if_edited = (
-        probes.repartition(n_partitions, "probe")
+        probes.repartition(n_partitions)
         .selectExpr("probe", "explode(sequence(-2, 2)) AS growth")
         .selectExpr("*", "length(probe) - growth AS size", "explode(sequence(-2, 2)) AS shift")
         .where("size > 0 AND abs(shift) + abs(growth - shift) <= 2")

@@ -5,3 +5,17 @@ runs them over the tables of a data folder, its ``steps`` module shows the inter
 the longer jobs, and its ``sql`` folder states the same results in plain SQL, which the tests
 compare them with.
 """
+
+QUERY_MODULES = (
+    "omicweave.plans.graphs.queries",
+    "omicweave.plans.graphs.steps",
+    "omicweave.plans.intake.queries",
+    "omicweave.plans.intake.steps",
+    "omicweave.plans.integration.queries",
+    "omicweave.plans.knowledge.queries",
+    "omicweave.plans.metabolomics.queries",
+    "omicweave.plans.metabolomics.steps",
+    "omicweave.plans.proteomics.queries",
+    "omicweave.plans.proteomics.steps",
+    "omicweave.plans.reactions.queries",
+)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from omicweave.functions.expressions import named
 from omicweave.functions.text import null_if_missing
-from omicweave.operators.components import cluster_by_shared_items
+from omicweave.operators.components import cluster_items
+from omicweave.operators.joins import skew_join
 from omicweave.sources.csv_files import read_csv_typed, write_csv
 from omicweave.sources.jdbc import Database
 
@@ -60,7 +61,14 @@ def compound_ids_by_key(crosswalk: DataFrame) -> DataFrame:
 
 def compound_clusters(crosswalk: DataFrame) -> DataFrame:
     """Compound ids that stand for the same thing, because a chain of shared keys connects them."""
-    holdings = crosswalk.dropna().selectExpr("chebi_id AS member", "inchikey AS item")
-    return cluster_by_shared_items(holdings).selectExpr(
-        "member AS chebi_id", "cluster AS cluster_id", "n_members AS n_compounds", "n_items AS n_keys"
+    # A compound holds its keys and itself.
+    items = cluster_items(
+        crosswalk.dropna().selectExpr(
+            "chebi_id AS holder", "stack(2, inchikey, false, string(chebi_id), true) AS (name, is_compound)"
+        )
     )
+    clusters = items.groupBy("cluster").agg(
+        *named(cluster_id="min(holder)", n_compounds="count_if(is_compound)", n_keys="count_if(NOT is_compound)")
+    )
+    compounds = items.where("is_compound").selectExpr("holder AS chebi_id", "cluster")
+    return skew_join(compounds, clusters, "cluster").drop("cluster")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from omicweave.functions.expressions import named
 from omicweave.functions.numbers import is_finite
 from omicweave.functions.text import is_present
-from omicweave.operators.components import cluster_by_shared_items
+from omicweave.operators.components import cluster_items
 from omicweave.operators.joins import skew_join
 from omicweave.operators.ordered import SlicedGroups, Total
 from omicweave.operators.set_cover import greedy_cover
@@ -68,23 +68,18 @@ def razor_peptides(groups: DataFrame) -> DataFrame:
 def protein_clusters(groups: DataFrame) -> DataFrame:
     """Each experiment's proteins, clustered by chains of shared peptides.
 
-    One protein of each group holds its peptides for the others, so the work grows with the sum of the
-    two lists, not their product.
+    A group holds both its proteins and its peptides, so the work grows with the sum of the two lists, not
+    with their product.
     """
-    held = evidenced_groups(groups).selectExpr("*", "struct(experiment_id, array_min(proteins) AS protein) AS holder")
-    holdings = held.selectExpr("*", "explode(peptides) AS peptide").selectExpr(
-        "holder AS member", "struct(experiment_id, peptide) AS item"
-    )
-    companions = held.selectExpr("*", "explode(proteins) AS protein").selectExpr(
-        "struct(experiment_id, protein) AS member", "holder"
-    )
-    return cluster_by_shared_items(holdings, companions).selectExpr(
-        "member.experiment_id",
-        "member.protein AS uniprot_id",
-        "cluster.protein AS cluster_id",
-        "n_members AS n_proteins",
-        "n_items AS n_peptides",
+    items = cluster_items(
+        evidenced_groups(groups)
+        .selectExpr("row_id", "experiment_id", "stack(2, proteins, true, peptides, false) AS (names, is_protein)")
+        .selectExpr("row_id AS holder", "explode(names) AS name", "experiment_id", "is_protein")
     )
+    proteins = items.where("is_protein").selectExpr("cluster", "experiment_id", "name AS uniprot_id")
+    names = proteins.groupBy("cluster").agg(*named(cluster_id="min(uniprot_id)", n_proteins="count(*)"))
+    peptides = items.where("NOT is_protein").groupBy("cluster").agg(*named(n_peptides="count(*)"))
+    return skew_join(proteins, names.join(peptides, "cluster"), "cluster").drop("cluster")
 
 
 def parsimonious_proteins(groups: DataFrame) -> DataFrame:

@@ -12,8 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from omicweave.functions.expressions import named
 from omicweave.graph.merge import flag_endpoints, own_properties, rows_of, typed_properties
 from omicweave.graph.schema import EDGE_KEY, NODE_KEY, GraphSchema, properties_of
+from omicweave.operators.keyed import first_per_key
 from omicweave.streaming.tables import UpdatedTable, keep_updated, start
 
+# A batch needs only the one before it. Keeping more gives slow readers time to finish.
+_CHECKS_KEPT = 10
+
 
 @dataclass(frozen=True)
 class NodeMerge:
@@ -69,39 +73,33 @@ class EdgeMerge:
 
     def edges(self, spark: SparkSession) -> DataFrame:
         """The edges so far, each with its ``status``: ``stored`` or ``waiting``."""
-        as_of = self._waiting.last_batch(spark)
+        as_of = self._stored.last_batch(spark)
         stored = self._stored.read(spark, as_of).withColumn("status", F.lit("stored"))
-        waiting = self._waiting.read(spark, as_of).withColumn("status", F.lit("waiting"))
-        columns = [*EDGE_KEY, "status", *properties_of(self.schema.edges)]
-        return stored.select(*columns).union(waiting.select(*columns))
+        waiting = spark.read.parquet(self._checked_path(as_of)).where("status = 'waiting'")
+        return stored.unionByName(waiting).select(*EDGE_KEY, "status", *properties_of(self.schema.edges))
 
     def _merge_batch(self, arrivals: DataFrame, batch_id: int) -> None:
         spark = arrivals.sparkSession
         self._nodes.write(arrivals.select(*NODE_KEY).dropna().distinct(), batch_id)
 
-        values = ["row_id", *properties_of(self.schema.edges)]
-        rows = arrivals.where("node_key IS NULL").selectExpr(*EDGE_KEY, *values, "false AS is_waiting")
+        rows = arrivals.where("node_key IS NULL").drop("node_key")
+        reader = spark.read.schema(rows.withColumn("status", F.lit("")).schema)
         if batch_id > 0:
-            rows = rows.unionByName(self._waiting.read(spark, batch_id - 1))
-        pairs = rows.groupBy(*EDGE_KEY).agg(
-            *named(
-                first=f"min_by(struct({', '.join(values)}), row_id)",
-                was_waiting="bool_or(is_waiting)",
-                has_new_rows="NOT bool_and(is_waiting)",
-            )
-        )
-        checked = (
-            flag_endpoints(pairs, self.schema.edges, self._nodes.versions(spark, batch_id))
-            .selectExpr("*", "first.*", "NOT (src_found AND dst_found) AS is_waiting")
-            .persist()
+            waiting = reader.parquet(self._checked_path(batch_id - 1)).where("status = 'waiting'")
+            rows = rows.unionByName(waiting.drop("status"))
+        nodes = self._nodes.versions(spark, batch_id)
+        checked = flag_endpoints(first_per_key(rows, EDGE_KEY, "row_id"), self.schema.edges, nodes).selectExpr(
+            *rows.columns, "IF(src_found AND dst_found, 'stored', 'waiting') AS status"
         )
-        try:
-            self._stored.write(checked.where("NOT is_waiting").select(*EDGE_KEY, *values), batch_id)
-            # Readers go by the waiting table, so writing it last shows the whole batch at once.
-            changed = checked.where("IF(is_waiting, has_new_rows, was_waiting)")
-            self._waiting.write(changed.select(*EDGE_KEY, *values, "is_waiting"), batch_id)
-        finally:
-            checked.unpersist()
+        checked.write.parquet(self._checked_path(batch_id), mode="overwrite")
+
+        # Readers go by the stored table, so writing it last shows the whole batch at once.
+        ready = reader.parquet(self._checked_path(batch_id)).where("status = 'stored'")
+        self._stored.write(ready.drop("status"), batch_id)
+
+    def _checked_path(self, batch_id: int) -> str:
+        """Where a batch records the status of every edge that was new or waiting."""
+        return f"{self.folder}/checked/{batch_id % _CHECKS_KEPT}"
 
     @property
     def _nodes(self) -> UpdatedTable:
@@ -110,7 +108,3 @@ class EdgeMerge:
     @property
     def _stored(self) -> UpdatedTable:
         return UpdatedTable(f"{self.folder}/stored", EDGE_KEY, order="row_id")
-
-    @property
-    def _waiting(self) -> UpdatedTable:
-        return UpdatedTable(f"{self.folder}/waiting", EDGE_KEY, is_live="is_waiting")

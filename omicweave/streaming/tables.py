@@ -23,14 +23,12 @@ BATCHES_PER_SNAPSHOT = Setting("spark.omicweave.batchesPerSnapshot", 20)
 class UpdatedTable:
     """A table at ``path`` with one current row per value of ``keys``.
 
-    The current row is the first by the SQL expression ``order``, which may use ``batch``. A key whose
-    current row fails the SQL condition ``is_live`` counts as removed.
+    The current row is the first by the SQL expression ``order``, which may use ``batch``.
     """
 
     path: str
     keys: Sequence[str]
     order: str = "-batch"
-    is_live: str = "true"
 
     def write(self, changes: DataFrame, batch_id: int) -> None:
         """Record a batch's changed rows, one per key. Fit for ``foreachBatch``."""
@@ -49,7 +47,7 @@ class UpdatedTable:
         """The current rows, or the rows as they were after the batch ``as_of``."""
         versions = self.versions(spark, as_of)
         columns = [name for name in versions.columns if name not in (*self.keys, "kind", "batch")]
-        return first_per_key(versions, self.keys, self.order, columns).where(self.is_live)
+        return first_per_key(versions, self.keys, self.order, columns)
 
     def versions(self, spark: SparkSession, as_of: int | None = None) -> DataFrame:
         """The newest snapshot and all later changes, unmerged; enough to tell which keys occurred."""
