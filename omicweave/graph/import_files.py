@@ -30,10 +30,11 @@ def load_import_folder(
 
 def read_import_folder(
     spark: SparkSession, schema: GraphSchema, folder: str, *, multiline: bool = True
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[DataFrame, DataFrame | None]:
     """The stacked node rows and edge rows of a folder, as text, each with its ``file_order``.
 
-    Columns are found by header. A file may lack property columns, but not key columns.
+    Columns are found by header. A file may lack property columns, but not key columns. A schema without
+    edge tables gives None for the edge rows.
     """
 
     def read(spec: TableSpec) -> DataFrame:
@@ -49,7 +50,8 @@ def read_import_folder(
         return text.select(F.lit(spec.file_name).alias("file_name"), file_order().alias("file_order"), *columns)
 
     files = run_together(spark, [partial(read, spec) for spec in schema.tables])
-    return union_all(files[: len(schema.nodes)]), union_all(files[len(schema.nodes) :])
+    node_files, edge_files = files[: len(schema.nodes)], files[len(schema.nodes) :]
+    return union_all(node_files), union_all(edge_files) if edge_files else None
 
 
 def write_import_folder(schema: GraphSchema, node_rows: DataFrame, edge_rows: DataFrame, folder: str) -> None:

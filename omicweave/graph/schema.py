@@ -89,6 +89,12 @@ class GraphSchema:
         """The node or edge table with this name."""
         return self._find(self.tables, name)
 
+    def part(self, *names: str) -> "GraphSchema":
+        """The same graph with only the named tables. A store can take the others in a later load."""
+        chosen = [self.table(name) for name in names]
+        nodes, edges = (tuple(spec for spec in tables if spec in chosen) for tables in (self.nodes, self.edges))
+        return GraphSchema(self.name, nodes, edges)
+
     def node_layout(self, typed: bool = True) -> str:
         """DDL for all node tables stacked. Unless ``typed``, numbers are still text."""
         return _layout(NODE_KEY, self.nodes, typed)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from omicweave.functions.expressions import named
-from omicweave.operators.joins import skew_join, splittable_equal
+from omicweave.operators.joins import measured_side, skew_join, splittable_equal
 from omicweave.operators.propagation import least_labels
 from omicweave.operators.reshape import union_all
 from omicweave.sources.scratch import LoopState, materialize
@@ -80,7 +80,7 @@ def cluster_items(holdings: DataFrame) -> DataFrame:
     """
     item = [name for name in holdings.columns if name != "holder"]
     items = materialize(holdings.groupBy(*item).agg(*named(node="min(holder)", is_shared="min(holder) < max(holder)")))
-    links = skew_join(holdings, items.where("is_shared"), item).selectExpr("holder AS src", "node AS dst")
+    links = skew_join(holdings, measured_side(items.where("is_shared")), item).selectExpr("holder AS src", "node AS dst")
     return skew_join(items, connected_components(links), "node", "left").selectExpr(
         *item, "node AS holder", "coalesce(component, node) AS cluster"
     )

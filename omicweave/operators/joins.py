@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from omicweave.functions.expressions import quoted
+from omicweave.session import Setting
+from omicweave.sources.scratch import materialize_observed
+
+MAX_BROADCAST_BYTES = Setting("spark.omicweave.maxBroadcastBytes", 32 * 1024 * 1024)
 
 
 def skew_join(
@@ -31,6 +35,18 @@ def splittable_equal(left: str, right: str) -> Column:
     return F.expr(f"{_same_value(left)} = {_same_value(right)}")
 
 
+def measured_side(frame: DataFrame) -> DataFrame:
+    """Write out a flat frame that is to be joined, and let its measured size choose the join.
+
+    It is broadcast if small, and otherwise both sides are shuffled. Use this where the optimizer would go
+    by a poor guess: next to exploded lists, whose growth it ignores, and inside loops.
+    """
+    texts = [f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in frame.dtypes if kind == "string"]
+    row_bytes = " + ".join([f"{8 * (len(frame.columns) + 1)}L", *texts])
+    written, size = materialize_observed(frame, n_bytes=f"coalesce(sum({row_bytes}), 0)")
+    return written.hint("broadcast" if size["n_bytes"] <= MAX_BROADCAST_BYTES.get(frame.sparkSession) else "merge")
+
+
 def flag_matches(
     frame: DataFrame, others: DataFrame, on: str | Sequence[str], flag: str
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from omicweave.functions.expressions import named
-from omicweave.operators.joins import skew_join
+from omicweave.operators.joins import measured_side, skew_join
 from omicweave.sources.scratch import LoopState, materialize, materialize_observed
 
 ITERATIONS_PER_WRITE = 5
@@ -21,10 +21,10 @@ def pagerank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping:
     nodes, size = materialize_observed(
         nodes.join(degrees, "node", "left").fillna(0, "n_out_links"), n_nodes="count(*)"
     )
-    matrix = materialize(_transitions(nodes, links, max(size["n_nodes"], 1)))
+    matrix = measured_side(_transitions(nodes, links, max(size["n_nodes"], 1)))
 
     loop = LoopState()
-    scores = matrix.where("src IS NULL").selectExpr("dst AS node", "weight AS score")
+    scores, _ = loop.advance(matrix.where("src IS NULL").selectExpr("dst AS node", "weight AS score"))
     inflow = f"weight * ({damping}D * score + IF(src IS NULL, 1 - {damping}D, 0D))"
     # A null-safe key is shuffled afresh on both sides, so hubs are split as in ``skew_join``.
     feeds, next_score = F.expr("src <=> node"), F.expr(f"sum({inflow})")

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from omicweave.functions.expressions import named
-from omicweave.operators.joins import skew_join, splittable_equal
+from omicweave.operators.joins import measured_side, skew_join, splittable_equal
 from omicweave.operators.ordered import number_rows
-from omicweave.sources.scratch import LoopState, materialize, materialize_observed
+from omicweave.sources.scratch import LoopState, materialize_observed
 
 HOPS_PER_WRITE = 8
 STEPS_PER_WRITE = 4
@@ -30,7 +30,7 @@ def least_labels(seeds: DataFrame, links: DataFrame, origin: str | None = None)
     moves = links.selectExpr(
         f"stack(3, src, dst, cost * {_LABEL_UNIT}L + 1, src, src, 0L, dst, dst, 0L) AS (src, dst, gain)"
     )
-    moves = materialize(moves.distinct())
+    moves = measured_side(moves.distinct())
     leaves, arrives, least = splittable_equal("node", "src"), *named(node="dst", best="min(best + gain)")
 
     loop = LoopState()
@@ -80,8 +80,8 @@ def forward_closure(given: DataFrame, needs: DataFrame, yields: DataFrame) -> Da
     the given ones. A rule that needs nothing never fires.
     """
     sizes = needs.groupBy("rule").agg(*named(n_needed="count(*)"))
-    needs = materialize(skew_join(needs, sizes, "rule").withColumnRenamed("item", "input"))
-    yields = materialize(yields.selectExpr("rule AS maker", "item"))
+    needs = measured_side(skew_join(needs, sizes, "rule").withColumnRenamed("item", "input"))
+    yields = measured_side(yields.selectExpr("rule AS maker", "item"))
     is_input, is_maker = splittable_equal("item", "input"), splittable_equal("rule", "maker")
     when_ready, earliest = named(step="IF(count(*) = max(n_needed), max(step) + 1, NULL)"), named(step="min(step)")
 

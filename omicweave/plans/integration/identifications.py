@@ -20,6 +20,9 @@ from omicweave.sources.scratch import materialize, materialize_observed
 
 logger = logging.getLogger(__name__)
 
+# The tables that ``load_annotations`` reads from the store.
+TABLES_NEEDED = ("Experiment", "Metabolite", "Chem_Props", "HAS_PROPERTIES")
+
 _PROBLEMS = {
     "no_compound_id": "chebi_id IS NULL",
     "no_metabolite": "metabolite_id IS NULL",

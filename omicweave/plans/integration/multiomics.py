@@ -11,7 +11,7 @@ from omicweave.functions.across import array_of, measured
 from omicweave.functions.expressions import named
 from omicweave.functions.text import distinct_tokens, split_list
 from omicweave.graph.model import PropertyGraph
-from omicweave.operators.joins import skew_join
+from omicweave.operators.joins import measured_side, skew_join
 from omicweave.operators.keyed import first_per_key
 from omicweave.operators.statistics import pearson
 from omicweave.plans.integration.names import named_peaks, with_folded_name
@@ -26,7 +26,7 @@ def pathway_abundance(groups: DataFrame, graph: PropertyGraph) -> DataFrame:
     """Measured protein intensities summed per sample and pathway. A group counts once per pathway."""
     pathways = skew_join(catalysts(graph), pathway_steps(graph), "reaction_id").drop("reaction_id").distinct()
     listed = groups.select("row_id", F.explode(distinct_tokens("protein_ids")).alias("protein_id"))
-    belonging = skew_join(listed, pathways, "protein_id").drop("protein_id").distinct()
+    belonging = skew_join(listed, measured_side(pathways), "protein_id").drop("protein_id").distinct()
     amounts = groups.select("row_id", "experiment_id", *named(signals=array_of(signals(groups))))
     return (
         skew_join(belonging, amounts, "row_id")
@@ -43,7 +43,7 @@ def reaction_evidence(groups: DataFrame, alignments: DataFrame, graph: PropertyG
     """Reactions of which one experiment saw both an enzyme and a metabolite, with those it saw."""
     sighting = ["experiment_id", "reaction_id"]
     proteins = groups.select("experiment_id", F.explode(distinct_tokens("protein_ids")).alias("protein_id")).distinct()
-    catalysed = skew_join(proteins, catalysts(graph), "protein_id").groupBy(*sighting).agg(
+    catalysed = skew_join(proteins, measured_side(catalysts(graph)), "protein_id").groupBy(*sighting).agg(
         *named(protein_ids="sort_array(collect_list(protein_id))")
     )
     candidates = skew_join(catalysed.select(*sighting), _named_participants(graph), "reaction_id")
@@ -68,7 +68,7 @@ def enzyme_metabolite_correlation(
 
     partners = skew_join(catalysts(graph), _named_participants(graph), "reaction_id").drop("reaction_id").distinct()
     return (
-        skew_join(skew_join(amounts, partners, "protein_id"), heights, _SEEN_NAME)
+        skew_join(skew_join(amounts, measured_side(partners), "protein_id"), heights, _SEEN_NAME)
         .selectExpr("*", "posexplode(amounts) AS (position, amount)")
         .select("*", *named(x="log2(amount)", y="log2(heights[position])"))
         .where("amount IS NOT NULL AND heights[position] IS NOT NULL")

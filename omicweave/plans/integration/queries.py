@@ -18,10 +18,10 @@ def _groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_annotations_into_graph(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the metabolite graph, link experiments to what they identified, and list the new edges."""
+    """Link experiments to what they identified, after storing the tables that the links rest on."""
     rows, output = metabolite_graph(spark, data_dir), output or scratch_path(spark, "annotated")
     store = GraphStore(spark, output)
-    store.merge(rows.schema, rows.node_rows, rows.edge_rows)
+    store.merge(rows.schema.part(*identifications.TABLES_NEEDED), rows.node_rows, rows.edge_rows)
     load = identifications.load_annotations(_alignments(spark, data_dir), compound_crosswalk(spark, data_dir), store)
     write_table(load.unlinked, output, "unlinked_annotations")
     return load.edges

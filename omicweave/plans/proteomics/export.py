@@ -16,6 +16,7 @@ from omicweave.plans.proteomics.edges import inference_edges, peptide_catalog, q
 from omicweave.plans.proteomics.groups import LIST_COLUMNS, intensities, read_protein_groups, sample_names
 from omicweave.session import run_together
 from omicweave.sources.csv_files import read_csv_text, write_csv
+from omicweave.sources.records import from_records
 from omicweave.sources.scratch import materialize_observed
 
 # The name of each output with its columns, in file order.
@@ -29,7 +30,9 @@ OUTPUTS = {
 
 def export_experiment(spark: SparkSession, path: str, experiment_id: str, output_folder: str) -> None:
     """Write the four outputs of one tab-separated protein group file."""
-    export_experiments(read_protein_groups(spark, path, experiment_id), output_folder)
+    # A group without lists adds no rows, but gives the experiment its outputs even if the file is empty.
+    blank = from_records(spark, [{"experiment_id": experiment_id}], "experiment_id STRING")
+    export_experiments(union_all([read_protein_groups(spark, path, experiment_id), blank]), output_folder)
 
 
 def export_experiments(groups: DataFrame, output_folder: str) -> None:

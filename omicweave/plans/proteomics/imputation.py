@@ -54,7 +54,7 @@ def impute_intensities(groups: DataFrame, holdout: Holdout | None = None, min_me
             "row_id",
             sample_at(groups, "position").alias("sample_name"),
             *named(
-                is_hidden="position <=> hidden",
+                is_hidden="position <=> hidden AND withheld IS NOT NULL",
                 log2_actual="IF(position = hidden, withheld, NULL)",
                 log2_estimate=f"loadings[position] + {blend}",
             ),

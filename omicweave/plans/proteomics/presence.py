@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from omicweave.functions.expressions import named
 from omicweave.functions.numbers import is_finite
-from omicweave.operators.joins import skew_join
+from omicweave.operators.joins import measured_side, skew_join
 from omicweave.plans.proteomics.edges import evidenced_groups
 from omicweave.plans.proteomics.groups import DECOY_PREFIX
 from omicweave.plans.proteomics.identification import PEPTIDE, PROTEIN
@@ -79,7 +79,7 @@ def _peptide_bundles(groups: DataFrame) -> DataFrame:
     """
     sightings = groups.selectExpr("row_id", "experiment_id", "explode(peptides) AS peptide_sequence")
     repeated = sightings.groupBy(*PEPTIDE).agg(*named(n_groups="count(*)", first_row="min(row_id)")).where("n_groups > 1")
-    common = materialize(skew_join(sightings, materialize(repeated), PEPTIDE))
+    common = materialize(skew_join(sightings, measured_side(repeated), PEPTIDE))
 
     n_common = common.groupBy("row_id").agg(*named(n_common="count(*)"))
     private = groups.join(n_common, "row_id", "left").selectExpr(

@@ -16,6 +16,9 @@ DEFAULT_CONFIG = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Parquet is far smaller than its rows are in memory, so guess high before broadcasting unmeasured data.
+    "spark.sql.sources.fileCompressionFactor": "4",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     # Recording the Python call site of every column operation slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
