@@ -1,21 +1,32 @@
 """Estimating the intensities that a sample lacks from the group's other samples.
 
-On the log2 scale a value is the group's level, plus the loading of that sample in its experiment,
-plus the group's response to the condition, plus noise. After the loadings are taken out, an estimate
-lies between the mean of the group's replicates of the same condition and the mean of its other
-samples. How far to trust the replicates is learnt by predicting each visible value from the rest.
+On the log2 scale a value is the group's level, plus the loading of that sample in its experiment, plus a
+residual. Residuals move together in samples of the same condition or batch. Spark measures how closely
+over all groups, and a gap is then filled with its expected value given the group's visible samples
+(ordinary kriging, with samples in the place of locations).
 """
 
+import sys
+from itertools import combinations
 from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from omicweave.functions.across import array_of, count_of, mean_of, sum_of
+from omicweave.functions.across import array_of, count_of, mean_of
 from omicweave.functions.expressions import named
 from omicweave.operators.joins import skew_join
 from omicweave.plans.proteomics.groups import log_signals, sample_at, sample_names, signals
 
+# Lets executors run this module's tasks without having the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# No direction is taken to vary less than this share of the average one, which steadies small inputs.
+_MIN_RELATIVE_VARIANCE = 0.05
+
 
 class Holdout(NamedTuple):
     """Measured values to hide and estimate, to check the model: one sample of the chosen rows."""
@@ -27,9 +38,10 @@ class Holdout(NamedTuple):
 def impute_intensities(groups: DataFrame, holdout: Holdout | None = None, min_measured: int = 4) -> DataFrame:
     """A ``log2_estimate`` for each unmeasured or hidden value of the groups with enough measured ones.
 
-    A sample's condition is its name up to the last underscore. Hidden values influence no estimate;
-    they come back as ``log2_actual``.
+    Hidden values influence no estimate; they come back as ``log2_actual``.
     """
+    if min_measured < (2 if holdout else 1):
+        raise ValueError("min_measured must leave every group a visible value")
     samples, logs = sample_names(groups), log_signals(groups)
     hidden = F.when(holdout.rows, samples.index(holdout.sample)) if holdout else F.lit(None).cast("int")
     visible = {column: f"IF(hidden = {position}, NULL, {column})" for position, column in enumerate(logs)}
@@ -38,25 +50,25 @@ def impute_intensities(groups: DataFrame, holdout: Holdout | None = None, min_me
         .select("row_id", "experiment_id", *named(**logs), hidden.alias("hidden"))
         .select("row_id", "experiment_id", "hidden", *named(**visible, withheld=f"{array_of(logs)}[hidden]"))
     )
-    loaded = skew_join(rows, _loadings(rows, list(logs)), "experiment_id")
-    cells = _cells_with_context(loaded, {column: sample.rpartition("_")[0] for column, sample in zip(logs, samples)})
+    unloaded = array_of(f"{column} - loadings[{position}]" for position, column in enumerate(logs))
+    rows = skew_join(rows, _loadings(rows, list(logs)), "experiment_id").select("*", *named(values=unloaded))
+    precision = _precision(_squared_differences(rows, len(samples)))
+
+    @F.pandas_udf("array<double>")
+    def filled(values: pd.Series) -> pd.Series:
+        return pd.Series(list(_fill_gaps(np.stack(values).astype(float), precision)))
 
-    least_squares = "sum((residual - rest) * (replicates - rest)), sum(pow(replicates - rest, 2))"
-    # One row per possible number of replicates.
-    trust = cells.where("residual IS NOT NULL").groupBy("n_replicates").agg(
-        *named(trust=f"greatest(0D, least(1D, try_divide({least_squares})))")
-    )
-    blend = "coalesce(rest + coalesce(trust, 1D) * (replicates - rest), replicates, rest)"
     return (
-        cells.where("residual IS NULL")
-        .join(F.broadcast(trust), "n_replicates", "left")
+        rows.where(f"{count_of(logs)} < {len(logs)}")
+        .select("*", F.posexplode(filled("values")).alias("position", "estimate"))
+        .where("values[position] IS NULL")
         .select(
             "row_id",
             sample_at(groups, "position").alias("sample_name"),
             *named(
                 is_hidden="position <=> hidden AND withheld IS NOT NULL",
                 log2_actual="IF(position = hidden, withheld, NULL)",
-                log2_estimate=f"loadings[position] + {blend}",
+                log2_estimate="loadings[position] + estimate",
             ),
         )
     )
@@ -69,21 +81,28 @@ def _loadings(rows: DataFrame, columns: list[str]) -> DataFrame:
     return levelled.groupBy("experiment_id").agg(*named(loadings=array_of(per_sample)))
 
 
-def _cells_with_context(rows: DataFrame, conditions: dict[str, str]) -> DataFrame:
-    """One row per group and sample: its ``residual``, and the mean one of its ``replicates`` and the ``rest``."""
-    residuals = {column: F.expr(f"{column} - loadings[{position}]") for position, column in enumerate(conditions)}
-    arms = []
-    for condition in dict.fromkeys(conditions.values()):
-        own = [column for column in conditions if conditions[column] == condition]
-        positions = ", ".join(str(position) for position, column in enumerate(conditions) if column in own)
-        rest = mean_of([column for column in conditions if column not in own])
-        arms.append(f"struct(array({positions}), {sum_of(own)}, {count_of(own)}, {rest})")
-    return (
-        rows.withColumns(residuals)
-        .select("*", *named(residuals=array_of(conditions)))
-        .selectExpr("*", f"inline(array({', '.join(arms)})) AS (positions, arm_total, arm_size, rest)")
-        .selectExpr("*", "explode(positions) AS position")
-        .selectExpr("*", "residuals[position] AS residual")
-        .selectExpr("*", "arm_size - int(residual IS NOT NULL) AS n_replicates")
-        .selectExpr("*", "try_divide(arm_total - coalesce(residual, 0D), n_replicates) AS replicates")
-    )
+def _squared_differences(rows: DataFrame, n_samples: int) -> np.ndarray:
+    """The mean squared difference of every two samples. A difference of 1 is assumed seen once."""
+    gaps = (f"(values[{a}] - values[{b}])" for a, b in combinations(range(n_samples), 2))
+    means = array_of(f"(coalesce(sum({gap} * {gap}), 0D) + 1) / (count({gap}) + 1)" for gap in gaps)
+    differences = np.zeros((n_samples, n_samples))
+    differences[np.triu_indices(n_samples, 1)] = rows.selectExpr(means).first()[0]
+    return differences + differences.T
+
+
+def _precision(squared_differences: np.ndarray) -> np.ndarray:
+    """The inverse covariance of the residuals, made blind to a group's level."""
+    centring = np.eye(len(squared_differences)) - 1 / len(squared_differences)
+    variances, axes = np.linalg.eigh(-centring @ squared_differences @ centring / 2)
+    variances = np.maximum(variances, _MIN_RELATIVE_VARIANCE * variances.mean())
+    return centring @ (axes / variances) @ axes.T @ centring
+
+
+def _fill_gaps(values: np.ndarray, precision: np.ndarray) -> np.ndarray:
+    """Replace NaN by its conditional mean, with one small solve for all rows that have the same gaps."""
+    patterns, pattern_of_row = np.unique(np.isnan(values), axis=0, return_inverse=True)
+    for number, gaps in enumerate(patterns):
+        rows = pattern_of_row == number
+        weights = -np.linalg.solve(precision[np.ix_(gaps, gaps)], precision[np.ix_(gaps, ~gaps)])
+        values[np.ix_(rows, gaps)] = values[np.ix_(rows, ~gaps)] @ weights.T
+    return values
