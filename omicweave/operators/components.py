@@ -64,7 +64,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _least_nearby(links: DataFrame, salt: int) -> DataFrame:
     neighbourhoods = links.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (src, dst)")
-    leaves, arrives, least = splittable_equal("node", "src"), *named(node="dst", parent=f"min_by(parent, xxhash64({salt}, parent))")
+    leaves = splittable_equal("node", "src")
+    arrives, least = named(node="dst", parent=f"min_by(parent, xxhash64({salt}, parent))")
     parents = neighbourhoods.withColumnRenamed("src", "parent").groupBy(arrives).agg(least)
     for _ in range(_CONTRACTION_HOPS - 1):
         parents = parents.join(neighbourhoods, leaves).groupBy(arrives).agg(least)
@@ -80,7 +81,9 @@ def cluster_items(holdings: DataFrame) -> DataFrame:
     """
     item = [name for name in holdings.columns if name != "holder"]
     items = materialize(holdings.groupBy(*item).agg(*named(node="min(holder)", is_shared="min(holder) < max(holder)")))
-    links = skew_join(holdings, measured_side(items.where("is_shared")), item).selectExpr("holder AS src", "node AS dst")
+    links = skew_join(holdings, measured_side(items.where("is_shared")), item).selectExpr(
+        "holder AS src", "node AS dst"
+    )
     return skew_join(items, connected_components(links), "node", "left").selectExpr(
         *item, "node AS holder", "coalesce(component, node) AS cluster"
     )

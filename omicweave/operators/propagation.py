@@ -4,6 +4,8 @@ Several hops run in one Spark plan before the state is written to shared storage
 short without paying for a write at every hop. A hop is one join and one hash aggregate of numbers.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +33,8 @@ def least_labels(seeds: DataFrame, links: DataFrame, origin: str | None = None)
         f"stack(3, src, dst, cost * {_LABEL_UNIT}L + 1, src, src, 0L, dst, dst, 0L) AS (src, dst, gain)"
     )
     moves = measured_side(moves.distinct())
-    leaves, arrives, least = splittable_equal("node", "src"), *named(node="dst", best="min(best + gain)")
+    leaves = splittable_equal("node", "src")
+    arrives, least = named(node="dst", best="min(best + gain)")
 
     loop = LoopState()
     state = frontier = seeds.selectExpr("node", f"label * {_LABEL_UNIT}L AS best")
@@ -79,21 +82,24 @@ def forward_closure(given: DataFrame, needs: DataFrame, yields: DataFrame) -> Da
     ``item``). The result has each available ``item`` with the first ``step`` at which it is, 0 for
     the given ones. A rule that needs nothing never fires.
     """
-    sizes = needs.groupBy("rule").agg(*named(n_needed="count(*)"))
-    needs = measured_side(skew_join(needs, sizes, "rule").withColumnRenamed("item", "input"))
+    needs = needs.selectExpr("rule", "item AS input")
     yields = measured_side(yields.selectExpr("rule AS maker", "item"))
     is_input, is_maker = splittable_equal("item", "input"), splittable_equal("rule", "maker")
     when_ready, earliest = named(step="IF(count(*) = max(n_needed), max(step) + 1, NULL)"), named(step="min(step)")
 
     loop = LoopState()
     known, _ = loop.advance(given.selectExpr("item", "0 AS step"))
-    steps_taken = 0
-    while True:
-        available = known
-        for _ in range(STEPS_PER_WRITE):
+    for steps_taken in count(0, STEPS_PER_WRITE):
+        # Inputs that came before the last step can't be any rule's last one, so the work shrinks.
+        settled = known.where(f"step < {steps_taken}").selectExpr("item AS input")
+        needs = skew_join(needs.drop("n_needed"), settled, "input", "left_anti")
+        needs = measured_side(skew_join(needs, needs.groupBy("rule").agg(*named(n_needed="count(*)")), "rule"))
+
+        available = newest = known.where(f"step = {steps_taken}")
+        for step in range(1, STEPS_PER_WRITE + 1):
             fired = available.join(needs, is_input).groupBy("rule").agg(*when_ready).where("step IS NOT NULL")
-            available = fired.join(yields, is_maker).selectExpr("item", "step").union(known).groupBy("item").agg(*earliest)
-        steps_taken += STEPS_PER_WRITE
+            made = fired.join(yields, is_maker).selectExpr("item", "step")
+            available = made.union(newest if step < STEPS_PER_WRITE else known).groupBy("item").agg(*earliest)
         known, progress = loop.advance(available, last_step="max(step)")
-        if progress["last_step"] != steps_taken:
+        if progress["last_step"] != steps_taken + STEPS_PER_WRITE:
             return known

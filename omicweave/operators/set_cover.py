@@ -44,7 +44,9 @@ def greedy_cover(blocks: DataFrame) -> DataFrame:
         choices.append(materialize(_unbeaten_sets(members)))
         covered = skew_join(members, choices[-1], _SET, "left_semi")
         remaining = materialize(skew_join(members, covered, _ITEM, "left_anti"))
-        finished, large = _solve_small_problems(remaining.select("*", *named(set_ids="array(set_id)", items="array(item)")))
+        finished, large = _solve_small_problems(
+            remaining.select("*", *named(set_ids="array(set_id)", items="array(item)"))
+        )
         choices.append(finished.drop("size"))
         members = large.select(*remaining.columns) if large else None
     sizes = whole.groupBy(*_SET).agg(*named(size="count(*)"))

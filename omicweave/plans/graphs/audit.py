@@ -18,7 +18,9 @@ def dangling_rows(rows: ImportView) -> DataFrame:
         f"{end}_status": f"CASE WHEN {end}_key IS NULL THEN 'null' WHEN {end}_found THEN 'ok' ELSE 'unknown' END"
         for end in ENDS
     }
-    return _unresolved(rows).select(F.lit(rows.schema.name).alias("graph_name"), "row_id", *EDGE_KEY, *named(**statuses))
+    return _unresolved(rows).select(
+        F.lit(rows.schema.name).alias("graph_name"), "row_id", *EDGE_KEY, *named(**statuses)
+    )
 
 
 def key_repairs(rows: ImportView) -> DataFrame:
@@ -36,7 +38,9 @@ def key_repairs(rows: ImportView) -> DataFrame:
     )
     damaged = _unresolved(rows).where("src_key IS NOT NULL AND dst_key IS NOT NULL")
     for end in ENDS:
-        sought = {"node_file": mapped("file_name", end_files(rows.schema.edges, end)), "loose_key": _loose(f"{end}_key")}
+        sought = {
+            "node_file": mapped("file_name", end_files(rows.schema.edges, end)), "loose_key": _loose(f"{end}_key")
+        }
         damaged = (
             skew_join(damaged.withColumns(sought), meanings, list(sought), "left")
             .withColumn(f"fixed_{end}_key", F.expr(f"IF({end}_found, {end}_key, meant)"))
@@ -93,7 +97,9 @@ def node_degrees(graph: PropertyGraph) -> DataFrame:
         .selectExpr("*", "0 AS outgoing", "0 AS incoming")
         .union(ends)
         .groupBy(*NODE_KEY)
-        .agg(*named(out_degree="sum(outgoing)", in_degree="sum(incoming)", is_orphan="sum(outgoing) + sum(incoming) = 0"))
+        .agg(
+            *named(out_degree="sum(outgoing)", in_degree="sum(incoming)", is_orphan="sum(outgoing) + sum(incoming) = 0")
+        )
     )
 
 

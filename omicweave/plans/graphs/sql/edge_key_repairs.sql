@@ -1,5 +1,6 @@
 WITH meanings AS (
-    SELECT file_name AS node_file, regexp_replace(lower(trim(node_key, ' ')), '\.0$', '') AS loose, min(node_key) AS meant
+    SELECT file_name AS node_file, regexp_replace(lower(trim(node_key, ' ')), '\.0$', '') AS loose,
+           min(node_key) AS meant
     FROM met_nodes GROUP BY ALL HAVING count(DISTINCT node_key) = 1
 )
 SELECT row_id, file_name, src_key, dst_key,

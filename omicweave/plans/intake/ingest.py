@@ -38,7 +38,13 @@ def ingest_protein_groups(lines: DataFrame, output_folder: str) -> DataFrame:
         .selectExpr("*", "inline(samples)")
         .withColumn("lfq_intensity", evaluated_once(as_number(cell_at("cells", "intensity_position"))))
         .where("lfq_intensity IS DISTINCT FROM 0")
-        .selectExpr("folder", "line_no", "posexplode(proteins) AS (protein_position, uniprot_id)", "sample_name", "lfq_intensity")
+        .selectExpr(
+            "folder",
+            "line_no",
+            "posexplode(proteins) AS (protein_position, uniprot_id)",
+            "sample_name",
+            "lfq_intensity",
+        )
     )
     write = partial(write_partitions, quantities, f"{output_folder}/quantification", "folder")
     return run_together(lines.sparkSession, [write, partial(files.write_quarantine, output_folder)])[0]

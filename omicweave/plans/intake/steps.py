@@ -13,4 +13,6 @@ def swap_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every header cell of the protein group files, with the intensity column it calls for, if any."""
     headers = read_headers(read_table(spark, data_dir, "inbox_lines"), [PROTEIN_GROUPS])
     names = headers.selectExpr("folder", "posexplode(header) AS (header_position, header_name)")
-    return names.withColumn("intensity_column", text.swap_prefix("header_name", SAMPLE_HEADER_PREFIX, INTENSITY_HEADER_PREFIX))
+    return names.withColumn(
+        "intensity_column", text.swap_prefix("header_name", SAMPLE_HEADER_PREFIX, INTENSITY_HEADER_PREFIX)
+    )

@@ -93,7 +93,9 @@ def class_profile(alignments: DataFrame, graph: PropertyGraph) -> DataFrame:
         .groupBy("experiment_id", "class_id", "class_level_name", "class_name")
         .agg(*named(n_metabolites="count(*)"))
     )
-    return skew_join(counts, _hit_counts(hits), "experiment_id").selectExpr(*counts.columns, "n_metabolites / n_hits AS share")
+    return skew_join(counts, _hit_counts(hits), "experiment_id").selectExpr(
+        *counts.columns, "n_metabolites / n_hits AS share"
+    )
 
 
 def pathway_enrichment(alignments: DataFrame, graph: PropertyGraph) -> DataFrame:

@@ -48,7 +48,8 @@ def reaction_evidence(groups: DataFrame, alignments: DataFrame, graph: PropertyG
     )
     candidates = skew_join(catalysed.select(*sighting), _named_participants(graph), "reaction_id")
     seen = skew_join(candidates, named_peaks(alignments).select(*_SEEN_NAME).distinct(), _SEEN_NAME, "left_semi")
-    return catalysed.join(seen.groupBy(*sighting).agg(*named(metabolite_ids="sort_array(collect_list(metabolite_id))")), sighting)
+    involved = seen.groupBy(*sighting).agg(*named(metabolite_ids="sort_array(collect_list(metabolite_id))"))
+    return catalysed.join(involved, sighting)
 
 
 def enzyme_metabolite_correlation(

@@ -36,7 +36,9 @@ def suggest_spellings(alignments: DataFrame, graph: PropertyGraph) -> DataFrame:
     texts = graph.nodes("Synonym", "synonym_id", "synonym_text")
     known = with_folded_name(texts, "synonym_text").select("folded_name").distinct()
     unknown = named_peaks(alignments).select("folded_name").distinct().join(known, "folded_name", "left_anti")
-    return within_two_edits(unknown.toDF("probe"), known.toDF("entry")).toDF("folded_name", "folded_synonym", "distance")
+    return within_two_edits(unknown.toDF("probe"), known.toDF("entry")).toDF(
+        "folded_name", "folded_synonym", "distance"
+    )
 
 
 def link_graphs(reactions: PropertyGraph, knowledge: PropertyGraph) -> DataFrame:
@@ -53,7 +55,9 @@ def link_graphs(reactions: PropertyGraph, knowledge: PropertyGraph) -> DataFrame
     )
     reactants = reactions.nodes("Metabolite", "rxn_metabolite_id", "node_name", "chemical_formula")
     counts = bearers.groupBy("folded_name").agg(*named(n_candidates="count(*)"))
-    links = skew_join(skew_join(with_folded_name(reactants, "node_name"), counts, "folded_name"), bearers, "folded_name")
+    links = skew_join(
+        skew_join(with_folded_name(reactants, "node_name"), counts, "folded_name"), bearers, "folded_name"
+    )
     formulas = records.where("mol_formula != ''").selectExpr("metabolite_id", "mol_formula AS chemical_formula")
     return flag_matches(links, formulas, formulas.columns, "formula_agrees").select(
         "rxn_metabolite_id", "metabolite_id", "formula_agrees", "n_candidates"

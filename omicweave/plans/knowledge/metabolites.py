@@ -75,7 +75,11 @@ def stereoisomer_groups(graph: PropertyGraph) -> DataFrame:
         chemical_records(graph, "inchi_key")
         .where(is_inchikey("inchi_key"))
         .groupBy(skeleton("inchi_key").alias("skeleton"))
-        .agg(*named(inchi_keys="sort_array(collect_set(inchi_key))", metabolite_ids="sort_array(collect_set(metabolite_id))"))
+        .agg(
+            *named(
+                inchi_keys="sort_array(collect_set(inchi_key))", metabolite_ids="sort_array(collect_set(metabolite_id))"
+            )
+        )
         .where("size(inchi_keys) > 1")
     )
 
@@ -88,7 +92,11 @@ def formula_mass_check(graph: PropertyGraph, tolerance: float = 0.01) -> DataFra
     )
     return (
         graph.nodes("Chem_Props", "chem_source_id", "monoisotop_mass", "mol_formula")
-        .select("chem_source_id", *named(stated_mass="monoisotop_mass"), monoisotopic_mass("mol_formula").alias("formula_mass"))
+        .select(
+            "chem_source_id",
+            *named(stated_mass="monoisotop_mass"),
+            monoisotopic_mass("mol_formula").alias("formula_mass"),
+        )
         .select("*", *named(status=status))
     )
 

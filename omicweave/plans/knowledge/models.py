@@ -24,7 +24,11 @@ def predict_super_class(graph: PropertyGraph) -> DataFrame:
     """
     records = chemical_records(graph, "mol_formula").where(is_plain_formula("mol_formula"))
     formulas = first_per_key(records, ["metabolite_id"], "record_id", ["mol_formula"]).toDF("metabolite_id", "formula")
-    known = super_classes(graph).groupBy("metabolite_id").agg(*named(known_class_id="IF(count(*) = 1, min(class_id), NULL)"))
+    known = (
+        super_classes(graph)
+        .groupBy("metabolite_id")
+        .agg(*named(known_class_id="IF(count(*) = 1, min(class_id), NULL)"))
+    )
     split = (
         "CASE WHEN known_class_id IS NULL THEN 'unlabelled'"
         " WHEN right(metabolite_id, 1) IN ('0', '5') THEN 'test' ELSE 'train' END"

@@ -32,7 +32,9 @@ def feature_pathways(graph: PropertyGraph) -> DataFrame:
     )
     reports = skew_join(reports, graph.nodes("features", "feature_id", "feature_name"), "feature_id")
     reports = skew_join(reports, graph.nodes("Pathway", "pathway_id", "pathway_name"), "pathway_id")
-    return reports.selectExpr("feature_id", "pathway_id", "feature_name", "pathway_name", "n_metabolites", "edge_sources")
+    return reports.selectExpr(
+        "feature_id", "pathway_id", "feature_name", "pathway_name", "n_metabolites", "edge_sources"
+    )
 
 
 def class_composition(graph: PropertyGraph) -> DataFrame:

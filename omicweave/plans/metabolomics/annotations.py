@@ -132,6 +132,8 @@ def unmatched_keys(alignments: DataFrame, crosswalk: DataFrame) -> DataFrame:
         .agg(*named(**earliest, n_rows="sum(n_rows)", n_experiments="count(*)"))
     )
     unmatched = sightings.join(crosswalk.select("inchikey").distinct(), "inchikey", "left_anti")
-    relatives = crosswalk.groupBy(skeleton("inchikey").alias("skeleton")).agg(*named(suggested_chebi_id="min(chebi_id)"))
+    relatives = crosswalk.groupBy(skeleton("inchikey").alias("skeleton")).agg(
+        *named(suggested_chebi_id="min(chebi_id)")
+    )
     suggested = skew_join(unmatched.withColumn("skeleton", skeleton("inchikey")), relatives, "skeleton", "left")
     return suggested.drop("skeleton", "row_id")

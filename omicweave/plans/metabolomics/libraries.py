@@ -27,7 +27,9 @@ ION_MODES = {"pos": POSITIVE, "neg": NEGATIVE}
 Ties = Literal["drop", "keep"]
 
 
-def read_libraries(spark: SparkSession, positive_path: str, negative_path: str, *, keys_only: bool = False) -> DataFrame:
+def read_libraries(
+    spark: SparkSession, positive_path: str, negative_path: str, *, keys_only: bool = False
+) -> DataFrame:
     """Both SQLite library files as one frame of entries, tagged with ``ion_mode``.
 
     Each file brings its own columns. One that a file lacks is null; one whose type differs is text.

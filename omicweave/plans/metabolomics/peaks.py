@@ -55,7 +55,9 @@ def match_to_features(
         .where(f"abs(mz - precursor_mz) <= {mass_tolerance}D * precursor_mz")
         .where(f"abs(rt - retention_time) <= {time_tolerance}D")
         .groupBy("row_id", "mz")
-        .agg(*named(n_candidates="sum(n_features)", best="min(struct(abs(mz - precursor_mz), feature_id, precursor_mz))"))
+        .agg(
+            *named(n_candidates="sum(n_features)", best="min(struct(abs(mz - precursor_mz), feature_id, precursor_mz))")
+        )
         .selectExpr(
             "row_id",
             "n_candidates",

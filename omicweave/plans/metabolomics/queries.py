@@ -30,7 +30,9 @@ def confident_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combined_annotations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the crosswalk, then use it to give compound ids to the annotations of both ion modes."""
-    published = crosswalk.write_crosswalk(compound_crosswalk(spark, data_dir), output or scratch_path(spark, "crosswalk"))
+    published = crosswalk.write_crosswalk(
+        compound_crosswalk(spark, data_dir), output or scratch_path(spark, "crosswalk")
+    )
     alignments, is_positive = _alignments(spark, data_dir), f"ion_mode = '{annotations.POSITIVE}'"
     positive, others = alignments.where(is_positive), alignments.where(f"NOT {is_positive}")
     return annotations.combine_annotations(positive, others, crosswalk.read_crosswalk(spark, published)).rows

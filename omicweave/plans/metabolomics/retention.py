@@ -28,5 +28,7 @@ def predict_retention_time(entries: DataFrame) -> DataFrame:
     )
     if not counts["n_train"]:
         return examples.withColumn("predicted_rt", F.lit(None).cast("double")).drop("features")
-    regression = LinearRegression(labelCol="retention_time", predictionCol="predicted_rt", solver="normal", regParam=_RIDGE)
+    regression = LinearRegression(
+        labelCol="retention_time", predictionCol="predicted_rt", solver="normal", regParam=_RIDGE
+    )
     return regression.fit(examples.where("split = 'train'")).transform(examples).drop("features")

@@ -98,7 +98,8 @@ def sample_correlation(groups: DataFrame, min_groups: int = 3) -> DataFrame:
 def top_proteins(groups: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most abundant groups of every sample, without decoys and contaminants."""
     proteins = F.col("protein_ids")
-    real = groups.where(is_present(proteins) & ~proteins.startswith(DECOY_PREFIX) & ~proteins.startswith(CONTAMINANT_PREFIX))
+    is_artefact = proteins.startswith(DECOY_PREFIX) | proteins.startswith(CONTAMINANT_PREFIX)
+    real = groups.where(is_present(proteins) & ~is_artefact)
     cells = measured_intensities(real, "experiment_id", "row_id", "protein_ids")
     # Spark applies a limit on row_number in every task before the shuffle, so the window stays small.
     strongest_first = Window.partitionBy(*SAMPLE).orderBy(F.desc("lfq_intensity"), "row_id")

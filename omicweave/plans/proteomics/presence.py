@@ -78,7 +78,11 @@ def _peptide_bundles(groups: DataFrame) -> DataFrame:
     its own, and is as correct as its most trusted group makes it.
     """
     sightings = groups.selectExpr("row_id", "experiment_id", "explode(peptides) AS peptide_sequence")
-    repeated = sightings.groupBy(*PEPTIDE).agg(*named(n_groups="count(*)", first_row="min(row_id)")).where("n_groups > 1")
+    repeated = (
+        sightings.groupBy(*PEPTIDE)
+        .agg(*named(n_groups="count(*)", first_row="min(row_id)"))
+        .where("n_groups > 1")
+    )
     common = materialize(skew_join(sightings, measured_side(repeated), PEPTIDE))
 
     n_common = common.groupBy("row_id").agg(*named(n_common="count(*)"))

@@ -62,7 +62,9 @@ def sample_components(groups: DataFrame, n_components: int = 2) -> DataFrame:
     Spark reduces an experiment of any size to its sample covariance matrix; only that is decomposed.
     """
     n_samples = len(sample_names(groups))
-    triangle = [f"covar_samp(profile[{a}], profile[{b}])" for a, b in combinations_with_replacement(range(n_samples), 2)]
+    triangle = [
+        f"covar_samp(profile[{a}], profile[{b}])" for a, b in combinations_with_replacement(range(n_samples), 2)
+    ]
     trace = " + ".join(f"covar_samp(profile[{a}], profile[{a}])" for a in range(n_samples))
 
     @F.pandas_udf("array<struct<cumulative_share: double, loadings: array<double>>>")

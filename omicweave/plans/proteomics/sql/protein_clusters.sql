@@ -9,7 +9,9 @@ connected(experiment_id, uniprot_id, reached) AS (
     UNION
     SELECT experiment_id, uniprot_id, next FROM connected JOIN sharing USING (experiment_id, reached)
 ),
-placed AS (SELECT experiment_id, uniprot_id, min(reached) AS cluster_id, count(*) AS n_proteins FROM connected GROUP BY ALL)
+placed AS (
+    SELECT experiment_id, uniprot_id, min(reached) AS cluster_id, count(*) AS n_proteins FROM connected GROUP BY ALL
+)
 SELECT experiment_id, uniprot_id, cluster_id, n_proteins, n_peptides
 FROM placed JOIN (
     SELECT experiment_id, cluster_id, count(DISTINCT peptide_sequence) AS n_peptides

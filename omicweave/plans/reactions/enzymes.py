@@ -21,7 +21,11 @@ def gene_metabolites(graph: PropertyGraph) -> DataFrame:
     return (
         skew_join(reactions, participants(graph, "edge_role"), "reaction_id")
         .groupBy("gene_name", "metabolite_id")
-        .agg(*named(n_reactions="count(*)", n_consuming=f"count_if({IS_SUBSTRATE})", n_producing=f"count_if({IS_PRODUCT})"))
+        .agg(
+            *named(
+                n_reactions="count(*)", n_consuming=f"count_if({IS_SUBSTRATE})", n_producing=f"count_if({IS_PRODUCT})"
+            )
+        )
     )
 
 
@@ -70,7 +74,9 @@ def _offers(contexts: DataFrame, enzymes: DataFrame, n_candidates: int) -> DataF
     """
     sizes = contexts.groupBy("context").agg(*named(n_reactions="count(*)"))
     hits = skew_join(contexts, enzymes, "reaction_id").groupBy("context", "protein_id").agg(*named(deficit="-count(*)"))
-    scored = skew_join(hits, sizes, "context").select("*", *named(score=f"-deficit / (n_reactions + {_PRIOR_REACTIONS})"))
+    scored = skew_join(hits, sizes, "context").select(
+        "*", *named(score=f"-deficit / (n_reactions + {_PRIOR_REACTIONS})")
+    )
     rankings = number_rows(scored, ["context"], ["deficit", "protein_id"], "place", start=1)
 
     lengths = rankings.groupBy("context").agg(*named(n_ranked="count(*)"))

@@ -28,7 +28,9 @@ _ROLE_COUNTS = {"n_consuming": f"count_if({IS_SUBSTRATE})", "n_producing": f"cou
 def dead_ends(graph: PropertyGraph) -> DataFrame:
     """Gaps in the network: metabolites that no reaction produces, or none consumes."""
     uses = participants(graph, "edge_role").groupBy("metabolite_id").agg(*named(**_ROLE_COUNTS))
-    status = "CASE WHEN n_consuming > 0 THEN 'never_produced' WHEN n_producing > 0 THEN 'never_consumed' ELSE 'unused' END"
+    status = (
+        "CASE WHEN n_consuming > 0 THEN 'never_produced' WHEN n_producing > 0 THEN 'never_consumed' ELSE 'unused' END"
+    )
     return (
         graph.nodes("Metabolite", "metabolite_id", "node_name")
         .join(uses, "metabolite_id", "left")
@@ -65,7 +67,9 @@ def interconvertible_pools(graph: PropertyGraph, n_currency: int = N_CURRENCY) -
 def centrality(graph: PropertyGraph, iterations: int = 20) -> DataFrame:
     """The PageRank of every metabolite, currency included."""
     conversions = _conversions(participants(graph, "edge_role")).distinct()
-    return pagerank(graph.nodes("Metabolite", "node"), conversions, iterations).withColumnRenamed("node", "metabolite_id")
+    return pagerank(graph.nodes("Metabolite", "node"), conversions, iterations).withColumnRenamed(
+        "node", "metabolite_id"
+    )
 
 
 def producible_metabolites(graph: PropertyGraph, n_currency: int = N_CURRENCY) -> DataFrame:
@@ -78,7 +82,9 @@ def producible_metabolites(graph: PropertyGraph, n_currency: int = N_CURRENCY) -
     nutrients = uses.where("n_consuming > 0 AND n_producing = 0").select("metabolite_id")
     given = nutrients.union(_currency(roles, n_currency)).distinct().toDF("item")
     needs, yields = (
-        roles.where(role).selectExpr("reaction_id AS rule", "metabolite_id AS item") for role in (IS_SUBSTRATE, IS_PRODUCT)
+        roles.where(role).selectExpr("reaction_id AS rule", "metabolite_id AS item") for role in (
+            IS_SUBSTRATE, IS_PRODUCT
+        )
     )
     available = forward_closure(given, needs, yields).toDF("metabolite_id", "first_round")
     return graph.nodes("Metabolite", "metabolite_id").join(available, "metabolite_id", "left")

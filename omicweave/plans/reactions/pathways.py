@@ -35,7 +35,11 @@ def enzyme_coverage(graph: PropertyGraph) -> DataFrame:
         .join(reactions, "pathway_id", "left")
         .join(proteins, "pathway_id", "left")
         .fillna(0, counts)
-        .select("pathway_id", *counts, *named(coverage="try_divide(n_catalysed, n_reactions)", holes="coalesce(holes, array())"))
+        .select(
+            "pathway_id",
+            *counts,
+            *named(coverage="try_divide(n_catalysed, n_reactions)", holes="coalesce(holes, array())"),
+        )
     )
 
 

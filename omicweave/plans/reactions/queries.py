@@ -26,7 +26,9 @@ def find_nodes_by_name_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compound names of the spectral libraries, looked up among the graph's metabolites."""
     names = read_table(spark, data_dir, "library_compounds").select("compound_name").where("compound_name != ''")
     found = search.find_nodes_by_values(reaction_graph(spark, data_dir), "Metabolite", "node_name", names)
-    return found.selectExpr("node_name AS compound_name", "node_key AS metabolite_id", "chemical_formula", "molecular_weight")
+    return found.selectExpr(
+        "node_name AS compound_name", "node_key AS metabolite_id", "chemical_formula", "molecular_weight"
+    )
 
 
 def traverse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,9 @@ class Annotations:
 
     def start(self, alignments: DataFrame, crosswalk: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the job. The crosswalk is a static frame."""
-        peaks = alignments.where(is_confident()).select("row_id", "experiment_id", "ion_mode", "metabolite_name", "inchikey")
+        peaks = alignments.where(is_confident()).select(
+            "row_id", "experiment_id", "ion_mode", "metabolite_name", "inchikey"
+        )
         annotated = skew_join(peaks, compound_ids_by_key(crosswalk), "inchikey", "left").selectExpr(
             *peaks.columns, "coalesce(chebi_ids, array()) AS chebi_ids"
         )

@@ -19,7 +19,9 @@ SAMPLES = [f"{condition}_{n}" for condition in ("ctrl", "treat") for n in range(
 EXPERIMENTS = ["E1", "E1", "E1", "E1", "e1", "17", "", "a/b=c%20 d", "µ'\""]
 KEYS = ["17", "17.0", "017", "P1", "p1", " P1", "P2", "P3", "P5", "P10", "", "NaN", "E1", "ｚ", "𝒜", 'q"r,s', "t\nu"]
 INCHIKEYS = [f"{letter * 14}-{second * 10}-N" for letter in "ABGHK" for second in "XY"]
-ODD_INCHIKEYS = [None, "", "null", "Internal Standard", "AAAA", INCHIKEYS[0].lower(), INCHIKEYS[1] + "\n", 'a,"b"\r\nc ']
+ODD_INCHIKEYS = [
+    None, "", "null", "Internal Standard", "AAAA", INCHIKEYS[0].lower(), INCHIKEYS[1] + "\n", 'a,"b"\r\nc '
+]
 NAMES = [
     "Alanine", "alanine ", "ALANINE", "Alanin", "lanine", "Aniline", "β-Alanine", "Β-ALANINE", "𝒜lanine", "ab", "x",
     "w/o MS2:Serine", "W/O MS2:Serine", "Serine", "\tSerine", '2"-O,\\', "two\nlines", "NA", "", " ", None,
@@ -164,9 +166,10 @@ def _inbox(dice: random.Random, n_folders: int) -> dict[str, pa.Array]:
         "Alignment ID", "Average Rt(min)", "Average Mz", "Metabolite name", "Adduct type", "Post curation result",
         "Formula", "INCHIKEY", "inchikey",
     ]
+    group_headers = ["Protein IDs", "Peptide sequences", "Peptides", "Unique peptides a"]
+    group_headers += [prefix + name for name in ("a", "A", "5µ.1 x", "") for prefix in ("Peptides ", "LFQ intensity ")]
     kinds = {
-        "proteinGroups.txt": ("\t", 1, ["Protein IDs", "Peptide sequences", "Peptides", "Unique peptides a"]
-                              + [prefix + name for name in ("a", "A", "5µ.1 x", "") for prefix in ("Peptides ", "LFQ intensity ")]),
+        "proteinGroups.txt": ("\t", 1, group_headers),
         "positive.tsv": ("\t", 5, peak_headers),
         "negative.tsv": ("\t", 5, peak_headers),
         "chem_props.csv": (",", 1, ["chem_source_id", "inchi", "iso_smiles", "mw", "monoisotop_mass", "common_name"]),

@@ -24,7 +24,9 @@ def random_links(n_nodes, n_links, seed):
 
 
 def cliques_in_a_ring(n_cliques, size):
-    inside = [pair for start in range(0, n_cliques * size, size) for pair in combinations(range(start, start + size), 2)]
+    inside = [
+        pair for start in range(0, n_cliques * size, size) for pair in combinations(range(start, start + size), 2)
+    ]
     return inside + [(n * size, (n + 1) % n_cliques * size + 1) for n in range(n_cliques)]
 
 
@@ -87,7 +89,9 @@ def test_a_graph_without_structure_is_not_split(spark, pairs):
 
 def test_embeddings_place_a_node_nearest_to_its_own_clique(spark):
     nodes = frame(spark, "node BIGINT", zip(range(61)))
-    vectors = np.array([row.embedding for row in sorted(embed_nodes(nodes, frame(spark, LINKS, cliques_in_a_ring(10, 6))).collect())])
+    vectors = np.array(
+        [row.embedding for row in sorted(embed_nodes(nodes, frame(spark, LINKS, cliques_in_a_ring(10, 6))).collect())]
+    )
     assert np.linalg.norm(vectors, axis=1) == pytest.approx(np.ones(61), abs=1e-6)
     nearest = (vectors @ vectors.T - 2 * np.eye(61)).argmax(axis=1)
     assert (nearest[:60] // 6).tolist() == [node // 6 for node in range(60)]
@@ -100,9 +104,13 @@ def test_set_cover_makes_the_greedy_choices(spark, configure, task_limit):
     blocks = [(problem, dice.sample(names, dice.randint(1, 2)), dice.sample(names, 2)) for problem in "X" * 30 + "YYYZ"]
     expected = []
     for problem in "XYZ":
-        sets = {name: {item for p, ids, items in blocks if p == problem and name in ids for item in items} for name in names}
+        sets = {
+            name: {item for p, ids, items in blocks if p == problem and name in ids for item in items} for name in names
+        }
         expected += [(problem, *choice) for choice in brute_force.greedy_cover(sets)]
-    assert_rows(greedy_cover(frame(spark, "problem STRING, set_ids ARRAY<STRING>, items ARRAY<STRING>", blocks)), expected)
+    assert_rows(
+        greedy_cover(frame(spark, "problem STRING, set_ids ARRAY<STRING>, items ARRAY<STRING>", blocks)), expected
+    )
 
 
 def test_a_huge_reaction_is_crossed_without_pairing_its_metabolites(spark):

@@ -99,10 +99,14 @@ def test_later_loads_only_add(spark, tmp_path, store):
     assert_rows(store.open("reaction").elements(), before.elements().collect())
 
     load = load_import_folder(spark, REACTION_GRAPH, later, store.path)
-    assert {name: n for name, n in store.count_added(load).items() if n} == {"metabolites": 1, "reaction_to_metabolite": 1}
+    assert {name: n for name, n in store.count_added(load).items() if n} == {
+        "metabolites": 1, "reaction_to_metabolite": 1
+    }
     assert load.n_rejected == 1
     assert_rows(store.rejected_rows("reaction").select("file_name", "node_name"), [("metabolites", "nameless")])
-    assert_rows(store.open("reaction").nodes("Metabolite", "key", "node_name"), [("M1", "water"), ("M2", ""), ("M3", "urea")])
+    assert_rows(
+        store.open("reaction").nodes("Metabolite", "key", "node_name"), [("M1", "water"), ("M2", ""), ("M3", "urea")]
+    )
     assert before.table("Metabolite").count() == 2
 
 
@@ -116,7 +120,9 @@ def test_a_file_without_its_key_column_is_refused(spark, tmp_path, store):
 def test_the_misspelt_class_key_is_accepted_and_files_are_sorted(spark, tmp_path, store):
     write_lines(tmp_path / "in/metabolite_class.csv", "meatbolite_class_id", *(str(n * 37 % 100) for n in range(100)))
     load_import_folder(spark, GraphSchema("classes", (CLASS,), ()), f"{tmp_path}/in", store.path)
-    parts = [pq.ParquetFile(path).read()["node_key"].to_pylist() for path in tmp_path.glob("store/*/nodes/**/*.parquet")]
+    parts = [
+        pq.ParquetFile(path).read()["node_key"].to_pylist() for path in tmp_path.glob("store/*/nodes/**/*.parquet")
+    ]
     assert sum(map(len, parts)) == 100 and all(keys == sorted(keys) for keys in parts)
 
 
@@ -132,7 +138,13 @@ def test_conflicting_loads_are_refused(store):
 def test_deliveries_carry_on_after_a_crash(spark, store, monkeypatch):
     rows = reaction_rows(
         spark,
-        [(1, "pathways", "W"), (1, "reactions", "R"), (1, "reactions", None), (2, "reactions", "R"), (2, "reactions", "R")],
+        [
+            (1, "pathways", "W"),
+            (1, "reactions", "R"),
+            (1, "reactions", None),
+            (2, "reactions", "R"),
+            (2, "reactions", "R"),
+        ],
         [(load, "pathway_to_reaction", "W", "R", None) for load in (1, 2, 2)],
     )
     deliveries.apply_deliveries(store, rows, stop_after=3)

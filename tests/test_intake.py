@@ -17,7 +17,9 @@ ODD_FOLDER = "2024/run 1+5%µ"
 def inbox(tmp_path):
     root = tmp_path / "in box"
     header = "LFQ intensity a.1\tLFQ intensity pool\tPeptides a.1\tPeptide sequences\tProtein IDs"
-    write_lines(root / ODD_FOLDER / "proteinGroups.txt", header, "5\t1\t1\tK\tP1;P2", "0\t1\t1\tK\tP3", '"open', "x\t\t\t\tP4")
+    write_lines(
+        root / ODD_FOLDER / "proteinGroups.txt", header, "5\t1\t1\tK\tP1;P2", "0\t1\t1\tK\tP3", '"open', "x\t\t\t\tP4"
+    )
     write_lines(root / "007/proteinGroups.txt", "Protein IDs\tPeptides b", "P5\t1")
     peaks = ["0\t1.5\t90\talanine\t\t\t\tK1", "1\t2\t91\tw/o MS2:x\t\t\t\tK1", "2\t2\t92\tlong\t\t\t\tK1\textra"]
     write_lines(root / "007/negative.tsv", "", "", "", "", "\t".join(HEADERS.values()), *peaks)

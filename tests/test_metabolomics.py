@@ -66,7 +66,9 @@ def test_two_alignment_exports_are_combined(spark, tmp_path, crosswalk_csv, capl
 def test_libraries_with_different_columns_are_stacked(spark, library_files):
     entries = libraries.read_libraries(spark, *library_files)
     assert dict(entries.dtypes)["entry_id"] == "bigint"
-    assert_rows(entries.select("ion_mode", "energy", "ccs"), 7 * [("Positive", "20", 1.5)] + 3 * [("Negative", "ramp", None)])
+    assert_rows(
+        entries.select("ion_mode", "energy", "ccs"), 7 * [("Positive", "20", 1.5)] + 3 * [("Negative", "ramp", None)]
+    )
 
 
 def test_a_tie_for_the_lowest_id_loses_the_compound_unless_kept(spark, tmp_path, library_files, crosswalk_csv):

@@ -61,7 +61,9 @@ def test_retention_times_learn_only_from_training_rows(spark, n_train, predicted
 
 def test_metabolite_classes(spark, data_dir, sample_dir):
     rows = knowledge.predict_metabolite_class(spark, data_dir).collect()
-    assert {row.predicted_class_id for row in rows} <= ({row.known_class_id for row in rows if row.split == "train"} or {None})
+    assert {row.predicted_class_id for row in rows} <= (
+        {row.known_class_id for row in rows if row.split == "train"} or {None}
+    )
     assert len({(row.formula, row.predicted_class_id) for row in rows}) == len({row.formula for row in rows})
     if data_dir == sample_dir:
         held_out = [row for row in rows if row.split == "test"]
@@ -70,7 +72,11 @@ def test_metabolite_classes(spark, data_dir, sample_dir):
 
 
 def test_imputation(spark, data_dir, sample_dir):
-    logs = {row_id: values for row_id, (_, values) in log_intensities(spark, data_dir).items() if np.isfinite(values).sum() >= 4}
+    logs = {
+        row_id: values for row_id, (_, values) in log_intensities(
+            spark, data_dir
+        ).items() if np.isfinite(values).sum() >= 4
+    }
     rows = proteomics.impute_intensities(spark, data_dir).collect()
     expected = [
         (row_id, sample, not math.isnan(value), None if math.isnan(value) else value)
@@ -82,19 +88,25 @@ def test_imputation(spark, data_dir, sample_dir):
     assert all(math.isfinite(row.log2_estimate) for row in rows)
     if data_dir == sample_dir:
         hidden = [row for row in rows if row.is_hidden]
-        row_means = [(row.log2_actual, np.nanmean(np.delete(logs[row.row_id], SAMPLES.index("treat_2")))) for row in hidden]
+        row_means = [
+            (row.log2_actual, np.nanmean(np.delete(logs[row.row_id], SAMPLES.index("treat_2")))) for row in hidden
+        ]
         assert rmse((row.log2_actual, row.log2_estimate) for row in hidden) <= 0.7 * rmse(row_means)
 
 
 def test_hidden_values_influence_no_estimate(spark, awkward_dir):
-    groups, holdout = read_table(spark, awkward_dir, "protein_groups"), imputation.Holdout("ctrl_3", F.expr("row_id > 0"))
+    groups, holdout = read_table(spark, awkward_dir, "protein_groups"), imputation.Holdout(
+        "ctrl_3", F.expr("row_id > 0")
+    )
     altered = groups.withColumn("lfq_intensity_ctrl_3", F.expr("lfq_intensity_ctrl_3 * IF(row_id > 0, 1000, 1)"))
     before, after = (imputation.impute_intensities(rows, holdout).drop("log2_actual") for rows in (groups, altered))
     assert_rows(after, before.collect())
 
 
 def test_profile_clusters(spark, data_dir, sample_dir):
-    logs = {row_id: values for row_id, (_, values) in log_intensities(spark, data_dir).items() if np.isfinite(values).all()}
+    logs = {
+        row_id: values for row_id, (_, values) in log_intensities(spark, data_dir).items() if np.isfinite(values).all()
+    }
     rows = proteomics.cluster_protein_profiles(spark, data_dir).collect()
     assert sorted(row.row_id for row in rows) == sorted(logs)
     points = np.array([logs[row.row_id] - logs[row.row_id].mean() for row in rows])
@@ -163,9 +175,15 @@ def test_network_modules(spark, data_dir, sample_dir):
     degrees = Counter(row.metabolite_id for row in roles)
     currency = sorted(degrees, key=lambda key: (-degrees[key], key))[:6]
     substrates, products = (
-        [row for row in roles if row.edge_role == role and row.metabolite_id not in currency] for role in ("substrate", "product")
+        [row for row in roles if row.edge_role == role and row.metabolite_id not in currency] for role in (
+            "substrate", "product"
+        )
     )
-    pairs = {frozenset((a.metabolite_id, b.metabolite_id)) for a in substrates for b in products if a.reaction_id == b.reaction_id}
+    pairs = {
+        frozenset(
+            (a.metabolite_id, b.metabolite_id)
+        ) for a in substrates for b in products if a.reaction_id == b.reaction_id
+    }
     rows = reactions.network_modules(spark, data_dir).collect()
     module_of = {row.metabolite_id: row.module_id for row in rows}
     assert_rows([row[:2] for row in rows], Counter(key for pair in pairs for key in pair).items())

@@ -33,7 +33,9 @@ def test_totals_equal_those_of_a_plain_loop(spark):
         ]
     totals = (
         SlicedGroups.of(frame(spark, "key STRING, score DOUBLE, id STRING, n BIGINT", rows), ["key"], ["score", "id"])
-        .with_totals(so_far=Total("sum", "n"), ahead=Total("max", "n", "from_row"), size=Total("sum", "1", "whole_group"))
+        .with_totals(
+            so_far=Total("sum", "n"), ahead=Total("max", "n", "from_row"), size=Total("sum", "1", "whole_group")
+        )
         .with_totals(lowest_ahead=Total("min", "so_far", "from_row"))
     )
     assert_rows(totals.rows(), expected)

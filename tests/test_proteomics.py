@@ -16,8 +16,12 @@ from tests.awkward_tables import SAMPLES
 from tests.builders import write_lines
 from tests.comparison import assert_rows
 
-HEADER = "Protein IDs\tPeptide sequences\tPeptides A\tPeptides b.1\tUnique peptides A\tLFQ intensity A\tLFQ intensity b.1"
-LINES = ["P1;P2\tCCK;AAK\t2\t0\t2\t100\t0", "P3\tAAK;DDR;AAK\t0\t3\t0\t0\t50", "P4\t\t0\t0\t0\t\t0", "\tEEK;\t1\t1\t1\t7\t8"]
+HEADER = (
+    "Protein IDs\tPeptide sequences\tPeptides A\tPeptides b.1\tUnique peptides A\tLFQ intensity A\tLFQ intensity b.1"
+)
+LINES = [
+    "P1;P2\tCCK;AAK\t2\t0\t2\t100\t0", "P3\tAAK;DDR;AAK\t0\t3\t0\t0\t50", "P4\t\t0\t0\t0\t\t0", "\tEEK;\t1\t1\t1\t7\t8"
+]
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -39,7 +43,9 @@ def measured(row, samples):
 
 def written(folder, name, experiment):
     """The rows of an output as another program would read them; every part must have the header."""
-    parts = [list(csv.reader(path.read_text().splitlines())) for path in folder.glob(f"{name}/experiment={experiment}/*.csv")]
+    parts = [
+        list(csv.reader(path.read_text().splitlines())) for path in folder.glob(f"{name}/experiment={experiment}/*.csv")
+    ]
     assert parts and all(part[0] == list(export.OUTPUTS[name]) for part in parts)
     return sorted(",".join(row) for part in parts for row in part[1:])
 
@@ -89,7 +95,9 @@ def test_differential_proteins_equal_a_plain_welch_test(spark, data_dir, experim
             ctrl, treat = ([math.log2(value) for value in measured(row, arm)] for arm in (SAMPLES[:4], SAMPLES[4:]))
             if len(ctrl) >= 2 and len(treat) >= 2:
                 change = 2 ** (statistics.fmean(treat) - statistics.fmean(ctrl))
-                tests.append((row.row_id, experiment, len(ctrl), len(treat), change, brute_force.welch_p_value(ctrl, treat)))
+                tests.append(
+                    (row.row_id, experiment, len(ctrl), len(treat), change, brute_force.welch_p_value(ctrl, treat))
+                )
         expected += [(*test, q) for test, q in zip(tests, brute_force.q_values([test[-1] for test in tests]))]
     assert_rows(queries.differential_proteins(spark, data_dir), expected, tolerance=1e-6)
 
@@ -133,5 +141,7 @@ def test_distinct_estimates_ignore_repeats_and_order(spark):
     groups = spark.range(0, 50_000, 1, 1).selectExpr(
         "string(id % 2) AS experiment_id", "concat('P', id % 9001) AS protein_ids", "concat(id, ';K') AS peptide_sequences"
     )
-    once, twice = (identification.distinct_token_estimates(rows) for rows in (groups, groups.union(groups).repartition(5)))
+    once, twice = (
+        identification.distinct_token_estimates(rows) for rows in (groups, groups.union(groups).repartition(5))
+    )
     assert_rows(twice.drop("n_rows"), once.drop("n_rows").collect())

@@ -15,7 +15,9 @@ def test_similar_sets_misses_no_pair(spark, threshold):
     dice = random.Random(4)
     sets = {n: {0, *dice.sample(range(1, 12), dice.randint(0, 9)), *[100 + n] * (n % 3 == 0)} for n in range(150)}
     overlaps = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sets, 2)]
-    expected = [(a, b, shared, union, shared / union) for a, b, shared, union in overlaps if shared >= threshold * union]
+    expected = [
+        (a, b, shared, union, shared / union) for a, b, shared, union in overlaps if shared >= threshold * union
+    ]
     members = frame(spark, "set_id BIGINT, item BIGINT", [(n, item) for n in sets for item in sets[n]])
     assert expected
     assert_rows(similar_sets(members, threshold), expected)

@@ -24,7 +24,9 @@ def test_any_text_survives_csv(spark, tmp_path):
 
 def test_typed_csv_reads_markers_and_unreadable_cells_as_null(spark, tmp_path):
     path = write_lines(tmp_path / "ids.csv", "key,extra,the.id", "K1,x,10", "NA,x,n/a", '"",x,ten')
-    assert_rows(read_csv_typed(spark, path, {"the.id": "bigint", "key": "string"}), [(10, "K1"), (None, None), (None, None)])
+    assert_rows(
+        read_csv_typed(spark, path, {"the.id": "bigint", "key": "string"}), [(10, "K1"), (None, None), (None, None)]
+    )
     with pytest.raises(MissingColumnsError, match="chebi_id"):
         read_csv_typed(spark, path, {"chebi_id": "bigint"})
 

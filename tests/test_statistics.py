@@ -21,15 +21,21 @@ def test_medians_of_small_groups(spark):
 
 def test_medians_stay_exact_where_the_sketch_is_not(spark):
     sizes = [1_666, 3_334, 10_000, 60_001, 400_000]
-    rows = frame(spark, "size BIGINT", [(size,) for size in sizes]).selectExpr("size", "explode(sequence(1, size)) AS n")
+    rows = frame(spark, "size BIGINT", [(size,) for size in sizes]).selectExpr(
+        "size", "explode(sequence(1, size)) AS n"
+    )
     medians = exact_median(rows.repartition(5).selectExpr("size", "double(n) AS x"), ["size"], "x")
     assert_rows(medians, [(size, (size + 1) / 2) for size in sizes], tolerance=0)
 
 
 def test_hypergeometric_tails_equal_exact_fractions(spark):
     small = [(k, marked, drawn, 9) for marked in range(1, 10) for drawn in range(1, 10) for k in range(1, 10)]
-    large = [(k, 400, 900, 5_000) for k in (1, 60, 72, 73, 90, 200, 330)] + [(2, 30, 40, 10**9), (700, 2_900, 720, 3_000)]
-    cases = [(k, marked, drawn, n) for k, marked, drawn, n in small + large if marked + drawn - n <= k <= min(marked, drawn)]
+    large = [(k, 400, 900, 5_000) for k in (1, 60, 72, 73, 90, 200, 330)] + [
+        (2, 30, 40, 10**9), (700, 2_900, 720, 3_000)
+    ]
+    cases = [
+        (k, marked, drawn, n) for k, marked, drawn, n in small + large if marked + drawn - n <= k <= min(marked, drawn)
+    ]
     rows = frame(spark, "k BIGINT, marked BIGINT, drawn BIGINT, n BIGINT", cases)
     for k, marked, drawn, n, p_value in hypergeometric_test(rows, "k", "marked", "drawn", "n").collect():
         ways = sum(math.comb(marked, hit) * math.comb(n - marked, drawn - hit) for hit in range(k, drawn + 1))
@@ -38,7 +44,9 @@ def test_hypergeometric_tails_equal_exact_fractions(spark):
 
 def test_welch_needs_two_values_a_side_and_some_variation(spark):
     rows = [(1, 0.1, 0.1, 0.1, 5.0, 5.0), (2, 1.0, None, None, 2.0, 3.0), (3, 0.0, None, 0.0, 1.0, 3.0)]
-    tested = welch_test(frame(spark, "id INT, a DOUBLE, b DOUBLE, c DOUBLE, x DOUBLE, y DOUBLE", rows), list("abc"), list("xy"))
+    tested = welch_test(
+        frame(spark, "id INT, a DOUBLE, b DOUBLE, c DOUBLE, x DOUBLE, y DOUBLE", rows), list("abc"), list("xy")
+    )
     # With one degree of freedom, t follows the Cauchy distribution.
     assert_rows(tested.select("id", "p_value"), [(1, None), (3, 1 - 2 * math.atan(2) / math.pi)])
 
@@ -46,7 +54,9 @@ def test_welch_needs_two_values_a_side_and_some_variation(spark):
 def test_false_discovery_adjustment_with_ties_and_nulls(spark, configure):
     configure(MIN_SLICE_ROWS.key, 10)
     dice = random.Random(3)
-    groups = {key: dice.choices([None, 0.0, 1.0, 0.01, *(dice.random() ** 3 for _ in range(20))], k=150) for key in "ab"}
+    groups = {
+        key: dice.choices([None, 0.0, 1.0, 0.01, *(dice.random() ** 3 for _ in range(20))], k=150) for key in "ab"
+    }
     expected = [
         (key, test, p, q)
         for key, p_values in groups.items()

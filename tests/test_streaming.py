@@ -43,9 +43,13 @@ def forget_commit(folder, batch):
 
 def test_the_lowest_row_wins_even_when_it_comes_last(spark, tmp_path):
     inbox, job = Inbox(spark, tmp_path / "in", NODE_ROWS), NodeMerge(REACTION_GRAPH, f"{tmp_path}/job")
-    job.start(inbox.after(("metabolites", "M", 1, 9, "late", "X", "1"), ("proteins", None, 1, 8, "lost"))).awaitTermination()
+    job.start(
+        inbox.after(("metabolites", "M", 1, 9, "late", "X", "1"), ("proteins", None, 1, 8, "lost"))
+    ).awaitTermination()
     assert_rows(job.nodes(spark), [("metabolites", "M", "late", "X", 1.0, None, 1)])
-    job.start(inbox.after(("metabolites", "M", 1, 2, None, "H2O", "18", "stray"), ("other", "M", 1, 3))).awaitTermination()
+    job.start(
+        inbox.after(("metabolites", "M", 1, 2, None, "H2O", "18", "stray"), ("other", "M", 1, 3))
+    ).awaitTermination()
     forget_commit(tmp_path / "job", 1)
     job.start(inbox.after(("proteins", None, 1, 4, "lost"))).awaitTermination()
     assert_rows(job.nodes(spark), [("metabolites", "M", None, "H2O", 18.0, None, 2)])
@@ -55,7 +59,9 @@ def test_the_lowest_row_wins_even_when_it_comes_last(spark, tmp_path):
 def test_an_edge_waits_for_its_last_node(spark, tmp_path):
     nodes, edges = Inbox(spark, tmp_path / "nodes", NODE_ROWS), Inbox(spark, tmp_path / "edges", EDGE_ROWS)
     job, edge = EdgeMerge(REACTION_GRAPH, f"{tmp_path}/job"), ("reaction_to_metabolite", "R", "M")
-    job.start(nodes.after(("reactions", "R"), ("proteins", "M")), edges.after((*edge, 1, 7, "product"))).awaitTermination()
+    job.start(
+        nodes.after(("reactions", "R"), ("proteins", "M")), edges.after((*edge, 1, 7, "product"))
+    ).awaitTermination()
     assert_rows(job.edges(spark), [(*edge, "waiting", "product")])
     job.start(nodes.after(("metabolites", "M")), edges.after()).awaitTermination()
     assert_rows(job.edges(spark), [(*edge, "stored", "product")])
@@ -67,7 +73,11 @@ def test_an_edge_waits_for_its_last_node(spark, tmp_path):
 def test_each_confident_peak_is_appended_once(spark, tmp_path):
     inbox, job = Inbox(spark, tmp_path / "in", PEAKS), Annotations(f"{tmp_path}/job")
     crosswalk = frame(spark, "chebi_id BIGINT, inchikey STRING", [(11, "K1"), (10, "K1"), (10, "K1")])
-    peaks = [(n, "E", "Positive", 0, None, name, key) for n, (name, key) in enumerate([("a", "K1"), ("w/o MS2", "K1"), ("b", "K9")])]
+    peaks = [
+        (n, "E", "Positive", 0, None, name, key) for n, (name, key) in enumerate(
+            [("a", "K1"), ("w/o MS2", "K1"), ("b", "K9")]
+        )
+    ]
     job.start(inbox.after(*peaks[:2]), crosswalk).awaitTermination()
     forget_commit(tmp_path / "job", 0)
     job.start(inbox.after(peaks[2]), crosswalk).awaitTermination()
@@ -75,7 +85,9 @@ def test_each_confident_peak_is_appended_once(spark, tmp_path):
 
 
 def test_sample_totals_grow(spark, tmp_path):
-    inbox = Inbox(spark, tmp_path / "in", "experiment_id STRING, protein_ids STRING, lfq_intensity_a DOUBLE, peptides_a INT")
+    inbox = Inbox(
+        spark, tmp_path / "in", "experiment_id STRING, protein_ids STRING, lfq_intensity_a DOUBLE, peptides_a INT"
+    )
     job = SampleTotals(f"{tmp_path}/job")
     job.start(inbox.after(("E", "P1;P2", 5.0), ("F", "P1", 0.0))).awaitTermination()
     job.start(inbox.after(("E", "P1;;P1", None), ("E", None, 2.0))).awaitTermination()
@@ -88,7 +100,9 @@ def test_late_peaks_count_in_their_utc_day_and_repeats_do_not(spark, tmp_path, c
     march, june = (("E", "Positive", None, datetime(2024, month, 1, 23, tzinfo=UTC)) for month in (3, 6))
     job.start(inbox.after((0, *march, "a", "K1"), (1, *june, "a", "K1"))).awaitTermination()
     job.start(inbox.after((2, *march, "a", "K1"), (3, *march, "Unknown", "null"))).awaitTermination()
-    assert_rows(job.rates(spark), [(date(2024, 3, 1), "Positive", 2, 1, 0.5), (date(2024, 6, 1), "Positive", 1, 1, 1.0)])
+    assert_rows(
+        job.rates(spark), [(date(2024, 3, 1), "Positive", 2, 1, 0.5), (date(2024, 6, 1), "Positive", 1, 1, 1.0)]
+    )
 
 
 def test_readers_skip_unfinished_batches_and_start_from_a_snapshot(spark, tmp_path):
