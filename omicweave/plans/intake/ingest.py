@@ -1,4 +1,7 @@
-"""Turning delivered files into tables. Every job also writes what it refused to quarantine."""
+"""Turning delivered files into tables.
+
+Every run takes a new output folder, and also writes what it refused to ``quarantine`` there.
+"""
 
 from functools import partial
 
@@ -17,7 +20,7 @@ from omicweave.plans.metabolomics import annotations
 from omicweave.plans.metabolomics.crosswalk import read_crosswalk
 from omicweave.plans.proteomics.groups import PROTEINS_HEADER
 from omicweave.session import run_together
-from omicweave.sources.tables import write_partitions, write_table
+from omicweave.sources.tables import write_table
 
 
 def ingest_protein_group_tree(spark: SparkSession, root: str, output_folder: str) -> DataFrame:
@@ -46,7 +49,7 @@ def ingest_protein_groups(lines: DataFrame, output_folder: str) -> DataFrame:
             "lfq_intensity",
         )
     )
-    write = partial(write_partitions, quantities, f"{output_folder}/quantification", "folder")
+    write = partial(write_table, quantities, output_folder, "quantification", ["folder"])
     return run_together(lines.sparkSession, [write, partial(files.write_quarantine, output_folder)])[0]
 
 

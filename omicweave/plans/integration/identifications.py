@@ -35,6 +35,7 @@ class AnnotationLoad(NamedTuple):
 
     edges: DataFrame
     unlinked: DataFrame
+    graph_version: int
 
 
 def structure_keys(graph: PropertyGraph) -> DataFrame:
@@ -79,10 +80,15 @@ def load_annotations(alignments: DataFrame, crosswalk: DataFrame, store: GraphSt
     )
     load = store.merge(replace(graph.schema, edges=(IDENTIFIED,)), None, edge_rows)
     edges = store.view(load.manifest).table(IDENTIFIED.label).selectExpr(
-        "src_key AS experiment_id", "dst_key AS metabolite_id", "inchikey", "bigint(chebi_id) AS chebi_id", "ion_mode", "average_mz"
+        "src_key AS experiment_id",
+        "dst_key AS metabolite_id",
+        "inchikey",
+        "bigint(chebi_id) AS chebi_id",
+        "ion_mode",
+        "average_mz",
     )
     unlinked = outcomes.where("problem IS NOT NULL").select("experiment_id", "inchikey", "problem").distinct()
-    return AnnotationLoad(edges, unlinked)
+    return AnnotationLoad(edges, unlinked, load.manifest.version)
 
 
 def class_profile(alignments: DataFrame, graph: PropertyGraph) -> DataFrame:

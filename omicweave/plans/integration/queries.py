@@ -23,7 +23,7 @@ def load_annotations_into_graph(spark: SparkSession, data_dir: str, output: str
     store = GraphStore(spark, output)
     store.merge(rows.schema.part(*identifications.TABLES_NEEDED), rows.node_rows, rows.edge_rows)
     load = identifications.load_annotations(_alignments(spark, data_dir), compound_crosswalk(spark, data_dir), store)
-    write_table(load.unlinked, output, "unlinked_annotations")
+    write_table(load.unlinked, output, f"unlinked_annotations/graph_version={load.graph_version}")
     return load.edges
 
 

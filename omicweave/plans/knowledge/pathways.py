@@ -66,7 +66,11 @@ def ontology_profile(graph: PropertyGraph) -> DataFrame:
     )
     counts = skew_join(skew_join(counts, pathway_sizes(members), "pathway_id"), terms, "ontology_id")
     return counts.selectExpr(
-        "pathway_id", "ontology_id", "ontology_type", "n_metabolites", "n_metabolites / n_members / overall_share AS lift"
+        "pathway_id",
+        "ontology_id",
+        "ontology_type",
+        "n_metabolites",
+        "n_metabolites / n_members / overall_share AS lift",
     )
 
 

@@ -45,7 +45,7 @@ def export_crosswalk(spark: SparkSession, database: Database, output_folder: str
 def write_crosswalk(crosswalk: DataFrame, output_folder: str) -> str:
     """Publish a crosswalk as headered CSV in place of any earlier export. Returns its path."""
     path = f"{output_folder}/{EXPORT_NAME}"
-    write_csv(crosswalk.select("chebi_id", "inchikey").toDF(*EXPORT_COLUMNS), path)
+    write_csv(crosswalk.select("chebi_id", "inchikey").toDF(*EXPORT_COLUMNS), path, replace=True)
     return path
 
 

@@ -91,7 +91,11 @@ def sample_correlation(groups: DataFrame, min_groups: int = 3) -> DataFrame:
     )
     names = sample_at(groups, "first"), sample_at(groups, "second")
     return agreement.select(
-        "experiment_id", F.least(*names).alias("sample_a"), F.greatest(*names).alias("sample_b"), "n_groups", "correlation"
+        "experiment_id",
+        F.least(*names).alias("sample_a"),
+        F.greatest(*names).alias("sample_b"),
+        "n_groups",
+        "correlation",
     )
 
 

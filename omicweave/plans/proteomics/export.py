@@ -53,7 +53,7 @@ def export_experiments(groups: DataFrame, output_folder: str) -> None:
 
     def write(name: str) -> None:
         output = rows[name].selectExpr(*OUTPUTS[name], "experiment_id AS experiment")
-        write_csv(output, f"{output_folder}/{name}", partition_by="experiment")
+        write_csv(output, f"{output_folder}/{name}", partition_by="experiment", replace=True)
 
     run_together(groups.sparkSession, [partial(write, name) for name in OUTPUTS])
     _write_empty_outputs(groups, output_folder)
@@ -98,4 +98,4 @@ def _write_empty_outputs(groups: DataFrame, output_folder: str) -> None:
     for name in (name for name in OUTPUTS if n_empty[name]):
         header = named(**{column: f"'{column}'" for column in OUTPUTS[name]}, experiment="experiment_id")
         headers = filled.where(f"NOT {name}").select(*header)
-        write_csv(headers, f"{output_folder}/{name}", partition_by="experiment", header=False)
+        write_csv(headers, f"{output_folder}/{name}", partition_by="experiment", header=False, replace=True)

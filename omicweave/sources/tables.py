@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from omicweave.graph.catalog import METABOLITE_GRAPH, REACTION_GRAPH
 from omicweave.sources.scratch import scratch_path
@@ -38,22 +37,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def write_table(frame: DataFrame, folder: str | None, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``<folder>/<name>`` in place of its earlier version, and return the written rows.
+    """Write the new table ``<folder>/<name>``, and return the written rows. Fails if it exists.
 
-    Without a folder the table goes to scratch space.
+    Without a folder the table goes to scratch space. Partition columns must be text and not null.
     """
     path = f"{folder or scratch_path(frame.sparkSession, 'output')}/{name}"
-    frame.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
-
-
-def write_partitions(frame: DataFrame, path: str, column: str) -> DataFrame:
-    """Write one folder per value of a non-null text column, leaving other values' folders alone.
-
-    Returns the whole table, earlier folders included.
-    """
-    writer = frame.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=column)
-    table = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    frame.write.parquet(path, partitionBy=list(partition_by))
+    written = frame.sparkSession.read.schema(frame.schema).parquet(path).selectExpr(*frame.columns)
     # A folder name can't tell empty text from null.
-    return table.withColumn(column, F.coalesce(column, F.lit(""))).select(*frame.columns)
+    return written.fillna("", list(partition_by)) if partition_by else written

@@ -4,6 +4,7 @@ As in a batch load, the row with the lowest ``row_id`` supplies the properties,
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +14,8 @@ from omicweave.functions.expressions import named
 from omicweave.graph.merge import flag_endpoints, own_properties, rows_of, typed_properties
 from omicweave.graph.schema import EDGE_KEY, NODE_KEY, GraphSchema, properties_of
 from omicweave.operators.keyed import first_per_key
-from omicweave.streaming.tables import UpdatedTable, keep_updated, start
-
-# A batch needs only the one before it. Keeping more gives slow readers time to finish.
-_CHECKS_KEPT = 10
+from omicweave.sources.scratch import LoopState
+from omicweave.streaming.tables import BatchFolders, UpdatedTable, keep_updated, start
 
 
 @dataclass(frozen=True)
@@ -69,37 +68,33 @@ class EdgeMerge:
         edges = rows_of(edge_rows, self.schema.edges).select(*EDGE_KEY, "row_id", *properties_of(self.schema.edges))
         edges = own_properties(edges.dropna(subset=EDGE_KEY), self.schema.edges)
         arrivals = edges.unionByName(nodes, allowMissingColumns=True)
-        return start(arrivals.writeStream.foreachBatch(self._merge_batch), self.folder, interval)
+        return start(arrivals.writeStream.foreachBatch(partial(self._merge_batch, LoopState())), self.folder, interval)
 
     def edges(self, spark: SparkSession) -> DataFrame:
         """The edges so far, each with its ``status``: ``stored`` or ``waiting``."""
-        as_of = self._stored.last_batch(spark)
-        stored = self._stored.read(spark, as_of).withColumn("status", F.lit("stored"))
-        waiting = spark.read.parquet(self._checked_path(as_of)).where("status = 'waiting'")
+        as_of = self._waiting.newest(spark)
+        stored = self._stored.read(spark, as_of.number).withColumn("status", F.lit("stored"))
+        waiting = spark.read.parquet(as_of.folder).withColumn("status", F.lit("waiting"))
         return stored.unionByName(waiting).select(*EDGE_KEY, "status", *properties_of(self.schema.edges))
 
-    def _merge_batch(self, arrivals: DataFrame, batch_id: int) -> None:
+    def _merge_batch(self, scratch: LoopState, arrivals: DataFrame, batch_id: int) -> None:
         spark = arrivals.sparkSession
         self._nodes.write(arrivals.select(*NODE_KEY).dropna().distinct(), batch_id)
 
         rows = arrivals.where("node_key IS NULL").drop("node_key")
-        reader = spark.read.schema(rows.withColumn("status", F.lit("")).schema)
         if batch_id > 0:
-            waiting = reader.parquet(self._checked_path(batch_id - 1)).where("status = 'waiting'")
-            rows = rows.unionByName(waiting.drop("status"))
+            waiting = self._waiting.newest(spark, batch_id - 1)
+            rows = rows.union(spark.read.schema(rows.schema).parquet(waiting.folder))
         nodes = self._nodes.versions(spark, batch_id)
-        checked = flag_endpoints(first_per_key(rows, EDGE_KEY, "row_id"), self.schema.edges, nodes).selectExpr(
-            *rows.columns, "IF(src_found AND dst_found, 'stored', 'waiting') AS status"
-        )
-        checked.write.parquet(self._checked_path(batch_id), mode="overwrite")
+        checked, _ = scratch.advance(flag_endpoints(first_per_key(rows, EDGE_KEY, "row_id"), self.schema.edges, nodes))
 
-        # Readers go by the stored table, so writing it last shows the whole batch at once.
-        ready = reader.parquet(self._checked_path(batch_id)).where("status = 'stored'")
-        self._stored.write(ready.drop("status"), batch_id)
+        # Readers go by the waiting edges, so writing those last shows the whole batch at once.
+        self._stored.write(checked.where("src_found AND dst_found").selectExpr(*rows.columns), batch_id)
+        self._waiting.write(checked.where("NOT (src_found AND dst_found)").selectExpr(*rows.columns), batch_id)
 
-    def _checked_path(self, batch_id: int) -> str:
-        """Where a batch records the status of every edge that was new or waiting."""
-        return f"{self.folder}/checked/{batch_id % _CHECKS_KEPT}"
+    @property
+    def _waiting(self) -> BatchFolders:
+        return BatchFolders(f"{self.folder}/waiting")
 
     @property
     def _nodes(self) -> UpdatedTable:

@@ -1,13 +1,14 @@
-"""Keyed Parquet tables that a stream updates.
+"""Parquet tables that a stream writes batch by batch.
 
-A batch writes only the rows it changed, to a folder named after the batch, so a batch that Spark
-repeats after a failure simply replaces its own folder. Readers take each key's newest row. Every so
-often a full snapshot is written, which bounds how many folders a reader has to merge.
+Nothing is overwritten. When Spark repeats a batch after a failure, the new attempt gets a folder of its
+own, and readers use exactly one finished attempt of each batch.
 """
 
+import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -19,56 +20,87 @@ from omicweave.sources import filesystem
 BATCHES_PER_SNAPSHOT = Setting("spark.omicweave.batchesPerSnapshot", 20)
 
 
+class Batch(NamedTuple):
+    """A finished batch and the folder that holds its rows."""
+
+    number: int
+    folder: str
+
+
+@dataclass(frozen=True)
+class BatchFolders:
+    """The folders ``<path>/batch=<number>/attempt=<id>``."""
+
+    path: str
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Write the rows of a batch, and return them as written."""
+        folder = f"{self.path}/batch={batch_id}/attempt=a{uuid.uuid4().hex}"
+        rows.write.parquet(folder)
+        return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+    def finished(self, spark: SparkSession, as_of: int | None = None) -> Iterator[Batch]:
+        """The finished batches up to the number ``as_of``, newest first."""
+        numbers = (int(name.removeprefix("batch=")) for name in filesystem.list_names(spark, self.path))
+        for number in sorted((n for n in numbers if as_of is None or n <= as_of), reverse=True):
+            parent = f"{self.path}/batch={number}"
+            for attempt in filesystem.list_names(spark, parent):
+                if filesystem.exists(spark, f"{parent}/{attempt}/_SUCCESS"):
+                    yield Batch(number, f"{parent}/{attempt}")
+                    break
+
+    def newest(self, spark: SparkSession, as_of: int | None = None) -> Batch:
+        """The first of ``finished``. Fails if there is none."""
+        batch = next(self.finished(spark, as_of), None)
+        if batch is None:
+            raise FileNotFoundError(f"No batch has been written to {self.path}")
+        return batch
+
+
 @dataclass(frozen=True)
 class UpdatedTable:
     """A table at ``path`` with one current row per value of ``keys``.
 
-    The current row is the first by the SQL expression ``order``, which may use ``batch``.
+    A batch writes only the rows it changed. A key's current row is its first by the SQL expression
+    ``order``, by default the one from the newest ``batch``. Every so often a full snapshot is written,
+    which bounds how many folders a reader has to merge; older folders are then no longer read.
     """
 
     path: str
     keys: Sequence[str]
     order: str = "-batch"
 
+    @property
+    def changes(self) -> BatchFolders:
+        """What each batch changed."""
+        return BatchFolders(f"{self.path}/kind=changes")
+
+    @property
+    def snapshots(self) -> BatchFolders:
+        """The whole table after some of the batches."""
+        return BatchFolders(f"{self.path}/kind=snapshot")
+
     def write(self, changes: DataFrame, batch_id: int) -> None:
         """Record a batch's changed rows, one per key. Fit for ``foreachBatch``."""
         spark = changes.sparkSession
-        changes.write.parquet(self._folder("changes", batch_id), mode="overwrite")
+        self.changes.write(changes, batch_id)
         if (batch_id + 1) % BATCHES_PER_SNAPSHOT.get(spark) == 0:
-            snapshot = self._folder("snapshot", batch_id)
-            if not _is_complete(spark, snapshot):
-                self.read(spark, batch_id).write.parquet(snapshot, mode="overwrite")
-
-    def last_batch(self, spark: SparkSession) -> int:
-        """The number of the newest finished batch, or -1."""
-        return next(self._finished(spark, "changes", None), -1)
+            self.snapshots.write(self.read(spark, batch_id), batch_id)
 
     def read(self, spark: SparkSession, as_of: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were after the batch ``as_of``."""
         versions = self.versions(spark, as_of)
-        columns = [name for name in versions.columns if name not in (*self.keys, "kind", "batch")]
+        columns = [name for name in versions.columns if name not in (*self.keys, "batch")]
         return first_per_key(versions, self.keys, self.order, columns)
 
     def versions(self, spark: SparkSession, as_of: int | None = None) -> DataFrame:
-        """The newest snapshot and all later changes, unmerged; enough to tell which keys occurred."""
-        snapshot = next(self._finished(spark, "snapshot", as_of), -1)
-        later = takewhile(lambda batch: batch > snapshot, self._finished(spark, "changes", as_of))
-        folders = [self._folder("changes", batch) for batch in later]
-        if snapshot >= 0:
-            folders.append(self._folder("snapshot", snapshot))
-        if not folders:
-            raise FileNotFoundError(f"No batch has been written to {self.path}")
-        return spark.read.option("basePath", self.path).parquet(*folders)
-
-    def _finished(self, spark: SparkSession, kind: str, as_of: int | None) -> Iterator[int]:
-        """The numbers of the finished folders of a kind, newest first."""
-        names = filesystem.list_names(spark, f"{self.path}/kind={kind}")
-        for batch in sorted((int(name.removeprefix("batch=")) for name in names), reverse=True):
-            if (as_of is None or batch <= as_of) and _is_complete(spark, self._folder(kind, batch)):
-                yield batch
-
-    def _folder(self, kind: str, batch_id: int) -> str:
-        return f"{self.path}/kind={kind}/batch={batch_id}"
+        """The newest snapshot and all later changes, unmerged; enough to tell which keys there are."""
+        as_of = self.changes.newest(spark, as_of).number
+        batches = self.changes.finished(spark, as_of)
+        if snapshot := next(self.snapshots.finished(spark, as_of), None):
+            batches = [snapshot, *takewhile(lambda batch: batch.number > snapshot.number, batches)]
+        reader = spark.read.option("basePath", self.path)
+        return reader.parquet(*(batch.folder for batch in batches)).drop("kind", "attempt")
 
 
 def start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
@@ -80,7 +112,3 @@ def start(writer: DataStreamWriter, folder: str, interval: str | None) -> Stream
 def keep_updated(aggregate: DataFrame, table: UpdatedTable, folder: str, interval: str | None) -> StreamingQuery:
     """Start writing the changes of a streaming aggregate to a table."""
     return start(aggregate.writeStream.outputMode("update").foreachBatch(table.write), folder, interval)
-
-
-def _is_complete(spark: SparkSession, folder: str) -> bool:
-    return filesystem.exists(spark, f"{folder}/_SUCCESS")

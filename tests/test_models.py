@@ -120,8 +120,8 @@ def test_profile_clusters(spark, data_dir, sample_dir):
 
 
 def test_equal_profiles_form_one_cluster_and_have_no_components(spark):
-    layout = "row_id BIGINT, experiment_id STRING, lfq_intensity_a DOUBLE, lfq_intensity_b DOUBLE, peptides_a INT, peptides_b INT"
-    groups = frame(spark, layout, [(n, "E", 2.0, 8.0) for n in range(5)])
+    layout = "row_id BIGINT, experiment_id STRING, lfq_intensity_a DOUBLE, lfq_intensity_b DOUBLE"
+    groups = frame(spark, f"{layout}, peptides_a INT, peptides_b INT", [(n, "E", 2.0, 8.0) for n in range(5)])
     assert {row[2:] for row in profiles.cluster_profiles(groups).collect()} == {(0, 0.0)}
     assert profiles.sample_components(groups).count() == 0
 

@@ -139,7 +139,9 @@ def test_distinct_estimates_are_close(spark, data_dir, experiments):
 
 def test_distinct_estimates_ignore_repeats_and_order(spark):
     groups = spark.range(0, 50_000, 1, 1).selectExpr(
-        "string(id % 2) AS experiment_id", "concat('P', id % 9001) AS protein_ids", "concat(id, ';K') AS peptide_sequences"
+        "string(id % 2) AS experiment_id",
+        "concat('P', id % 9001) AS protein_ids",
+        "concat(id, ';K') AS peptide_sequences",
     )
     once, twice = (
         identification.distinct_token_estimates(rows) for rows in (groups, groups.union(groups).repartition(5))

@@ -14,6 +14,7 @@ from tests.builders import executed_plan
 def hot_rows(spark, configure):
     """Rows of which a third share one key, under limits that make them count as large."""
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.shuffle.partitions", 32)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")

@@ -17,8 +17,10 @@ def test_any_text_survives_csv(spark, tmp_path):
     texts = [None, "", " a ", "a,b", '"', '""', "a\nb", "a\r\nb", "\r", "C\\", '\\"', "#x", "NA", "µ𝒜", "x" * 100_000]
     rows = [(text, n, text) for n, text in enumerate(texts)]
     written = frame(spark, "first STRING, n BIGINT, last STRING", rows)
-    for _ in range(2):
+    write_csv(written, f"{tmp_path}/out")
+    with pytest.raises(PySparkException, match="already exists"):
         write_csv(written, f"{tmp_path}/out")
+    write_csv(written, f"{tmp_path}/out", replace=True)
     assert_rows(read_csv_text(spark, f"{tmp_path}/out", schema=written.schema), rows)
 
 

@@ -109,7 +109,7 @@ def test_readers_skip_unfinished_batches_and_start_from_a_snapshot(spark, tmp_pa
     table = UpdatedTable(str(tmp_path), ["key"])
     for batch, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)]]):
         table.write(frame(spark, "key STRING, n INT", rows), batch)
-    (tmp_path / "kind=changes/batch=3").mkdir()
+    (tmp_path / "kind=changes/batch=3/attempt=crashed").mkdir(parents=True)
     assert_rows(table.read(spark), [("a", 2), ("b", 1), ("c", 3)])
     assert_rows(table.read(spark, as_of=0), [("a", 1), ("b", 1)])
     assert table.versions(spark).count() == 3
