@@ -25,19 +25,7 @@ FILE = ["folder", "file_name"]
 
 def read_tree(spark: SparkSession, root: str, file_names: Sequence[str] = ()) -> DataFrame:
     """The lines of the files below ``root``. A file's ``folder`` is its path from there."""
-    depth = filesystem.depth(spark, root)
-    # Paths are URIs: their escapes have to be undone, but a plus sign stands for itself.
-    parts = "split(url_decode(replace(parse_url(file_path, 'PATH'), '+', '%2B')), '/')"
-    return (
-        read_lines(spark, root, file_names)
-        .select("*", *named(parts=parts))
-        .selectExpr(
-            f"array_join(slice(parts, {depth + 2}, greatest(size(parts) - {depth + 2}, 0)), '/') AS folder",
-            "element_at(parts, -1) AS file_name",
-            "line_no",
-            "line_text",
-        )
-    )
+    return _by_folder(read_lines(spark, root, file_names), root)
 
 
 def read_headers(lines: DataFrame, formats: Sequence[FileFormat]) -> DataFrame:
@@ -121,6 +109,13 @@ def validate_files(lines: DataFrame, formats: Sequence[FileFormat] = KNOWN_FORMA
     )
 
 
+def validate_tree(spark: SparkSession, root: str) -> DataFrame:
+    """``validate_files`` for all files below a folder, including those without a single line."""
+    paths = spark.read.text(root, recursiveFileLookup=True).inputFiles()
+    listed = spark.createDataFrame([(path, 0, "") for path in paths], "file_path STRING, line_no INT, line_text STRING")
+    return validate_files(_by_folder(read_lines(spark, root).union(listed), root))
+
+
 class ParsedFiles:
     """The files of one format, parsed into the wanted columns.
 
@@ -159,6 +154,18 @@ class ParsedFiles:
         write_table(files.unionByName(lines, allowMissingColumns=True), output_folder, "quarantine")
 
 
+def _by_folder(lines: DataFrame, root: str) -> DataFrame:
+    first = filesystem.depth(lines.sparkSession, root) + 2
+    # Paths are URIs: their escapes have to be undone, but a plus sign stands for itself.
+    parts = "split(url_decode(replace(parse_url(file_path, 'PATH'), '+', '%2B')), '/')"
+    return lines.select("*", *named(parts=parts)).selectExpr(
+        f"array_join(slice(parts, {first}, greatest(size(parts) - {first}, 0)), '/') AS folder",
+        "element_at(parts, -1) AS file_name",
+        "line_no",
+        "line_text",
+    )
+
+
 def _header_line(formats: Sequence[FileFormat]) -> Column:
     return mapped("file_name", {name: kind.header_line for kind in formats for name in kind.file_names})
 

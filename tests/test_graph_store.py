@@ -20,8 +20,8 @@ METABOLITE_HEADER = "metabolite_id,metabolite_name,chemical_formula,molecular_we
 FILES = {
     "metabolites": [METABOLITE_HEADER, "M1,water,H2O,18.015", "M1,other,X,1", 'M2,"",,abc'],
     "reactions": ["reaction_name,reaction_id", '"two\nlines, ""quoted""",R1'],
-    "pathways": ["pathway_id", "PW1"],
-    "proteins": ["protein_id,product_name,gene_name,unused", "Q1,NaN,abcD,x"],
+    "pathways": [",pathway_id", "0,PW1"],
+    "proteins": ["\ufeffprotein_id,unused,product_name,gene_name\r", "Q1,x,NaN,abcD\r"],
     "reaction_to_metabolite": [
         "reaction_id,metabolite_id,role",
         "R1,M1,substrate",

@@ -26,6 +26,7 @@ def inbox(tmp_path):
     write_lines(root / "007/positive.tsv", "too short")
     write_lines(root / "007/metabolite_class.csv", "class_name,meatbolite_class_id", "first,1", "keyless,")
     write_lines(root / "008/metabolite_class.csv", "metabolite_class_id,source", "1,second", '2,""')
+    write_lines(root / "008/chem_props.csv")
     write_lines(root / "notes.txt", "hello")
     return str(root)
 
@@ -42,6 +43,7 @@ def test_every_file_is_validated(spark, inbox, tmp_path):
         ("007", "negative.tsv", "ok", 3, 1),
         ("007", "positive.tsv", "no_header", 0, 0),
         ("007", "proteinGroups.txt", "missing_columns", 1, 0),
+        ("008", "chem_props.csv", "no_header", 0, 0),
         ("008", "metabolite_class.csv", "ok", 2, 0),
         (ODD_FOLDER, "proteinGroups.txt", "ok", 4, 1),
     ]
