@@ -53,10 +53,12 @@ def first_pairs(
     return _first_rows(rows.where("src_key IS NOT NULL AND dst_key IS NOT NULL"), tables, EDGE_KEY, columns, order)
 
 
-def resolve_endpoints(rows: DataFrame, tables: Sequence[EdgeSpec], nodes: DataFrame) -> DataFrame:
-    """Those rows of the given edge tables whose two ends are among ``nodes``, which may repeat."""
+def resolve_endpoints(
+    rows: DataFrame, tables: Sequence[EdgeSpec], nodes: DataFrame, ends: Sequence[str] = ENDS
+) -> DataFrame:
+    """Those rows of the given edge tables whose ``ends`` are among ``nodes``, which may repeat."""
     resolved = rows_of(rows, tables)
-    for end in ENDS:
+    for end in ends:
         resolved, candidates, on = end_candidates(resolved, tables, nodes, end)
         resolved = skew_join(resolved, candidates.distinct(), on, "left_semi")
     return resolved.selectExpr(*rows.columns)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from omicweave.graph.merge import merge_edges, merge_nodes, rows_of
+from omicweave.graph.merge import first_pairs, merge_edges, merge_nodes, resolve_endpoints, rows_of
 from omicweave.graph.schema import EDGE_KEY, NODE_KEY, ORIGIN, EdgeSpec, GraphSchema, NodeSpec, properties_of
 from omicweave.operators.joins import skew_join
 from omicweave.operators.reshape import require_columns
@@ -72,3 +72,10 @@ class ImportView(PropertyGraph):
 
     def stacked_edges(self, tables: Sequence[EdgeSpec], columns: Sequence[str] = ()) -> DataFrame:
         return merge_edges(self.edge_rows, tables, self.node_rows, columns)
+
+    def targets(self, name: str, src: str, dst: str, *properties: str) -> DataFrame:
+        # The join that fetches the properties also drops the rows whose target is no node.
+        spec = self.schema.edge(name)
+        pairs = resolve_endpoints(first_pairs(self.edge_rows, [spec], ()), [spec], self.node_rows, ends=["src"])
+        ends = pairs.selectExpr(f"src_key AS {src}", f"dst_key AS {dst}")
+        return skew_join(ends, self.nodes(spec.target.file_name, dst, *properties), dst)

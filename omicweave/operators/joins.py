@@ -1,5 +1,6 @@
 """Joins that stay parallel when one key is hot."""
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,27 +13,33 @@ from omicweave.sources.scratch import materialize_observed
 MAX_BROADCAST_BYTES = Setting("spark.omicweave.maxBroadcastBytes", 32 * 1024 * 1024)
 
 
-def skew_join(
-    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An equi-join in which the rows of a hot key are split over many tasks.
+def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti equi-join in which the rows of a hot key are split over many tasks.
 
     Adaptive execution measures both sides, then broadcasts one that is small or splits oversized
-    partitions. But it only splits when both sides come straight from a shuffle and no later step
-    counts on the join's partitioning. The commonest shape, a join to an aggregate by the same key,
-    fails that test and leaves the hot key in one task. Passing the keys through an identity
-    expression before and after the join meets the test in every case.
+    partitions. But it only splits when both sides come straight from a shuffle and no later step counts
+    on the join's partitioning. The commonest shape, a join to an aggregate by the same key, fails that
+    test and leaves the hot key in one task. So this join also compares a salted hash of the key, which
+    gives it a partitioning that no step before or after shares.
 
     Joins whose sides are both unique per key have no hot key; use a plain join for them.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    renewed = {key: F.expr(_same_value(key)) for key in keys}
-    return left.withColumns(renewed).join(right.withColumns(renewed), keys, how).withColumns(renewed)
+    others = [f"_other_{key}" for key in keys]
+    salt = zlib.crc32(repr([left.columns, right.columns, how]).encode())
+    hashes = [f"xxhash64({salt}, {', '.join(names)})" for names in (keys, others)]
+    condition = F.expr(" AND ".join(f"{own} = {other}" for own, other in [hashes, *zip(keys, others)]))
+    joined = left.join(right.withColumnsRenamed(dict(zip(keys, others))), condition, how)
+    listed = keys if how.endswith(("semi", "anti")) else keys + others
+    return joined.selectExpr(*keys, f"* EXCEPT ({', '.join(listed)})")
 
 
 def splittable_equal(left: str, right: str) -> Column:
-    """A join condition on two differently named columns that has the effect of ``skew_join``."""
-    return F.expr(f"{_same_value(left)} = {_same_value(right)}")
+    """A lighter way to the effect of ``skew_join``, for loops that alternate joins and aggregates.
+
+    The condition compares the two columns through an identity expression, which no aggregate partitions by.
+    """
+    return F.expr(f"least({quoted(left)}, NULL) = least({quoted(right)}, NULL)")
 
 
 def measured_side(frame: DataFrame) -> DataFrame:
@@ -53,7 +60,3 @@ def flag_matches(
     """Add a boolean column that tells whether ``others`` has a row with the same key."""
     known = others.select(on).distinct().withColumn(flag, F.lit(True))
     return skew_join(frame, known, on, "left").withColumn(flag, F.isnotnull(flag))
-
-
-def _same_value(key: str) -> str:
-    return f"least({quoted(key)}, NULL)"
