@@ -1,6 +1,5 @@
 """Molecular formulas and InChIKeys."""
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,11 +56,11 @@ def skeleton(key: ColumnOrName) -> Column:
 
 
 def formula_features(formula: str) -> Column:
-    """An MLlib vector for a plain formula: per element its count, its log count and its ratio to carbon."""
+    """Model inputs for a plain formula: per element its count, its log count and its ratio to carbon."""
 
     def described(atoms: Column) -> Column:
         carbons = F.get(atoms, 0) + 1
         return F.flatten(F.transform(atoms, lambda n: F.array(n, F.log1p(n), n / carbons)))
 
     # Wrapping the counts in an array lets them be used several times but parsed once.
-    return array_to_vector(F.flatten(F.transform(F.array(atom_counts(formula)), described)))
+    return F.flatten(F.transform(F.array(atom_counts(formula)), described))

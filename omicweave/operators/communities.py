@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from omicweave.functions.expressions import named
-from omicweave.operators.components import both_ways, final_parents
+from omicweave.operators.components import both_ways, final_parents, rename_ends
 from omicweave.operators.joins import skew_join
 from omicweave.sources.scratch import LoopState, materialize_observed
 
@@ -34,10 +34,7 @@ def modularity_communities(pairs: DataFrame, tolerance: float = 0.05) -> DataFra
         if level["attainable"] <= max(0.0, tolerance * level["modularity"]):
             break
         levels.append(moves.select("node", "parent"))
-        for end in ("src", "dst"):
-            joined = skew_join(links, levels[-1].withColumnRenamed("node", end), end)
-            links = joined.drop(end).withColumnRenamed("parent", end)
-        links, _ = loop.advance(links.groupBy("src", "dst").agg(*named(weight="sum(weight)")))
+        links, _ = loop.advance(rename_ends(links, levels[-1]).groupBy("src", "dst").agg(*named(weight="sum(weight)")))
     return final_parents(levels or [moves.select("node", "node")]).toDF("node", "community")
 
 

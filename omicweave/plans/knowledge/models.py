@@ -1,8 +1,5 @@
 """Models learnt from the metabolite graph."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +7,11 @@ from omicweave.functions.chemistry import formula_features, is_plain_formula
 from omicweave.functions.expressions import mapped, named
 from omicweave.graph.merge import ENDS, end_files
 from omicweave.graph.model import PropertyGraph
+from omicweave.operators.classification import fit_classifier
 from omicweave.operators.embedding import embed_nodes
 from omicweave.operators.keyed import first_per_key
 from omicweave.plans.knowledge.metabolites import chemical_records, super_classes
-from omicweave.sources.scratch import materialize_observed
+from omicweave.sources.scratch import materialize
 
 
 def predict_super_class(graph: PropertyGraph) -> DataFrame:
@@ -33,20 +31,11 @@ def predict_super_class(graph: PropertyGraph) -> DataFrame:
         "CASE WHEN known_class_id IS NULL THEN 'unlabelled'"
         " WHEN right(metabolite_id, 1) IN ('0', '5') THEN 'test' ELSE 'train' END"
     )
-    labelled = formulas.join(known, "metabolite_id", "left").select("*", *named(split=split))
-    examples, seen = materialize_observed(
-        labelled.withColumn("features", formula_features("formula")),
-        first_class="min(IF(split = 'train', known_class_id, NULL))",
-        last_class="max(IF(split = 'train', known_class_id, NULL))",
-    )
-    if seen["first_class"] == seen["last_class"]:
-        return examples.select(*labelled.columns, F.lit(seen["first_class"]).cast("string").alias("predicted_class_id"))
-
-    indexer = StringIndexer(inputCol="known_class_id", outputCol="label", stringOrderType="alphabetAsc")
-    regression = LogisticRegression(family="multinomial", regParam=0.001, maxIter=25, tol=1e-4)
-    indexed, model = Pipeline(stages=[indexer, regression]).fit(examples.where("split = 'train'")).stages
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_class_id", labels=indexed.labels)
-    return naming.transform(model.transform(examples)).select(*labelled.columns, "predicted_class_id")
+    labelled = materialize(formulas.join(known, "metabolite_id", "left").select("*", *named(split=split)))
+    features = formula_features("formula")
+    examples = labelled.where("split = 'train'").groupBy("formula", *named(label="known_class_id"))
+    likeliest = fit_classifier(examples.agg(*named(weight="count(*)")).withColumn("features", features))
+    return labelled.withColumn("features", features).select(*labelled.columns, likeliest.alias("predicted_class_id"))
 
 
 def node_embeddings(graph: PropertyGraph, dimensions: int = 24) -> DataFrame:

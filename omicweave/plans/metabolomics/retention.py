@@ -1,5 +1,6 @@
 """Predicting retention time from a molecular formula."""
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +21,11 @@ def predict_retention_time(entries: DataFrame) -> DataFrame:
     pass over the ``train`` entries.
     """
     split = "CASE WHEN retention_time IS NULL THEN 'unlabelled' WHEN inchikey < 'F' THEN 'test' ELSE 'train' END"
+    features = array_to_vector(formula_features("formula"))
     examples, counts = materialize_observed(
         entries.where(is_plain_formula("formula") & is_inchikey("inchikey"))
         .withColumn("retention_time", F.when(is_measured("retention_time"), F.col("retention_time")))
-        .select("row_id", *named(split=split), "retention_time", formula_features("formula").alias("features")),
+        .select("row_id", *named(split=split), "retention_time", features.alias("features")),
         n_train="count_if(split = 'train')",
     )
     if not counts["n_train"]:

@@ -37,7 +37,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    """Realistic tables, large enough to judge a model by."""
+    """Realistic tables, large enough to score a model on."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

@@ -1,4 +1,4 @@
-"""Models are judged on held-out rows of realistic tables, and must give sane answers on awkward ones."""
+"""Models are scored on held-out rows of realistic tables, and must give sane answers on awkward ones."""
 
 import math
 from collections import Counter, defaultdict
@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from omicweave.operators.classification import fit_classifier
 from omicweave.plans.inputs import metabolite_graph, reaction_graph
 from omicweave.plans.knowledge import queries as knowledge
 from omicweave.plans.metabolomics import queries as metabolomics
@@ -71,6 +72,15 @@ def test_metabolite_classes(spark, data_dir, sample_dir):
         assert np.mean([row.predicted_class_id == row.known_class_id for row in held_out]) >= 0.8
 
 
+@pytest.mark.parametrize("labels", ["", "a", "ab", "abc"])
+def test_the_classifier_takes_any_number_of_classes(spark, labels):
+    rows = [(label, [float(label == other) for other in "abc"] + [1.0], 5) for label in "abc"]
+    points = frame(spark, "label STRING, features ARRAY<DOUBLE>, weight INT", rows)
+    predicted = dict(points.select("label", fit_classifier(points.where(F.col("label").isin(*labels)))).collect())
+    assert all(predicted[label] == label for label in labels)
+    assert set(predicted.values()) == (set(labels) or {None})
+
+
 def test_imputation(spark, data_dir, sample_dir):
     logs = {
         row_id: values for row_id, (_, values) in log_intensities(
