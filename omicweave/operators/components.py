@@ -1,15 +1,12 @@
-"""Connected and strongly connected components of links (``src``, ``dst``)."""
+"""Connected components of undirected links (``src``, ``dst``), and the steps of graph contraction."""
 
 from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from omicweave.functions.expressions import named
 from omicweave.operators.joins import measured_side, skew_join, splittable_equal
-from omicweave.operators.propagation import least_labels
-from omicweave.operators.reshape import union_all
 from omicweave.sources.scratch import LoopState, materialize
 
 _CONTRACTION_HOPS = 3
@@ -87,64 +84,3 @@ def cluster_items(holdings: DataFrame) -> DataFrame:
     return skew_join(items, connected_components(links), "node", "left").selectExpr(
         *item, "node AS holder", "coalesce(component, node) AS cluster"
     )
-
-
-def strong_components(links: DataFrame) -> DataFrame:
-    """Nodes that can all reach one another: each ``node`` with a number for its set as ``component``.
-
-    Every node on a cycle is listed; a node that isn't listed is a set of its own.
-
-    Each pass finds, for every node, the lowest-numbered node that reaches it and the lowest one that it
-    reaches. Where they are the same, that node's set is complete. Nodes of one set agree on both, so
-    links between nodes that disagree are dropped, which splits the rest into independent parts
-    (Fleischer et al., IPDPS 2000).
-    """
-    links = materialize(links.select("src", "dst"))
-    numbers = materialize(_number_by_traffic(links))
-    links = rename_ends(links, numbers)
-
-    loop = LoopState()
-    found = [numbers.selectExpr("number", "number AS component").limit(0)]
-    while True:
-        links, size = loop.advance(links, n_links="count(*)")
-        if not size["n_links"]:
-            return numbers.join(union_all(found), "number").drop("number")
-        bounds = _least_reaching_and_reached(links)
-        found.append(bounds.where("reaching = reached").selectExpr("number", "reached AS component"))
-        undecided = bounds.where("reaching != reached")
-        links = skew_join(links, undecided.withColumnRenamed("number", "src"), "src")
-        links = skew_join(links, undecided.withColumnRenamed("number", "dst"), ["dst", "reaching", "reached"])
-        links = _without_loose_ends(links.select("src", "dst"))
-
-
-def _number_by_traffic(links: DataFrame) -> DataFrame:
-    """A unique ``number`` for each node with links both in and out; busy nodes get low ones, ties at random.
-
-    The busiest node nearly always lies in the largest set, which the first pass then completes.
-    """
-    place_in_partition = f"monotonically_increasing_id() % {2**33}"
-    return (
-        links.selectExpr("stack(2, src, 1, 0, dst, 0, 1) AS (node, n_out, n_in)")
-        .groupBy("node")
-        .agg(*named(traffic="double(sum(n_out)) * sum(n_in)"))
-        .where("traffic > 0")
-        .sortWithinPartitions(F.desc("traffic"), F.xxhash64("node"), "node")
-        .selectExpr("node", f"{place_in_partition} * {2**24} + spark_partition_id() AS number")
-    )
-
-
-def _least_reaching_and_reached(links: DataFrame) -> DataFrame:
-    """Spread numbers along the links, among even copies of the nodes, and against them, among odd copies."""
-    doubled = links.selectExpr("stack(2, 2 * src, 2 * dst, 2 * dst + 1, 2 * src + 1) AS (src, dst)", "0 AS cost")
-    seeds = doubled.selectExpr("explode(array(src, dst)) AS node").distinct().selectExpr("node", "node DIV 2 AS label")
-    labels = least_labels(seeds, doubled, origin="2 * label + node % 2")
-    return labels.groupBy(*named(number="node DIV 2")).agg(
-        *named(reaching="min_by(label, node)", reached="max_by(label, node)")
-    )
-
-
-def _without_loose_ends(links: DataFrame) -> DataFrame:
-    """Drop links that nothing leads into or out of; they lie on no cycle."""
-    entered = links.selectExpr("dst AS src").distinct()
-    left = links.selectExpr("src AS dst").distinct()
-    return skew_join(skew_join(links, entered, "src", "left_semi"), left, "dst", "left_semi")

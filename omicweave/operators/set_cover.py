@@ -11,14 +11,12 @@ from pyspark.sql import DataFrame
 from omicweave.functions.expressions import named
 from omicweave.operators.joins import skew_join
 from omicweave.operators.reshape import union_all
-from omicweave.session import Setting
-from omicweave.sources.scratch import materialize, materialize_observed
+from omicweave.operators.small_parts import split_by_size
+from omicweave.sources.scratch import materialize
 
 # Lets executors run this module's tasks without having the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_TASK_MEMBERS = Setting("spark.omicweave.maxCoverMembersPerTask", 500_000)
-
 _SET, _ITEM = ["problem", "set_id"], ["problem", "item"]
 _CHOICES = "problem STRING, set_id STRING, size BIGINT, n_covered BIGINT"
 
@@ -34,34 +32,25 @@ def greedy_cover(blocks: DataFrame) -> DataFrame:
     parallel until it is small: a set that beats every set it shares an item with would be taken before
     all of them, with the same items, so all such sets are taken at once. Both ways give the same answer.
     """
-    solved, large = _solve_small_problems(blocks)
+    small, large = split_by_size(blocks, "problem", "sum(bigint(size(set_ids)) * size(items))")
+    solved = _cover_in_tasks(small)
     if large is None:
         return solved
+
     pairs = large.selectExpr("*", "explode(set_ids) AS set_id").selectExpr(*_SET, "explode(items) AS item")
-    members = whole = materialize(pairs.distinct())
-    choices = []
-    while large is not None:
-        choices.append(materialize(_unbeaten_sets(members)))
-        covered = skew_join(members, choices[-1], _SET, "left_semi")
-        remaining = materialize(skew_join(members, covered, _ITEM, "left_anti"))
-        finished, large = _solve_small_problems(
-            remaining.select("*", *named(set_ids="array(set_id)", items="array(item)"))
-        )
-        choices.append(finished.drop("size"))
-        members = large.select(*remaining.columns) if large else None
-    sizes = whole.groupBy(*_SET).agg(*named(size="count(*)"))
+    members = materialize(pairs.distinct())
+    sizes, choices = members.groupBy(*_SET).agg(*named(size="count(*)")), []
+    while members is not None:
+        unbeaten = materialize(_unbeaten_sets(members))
+        covered = skew_join(members, unbeaten, _SET, "left_semi")
+        small, members = split_by_size(materialize(skew_join(members, covered, _ITEM, "left_anti")), "problem")
+        finished = _cover_in_tasks(small.selectExpr("problem", "array(set_id) AS set_ids", "array(item) AS items"))
+        choices += [unbeaten, finished.drop("size")]
     return solved.unionByName(sizes.join(union_all(choices), _SET))
 
 
-def _solve_small_problems(blocks: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The choices for the problems that fit in a task, and the blocks of the others, if there are any."""
-    sizes = blocks.groupBy("problem").agg(*named(n_members="sum(bigint(size(set_ids)) * size(items))"))
-    large, counted = materialize_observed(
-        sizes.where(f"n_members > {MAX_TASK_MEMBERS.get(blocks.sparkSession)}"), n_problems="count(*)"
-    )
-    small = skew_join(blocks, large, "problem", "left_anti").select("problem", "set_ids", "items")
-    solved = small.groupBy("problem").applyInArrow(_cover_in_task, _CHOICES)
-    return solved, skew_join(blocks, large, "problem", "left_semi") if counted["n_problems"] else None
+def _cover_in_tasks(blocks: DataFrame) -> DataFrame:
+    return blocks.groupBy("problem").applyInArrow(_cover_one_problem, _CHOICES)
 
 
 def _unbeaten_sets(members: DataFrame) -> DataFrame:
@@ -77,7 +66,7 @@ def _unbeaten_sets(members: DataFrame) -> DataFrame:
     )
 
 
-def _cover_in_task(key: tuple[pa.Scalar], blocks: pa.Table) -> pa.Table:
+def _cover_one_problem(key: tuple[pa.Scalar], blocks: pa.Table) -> pa.Table:
     items_of = defaultdict(set)
     for set_ids, items in zip(blocks["set_ids"].to_numpy(), blocks["items"].to_numpy()):
         for set_id in set_ids:

@@ -11,7 +11,8 @@ from omicweave.functions.expressions import named
 from omicweave.graph.model import PropertyGraph
 from omicweave.graph.search import find_nodes
 from omicweave.operators.communities import modularity_communities
-from omicweave.operators.components import both_ways, strong_components
+from omicweave.operators.components import both_ways
+from omicweave.operators.cycles import strong_components
 from omicweave.operators.joins import skew_join
 from omicweave.operators.pagerank import pagerank
 from omicweave.operators.propagation import forward_closure, nearest_sources

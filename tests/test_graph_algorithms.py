@@ -5,11 +5,13 @@ import numpy as np
 import pytest
 
 from omicweave.operators.communities import modularity_communities
-from omicweave.operators.components import connected_components, strong_components
+from omicweave.operators.components import connected_components
+from omicweave.operators.cycles import strong_components
 from omicweave.operators.embedding import embed_nodes
 from omicweave.operators.pagerank import pagerank
 from omicweave.operators.propagation import forward_closure, nearest_sources
-from omicweave.operators.set_cover import MAX_TASK_MEMBERS, greedy_cover
+from omicweave.operators.set_cover import greedy_cover
+from omicweave.operators.small_parts import MAX_PART_SIZE
 from omicweave.plans.reactions import network
 from tests import brute_force
 from tests.builders import frame, reaction_rows
@@ -36,8 +38,11 @@ def test_a_long_chain_and_a_star_are_each_one_component(spark):
     assert found == {frozenset(range(3_000)), frozenset(range(-500, 0))}
 
 
-def test_strong_components_of_a_random_graph_and_a_long_ring(spark):
+@pytest.mark.parametrize("task_limit", [0, 10_000], ids=["all in parallel", "finished in tasks"])
+def test_strong_components_of_a_random_graph_a_long_ring_and_chained_triangles(spark, configure, task_limit):
+    configure(MAX_PART_SIZE.key, task_limit)
     links = random_links(120, 170, seed=8) + [*pairwise([*range(1_000, 1_200), 1_000]), (1_000, 0)]
+    links += [*pairwise([1_000, *range(2_000, 2_018)]), *((n + 2, n) for n in range(2_000, 2_018, 3))]
     reach = {node: set(brute_force.distances(links, node)) for pair in links for node in pair}
     expected = {frozenset(other for other in reach[node] if node in reach[other]) for node in reach}
     found = brute_force.partition(strong_components(frame(spark, LINKS, links)).collect())
@@ -99,7 +104,7 @@ def test_embeddings_place_a_node_nearest_to_its_own_clique(spark):
 
 @pytest.mark.parametrize("task_limit", [0, 60, 10_000], ids=["all in parallel", "mixed", "all in tasks"])
 def test_set_cover_makes_the_greedy_choices(spark, configure, task_limit):
-    configure(MAX_TASK_MEMBERS.key, task_limit)
+    configure(MAX_PART_SIZE.key, task_limit)
     dice, names = random.Random(11), [*"abcdefghijklmnop", "ｚ", "𝒜"]
     blocks = [(problem, dice.sample(names, dice.randint(1, 2)), dice.sample(names, 2)) for problem in "X" * 30 + "YYYZ"]
     expected = []
