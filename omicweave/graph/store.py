@@ -168,6 +168,18 @@ class GraphStore:
         if load.n_rejected:
             logger.warning("Set aside %d node rows of the %s graph that have no key", load.n_rejected, name)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a graph that many loads have scattered, as files that each cover one range of keys.
+
+        The old segments stay for readers of earlier versions; the new manifest no longer lists them.
+        """
+        manifest = self.begin(self._existing(name).schema).manifest
+        graph = self.view(manifest)
+        load = Load(replace(manifest, folders=[path for path in manifest.folders if path.startswith("rejected/")]))
+        for kind, rows, keys in (("nodes", graph.node_rows, NODE_KEY), ("edges", graph.edge_rows, EDGE_KEY)):
+            load = self._add(load, kind, rows.repartitionByRange(*keys), keys)
+        self.publish(load)
+
     def describe(self) -> DataFrame:
         """Every table of every graph, empty ones too, with its size and its range of (source) keys."""
         listings = [self._describe(self.open(name)) for name in self.graph_names()]

@@ -7,10 +7,13 @@ levels AS (
     SELECT experiment_id, metabolite_id, sample_name, height
     FROM (SELECT experiment_id, folded_name, min(row_id) AS row_id FROM confident GROUP BY ALL)
     JOIN reactants USING (folded_name) JOIN heights USING (row_id)
+),
+partnered AS MATERIALIZED (
+    FROM (SELECT DISTINCT protein_id, metabolite_id FROM catalysts JOIN roles USING (reaction_id))
+    JOIN amounts USING (protein_id)
 )
 SELECT experiment_id, protein_id, metabolite_id, count(*)::INTEGER AS n_samples,
        CASE WHEN min(signal) < max(signal) AND min(height) < max(height) THEN corr(log2(signal), log2(height)) END
            AS correlation
-FROM (SELECT DISTINCT protein_id, metabolite_id FROM catalysts JOIN roles USING (reaction_id))
-JOIN amounts USING (protein_id) JOIN levels USING (experiment_id, metabolite_id, sample_name)
+FROM partnered JOIN levels USING (experiment_id, metabolite_id, sample_name)
 GROUP BY ALL HAVING n_samples >= 4

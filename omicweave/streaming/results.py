@@ -13,7 +13,8 @@ from omicweave.operators.joins import skew_join
 from omicweave.plans.metabolomics.annotations import is_confident
 from omicweave.plans.metabolomics.crosswalk import compound_ids_by_key
 from omicweave.plans.proteomics.groups import unpivot_samples
-from omicweave.streaming.tables import UpdatedTable, keep_updated, start
+from omicweave.sources.scratch import materialize
+from omicweave.streaming.tables import BatchFolders, UpdatedTable, keep_updated, start
 
 # Rows that agree on all of these are the same peak, sent again.
 PEAK_IDENTITY = ("experiment_id", "ion_mode", "alignment_id", "exported_at", "metabolite_name", "inchikey")
@@ -26,11 +27,11 @@ class Annotations:
     folder: str
 
     def start(self, alignments: DataFrame, crosswalk: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume the job. The crosswalk is a static frame."""
+        """Start or resume the job. The crosswalk is a static frame, read once at each start."""
         peaks = alignments.where(is_confident()).select(
             "row_id", "experiment_id", "ion_mode", "metabolite_name", "inchikey"
         )
-        annotated = skew_join(peaks, compound_ids_by_key(crosswalk), "inchikey", "left").selectExpr(
+        annotated = skew_join(peaks, materialize(compound_ids_by_key(crosswalk)), "inchikey", "left").selectExpr(
             *peaks.columns, "coalesce(chebi_ids, array()) AS chebi_ids"
         )
         return start(annotated.writeStream.format("parquet").option("path", self._path), self.folder, interval)
@@ -88,21 +89,29 @@ class DailyAnnotationRates:
 
     def start(self, alignments: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the job."""
-        utc_day = "date_from_unix_date(int(floor(unix_seconds(exported_at) / 86400)))"
-        rates = (
-            alignments.where("exported_at IS NOT NULL")
-            .select(*PEAK_IDENTITY)
-            .dropDuplicates()
-            .groupBy(*named(export_day=utc_day), "ion_mode")
-            .agg(*named(n_peaks="count(*)"), F.count_if(is_confident()).alias("n_confident"))
-            .select("*", *named(confident_share="n_confident / n_peaks"))
-        )
-        return keep_updated(rates, self._table, self.folder, interval)
+        # Unlike dropDuplicates, an aggregate merges a much repeated peak in every task before the shuffle.
+        # The current time is fixed for each batch, so a peak is new as long as it has seen only one.
+        peaks = alignments.where("exported_at IS NOT NULL").withColumn("batch_time", F.current_timestamp())
+        seen = peaks.groupBy(*PEAK_IDENTITY).agg(*named(is_new="min(batch_time) = max(batch_time)"))
+        return start(seen.writeStream.outputMode("update").foreachBatch(self._count_batch), self.folder, interval)
 
     def rates(self, spark: SparkSession) -> DataFrame:
         """The counts so far."""
-        return self._table.read(spark)
+        counts = spark.read.parquet(self._counts.newest(spark).folder)
+        return counts.select("*", *named(confident_share="n_confident / n_peaks"))
+
+    def _count_batch(self, peaks: DataFrame, batch_id: int) -> None:
+        spark = peaks.sparkSession
+        utc_day = "date_from_unix_date(int(floor(unix_seconds(exported_at) / 86400)))"
+        counts = peaks.where("is_new").select(
+            "ion_mode", *named(export_day=utc_day, n_peaks="1L"), is_confident().cast("bigint").alias("n_confident")
+        )
+        if batch_id > 0:
+            earlier = self._counts.newest(spark, batch_id - 1)
+            counts = counts.union(spark.read.schema(counts.schema).parquet(earlier.folder))
+        totals = named(n_peaks="sum(n_peaks)", n_confident="sum(n_confident)")
+        self._counts.write(counts.groupBy("export_day", "ion_mode").agg(*totals), batch_id)
 
     @property
-    def _table(self) -> UpdatedTable:
-        return UpdatedTable(f"{self.folder}/rates", ("export_day", "ion_mode"))
+    def _counts(self) -> BatchFolders:
+        return BatchFolders(f"{self.folder}/counts")

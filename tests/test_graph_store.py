@@ -126,6 +126,19 @@ def test_the_misspelt_class_key_is_accepted_and_files_are_sorted(spark, tmp_path
     assert sum(map(len, parts)) == 100 and all(keys == sorted(keys) for keys in parts)
 
 
+def test_compaction_changes_only_the_files(spark, store):
+    nodes = [(1, "pathways", "W"), (2, "reactions", "R"), (2, "reactions", None), (3, "reactions", "S")]
+    edges = [(2, "pathway_to_reaction", "W", "R", None), (3, "pathway_to_reaction", "W", "S", None)]
+    deliveries.merge_all_loads(store, reaction_rows(spark, nodes, edges))
+    before = store.open("reaction").elements("load_no", "row_id")
+    store.compact("reaction")
+    assert sorted(path.partition("/")[0] for path in store.manifest("reaction").folders) == [
+        "edges", "nodes", "rejected"
+    ]
+    assert before.count() == 5
+    assert_rows(store.open("reaction").elements("load_no", "row_id"), before.collect())
+
+
 def test_conflicting_loads_are_refused(store):
     first, second = store.begin(REACTION_GRAPH), store.begin(REACTION_GRAPH)
     store.publish(first)
