@@ -50,6 +50,12 @@ class PropertyGraph:
         """The edges of several tables: ``file_name``, ``src_key``, ``dst_key`` and ``columns``."""
         return rows_of(self.edge_rows, tables).selectExpr(*EDGE_KEY, *columns)
 
+    def select_nodes(self, keys: DataFrame) -> DataFrame:
+        """The nodes, with all properties, whose ``file_name`` and ``node_key`` are among ``keys``."""
+        wanted = skew_join(self.node_rows, keys.select(*NODE_KEY).distinct(), NODE_KEY, "left_semi")
+        narrowed = type(self)(self.schema, wanted, self.edge_rows)
+        return narrowed.stacked_nodes(self.schema.nodes, list(properties_of(self.schema.nodes)))
+
     def elements(self, *columns: str) -> DataFrame:
         """All nodes and edges in one listing. A node has its key as ``src_key`` and a null ``dst_key``."""
         of_nodes, of_edges = (

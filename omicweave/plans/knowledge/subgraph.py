@@ -25,6 +25,4 @@ def pathway_subgraph(graph: PropertyGraph, category: str) -> PropertyGraph:
     edges = materialize(contents.unionByName(descriptions))
 
     targets = edges.select(mapped("file_name", end_files(schema.edges, "dst")), *named(node_key="dst_key"))
-    nodes = graph.stacked_nodes(schema.nodes, list(properties_of(schema.nodes)))
-    kept = nodes.join(pathways.union(targets).distinct(), list(NODE_KEY), "left_semi")
-    return PropertyGraph(schema, materialize(kept), edges)
+    return PropertyGraph(schema, materialize(graph.select_nodes(pathways.union(targets))), edges)

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from omicweave.functions.expressions import named
 from omicweave.functions.numbers import is_finite
 from omicweave.functions.text import is_present
+from omicweave.operators.gather import gather_by
 from omicweave.operators.reshape import union_all
 from omicweave.plans.proteomics.edges import inference_edges, peptide_catalog, quantification_edges
 from omicweave.plans.proteomics.groups import LIST_COLUMNS, intensities, read_protein_groups, sample_names
 from omicweave.session import run_together
 from omicweave.sources.csv_files import read_csv_text, write_csv
 from omicweave.sources.records import from_records
-from omicweave.sources.scratch import materialize_observed
+from omicweave.sources.scratch import materialize, materialize_observed
 
 # The name of each output with its columns, in file order.
 OUTPUTS = {
@@ -27,6 +28,9 @@ OUTPUTS = {
     "QUANTIFICATION": {"uniprot_id": "STRING", "lfq_intensity": "DOUBLE", "sample_name": "STRING"},
 }
 
+# A group turns into some twenty edges, so groups are gathered before they multiply, in modest shares.
+_GROUPS_PER_FILE = 20_000
+
 
 def export_experiment(spark: SparkSession, path: str, experiment_id: str, output_folder: str) -> None:
     """Write the four outputs of one tab-separated protein group file."""
@@ -41,9 +45,9 @@ def export_experiments(groups: DataFrame, output_folder: str) -> None:
     Earlier outputs of these experiments are replaced; those of other experiments stay.
     """
     sample_names(groups, *LIST_COLUMNS)
-    # Gathering an experiment's rows before they multiply keeps the files few; a large one is split.
-    gathered = groups.hint("rebalance", "experiment_id")
-    catalog = peptide_catalog(groups)
+    gathered = gather_by(groups, "experiment_id", "row_id", _GROUPS_PER_FILE)
+    # Numbering leaves the peptides gathered by experiment already.
+    catalog = materialize(peptide_catalog(groups))
     rows = {
         "peptide_nodes": catalog,
         "MAXQUANT": catalog,

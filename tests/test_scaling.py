@@ -1,10 +1,12 @@
 """The shapes of plans that decide whether a job survives large and skewed data."""
 
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 
 from omicweave.cli import named_queries
+from omicweave.operators.gather import gather_by
 from omicweave.operators.joins import skew_join, splittable_equal
 from omicweave.sources.scratch import LoopState, scratch_path
 from tests.builders import executed_plan
@@ -35,6 +37,15 @@ def test_a_hot_key_is_split_under_a_splittable_condition(hot_rows):
     assert "skew=true" in executed_plan(totals.join(hot_rows, splittable_equal("other", "key")))
 
 
+def test_gathering_keeps_small_keys_whole_and_spreads_a_hot_one(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = spark.range(0, 30_000, 1, 8).selectExpr("IF(id % 3 = 0, -1, id % 100) AS key", "id")
+    placed = gather_by(rows, "key", "id", 500).selectExpr("key", "spark_partition_id() AS task")
+    n_tasks = Counter(row.key for row in placed.distinct().collect())
+    assert n_tasks.pop(-1) > 4 and set(n_tasks.values()) == {1}
+    assert placed.count() == 30_000
+
+
 @pytest.mark.parametrize("name", ["protein_inference", "protein_quantification", "confident_annotations"])
 def test_row_wise_jobs_need_no_shuffle_and_no_python(spark, sample_dir, name):
     plan = executed_plan(named_queries()[name](spark, sample_dir))
