@@ -73,6 +73,16 @@ def test_lookups_reach_the_scan(graph, configure):
         find_nodes(graph, "Reaction", gene_name="abcD")
 
 
+def test_a_key_lookup_decodes_a_small_part_of_the_table(spark, store, configure):
+    configure("spark.sql.shuffle.partitions", 2)
+    rows = spark.range(600_000).selectExpr("'proteins' AS file_name", "concat('P', id) AS node_key", "id AS row_id")
+    store.merge(REACTION_GRAPH, rows, None)
+    found = find_nodes(store.open("reaction"), "Protein", node_key="P345678")
+    assert len(found.collect()) == 1
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 60_000
+
+
 def test_walks_go_both_ways_and_are_checked(spark, graph):
     hops = [Hop("CONTAINS", "reaction", backwards=True), Hop("CONTAINS", "partner")]
     starts = frame(spark, "key STRING", [("M2",), ("M2",), ("absent",)])
