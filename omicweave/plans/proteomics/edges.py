@@ -64,9 +64,8 @@ def with_token_sets(groups: DataFrame) -> DataFrame:
 
 def evidenced_groups(groups: DataFrame) -> DataFrame:
     """``with_token_sets`` for the groups that have at least one protein and one peptide."""
-    return with_token_sets(groups.where(" AND ".join(f"{name} RLIKE '[^;]'" for name in LIST_COLUMNS))).where(
-        is_present("protein_ids") & is_present("peptide_sequences")
-    )
+    has_protein, has_peptide = (is_present(name) & F.col(name).rlike("[^;]") for name in LIST_COLUMNS)
+    return with_token_sets(groups.where(has_protein & has_peptide))
 
 
 def peptide_protein_pairs(groups: DataFrame) -> DataFrame:

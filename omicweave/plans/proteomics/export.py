@@ -40,7 +40,7 @@ def export_experiment(spark: SparkSession, path: str, experiment_id: str, output
 
 
 def export_experiments(groups: DataFrame, output_folder: str) -> None:
-    """Write the four outputs of every experiment in ``groups``, in four jobs for any number of them.
+    """Write the four outputs of every experiment in ``groups``, in four writes for any number of them.
 
     Earlier outputs of these experiments are replaced; those of other experiments stay.
     """
