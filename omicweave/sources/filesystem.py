@@ -37,12 +37,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Like ``publish_bytes``, for UTF-8 text."""
+    publish_bytes(spark, path, text.encode())
+
+
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file so that readers see all of it or nothing. Never replaces a file."""
     filesystem, target = resolve(spark, path)
     _, draft = resolve(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
     stream = filesystem.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if filesystem.exists(target) or not filesystem.rename(draft, target):
@@ -53,3 +58,9 @@ def depth(spark: SparkSession, path: str) -> int:
     """How many folders below the root of its file system a path lies."""
     filesystem, target = resolve(spark, path)
     return filesystem.makeQualified(target).depth()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as a URI, with the scheme and authority of its file system."""
+    filesystem, target = resolve(spark, path)
+    return filesystem.makeQualified(target).toUri().toString()

@@ -8,6 +8,9 @@ where it would otherwise guess. Each application works in a folder of its own be
 import tempfile
 import threading
 import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,8 +18,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from omicweave.functions.expressions import named
 from omicweave.sources import filesystem
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _own_folders: dict[str, str] = {}
 _own_folders_lock = threading.Lock()
+_running_writes: Counter[SparkSession] = Counter()
+_running_writes_lock = threading.Lock()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -59,10 +66,30 @@ class LoopState:
 
 
 def _write_and_reopen(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    with _releasing_shuffles(frame.sparkSession):
+        frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free a write's shuffle files as soon as it ends, unless the user has set this either way."""
+    with _running_writes_lock:
+        is_ours = spark in _running_writes or spark.conf.get(_RELEASE_SHUFFLES, None) is None
+        if is_ours:
+            _running_writes[spark] += 1
+            spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _running_writes_lock:
+            if is_ours:
+                _running_writes[spark] -= 1
+                if not _running_writes[spark]:
+                    del _running_writes[spark]
+                    spark.conf.unset(_RELEASE_SHUFFLES)
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
