@@ -7,10 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from omicweave.functions.expressions import quoted
-from omicweave.session import Setting
+from omicweave.session import SHUFFLE_PARTITIONS, Setting
 from omicweave.sources.scratch import materialize_observed
 
 MAX_BROADCAST_BYTES = Setting("spark.omicweave.maxBroadcastBytes", 32 * 1024 * 1024)
+JOIN_TILE_ROWS = Setting("spark.omicweave.joinTileRows", 100_000)
+_TILES_PER_TASK = 16
+_MAX_HUBS = 100_000
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -22,16 +25,55 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     test and leaves the hot key in one task. So this join also compares a salted hash of the key, which
     gives it a partitioning that no step before or after shares.
 
-    Joins whose sides are both unique per key have no hot key; use a plain join for them.
+    Use a plain join where both sides are unique per key, and ``hub_join`` where neither is.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    others = [f"_other_{key}" for key in keys]
+    renamed = {key: f"_other_{key}" for key in keys}
+    own, others = list(map(quoted, keys)), list(map(quoted, renamed.values()))
     salt = zlib.crc32(repr([left.columns, right.columns, how]).encode())
-    hashes = [f"xxhash64({salt}, {', '.join(names)})" for names in (keys, others)]
-    condition = F.expr(" AND ".join(f"{own} = {other}" for own, other in [hashes, *zip(keys, others)]))
-    joined = left.join(right.withColumnsRenamed(dict(zip(keys, others))), condition, how)
-    listed = keys if how.endswith(("semi", "anti")) else keys + others
-    return joined.selectExpr(*keys, f"* EXCEPT ({', '.join(listed)})")
+    casts = _casts_to_common_types(left, right, keys)
+    hashes = [f"xxhash64({salt}, {', '.join(map(str.format, casts, names))})" for names in (own, others)]
+    condition = F.expr(" AND ".join(f"{one} = {other}" for one, other in [hashes, *zip(own, others)]))
+    joined = left.join(right.withColumnsRenamed(renamed), condition, how)
+    listed = own if how.endswith(("semi", "anti")) else own + others
+    return joined.selectExpr(*own, f"* EXCEPT ({', '.join(listed)})")
+
+
+def hub_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """An inner equi-join for keys that repeat on both sides, with the output of each hub spread over many tasks.
+
+    Adaptive execution goes by input bytes, so it misses a key whose few rows make very many pairs. Here each key's
+    pairs are counted first. A hub's rows are hashed into blocks on either side, and every pair of blocks meets in a
+    tile of its own. Only the largest hubs need that: any key after them makes a small share of one task's rows.
+    """
+    spark, keys = left.sparkSession, [on] if isinstance(on, str) else list(on)
+    n_tasks = max(SHUFFLE_PARTITIONS.get(spark), 1)
+    most_tiles = min(_TILES_PER_TASK * n_tasks, _MAX_HUBS)
+    sides = [side.select(*map(quoted, keys), F.lit(n).alias("_side")) for n, side in enumerate([left, right])]
+    n_tiles = f"least(ceil(_n_left * _n_right / {JOIN_TILE_ROWS.get(spark)}), {most_tiles})"
+    hubs = F.broadcast(
+        DataFrame.union(*sides)
+        .groupBy(*map(quoted, keys))
+        .agg(*named(_n_left="double(count_if(_side = 0))", _n_right="double(count_if(_side = 1))"))
+        .where(f"{n_tiles} > 1")
+        .orderBy(F.expr("_n_left * _n_right").desc(), *map(quoted, keys))
+        .limit(most_tiles)
+        .selectExpr("*", f"least(ceil(sqrt({n_tiles} * _n_left / _n_right)), {n_tiles}) AS _n_down")
+        .selectExpr(*map(quoted, keys), "_n_down", f"ceil({n_tiles} / _n_down) AS _n_across")
+    )
+
+    def tiled(side: DataFrame, hashed: str, repeated: str) -> DataFrame:
+        blocks = named(
+            **{
+                f"_{hashed}": f"coalesce(pmod(xxhash64({', '.join(map(quoted, side.columns))}), _n_{hashed}), 0)",
+                f"_{repeated}": f"explode(sequence(0, coalesce(_n_{repeated}, 1) - 1))",
+            }
+        )
+        dealt = side.join(hubs, keys, "left").select(*map(quoted, side.columns), *blocks)
+        return dealt.repartition(n_tasks, *map(quoted, keys), "_down", "_across")
+
+    joined = tiled(left, "down", "across").join(tiled(right, "across", "down"), [*keys, "_down", "_across"])
+    return joined.drop("_down", "_across")
 
 
 def splittable_equal(left: str, right: str) -> Column:
@@ -60,3 +102,12 @@ def flag_matches(
     """Add a boolean column that tells whether ``others`` has a row with the same key."""
     known = others.select(on).distinct().withColumn(flag, F.lit(True))
     return skew_join(frame, known, on, "left").withColumn(flag, F.isnotnull(flag))
+
+
+def _casts_to_common_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[str]:
+    """An SQL template per key. Equal numbers of different types would otherwise hash differently."""
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    if all(key in left_types and left_types[key] == right_types.get(key) for key in keys):
+        return ["{}"] * len(keys)
+    both = left.select(*map(quoted, keys)).union(right.select(*map(quoted, keys)))
+    return [f"CAST({{}} AS {kind})" for _, kind in both.dtypes]
