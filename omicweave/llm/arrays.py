@@ -102,14 +102,6 @@ def covered(
     return edges[0::2], edges[1::2]
 
 
-def run_numbers(*keys: np.ndarray) -> np.ndarray:
-    """Number from 0 the runs of neighbouring rows that agree on all keys."""
-    changes = np.zeros(len(keys[0]), bool)
-    for key in keys:
-        changes[1:] |= key[1:] != key[:-1]
-    return np.cumsum(changes)
-
-
 def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows into slices that weigh less than ``limit`` without their last row."""
     cuts = np.flatnonzero(np.diff((np.cumsum(weights) - weights) // limit, prepend=-1)).tolist()

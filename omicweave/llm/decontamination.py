@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from omicweave.llm.arrays import Ragged, ranges
 from omicweave.llm.documents import unpack
 from omicweave.llm.suffix_automaton import SuffixAutomaton
-from omicweave.llm.tasks import Batches, Results, annotate
+from omicweave.llm.tasks import annotate
 from omicweave.llm.words import ALPHANUMERIC, CUT_LAYOUT, Words, cut_columns, text_slices
+from omicweave.operators.kernels import Batches, Results
 from omicweave.operators.ordered import SlicedGroups, Total
 from omicweave.session import Setting
 from omicweave.sources.scratch import LoopState, materialize_observed

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from omicweave.functions.expressions import named
 from omicweave.llm.documents import unpack
 from omicweave.llm.heavy_hitters import frequent_keys
-from omicweave.llm.tasks import Batches, Results, annotate
+from omicweave.llm.tasks import annotate
 from omicweave.llm.words import text_slices
+from omicweave.operators.kernels import Batches, Results
 from omicweave.sources.scratch import materialize
 
 

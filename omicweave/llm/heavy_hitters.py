@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from omicweave.functions.expressions import named
-from omicweave.llm.tasks import Batches, Kernel, Results, map_batches
+from omicweave.operators.kernels import Batches, Kernel, Results, map_batches
 from omicweave.session import SHUFFLE_PARTITIONS
 from omicweave.sources.scratch import materialize_observed
 

@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from omicweave.llm.arrays import Ragged, matrix_to_binary, mix
-from omicweave.llm.tasks import Batches, Results, columns, map_batches
 from omicweave.llm.words import shingles, text_slices
+from omicweave.operators.kernels import Batches, Results, columns, map_batches
 
 
 def fingerprints(sets: Ragged) -> pa.Array:

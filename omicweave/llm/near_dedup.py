@@ -26,10 +26,11 @@ from omicweave.functions.expressions import named
 from omicweave.llm import jaccard
 from omicweave.llm.arrays import from_binary, matrix_to_binary, mix, odd_multipliers, portions, range_pairs
 from omicweave.llm.documents import KEY, KEY_LAYOUT, NO_ID, keyed_rows, keyed_texts, once_each, unpack
-from omicweave.llm.tasks import Batches, Results, columns, deal_tiles, map_batches, map_groups, numbers
+from omicweave.llm.tasks import deal_tiles
 from omicweave.llm.words import shingles, text_slices
 from omicweave.operators.components import connected_components
 from omicweave.operators.joins import measured_side, skew_join
+from omicweave.operators.kernels import Batches, Results, columns, map_batches, map_groups, numbers
 from omicweave.operators.keyed import first_per_key
 from omicweave.session import Setting
 from omicweave.sources.scratch import materialize

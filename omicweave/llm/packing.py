@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 
 from omicweave.functions.expressions import named
 from omicweave.llm.arrays import Ragged, mix, ranges, signed, to_binary
-from omicweave.llm.tasks import Batches, Results, map_batches
 from omicweave.llm.tokenizer import Encoder, open_tokenizer, share_tokenizer
 from omicweave.llm.words import text_slices
+from omicweave.operators.kernels import Batches, Results, map_batches
 
 _PIECE_LAYOUT = "doc_id BIGINT, start BIGINT, ids BINARY, doc_tokens BIGINT"
 _SEQUENCES_PER_LANE = 1 << 32

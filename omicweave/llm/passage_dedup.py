@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 
 from omicweave.functions.expressions import named
 from omicweave.llm import jaccard
-from omicweave.llm.arrays import Ragged, covered, odd_multipliers, ranges, run_numbers, signed
+from omicweave.llm.arrays import Ragged, covered, odd_multipliers, ranges, signed
 from omicweave.llm.documents import KEY, KEY_LAYOUT, NO_ID, keyed_rows, keyed_texts, once_each, restricted_to, unpack
 from omicweave.llm.heavy_hitters import frequent_keys
 from omicweave.llm.set_join import SetJoin
-from omicweave.llm.tasks import Batches, Results, annotate, columns, map_batches, map_groups, numbers
+from omicweave.llm.tasks import annotate
 from omicweave.llm.words import CUT_LAYOUT, Words, cut_columns, shingles, text_slices
 from omicweave.operators.joins import skew_join
+from omicweave.operators.kernels import Batches, Results, columns, map_batches, map_groups, numbers, run_numbers
 from omicweave.sources.scratch import materialize
 
 _BLOCK_STARTS = 256

@@ -24,9 +24,10 @@ from omicweave.functions.expressions import named
 from omicweave.llm import jaccard
 from omicweave.llm.arrays import Ragged, from_binary, matrix_to_binary, range_pairs
 from omicweave.llm.documents import KEY, KEY_LAYOUT, restricted_to
-from omicweave.llm.tasks import Batches, Results, columns, deal_tiles, map_batches, map_groups, numbers
+from omicweave.llm.tasks import deal_tiles
 from omicweave.llm.words import shingles, text_slices
 from omicweave.operators.joins import flag_matches, measured_side, skew_join
+from omicweave.operators.kernels import Batches, Results, columns, map_batches, map_groups, numbers
 from omicweave.session import Setting
 from omicweave.sources.scratch import materialize
 

@@ -1,14 +1,8 @@
-"""Running NumPy kernels over the Arrow batches of a task, and dealing groups into pieces that fit one.
+"""Giving kernels single rows to annotate, or pieces of groups that fit a task."""
 
-A kernel is a generator function. It takes an iterator of record batches and yields mappings from column names
-to arrays.
-"""
-
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator
 from functools import partial
-from typing import Any
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,29 +10,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from omicweave.functions.expressions import named
-from omicweave.llm.arrays import run_numbers
 from omicweave.operators.joins import measured_side, skew_join
+from omicweave.operators.kernels import Kernel, typed_results
 from omicweave.shipping import ship_package
 
-Batches = Iterator[pa.RecordBatch]
-Results = Iterator[Mapping[str, Any]]
-Kernel = Callable[[Batches], Results]
-
-_GROUP_BATCH_BYTES = 4 << 20
-
-
-def map_batches(frame: DataFrame, kernel: Kernel, layout: str) -> DataFrame:
-    """Replace the rows of each task by those that the kernel makes of them."""
-    ship_package(frame.sparkSession)
-    schema = StructType.fromDDL(layout)
-    return frame.mapInArrow(partial(_typed_results, kernel, to_arrow_schema(schema)), schema)
-
 
 def annotate(frame: DataFrame, name: str, kernel: Kernel, layout: str, **inputs: str) -> DataFrame:
     """Set a struct column to the kernel's one result per row. Only the SQL ``inputs`` leave the JVM."""
     ship_package(frame.sparkSession)
     schema = StructType.fromDDL(layout)
-    run = partial(_typed_results, kernel, to_arrow_schema(schema))
+    run = partial(typed_results, kernel, to_arrow_schema(schema))
 
     def per_row(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (batch.to_struct_array() for batch in run(map(pa.RecordBatch.from_struct_array, rows)))
@@ -48,15 +29,6 @@ def annotate(frame: DataFrame, name: str, kernel: Kernel, layout: str, **inputs:
     return frame.withColumn(name, function(F.struct(*named(**inputs))))
 
 
-def map_groups(frame: DataFrame, keys: Sequence[str], kernel: Kernel, layout: str) -> DataFrame:
-    """Give the kernel batches of many whole groups, numbered from 0 in a column ``group``.
-
-    The keys are non-null numbers. The caller sees to it that each group fits in memory.
-    """
-    grouped = frame.repartition(*keys).sortWithinPartitions(*keys)
-    return map_batches(grouped, lambda batches: kernel(_whole_groups(batches, keys)), layout)
-
-
 def deal_tiles(rows: DataFrame, key: str, member: str, weight: str, block_weight: int) -> DataFrame:
     """Deal each group into tiles, in which every row that ``probes`` meets every row of its group once.
 
@@ -77,35 +49,3 @@ def deal_tiles(rows: DataFrame, key: str, member: str, weight: str, block_weight
             struct(pmod(xxhash64({member}), n_down) * n_across + across AS tile, true AS probes, false AS probed)))))"""
     sized = skew_join(rows, measured_side(grids.where("n_across > 1")), key, "left")
     return sized.withColumnRenamed("probes", "asks").selectExpr("* EXCEPT (asks, n_across, n_down)", roles)
-
-
-def numbers(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
-    """Non-null columns as NumPy arrays."""
-    return [batch[name].to_numpy(zero_copy_only=False) for name in names]
-
-
-def columns(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-    """A batch in the form that kernels yield."""
-    return dict(zip(batch.schema.names, batch.columns))
-
-
-def _typed_results(kernel: Kernel, schema: pa.Schema, batches: Batches) -> Batches:
-    for result in kernel(batch for batch in batches if len(batch)):
-        yield pa.record_batch([result[name] for name in schema.names], schema=schema)
-
-
-def _whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Batches:
-    held, new_bytes = [], 0
-    for batch in batches:
-        held.append(batch)
-        new_bytes += batch.nbytes
-        if new_bytes >= _GROUP_BATCH_BYTES:
-            rows = pa.concat_batches(held)
-            groups = run_numbers(*numbers(rows, *keys))
-            n_whole = int(np.searchsorted(groups, groups[-1]))
-            if n_whole:
-                yield rows.append_column("group", pa.array(groups)).slice(0, n_whole)
-            held, new_bytes = [rows.slice(n_whole)], 0
-    if held:
-        rows = pa.concat_batches(held)
-        yield rows.append_column("group", pa.array(run_numbers(*numbers(rows, *keys))))

@@ -20,10 +20,11 @@ from tokenizers import Encoding
 
 from omicweave.functions.expressions import named
 from omicweave.llm.documents import KEY, KEY_LAYOUT, keyed_rows, keyed_texts, unpack
-from omicweave.llm.tasks import Batches, Results, annotate, columns, map_batches
+from omicweave.llm.tasks import annotate
 from omicweave.llm.tokenizer import Encoder, added_strings, open_tokenizer, share_tokenizer
 from omicweave.llm.words import text_slices
 from omicweave.operators.joins import measured_side, skew_join
+from omicweave.operators.kernels import Batches, Results, columns, map_batches
 from omicweave.sources.scratch import materialize_observed
 
 _WIDENING = 8

@@ -18,8 +18,9 @@ from omicweave.functions.expressions import named
 from omicweave.llm.arrays import Ragged, signed
 from omicweave.llm.documents import unpack
 from omicweave.llm.ordinal_regression import chances_above, fit_ordinal
-from omicweave.llm.tasks import Batches, Results, annotate, map_batches
+from omicweave.llm.tasks import annotate
 from omicweave.llm.words import ALPHANUMERIC, Words, text_slices
+from omicweave.operators.kernels import Batches, Results, map_batches
 from omicweave.operators.keyed import first_per_key
 from omicweave.sources.scratch import materialize_observed
 
