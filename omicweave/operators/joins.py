@@ -6,9 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from omicweave.functions.expressions import quoted
+from omicweave.functions.expressions import named, quoted
 from omicweave.session import SHUFFLE_PARTITIONS, Setting
-from omicweave.sources.scratch import materialize_observed
+from omicweave.sources.scratch import LoopState
 
 MAX_BROADCAST_BYTES = Setting("spark.omicweave.maxBroadcastBytes", 32 * 1024 * 1024)
 JOIN_TILE_ROWS = Setting("spark.omicweave.joinTileRows", 100_000)
@@ -84,15 +84,16 @@ def splittable_equal(left: str, right: str) -> Column:
     return F.expr(f"least({quoted(left)}, NULL) = least({quoted(right)}, NULL)")
 
 
-def measured_side(frame: DataFrame) -> DataFrame:
+def measured_side(frame: DataFrame, state: LoopState | None = None) -> DataFrame:
     """Write out a flat frame that is to be joined, and let its measured size choose the join.
 
     It is broadcast if small, and otherwise both sides are shuffled. Use this where the optimizer would go
-    by a poor guess: next to exploded lists, whose growth it ignores, and inside loops.
+    by a poor guess: next to exploded lists, whose growth it ignores, and inside loops. With a ``state``, the
+    frame replaces that state's last version on disk.
     """
     texts = [f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in frame.dtypes if kind == "string"]
     row_bytes = " + ".join([f"{8 * (len(frame.columns) + 1)}L", *texts])
-    written, size = materialize_observed(frame, n_bytes=f"coalesce(sum({row_bytes}), 0)")
+    written, size = (state or LoopState()).advance(frame, n_bytes=f"coalesce(sum({row_bytes}), 0)")
     return written.hint("broadcast" if size["n_bytes"] <= MAX_BROADCAST_BYTES.get(frame.sparkSession) else "merge")
 
 
