@@ -99,9 +99,8 @@ def _settled_cells(pending: DataFrame, bottom: int, max_bytes: int) -> DataFrame
 
     Sizes only shrink with depth, so that is the bucket at which splitting one bit at a time would stop.
     """
-    single = pending.selectExpr(
-        f"shiftright(hash, {_HASH_BITS - bottom}) AS cell", "n_bytes", "1 AS n_docs", "hash AS lowest", "hash AS highest"
-    )
+    cell = f"shiftright(hash, {_HASH_BITS - bottom}) AS cell"
+    single = pending.selectExpr(cell, "n_bytes", "1 AS n_docs", "hash AS lowest", "hash AS highest")
     cells = materialize(single.groupBy("cell").agg(*named(**_TOTALS)))
     above = ", ".join(f"shiftright(cell, {bits})" for bits in range(_LEVEL_BITS + 1))
     within = cells.selectExpr("*", f"explode(array({above})) AS bucket")
