@@ -11,26 +11,18 @@ from omicweave.graph.schema import GraphSchema, TableSpec
 from omicweave.graph.store import GraphStore, Load
 from omicweave.operators.reshape import require_columns, union_all
 from omicweave.session import run_together
-from omicweave.sources.csv_files import file_order, read_csv_text, write_csv
+from omicweave.sources.csv_files import read_csv_text, write_csv
 
 
 def load_import_folder(
-    spark: SparkSession,
-    schema: GraphSchema,
-    import_folder: str,
-    store_folder: str,
-    *,
-    multiline: bool = True,
-    strict: bool = False,
+    spark: SparkSession, schema: GraphSchema, import_folder: str, store_folder: str, *, strict: bool = False
 ) -> Load:
     """Merge all CSV files of a graph into a store. Loading the same files again adds nothing."""
-    node_rows, edge_rows = read_import_folder(spark, schema, import_folder, multiline=multiline)
+    node_rows, edge_rows = read_import_folder(spark, schema, import_folder)
     return GraphStore(spark, store_folder).merge(schema, node_rows, edge_rows, order="file_order", strict=strict)
 
 
-def read_import_folder(
-    spark: SparkSession, schema: GraphSchema, folder: str, *, multiline: bool = True
-) -> tuple[DataFrame, DataFrame | None]:
+def read_import_folder(spark: SparkSession, schema: GraphSchema, folder: str) -> tuple[DataFrame, DataFrame | None]:
     """The stacked node rows and edge rows of a folder, as text, each with its ``file_order``.
 
     Columns are found by header. A file may lack property columns, but not key columns. A schema without
@@ -39,7 +31,7 @@ def read_import_folder(
 
     def read(spec: TableSpec) -> DataFrame:
         path = f"{folder}/{spec.file_name}.csv"
-        text = read_csv_text(spark, path, multiline=multiline)
+        text = read_csv_text(spark, path, ordered=True)
         keys = {
             column: next((header for header in headers if header in text.columns), headers[0])
             for column, headers in spec.key_columns.items()
@@ -47,7 +39,7 @@ def read_import_folder(
         require_columns(text.columns, keys.values(), path)
         found = keys | {entry.name: entry.header for entry in spec.properties if entry.header in text.columns}
         columns = named(**{name: quoted(header) for name, header in found.items()})
-        return text.select(F.lit(spec.file_name).alias("file_name"), file_order().alias("file_order"), *columns)
+        return text.select(F.lit(spec.file_name).alias("file_name"), "file_order", *columns)
 
     files = run_together(spark, [partial(read, spec) for spec in schema.tables])
     node_files, edge_files = files[: len(schema.nodes)], files[len(schema.nodes) :]

@@ -26,6 +26,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def size(spark: SparkSession, pattern: str) -> int:
+    """The bytes of the files and folders that a path or glob pattern names; 0 if there are none."""
+    filesystem, target = resolve(spark, pattern)
+    matches = filesystem.globStatus(target) or ()
+    return sum(filesystem.getContentSummary(found.getPath()).getLength() for found in matches)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The whole of a small UTF-8 file."""
     filesystem, target = resolve(spark, path)

@@ -38,6 +38,8 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables, large enough to score a model on."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
