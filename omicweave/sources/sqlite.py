@@ -6,6 +6,7 @@ from collections.abc import Collection, Iterator, Sequence
 from contextlib import closing
 from functools import partial
 from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -19,58 +20,65 @@ BYTES_PER_TASK = 32 * 1024 * 1024
 _ROWS_PER_BATCH = 20_000
 
 
+class _Range(NamedTuple):
+    """What one task reads: some rowids of a file, whose table has the given column types."""
+
+    uri: str
+    types: dict[str, pa.DataType]
+    first: int
+    last: int
+
+
 def read_sqlite(
     spark: SparkSession,
-    path: str,
+    paths: str | Sequence[str],
     table: str,
     *,
     columns: Sequence[str] | None = None,
     as_text: Collection[str] = (),
     bytes_per_task: int = BYTES_PER_TASK,
 ) -> DataFrame:
-    """Read a table from a SQLite file that every executor has mounted under the same path.
+    """Read a table from one or more SQLite files that every executor has mounted under the same paths.
 
-    Column names and types come from the file. SQLite lets any cell hold any type; a cell that
-    doesn't fit its column's declared number type is null, unless ``as_text`` names the column.
-    Columns without a declared type are text.
+    Column names and types come from the files. A column that a file lacks is null there, unless ``columns``
+    asks for it. SQLite lets any cell hold any type; a cell that doesn't fit its column's declared number type is
+    null, unless ``as_text`` names the column. Columns without a declared type, or with several, are text.
     """
+    paths = [paths] if isinstance(paths, str) else paths
+    ranges = [part for path in paths for part in _ranges(path, table, columns or (), bytes_per_task)]
+    if not ranges:
+        raise ValueError("No SQLite file was given")
+    types = {}
+    for name, kind in (column for part in ranges for column in part.types.items()):
+        types[name] = kind if types.get(name, kind) == kind and name not in as_text else pa.string()
+    schema = pa.schema((name, types[name]) for name in columns or types)
+    read = partial(_read_ranges, ranges, table, schema)
+    return spark.range(0, len(ranges), 1, len(ranges)).mapInArrow(read, from_arrow_schema(schema))
+
+
+def _ranges(path: str, table: str, required: Sequence[str], bytes_per_task: int) -> list[_Range]:
     uri = Path(path).resolve(strict=True).as_uri() + "?mode=ro"
     with closing(sqlite3.connect(uri, uri=True)) as database:
         declared = dict(database.execute("SELECT name, type FROM pragma_table_info(?)", (table,)))
         if not declared:
             raise ValueError(f"{path} has no table {table}")
-        (lowest,) = database.execute(f"SELECT min(rowid) FROM {_quote(table)}").fetchone()
-        (highest,) = database.execute(f"SELECT max(rowid) FROM {_quote(table)}").fetchone()
-    if absent := [name for name in columns or () if name not in declared]:
+        (lowest,) = database.execute(f"SELECT coalesce(min(rowid), 0) FROM {_quote(table)}").fetchone()
+        (highest,) = database.execute(f"SELECT coalesce(max(rowid), 0) FROM {_quote(table)}").fetchone()
+    if absent := [name for name in required if name not in declared]:
         raise ValueError(f"{table} in {path} lacks required columns: {', '.join(absent)}")
-
-    schema = pa.schema(
-        (name, pa.string() if name in as_text else _arrow_type(declared[name]))
-        for name in columns or declared
-    )
-    query = (
-        f"SELECT {', '.join(_typed_cell(field) for field in schema)} FROM {_quote(table)}"
-        " WHERE rowid BETWEEN ? AND ?"
-    )
+    types = {name: _arrow_type(kind) for name, kind in declared.items()}
     n_tasks = 1 + Path(path).stat().st_size // bytes_per_task
-    read = partial(_read_ranges, uri, query, schema, (lowest or 0, highest or 0), n_tasks)
-    return spark.range(0, n_tasks, 1, n_tasks).mapInArrow(read, from_arrow_schema(schema))
+    cuts = [lowest + (highest - lowest + 1) * task // n_tasks for task in range(n_tasks + 1)]
+    return [_Range(uri, types, first, end - 1) for first, end in zip(cuts, cuts[1:])]
 
 
 def _read_ranges(
-    uri: str,
-    query: str,
-    schema: pa.Schema,
-    rowids: tuple[int, int],
-    n_tasks: int,
-    task_numbers: Iterator[pa.RecordBatch],
+    ranges: Sequence[_Range], table: str, schema: pa.Schema, task_numbers: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    lowest, highest = rowids
-    span = highest - lowest + 1
-    with closing(sqlite3.connect(uri, uri=True)) as database:
-        for task in (number for batch in task_numbers for number in batch.column(0).to_pylist()):
-            first, last = lowest + span * task // n_tasks, lowest + span * (task + 1) // n_tasks - 1
-            cursor = database.execute(query, (first, last))
+    for uri, types, first, last in (ranges[number] for batch in task_numbers for number in batch[0].to_pylist()):
+        cells = ", ".join(_typed_cell(field) if field.name in types else "NULL" for field in schema)
+        with closing(sqlite3.connect(uri, uri=True)) as database:
+            cursor = database.execute(f"SELECT {cells} FROM {_quote(table)} WHERE rowid BETWEEN ? AND ?", (first, last))
             while rows := cursor.fetchmany(_ROWS_PER_BATCH):
                 yield pa.record_batch(list(zip(*rows)), schema=schema)
 

@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 
 from omicweave.operators.keyed import first_per_key
 from omicweave.operators.reshape import MissingColumnsError
-from omicweave.sources.csv_files import file_order, read_csv_text, read_csv_typed, write_csv
+from omicweave.sources.csv_files import MIN_SPLIT_BYTES, read_csv_text, read_csv_typed, write_csv
 from omicweave.sources.lines import DelimitedFile, read_lines
 from omicweave.sources.sqlite import read_sqlite
 from tests.builders import frame, write_lines
@@ -37,9 +37,38 @@ def test_file_order_holds_across_files_and_splits(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 4_000)
     for name, numbers in (("a.csv", range(1_000)), ("b.csv", range(1_000, 5_000))):
         write_lines(tmp_path / name, "key,n", *(f"{n // 700},{n}" for n in numbers))
-    rows = read_csv_text(spark, str(tmp_path), multiline=False).withColumn("place", file_order())
+    configure(MIN_SPLIT_BYTES.key, 4_000)
+    rows = read_csv_text(spark, str(tmp_path), ordered=True)
     assert rows.rdd.getNumPartitions() > 5
-    assert_rows(first_per_key(rows, ["key"], "place", ["n"]), [(str(key), str(key * 700)) for key in range(8)])
+    assert_rows(first_per_key(rows, ["key"], "file_order", ["n"]), [(str(key), str(key * 700)) for key in range(8)])
+
+
+@pytest.mark.parametrize("odd_cell, splits", [('"a ""b"", c"', True), ('5" disk', True), ('"a\nb"', False)])
+def test_a_large_file_is_split_unless_a_cell_has_a_line_break(spark, tmp_path, configure, odd_cell, splits):
+    configure("spark.sql.files.maxPartitionBytes", 4_000)
+    lines = [f"{n},{odd_cell if n % 99 == 0 else n}" for n in range(3_000)]
+    path = write_lines(tmp_path / "large.csv", "n,text", *lines)
+    whole = read_csv_text(spark, path).collect()
+    configure(MIN_SPLIT_BYTES.key, 4_000)
+    assert (read_csv_text(spark, path).rdd.getNumPartitions() > 5) == splits
+    assert len(whole) == 3_000
+    assert_rows(read_csv_text(spark, path), whole)
+
+
+@pytest.mark.parametrize("texts", [[], [None], [None, "", " ", "a", None, '"', "a,b"], [None, "a\n\nb", None, "\r"]])
+def test_nulls_survive_in_a_file_of_one_column(spark, tmp_path, texts):
+    rows = [(text,) for text in texts]
+    write_csv(frame(spark, "key STRING", rows), f"{tmp_path}/out")
+    assert_rows(read_csv_text(spark, f"{tmp_path}/out").select("key"), rows)
+
+
+def test_parts_with_an_index_column_must_agree_on_their_header(spark, tmp_path):
+    write_lines(tmp_path / "a.csv", ",reaction_id,metabolite_id", "0,R1,M1")
+    write_lines(tmp_path / "b.csv", ",reaction_id,metabolite_id", "0,R2,M2")
+    assert_rows(read_csv_text(spark, str(tmp_path)).select("reaction_id"), [("R1",), ("R2",)])
+    write_lines(tmp_path / "c.csv", ",metabolite_id,reaction_id", "0,M3,R3")
+    with pytest.raises(ValueError, match="different headers"):
+        read_csv_text(spark, str(tmp_path))
 
 
 def test_line_numbers_hold_across_splits(spark, tmp_path, configure):
@@ -77,3 +106,13 @@ def test_sqlite_is_read_whole_by_several_tasks(spark, tmp_path):
     assert_rows(as_text.where("ID = -99"), [("unknown", -99)])
     with pytest.raises(ValueError, match="no table"):
         read_sqlite(spark, path, "another")
+
+
+def test_sqlite_files_with_different_columns_are_read_together(spark, tmp_path):
+    files = {"a.db": ("n INTEGER, energy INTEGER", (1, 20)), "b.db": ("energy TEXT, mass REAL", ("ramp", 1.5))}
+    for name, (columns, row) in files.items():
+        with closing(sqlite3.connect(tmp_path / name)) as database, database:
+            database.execute(f"CREATE TABLE entries ({columns})")
+            database.execute("INSERT INTO entries VALUES (?, ?)", row)
+    read = read_sqlite(spark, [str(tmp_path / name) for name in files], "entries")
+    assert_rows(read, [(1, "20", None), (None, "ramp", 1.5)])
