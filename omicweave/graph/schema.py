@@ -39,6 +39,11 @@ class NodeSpec:
         """Each key column with the headers it may have, the preferred one first."""
         return {"node_key": self.key_headers}
 
+    def column_of(self, name: str) -> str:
+        """The column that a header of the import file fills. Any other name stands for itself."""
+        columns = dict.fromkeys(self.key_headers, "node_key") | {entry.header: entry.name for entry in self.properties}
+        return name if name in columns.values() else columns.get(name, name)
+
 
 @dataclass(frozen=True)
 class EdgeSpec:

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from omicweave.graph.model import PropertyGraph
-from omicweave.operators.joins import skew_join
+from omicweave.operators.joins import hub_join, skew_join
 from omicweave.operators.reshape import require_columns
+from omicweave.sources.scratch import materialize
 
 
 class Hop(NamedTuple):
@@ -22,12 +23,14 @@ class Hop(NamedTuple):
 def find_nodes(graph: PropertyGraph, label: str, /, **equals: str | float) -> DataFrame:
     """The nodes of a label whose ``node_key`` or properties have exactly the given values.
 
-    On a stored graph the conditions are pushed down to the Parquet scan.
+    A column may also be named by its header in the import files, such as ``ramp_id`` for a key. On a stored graph
+    the conditions are pushed down to the Parquet scan.
     """
-    nodes = graph.table(graph.schema.node(label).file_name)
-    require_columns(nodes.columns, equals, label)
+    spec = graph.schema.node(label)
+    nodes, names = graph.table(spec.file_name), list(map(spec.column_of, equals))
+    require_columns(nodes.columns, names, label)
     types = dict(nodes.dtypes)
-    for name, value in equals.items():
+    for name, value in zip(names, equals.values()):
         nodes = nodes.where(F.col(name) == F.lit(value).cast(types[name]))
     return nodes
 
@@ -38,6 +41,7 @@ def find_nodes_by_values(graph: PropertyGraph, label: str, column: str, values:
     The result has a row per different value and matching node. A value that matches nothing comes
     once, with a null ``node_key``.
     """
+    column = graph.schema.node(label).column_of(column)
     return skew_join(values.toDF(column).distinct(), find_nodes(graph, label), column, "left")
 
 
@@ -66,6 +70,7 @@ def traverse(
     walks = steps[0] if steps else graph.nodes(start, start_as)
     if start_keys is not None:
         walks = skew_join(walks, start_keys.toDF(start_as).distinct(), start_as, "left_semi")
-    for step, shared in zip(steps[1:], names[1:]):
-        walks = skew_join(walks, step, shared)
+    for n_joined, (step, shared) in enumerate(zip(steps[1:], names[1:])):
+        # The join reads its sides twice, which would double the plan at every hop.
+        walks = hub_join(materialize(walks) if n_joined else walks, step, shared)
     return walks.select(*names)

@@ -9,8 +9,8 @@
 
 A load writes its new rows as a segment, then publishes a manifest that lists it. Readers follow the
 newest manifest, so they see all of a load or none, and the leftovers of a failed load do no harm.
-Every file is sorted by key, so Parquet's own statistics and page index lead a lookup straight to the
-one page of each file that could hold the key. Run one load at a time per graph.
+The files of a segment are sorted and cover disjoint ranges of keys, so Parquet's own statistics and page
+index lead a lookup straight to the one page that could hold the key. Run one load at a time per graph.
 """
 
 import json
@@ -21,7 +21,7 @@ from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from omicweave.functions.expressions import named
 from omicweave.graph.merge import first_pairs, merge_nodes, resolve_endpoints, rows_of
@@ -32,6 +32,7 @@ from omicweave.operators.reshape import union_all
 from omicweave.session import run_together
 from omicweave.sources import filesystem
 from omicweave.sources.records import from_records
+from omicweave.sources.scratch import materialize_observed
 
 logger = logging.getLogger(__name__)
 
@@ -52,7 +53,7 @@ class Manifest:
 
 @dataclass(frozen=True)
 class Load:
-    """A load: the version it leads to, the folders it wrote, and how many keyless node rows it set aside."""
+    """A load: the version it leads to, the folders it wrote, and how many node rows had no key."""
 
     manifest: Manifest
     new_folders: Sequence[str] = ()
@@ -119,19 +120,21 @@ class GraphStore:
         strict: bool = False,
         check_ends: bool = True,
     ) -> Load:
-        """Add the nodes and then the edges that are new. Nothing stored ever changes.
+        """Add the nodes and then the edges that are new. A load that brings nothing new publishes no version.
 
         Node rows without a key are set aside and reported; if ``strict``, they fail the load instead and
         nothing is stored. Edge rows with an end that isn't stored by then are dropped. A caller that made
         its node rows from those very ends can spare the two joins with ``check_ends=False``.
         """
-        load = self.begin(schema)
+        before, load = self.manifest(schema.name), self.begin(schema)
         if node_rows is not None:
             load = self.add_nodes(load, node_rows, schema.nodes, order)
         if strict and load.n_rejected:
             raise NullKeyError(f"{load.n_rejected} node rows of the {schema.name} graph have no key")
         if edge_rows is not None:
             load = self.add_edges(load, edge_rows, schema.edges, order, check_ends)
+        if before and before.schema == load.manifest.schema and not load.new_folders:
+            return replace(load, manifest=before)
         self.publish(load)
         return load
 
@@ -147,7 +150,9 @@ class GraphStore:
         load, (rejected, n_rejected) = run_together(
             self.spark, [partial(self._add, load, "nodes", nodes, NODE_KEY), partial(self._set_aside, load, keyless)]
         )
-        return replace(load.including(rejected), n_rejected=load.n_rejected + n_rejected) if n_rejected else load
+        if n_rejected:
+            logger.warning("%d node rows of the %s graph have no key", n_rejected, load.manifest.schema.name)
+        return replace(load.including(rejected) if rejected else load, n_rejected=load.n_rejected + n_rejected)
 
     def add_edges(
         self, load: Load, rows: DataFrame, tables: Sequence[EdgeSpec], order: str = "row_id", check_ends: bool = True
@@ -165,8 +170,6 @@ class GraphStore:
         path = f"{self.path}/{name}/manifests/{manifest.version:010d}.json"
         filesystem.publish_text(self.spark, path, json.dumps(asdict(manifest)))
         logger.info("Published version %d of the %s graph", manifest.version, name)
-        if load.n_rejected:
-            logger.warning("Set aside %d node rows of the %s graph that have no key", load.n_rejected, name)
 
     def compact(self, name: str) -> None:
         """Rewrite a graph that many loads have scattered, as files that each cover one range of keys.
@@ -177,7 +180,7 @@ class GraphStore:
         graph = self.view(manifest)
         load = Load(replace(manifest, folders=[path for path in manifest.folders if path.startswith("rejected/")]))
         for kind, rows, keys in (("nodes", graph.node_rows, NODE_KEY), ("edges", graph.edge_rows, EDGE_KEY)):
-            load = self._add(load, kind, rows.repartitionByRange(*keys), keys)
+            load = self._add(load, kind, rows, keys)
         self.publish(load)
 
     def describe(self) -> DataFrame:
@@ -217,13 +220,25 @@ class GraphStore:
     def _add(self, load: Load, kind: str, rows: DataFrame, keys: Sequence[str]) -> Load:
         folder, path = self._new_folder(load, kind)
         new_rows = absent_from(rows, self._keys(load, kind, keys), keys)
-        new_rows.sortWithinPartitions(*keys).write.parquet(path, partitionBy="file_name")
+        new_rows.repartitionByRange(*keys).sortWithinPartitions(*keys).write.parquet(path, partitionBy="file_name")
         return load.including(folder) if filesystem.list_names(self.spark, path) else load
 
-    def _set_aside(self, load: Load, rows: DataFrame) -> tuple[str, int]:
-        (folder, path), counts = self._new_folder(load, "rejected"), Observation()
-        rows.observe(counts, *named(n_rows="count(*)")).write.parquet(path)
-        return folder, counts.get["n_rows"]
+    def _set_aside(self, load: Load, rows: DataFrame) -> tuple[str | None, int]:
+        """The folder of those rows that no earlier load has set aside, if any, and the number of all the rows.
+
+        A row is known by its content, with ``load_no`` and ``row_id`` where it has them, and by how often that occurs.
+        """
+        layout = load.manifest.schema.node_layout(typed=False)
+        stored = self._read(load.manifest, "rejected", layout)
+        conformed = union_all([from_records(self.spark, [], layout), rows]).select(stored.columns)
+        new_rows, seen = materialize_observed(conformed, n_rows="count(*)")
+        if any(folder.startswith("rejected/") for folder in load.manifest.folders):
+            new_rows = new_rows.exceptAll(stored)
+        if not seen["n_rows"] or new_rows.isEmpty():
+            return None, seen["n_rows"]
+        folder, path = self._new_folder(load, "rejected")
+        new_rows.write.parquet(path)
+        return folder, seen["n_rows"]
 
     def _new_folder(self, load: Load, kind: str) -> tuple[str, str]:
         folder = f"{kind}/segment=s{uuid.uuid4().hex}"

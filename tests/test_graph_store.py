@@ -1,3 +1,5 @@
+from itertools import pairwise
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -5,7 +7,7 @@ from omicweave.graph import deliveries
 from omicweave.graph.catalog import CLASS, METABOLITE_GRAPH, REACTION_GRAPH
 from omicweave.graph.import_files import load_import_folder
 from omicweave.graph.schema import GraphSchema, NodeSpec
-from omicweave.graph.search import Hop, find_nodes, traverse
+from omicweave.graph.search import Hop, find_nodes, find_nodes_by_values, traverse
 from omicweave.graph.store import GraphStore, NullKeyError
 from omicweave.operators.reshape import MissingColumnsError
 from omicweave.plans.graphs.listings import compact_listing
@@ -73,6 +75,44 @@ def test_lookups_reach_the_scan(graph, configure):
         find_nodes(graph, "Reaction", gene_name="abcD")
 
 
+def test_lookups_take_the_headers_of_the_import_files(spark, graph):
+    water, keys = ("M1", "water", "H2O", 18.015), frame(spark, "id STRING", [("M1",)])
+    assert_rows(find_nodes(graph, "Metabolite", metabolite_id="M1", metabolite_name="water"), [water])
+    assert_rows(find_nodes_by_values(graph, "Metabolite", "metabolite_id", keys), [water])
+
+
+def test_the_files_of_a_load_cover_disjoint_key_ranges(spark, store, configure, tmp_path):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = spark.range(5_000).selectExpr("'proteins' AS file_name", "concat('P', id) AS node_key", "id AS row_id")
+    store.merge(REACTION_GRAPH, rows, None)
+    files = sorted(pq.ParquetFile(path).read()["node_key"].to_pylist() for path in tmp_path.rglob("*.parquet"))
+    assert len(files) > 4 and all(max(earlier) < min(later) for earlier, later in pairwise(files))
+
+
+def test_loading_the_same_rows_again_changes_nothing(spark, store):
+    rows = reaction_rows(spark, [(1, "proteins", "Q"), (1, "proteins", None), (2, "proteins", None)], [])
+    for load_no in (1, 2):
+        deliveries.merge_load(store, rows, load_no)
+        loaded = store.manifest("reaction")
+        deliveries.merge_load(store, rows, load_no)
+        assert store.manifest("reaction") == loaded
+    assert_rows(store.rejected_rows("reaction").select("load_no", "row_id"), [(1, 1), (2, 2)])
+
+
+def test_null_keys_in_a_file_of_one_column_are_reported_once_each(spark, tmp_path, store):
+    schema = METABOLITE_GRAPH.part("Metabolite")
+    write_lines(tmp_path / "in/metabolites.csv", "ramp_id", "A", "", "B", "")
+    with pytest.raises(NullKeyError, match="2 node rows"):
+        load_import_folder(spark, schema, f"{tmp_path}/in", store.path, strict=True)
+    loads = [load_import_folder(spark, schema, f"{tmp_path}/in", store.path) for _ in range(2)]
+    assert [(load.manifest.version, load.n_rejected) for load in loads] == [(1, 2), (1, 2)]
+    assert store.rejected_rows("metabolite").count() == 2
+
+    write_lines(tmp_path / "in/metabolites.csv", "ramp_id", "", "", "")
+    load_import_folder(spark, schema, f"{tmp_path}/in", store.path)
+    assert store.rejected_rows("metabolite").count() == 3
+
+
 def test_a_key_lookup_decodes_a_small_part_of_the_table(spark, store, configure):
     configure("spark.sql.shuffle.partitions", 2)
     rows = spark.range(600_000).selectExpr("'proteins' AS file_name", "concat('P', id) AS node_key", "id AS row_id")
