@@ -16,7 +16,7 @@ from omicweave.operators.joins import skew_join
 from omicweave.plans.intake.formats import KNOWN_FORMATS, PROTEIN_GROUPS, FileFormat
 from omicweave.plans.proteomics.groups import INTENSITY_HEADER_PREFIX, SAMPLE_HEADER_PREFIX
 from omicweave.sources import filesystem
-from omicweave.sources.lines import read_lines
+from omicweave.sources.lines import list_files, read_lines
 from omicweave.sources.scratch import materialize
 from omicweave.sources.tables import write_table
 
@@ -111,8 +111,7 @@ def validate_files(lines: DataFrame, formats: Sequence[FileFormat] = KNOWN_FORMA
 
 def validate_tree(spark: SparkSession, root: str) -> DataFrame:
     """``validate_files`` for all files below a folder, including those without a single line."""
-    paths = spark.read.text(root, recursiveFileLookup=True).inputFiles()
-    listed = spark.createDataFrame([(path, 0, "") for path in paths], "file_path STRING, line_no INT, line_text STRING")
+    listed = list_files(spark, root).selectExpr("file_path", "0 AS line_no", "'' AS line_text")
     return validate_files(_by_folder(read_lines(spark, root).union(listed), root))
 
 

@@ -66,7 +66,7 @@ def ingest_alignments(lines: DataFrame, crosswalk: DataFrame, output_folder: str
     files.write_quarantine(output_folder)
     typed = {name: as_number(name) for name in annotations.NUMBER_COLUMNS}
     peaks = files.rows().withColumns({**typed, "ion_mode": mapped("file_name", ION_MODE_OF_FILE)})
-    confident = annotations.confident_annotations(peaks, "folder", "ion_mode", "line_no")
+    confident = annotations.narrow_annotations(peaks, "folder", "ion_mode", "line_no")
     return annotations.attach_compound_ids(confident, crosswalk)
 
 

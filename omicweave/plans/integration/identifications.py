@@ -10,7 +10,7 @@ from omicweave.functions.expressions import named
 from omicweave.graph.catalog import IDENTIFIED, METABOLITE_GRAPH
 from omicweave.graph.model import PropertyGraph
 from omicweave.graph.store import GraphStore
-from omicweave.operators.joins import flag_matches, skew_join
+from omicweave.operators.joins import flag_matches, hub_join, skew_join
 from omicweave.operators.keyed import first_per_key
 from omicweave.operators.statistics import benjamini_hochberg, hypergeometric_test
 from omicweave.plans.knowledge.metabolites import chemical_records, classes
@@ -55,7 +55,7 @@ def load_annotations(alignments: DataFrame, crosswalk: DataFrame, store: GraphSt
     The first identifying peak supplies the edge's properties. Loading twice changes nothing.
     """
     graph = store.open(METABOLITE_GRAPH.name)
-    peaks = confident_annotations(alignments, "row_id", "experiment_id", "ion_mode")
+    peaks = confident_annotations(alignments)
     sightings = first_per_key(peaks, ["experiment_id", "inchikey"], "row_id", ["row_id", "ion_mode", "average_mz"])
     compounds = crosswalk.groupBy("inchikey").agg(*named(chebi_id="min(chebi_id)"))
     sightings = skew_join(sightings, compounds, "inchikey", "left")
@@ -112,8 +112,8 @@ def pathway_enrichment(alignments: DataFrame, graph: PropertyGraph) -> DataFrame
     """
     members = materialize(pathway_members(graph))
     universe = members.select("metabolite_id").distinct()
-    hits = skew_join(identified_metabolites(alignments, graph), universe, "metabolite_id", "left_semi")
-    overlaps = skew_join(hits, members, "metabolite_id").groupBy("experiment_id", "pathway_id").agg(
+    hits = materialize(skew_join(identified_metabolites(alignments, graph), universe, "metabolite_id", "left_semi"))
+    overlaps = hub_join(hits, members, "metabolite_id").groupBy("experiment_id", "pathway_id").agg(
         *named(n_overlap="count(*)")
     )
     overlaps = skew_join(skew_join(overlaps, pathway_sizes(members), "pathway_id"), _hit_counts(hits), "experiment_id")

@@ -15,7 +15,7 @@ from omicweave.operators.joins import measured_side, skew_join
 from omicweave.operators.keyed import first_per_key
 from omicweave.operators.statistics import pearson
 from omicweave.plans.integration.names import named_peaks, with_folded_name
-from omicweave.plans.metabolomics.peaks import HEIGHT_PREFIX
+from omicweave.plans.metabolomics.annotations import HEIGHT_PREFIX
 from omicweave.plans.proteomics.groups import sample_at, sample_names, signals
 from omicweave.plans.reactions.tables import catalysts, pathway_steps
 

@@ -5,26 +5,26 @@ guessed without a fragment (MS2) spectrum.
 """
 
 import logging
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from omicweave.functions.chemistry import skeleton
-from omicweave.functions.expressions import named
+from omicweave.functions.expressions import named, quoted
 from omicweave.functions.numbers import as_number, null_if_nan
 from omicweave.functions.text import is_present, null_if_missing
 from omicweave.operators.joins import flag_matches, skew_join
 from omicweave.plans.metabolomics.crosswalk import read_crosswalk
 from omicweave.sources.lines import DelimitedFile
-from omicweave.sources.scratch import materialize_observed
 
 logger = logging.getLogger(__name__)
 
 POSITIVE, NEGATIVE = "Positive", "Negative"
 
 # An MS-DIAL alignment export: where its header stands, what its columns are called, and how it marks
-# a name that has no fragment evidence.
+# a name that has no fragment evidence, and the line of its preamble that tells which columns are injections.
 HEADER_LINE = 5
 HEADERS = {
     "alignment_id": "Alignment ID",
@@ -37,7 +37,10 @@ HEADERS = {
     "inchikey": "INCHIKEY",
 }
 NO_FRAGMENTS_MARK = "w/o MS2"
+FILE_TYPE_LINE = 2
+FILE_TYPES = ("Sample", "Standard", "QC", "Blank")
 
+HEIGHT_PREFIX = "height_"
 NUMBER_COLUMNS = ("average_rt_min", "average_mz")
 ANNOTATION_COLUMNS = tuple(name for name in HEADERS if name != "alignment_id")
 _OPTIONAL_TEXT_COLUMNS = ("adduct_type", "post_curation_result", "formula")
@@ -60,11 +63,16 @@ def is_confident() -> Column:
     return is_present("inchikey") & is_present("metabolite_name") & ~lacks_fragments()
 
 
-def confident_annotations(alignments: DataFrame, *kept: str) -> DataFrame:
-    """The ``kept`` and the annotation columns of the confident peaks, with missing values as null."""
+def confident_annotations(alignments: DataFrame) -> DataFrame:
+    """All columns of the confident peaks, with the missing values of the annotation columns as null."""
     cleaned = {name: null_if_nan(name) for name in NUMBER_COLUMNS}
     cleaned |= {name: null_if_missing(name) for name in _OPTIONAL_TEXT_COLUMNS}
-    return alignments.where(is_confident()).withColumns(cleaned).selectExpr(*kept, *ANNOTATION_COLUMNS)
+    return alignments.where(is_confident()).withColumns(cleaned)
+
+
+def narrow_annotations(alignments: DataFrame, *kept: str) -> DataFrame:
+    """``confident_annotations`` with only the ``kept`` and the annotation columns."""
+    return confident_annotations(alignments).selectExpr(*kept, *ANNOTATION_COLUMNS)
 
 
 def attach_compound_ids(annotations: DataFrame, crosswalk: DataFrame) -> DataFrame:
@@ -74,29 +82,40 @@ def attach_compound_ids(annotations: DataFrame, crosswalk: DataFrame) -> DataFra
 
 def combine_annotations(positive: DataFrame, negative: DataFrame, crosswalk: DataFrame) -> CombinedAnnotations:
     """The confident annotations of both ion modes with their compound ids. Nothing is deduplicated."""
-    both = confident_annotations(positive.unionByName(negative, allowMissingColumns=True), "experiment_id")
-    rows, counts = materialize_observed(attach_compound_ids(both, crosswalk), n_unmatched="count_if(chebi_id IS NULL)")
-    if counts["n_unmatched"]:
-        logger.warning("%d annotations have no chebi_id", counts["n_unmatched"])
-    return CombinedAnnotations(rows, counts["n_unmatched"])
-
-
-def read_alignments(spark: SparkSession, path: str) -> DataFrame:
-    """Read the peaks of one tab-separated alignment export, past its preamble."""
-    text = DelimitedFile(spark, path, header_line=HEADER_LINE).select(list(HEADERS.values()))
-    typed = {name: as_number(name) for name in NUMBER_COLUMNS}
+    both = narrow_annotations(positive.unionByName(negative, allowMissingColumns=True), "experiment_id")
+    per_key = attach_compound_ids(both.groupBy("inchikey").count(), crosswalk)
+    (n_unmatched,) = per_key.where("chebi_id IS NULL").selectExpr("coalesce(sum(count), 0)").first()
+    if n_unmatched:
+        logger.warning("%d annotations have no chebi_id", n_unmatched)
+    return CombinedAnnotations(attach_compound_ids(both, crosswalk), n_unmatched)
+
+
+def read_alignments(
+    spark: SparkSession, path: str, experiment_id: str, ion_mode: str, samples: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Read all columns of one tab-separated alignment export, past its preamble, into a frame of peaks.
+
+    The column of each injection becomes the number ``height_<sample>``. ``samples`` maps headers to sample names;
+    by default the preamble tells which headers are injections, and those are the names. Columns that this library
+    doesn't use stay text, under their headers.
+    """
+    source = DelimitedFile(spark, path, header_line=HEADER_LINE)
+    if samples is None:
+        kinds = zip(source.header, source.preamble[FILE_TYPE_LINE])
+        samples = {header: header for header, kind in kinds if kind in FILE_TYPES}
+    heights = {HEIGHT_PREFIX + sample: header for header, sample in samples.items()}
+    typed = {name: as_number(quoted(name)) for name in (*NUMBER_COLUMNS, *heights)}
     typed["alignment_id"] = F.col("alignment_id").try_cast("bigint")
-    return text.drop("file_path", "line_no").toDF(*HEADERS).withColumns(typed)
+    tags = {"experiment_id": F.lit(experiment_id), "ion_mode": F.lit(ion_mode)}
+    return source.table(HEADERS | heights).withColumns(typed | tags)
 
 
 def combine_annotation_files(
     spark: SparkSession, positive_path: str, negative_path: str, crosswalk_path: str, experiment_id: str
 ) -> CombinedAnnotations:
     """``combine_annotations`` for one experiment's two alignment exports and a published crosswalk."""
-    positive, negative = (
-        read_alignments(spark, path).withColumn("experiment_id", F.lit(experiment_id))
-        for path in (positive_path, negative_path)
-    )
+    positive = read_alignments(spark, positive_path, experiment_id, POSITIVE)
+    negative = read_alignments(spark, negative_path, experiment_id, NEGATIVE)
     return combine_annotations(positive, negative, read_crosswalk(spark, crosswalk_path))
 
 

@@ -9,9 +9,8 @@ from omicweave.functions.numbers import as_number, is_finite, is_measured
 from omicweave.operators.joins import flag_matches, skew_join
 from omicweave.operators.keyed import first_per_key
 from omicweave.operators.ordered import SlicedGroups, Total
-from omicweave.plans.metabolomics.annotations import NEGATIVE, POSITIVE, is_confident
+from omicweave.plans.metabolomics.annotations import HEIGHT_PREFIX, NEGATIVE, POSITIVE, is_confident
 
-HEIGHT_PREFIX = "height_"
 COMPOUND = ["experiment_id", "inchikey"]
 
 # Grid cells are this many tolerances wide, and a feature reaches a little more than one tolerance to

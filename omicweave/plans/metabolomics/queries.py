@@ -24,8 +24,7 @@ def compound_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confident_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aligned peaks that have a structure key and fragment evidence."""
-    identifiers = ("row_id", "experiment_id", "ion_mode", "alignment_id")
-    return annotations.confident_annotations(_alignments(spark, data_dir), *identifiers)
+    return annotations.confident_annotations(_alignments(spark, data_dir))
 
 
 def combined_annotations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

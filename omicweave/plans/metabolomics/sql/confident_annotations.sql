@@ -1,3 +1 @@
-SELECT row_id, experiment_id, ion_mode, alignment_id, average_rt_min, average_mz, metabolite_name, adduct_type,
-       post_curation_result, formula, inchikey
-FROM confident
+SELECT * EXCLUDE (folded_name) FROM confident

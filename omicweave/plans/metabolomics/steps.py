@@ -51,7 +51,7 @@ def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confident annotations of the positive and the negative mode, stacked without a mode tag."""
     alignments = read_table(spark, data_dir, "alignments")
     modes = (alignments.where(F.col("ion_mode") == mode) for mode in (annotations.POSITIVE, annotations.NEGATIVE))
-    return annotations.confident_annotations(reshape.union_all(modes), "experiment_id")
+    return annotations.narrow_annotations(reshape.union_all(modes), "experiment_id")
 
 
 def join_left_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from omicweave.functions.across import array_of, measured
-from omicweave.functions.expressions import constant, named, quoted
+from omicweave.functions.expressions import constant, quoted
 from omicweave.functions.numbers import as_number, is_measured, null_if_nan
-from omicweave.operators.ordered import number_rows
 from omicweave.operators.reshape import require_columns
 from omicweave.sources.lines import DelimitedFile
 
@@ -24,6 +23,7 @@ INTENSITY_PREFIX = "lfq_intensity_"
 # Headers and protein id markers of a MaxQuant proteinGroups.txt.
 PROTEINS_HEADER = "Protein IDs"
 PEPTIDES_HEADER = "Peptide sequences"
+SCORE_HEADER = "Score"
 SAMPLE_HEADER_PREFIX = "Peptides "
 INTENSITY_HEADER_PREFIX = "LFQ intensity "
 DECOY_PREFIX = "REV__"
@@ -85,19 +85,17 @@ def measured_intensities(groups: DataFrame, *kept: str) -> DataFrame:
 
 
 def read_protein_groups(spark: SparkSession, path: str, experiment_id: str) -> DataFrame:
-    """Read one experiment's tab-separated protein group file into a frame of groups."""
+    """Read one experiment's tab-separated protein group file into a frame of groups, with all its columns.
+
+    ``score`` is there if the file has one. Columns that this library doesn't use stay text, under their headers.
+    """
     source = DelimitedFile(spark, path)
     lists = dict(zip(LIST_COLUMNS, (PROTEINS_HEADER, PEPTIDES_HEADER)))
     samples = declared_samples(source.header, SAMPLE_HEADER_PREFIX)
     counts = {SAMPLE_PREFIX + sample: SAMPLE_HEADER_PREFIX + sample for sample in samples}
     amounts = {INTENSITY_PREFIX + sample: INTENSITY_HEADER_PREFIX + sample for sample in samples}
-    text = source.select([*lists.values(), *counts.values(), *amounts.values()])
-    typed = text.select(
-        "file_path",
-        "line_no",
-        F.lit(experiment_id).alias("experiment_id"),
-        *named(**{name: quoted(header) for name, header in lists.items()}),
-        *named(**{name: f"try_cast({quoted(header)} AS INT)" for name, header in counts.items()}),
-        *(as_number(quoted(header)).alias(name) for name, header in amounts.items()),
-    )
-    return number_rows(typed, [], ["file_path", "line_no"], "row_id").drop("file_path", "line_no")
+    if SCORE_HEADER in source.header:
+        amounts["score"] = SCORE_HEADER
+    typed = {name: F.col(quoted(name)).try_cast("int") for name in counts}
+    typed |= {name: as_number(quoted(name)) for name in amounts}
+    return source.table(lists | counts | amounts).withColumns({**typed, "experiment_id": F.lit(experiment_id)})

@@ -1,6 +1,6 @@
 """Text files as numbered lines, and delimited files whose header follows a preamble."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from omicweave.functions.cells import split_cells, unwrap
 from omicweave.functions.expressions import named
 from omicweave.functions.text import null_if_missing
+from omicweave.operators.ordered import number_rows
 from omicweave.operators.reshape import require_columns
 from omicweave.sources.scratch import materialize
 
@@ -38,18 +39,51 @@ def read_lines(spark: SparkSession, path: str, file_names: Sequence[str] = ()) -
     )
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_path`` of every file below a path. Scans skip empty files, so this is Spark's own listing."""
+    paths = spark.read.text(path, recursiveFileLookup=True)._jdf.inputFiles()
+    listing = spark._jsparkSession.createDataset(
+        getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths),
+        getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING(),
+    )
+    return DataFrame(listing.toDF(), spark).toDF("file_path")
+
+
 class DelimitedFile:
-    """A delimited file, or a folder of parts that all have the same preamble length and header."""
+    """A delimited file, or a folder of parts that all have the same preamble length and header.
+
+    ``preamble`` has the cells of each line before the header, by line number, as one of the parts has them.
+    """
 
     def __init__(self, spark: SparkSession, path: str, separator: str = "\t", header_line: int = 1):
         self.path = path
         lines = read_lines(spark, path).withColumn("cells", split_cells("line_text", separator))
         self._data = lines.where(f"line_no > {header_line} AND line_text != ''")
-        headers = lines.where(f"line_no = {header_line}").select(F.transform("cells", unwrap))
-        found = headers.distinct().take(2)
-        if len(found) != 1 or found[0][0] is None:
+        tops = lines.where(f"line_no <= {header_line}").withColumn("cells", F.transform("cells", unwrap))
+        variants = tops.groupBy("line_no").agg(*named(least="min(struct(cells))", greatest="max(struct(cells))"))
+        found = {line_no: (least.cells, greatest.cells) for line_no, least, greatest in variants.collect()}
+        header, other = found.get(header_line, (None, None))
+        if header is None or header != other:
             raise ValueError(f"{path} needs one readable header on line {header_line}")
-        self.header: list[str] = [name or "" for name in found[0][0]]
+        self.header: list[str] = [name or "" for name in header]
+        self.preamble = {line_no: found[line_no][1] or [] for line_no in range(1, header_line)}
+
+    def table(self, required: Mapping[str, str]) -> DataFrame:
+        """All named columns as text, and a ``row_id`` that numbers the rows from 0 in the order of the files.
+
+        ``required`` maps column names to their headers. The other columns follow under their headers; of those that
+        differ only in case, which Spark can't tell apart, the first counts.
+        """
+        headers = dict(required)
+        taken = {name.lower() for name in (*required, *required.values(), "row_id", "")}
+        for header in self.header:
+            if header.lower() not in taken:
+                taken.add(header.lower())
+                headers[header] = header
+        places = [f"cell_{place}" for place in range(len(headers))]
+        cells = self.select(list(headers.values())).toDF("file_path", "line_no", *places)
+        numbered = number_rows(cells, [], ["file_path", "line_no"], "row_id")
+        return numbered.select(*places, "row_id").toDF(*headers, "row_id")
 
     def select(self, names: Sequence[str]) -> DataFrame:
         """``file_path``, ``line_no`` and the named columns as text, with missing cells as null.

@@ -9,6 +9,7 @@ from omicweave.plans.inputs import compound_crosswalk
 from omicweave.plans.integration.identifications import load_annotations
 from omicweave.plans.integration.queries import load_annotations_into_graph
 from omicweave.plans.metabolomics import annotations, crosswalk, libraries
+from omicweave.plans.metabolomics.peaks import fold_changes
 from omicweave.sources.csv_files import read_csv_text
 from omicweave.sources.tables import read_table
 from tests.builders import frame, write_lines
@@ -63,6 +64,19 @@ def test_two_alignment_exports_are_combined(spark, tmp_path, crosswalk_csv, capl
     assert combined.n_unmatched == 1 and "1 annotations have no chebi_id" in caplog.text
 
 
+def test_an_alignment_export_keeps_all_columns_and_gives_fold_changes(spark, tmp_path):
+    header = "\t".join([*annotations.HEADERS.values(), "S/N average", "wt rep.1", "ko rep.1"])
+    peak = "7\t1.5\t90.05\talanine\t[M+H]+\tnull\tC3H7NO2\tK1\t12.50\t100\t250"
+    path = write_lines(tmp_path / "pos.tsv", "", "\t" * 8 + "File type\tSample\tSample", "", "", header, peak)
+    alignments = annotations.read_alignments(spark, path, "E", "Positive")
+    confident = annotations.confident_annotations(alignments).first()
+    assert (confident["S/N average"], confident["height_wt rep.1"], confident.alignment_id) == ("12.50", 100.0, 7)
+    expected = [("E", "K1", 0, "Positive", 100.0, 250.0, 2.5)]
+    assert_rows(fold_changes(alignments, "wt", "ko"), expected)
+    renamed = annotations.read_alignments(spark, path, "E", "Positive", {"wt rep.1": "ctrl_1", "ko rep.1": "treat_1"})
+    assert_rows(fold_changes(renamed), expected)
+
+
 def test_libraries_with_different_columns_are_stacked(spark, library_files):
     entries = libraries.read_libraries(spark, *library_files)
     assert dict(entries.dtypes)["entry_id"] == "bigint"

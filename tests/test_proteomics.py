@@ -147,3 +147,11 @@ def test_distinct_estimates_ignore_repeats_and_order(spark):
         identification.distinct_token_estimates(rows) for rows in (groups, groups.union(groups).repartition(5))
     )
     assert_rows(twice.drop("n_rows"), once.drop("n_rows").collect())
+
+
+def test_a_protein_group_file_keeps_all_columns_and_gives_q_values(spark, tmp_path):
+    header = "Protein IDs\tMol. weight [kDa]\tScore\tPeptide sequences"
+    lines = ["P1\t1.50\t30\tAAK", "REV__P2\t2\t20\tCCK", "P3\tNaN\t10\tDDK"]
+    groups = read_protein_groups(spark, write_lines(tmp_path / "proteinGroups.txt", header, *lines), "E")
+    assert_rows(groups.select("row_id", "`Mol. weight [kDa]`"), [(0, "1.50"), (1, "2"), (2, None)])
+    assert_rows(identification.decoy_q_values(groups).select("row_id", "q_value"), [(0, 0.0), (1, 0.5), (2, 0.5)])
