@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from omicweave.functions.expressions import named
-from omicweave.operators.joins import skew_join
+from omicweave.operators.joins import hub_join, skew_join
 from omicweave.operators.ordered import SlicedGroups, Total
 from omicweave.session import SHUFFLE_PARTITIONS
 from omicweave.sources.scratch import materialize
@@ -30,7 +30,7 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     members = materialize(members)
     copies = materialize(_equal_sets(members))
     originals = copies.where("set_id = original").select("set_id", "size")
-    items = _shareable_items(skew_join(members, originals, "set_id"))
+    items = materialize(_shareable_items(skew_join(members, originals, "set_id")))
 
     overlaps = _count_shared(_candidate_pairs(items, threshold), items)
     similar = overlaps.where(f"n_shared * {threshold.denominator} >= n_union * {threshold.numerator}")
@@ -39,7 +39,7 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     )
     pairs = similar.unionByName(equal.distinct())
     for side in ("small", "large"):
-        pairs = skew_join(pairs, copies.selectExpr(f"original AS {side}", f"set_id AS {side}_id"), side)
+        pairs = hub_join(materialize(pairs), copies.selectExpr(f"original AS {side}", f"set_id AS {side}_id"), side)
     return pairs.where("small != large OR small_id < large_id").selectExpr(
         "least(small_id, large_id) AS set_a",
         "greatest(small_id, large_id) AS set_b",
@@ -76,7 +76,7 @@ def _candidate_pairs(items: DataFrame, threshold: Fraction) -> DataFrame:
         "item", "set_id AS large", "size AS large_size", "n_left AS large_left"
     )
     return (
-        skew_join(larger, smaller, "item")
+        hub_join(larger, smaller, "item")
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
         .where(f"least(small_left, large_left) * {top + bottom} >= (small_size + large_size) * {top}")
         .selectExpr("small", "large", "small_size + large_size AS both_sizes")

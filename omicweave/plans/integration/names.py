@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame
 from omicweave.functions.expressions import named
 from omicweave.functions.text import folded
 from omicweave.graph.model import PropertyGraph
-from omicweave.operators.joins import flag_matches, skew_join
+from omicweave.operators.joins import flag_matches, hub_join, skew_join
 from omicweave.operators.similarity import within_two_edits
 from omicweave.plans.knowledge.metabolites import chemical_records, synonyms
 from omicweave.plans.metabolomics.annotations import is_confident
+from omicweave.sources.scratch import materialize
 
 
 def with_folded_name(frame: DataFrame, column: str) -> DataFrame:
@@ -24,7 +25,8 @@ def named_peaks(alignments: DataFrame) -> DataFrame:
 def resolve_by_synonym(alignments: DataFrame, graph: PropertyGraph) -> DataFrame:
     """Each annotation name with the metabolites that go by it: none, one or several."""
     names = named_peaks(alignments).groupBy("folded_name").agg(*named(n_rows="count(*)"))
-    bearers = synonyms(graph).groupBy("folded_name").agg(*named(ids="sort_array(collect_set(metabolite_id))"))
+    in_use = skew_join(synonyms(graph), names, "folded_name", "left_semi")
+    bearers = in_use.groupBy("folded_name").agg(*named(ids="sort_array(collect_set(metabolite_id))"))
     status = "CASE WHEN ids IS NULL THEN 'unknown' WHEN size(ids) = 1 THEN 'unique' ELSE 'ambiguous' END"
     return names.join(bearers, "folded_name", "left").select(
         "folded_name", "n_rows", *named(metabolite_ids="coalesce(ids, array())", status=status)
@@ -47,7 +49,7 @@ def link_graphs(reactions: PropertyGraph, knowledge: PropertyGraph) -> DataFrame
     ``formula_agrees`` and ``n_candidates`` tell how far a link can be trusted.
     """
     records = chemical_records(knowledge, "common_name", "mol_formula")
-    bearers = (
+    bearers = materialize(
         synonyms(knowledge)
         .select("folded_name", "metabolite_id")
         .union(with_folded_name(records, "common_name").select("folded_name", "metabolite_id"))
@@ -55,9 +57,7 @@ def link_graphs(reactions: PropertyGraph, knowledge: PropertyGraph) -> DataFrame
     )
     reactants = reactions.nodes("Metabolite", "rxn_metabolite_id", "node_name", "chemical_formula")
     counts = bearers.groupBy("folded_name").agg(*named(n_candidates="count(*)"))
-    links = skew_join(
-        skew_join(with_folded_name(reactants, "node_name"), counts, "folded_name"), bearers, "folded_name"
-    )
+    links = hub_join(skew_join(with_folded_name(reactants, "node_name"), counts, "folded_name"), bearers, "folded_name")
     formulas = records.where("mol_formula != ''").selectExpr("metabolite_id", "mol_formula AS chemical_formula")
     return flag_matches(links, formulas, formulas.columns, "formula_agrees").select(
         "rxn_metabolite_id", "metabolite_id", "formula_agrees", "n_candidates"

@@ -55,17 +55,13 @@ def metabolite_profiles(graph: PropertyGraph) -> DataFrame:
 
 def ambiguous_synonyms(graph: PropertyGraph) -> DataFrame:
     """Names that, apart from case and outer spaces, stand for more than one metabolite."""
+    bearers = named(metabolite_ids="sort_array(collect_set(metabolite_id))", n_spellings="count(DISTINCT synonym_text)")
     return (
         synonyms(graph)
         .groupBy("folded_name")
-        .agg(*named(metabolite_ids="sort_array(collect_set(metabolite_id))", spellings="collect_set(synonym_text)"))
+        .agg(*bearers)
         .where("size(metabolite_ids) > 1")
-        .selectExpr(
-            "folded_name",
-            "bigint(size(metabolite_ids)) AS n_metabolites",
-            "metabolite_ids",
-            "bigint(size(spellings)) AS n_spellings",
-        )
+        .selectExpr("folded_name", "bigint(size(metabolite_ids)) AS n_metabolites", "metabolite_ids", "n_spellings")
     )
 
 

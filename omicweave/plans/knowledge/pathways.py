@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from omicweave.functions.expressions import named
 from omicweave.graph.model import PropertyGraph
-from omicweave.operators.joins import skew_join
+from omicweave.operators.joins import hub_join, skew_join
 from omicweave.operators.similarity import similar_sets
 from omicweave.plans.knowledge.metabolites import super_classes
 
@@ -26,7 +26,7 @@ def feature_pathways(graph: PropertyGraph) -> DataFrame:
     """The pathways that each known feature reports on, and who says so."""
     matches = graph.edges("matches_to", "feature_id", "metabolite_id")
     reports = (
-        skew_join(matches, pathway_members(graph, "edge_source"), "metabolite_id")
+        hub_join(matches, pathway_members(graph, "edge_source"), "metabolite_id")
         .groupBy("feature_id", "pathway_id")
         .agg(*named(n_metabolites="count(*)", edge_sources="sort_array(collect_set(edge_source))"))
     )

@@ -13,7 +13,7 @@ from omicweave.graph.search import find_nodes
 from omicweave.operators.communities import modularity_communities
 from omicweave.operators.components import both_ways
 from omicweave.operators.cycles import strong_components
-from omicweave.operators.joins import skew_join
+from omicweave.operators.joins import hub_join, skew_join
 from omicweave.operators.pagerank import pagerank
 from omicweave.operators.propagation import forward_closure, nearest_sources
 from omicweave.plans.reactions.tables import IS_PRODUCT, IS_SUBSTRATE, catalysts, participants
@@ -67,7 +67,7 @@ def interconvertible_pools(graph: PropertyGraph, n_currency: int = N_CURRENCY) -
 
 def centrality(graph: PropertyGraph, iterations: int = 20) -> DataFrame:
     """The PageRank of every metabolite, currency included."""
-    conversions = _conversions(participants(graph, "edge_role")).distinct()
+    conversions = _conversions(materialize(participants(graph, "edge_role"))).distinct()
     return pagerank(graph.nodes("Metabolite", "node"), conversions, iterations).withColumnRenamed(
         "node", "metabolite_id"
     )
@@ -115,7 +115,7 @@ def _conversions(roles: DataFrame) -> DataFrame:
     """A substrate ``src`` and a product ``dst`` for each reaction that turns one into the other."""
     substrates = roles.where(IS_SUBSTRATE).selectExpr("reaction_id", "metabolite_id AS src")
     products = roles.where(IS_PRODUCT).selectExpr("reaction_id", "metabolite_id AS dst")
-    return skew_join(substrates, products, "reaction_id").drop("reaction_id")
+    return hub_join(substrates, products, "reaction_id").drop("reaction_id")
 
 
 def _routes(roles: DataFrame) -> DataFrame:

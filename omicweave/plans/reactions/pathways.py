@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame
 from omicweave.functions.expressions import named
 from omicweave.graph.model import PropertyGraph
 from omicweave.graph.search import Hop, traverse
-from omicweave.operators.joins import flag_matches, skew_join
+from omicweave.operators.joins import flag_matches, hub_join, skew_join
 from omicweave.plans.reactions.tables import IS_PRODUCT, IS_SUBSTRATE, catalysts, participants, pathway_steps
+from omicweave.sources.scratch import materialize
 
 
 def pathway_metabolites(graph: PropertyGraph) -> DataFrame:
@@ -49,12 +50,12 @@ def reaction_links(graph: PropertyGraph) -> DataFrame:
     The join is on pathway and metabolite together, so a metabolite that occurs all over the network
     only ever pairs reactions of the same pathway.
     """
-    roles = skew_join(pathway_steps(graph), participants(graph, "edge_role"), "reaction_id")
+    roles = materialize(skew_join(pathway_steps(graph), participants(graph, "edge_role"), "reaction_id"))
     handover = ["pathway_id", "metabolite_id"]
     made = roles.where(IS_PRODUCT).selectExpr(*handover, "reaction_id AS from_reaction_id")
     used = roles.where(IS_SUBSTRATE).selectExpr(*handover, "reaction_id AS to_reaction_id")
     return (
-        skew_join(made, used, handover)
+        hub_join(made, used, handover)
         .groupBy("pathway_id", "from_reaction_id", "to_reaction_id")
         .agg(*named(metabolite_ids="sort_array(collect_list(metabolite_id))"))
     )

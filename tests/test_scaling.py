@@ -3,13 +3,16 @@
 from collections import Counter
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 
 from omicweave.cli import named_queries
 from omicweave.operators.gather import gather_by
-from omicweave.operators.joins import skew_join, splittable_equal
-from omicweave.sources.scratch import LoopState, scratch_path
+from omicweave.operators.joins import JOIN_TILE_ROWS, hub_join, skew_join, splittable_equal
+from omicweave.operators.kernels import map_groups
+from omicweave.sources.scratch import LoopState, materialize, scratch_path
 from tests.builders import executed_plan
+from tests.comparison import assert_rows
 
 
 @pytest.fixture
@@ -37,6 +40,42 @@ def test_a_hot_key_is_split_under_a_splittable_condition(hot_rows):
     assert "skew=true" in executed_plan(totals.join(hot_rows, splittable_equal("other", "key")))
 
 
+def test_the_pairs_of_a_hub_are_spread_over_the_tasks(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.shuffle.partitions", 32)
+    left, right = (spark.range(9_000).selectExpr("IF(id < 4000, -1, id) AS key", f"id AS {name}") for name in "ab")
+    summary = ["count(*) AS n_rows", "bit_xor(xxhash64(key, a, b)) AS checksum"]
+    joined = hub_join(left, right, "key")
+    assert joined.selectExpr(summary).collect() == left.join(right, "key").selectExpr(summary).collect()
+    per_task = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert max(n_rows for _, n_rows in per_task) < 4_000 * 4_000 / 8
+
+
+def test_a_hub_join_keeps_repeats_and_the_keys_beyond_the_largest_hubs(spark, configure):
+    configure(JOIN_TILE_ROWS.key, 2)
+    configure("spark.sql.shuffle.partitions", 1)
+    left = spark.range(300).selectExpr("nullif(id % 30, 0) AS key", "id % 4 AS a")
+    right = spark.range(100).selectExpr("nullif(id % 40, 1) AS key", "id % 3 AS b")
+    assert_rows(hub_join(left, right, "key"), left.join(right, "key").collect())
+
+
+@pytest.mark.parametrize("join", [skew_join, hub_join])
+@pytest.mark.parametrize("kinds", [("int", "bigint"), ("double", "int"), ("bigint", "double")])
+def test_keys_of_different_types_and_odd_names_match(spark, join, kinds):
+    left, right = (spark.range(5).selectExpr(f"{kind}(id) AS `the key`", f"id AS {kind}") for kind in kinds)
+    assert_rows(join(left, right, "the key").select(*kinds), [(n, n) for n in range(5)])
+
+
+def test_a_kernel_gets_every_group_whole_even_across_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield {"n_rows": np.bincount(batch["group"])}
+
+    rows = spark.range(60_000).selectExpr("id % 20 AS key", "repeat('x', 1000) AS ballast")
+    assert_rows(map_groups(rows, ["key"], sizes, "n_rows BIGINT"), [(3_000,)] * 20)
+
+
 def test_gathering_keeps_small_keys_whole_and_spreads_a_hot_one(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = spark.range(0, 30_000, 1, 8).selectExpr("IF(id % 3 = 0, -1, id % 100) AS key", "id")
@@ -69,6 +108,12 @@ def test_a_loop_keeps_only_its_newest_state(spark, tmp_path):
     assert not any(tmp_path.joinpath(path.removeprefix("file://")).exists() for path in first_files)
 
 
+def test_writing_a_table_leaves_the_settings_as_they_were(spark):
+    before = spark.conf.getAll
+    materialize(spark.range(3).distinct())
+    assert spark.conf.getAll == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
