@@ -3,6 +3,8 @@
 As in a batch load, the row with the lowest ``row_id`` supplies the properties, even if it comes last.
 """
 
+from collections import defaultdict
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from omicweave.functions.expressions import named
-from omicweave.graph.merge import flag_endpoints, own_properties, rows_of, typed_properties
+from omicweave.functions.expressions import mapped, named
+from omicweave.graph.merge import ENDS, end_files, flag_endpoints, own_properties, rows_of, typed_properties
 from omicweave.graph.schema import EDGE_KEY, NODE_KEY, GraphSchema, properties_of
-from omicweave.operators.keyed import first_per_key
+from omicweave.operators.joins import measured_side, skew_join
+from omicweave.operators.keyed import absent_from, first_per_key
 from omicweave.sources.scratch import LoopState
-from omicweave.streaming.tables import BatchFolders, UpdatedTable, keep_updated, start
+from omicweave.streaming.tables import UpdatedTable, keep_updated, start
 
 
 @dataclass(frozen=True)
@@ -55,8 +58,9 @@ class NodeMerge:
 class EdgeMerge:
     """Stores each edge once both its nodes have arrived. Until then it waits, for any length of time.
 
-    All state is in the tables on disk. A batch looks at its own rows and the waiting ones; the stored
-    edges are only added to.
+    All state is in tables on disk, which a batch only adds to. It takes up its own edges, and the waiting ones that
+    lack one of its nodes, and looks up just their ends. Earlier rows are scanned for that, but they are shuffled
+    only for a batch whose keys are too many to broadcast, and for the snapshots.
     """
 
     schema: GraphSchema
@@ -68,33 +72,49 @@ class EdgeMerge:
         edges = rows_of(edge_rows, self.schema.edges).select(*EDGE_KEY, "row_id", *properties_of(self.schema.edges))
         edges = own_properties(edges.dropna(subset=EDGE_KEY), self.schema.edges)
         arrivals = edges.unionByName(nodes, allowMissingColumns=True)
-        return start(arrivals.writeStream.foreachBatch(partial(self._merge_batch, LoopState())), self.folder, interval)
+        merge_batch = partial(self._merge_batch, defaultdict(LoopState))
+        return start(arrivals.writeStream.foreachBatch(merge_batch), self.folder, interval)
 
     def edges(self, spark: SparkSession) -> DataFrame:
         """The edges so far, each with its ``status``: ``stored`` or ``waiting``."""
-        as_of = self._waiting.newest(spark)
-        stored = self._stored.read(spark, as_of.number).withColumn("status", F.lit("stored"))
-        waiting = spark.read.parquet(as_of.folder).withColumn("status", F.lit("waiting"))
-        return stored.unionByName(waiting).select(*EDGE_KEY, "status", *properties_of(self.schema.edges))
+        as_of = self._waiting.changes.newest(spark).number
+        stored = self._stored.read(spark, as_of).withColumn("status", F.lit("stored"))
+        waiting = self._unstored(as_of, self._waiting.read(spark, as_of)).withColumn("status", F.lit("waiting"))
+        columns = [*EDGE_KEY, "status", *properties_of(self.schema.edges)]
+        return stored.select(columns).union(waiting.select(columns))
 
-    def _merge_batch(self, scratch: LoopState, arrivals: DataFrame, batch_id: int) -> None:
+    def _merge_batch(self, scratch: Mapping[str, LoopState], arrivals: DataFrame, batch_id: int) -> None:
         spark = arrivals.sparkSession
-        self._nodes.write(arrivals.select(*NODE_KEY).dropna().distinct(), batch_id)
+        new_nodes = self._nodes.write(arrivals.select(*NODE_KEY).dropna().distinct(), batch_id)
 
         rows = arrivals.where("node_key IS NULL").drop("node_key")
         if batch_id > 0:
-            waiting = self._waiting.newest(spark, batch_id - 1)
-            rows = rows.union(spark.read.schema(rows.schema).parquet(waiting.folder))
-        nodes = self._nodes.versions(spark, batch_id)
-        checked, _ = scratch.advance(flag_endpoints(first_per_key(rows, EDGE_KEY, "row_id"), self.schema.edges, nodes))
+            waiting, arrived = self._waiting.versions(spark, batch_id - 1), measured_side(new_nodes, scratch["arrived"])
+            for end in ENDS:
+                lacking, on = self._with_end_files(waiting.where(f"NOT {end}_found")), [f"{end}_file", f"{end}_key"]
+                rows = rows.union(skew_join(lacking, arrived.toDF(*on), on, "left_semi").select(rows.columns))
+        edges, _ = scratch["edges"].advance(first_per_key(rows, EDGE_KEY, "row_id"))
+
+        ends = self._with_end_files(edges).selectExpr("stack(2, src_file, src_key, dst_file, dst_key)").toDF(*NODE_KEY)
+        known, needed = self._nodes.versions(spark, batch_id), measured_side(ends.distinct(), scratch["needed"])
+        nodes, _ = scratch["nodes"].advance(skew_join(known, needed, NODE_KEY, "left_semi"))
+        checked, _ = scratch["checked"].advance(flag_endpoints(edges, self.schema.edges, nodes))
 
         # Readers go by the waiting edges, so writing those last shows the whole batch at once.
         self._stored.write(checked.where("src_found AND dst_found").selectExpr(*rows.columns), batch_id)
-        self._waiting.write(checked.where("NOT (src_found AND dst_found)").selectExpr(*rows.columns), batch_id)
+        self._waiting.write(checked.where("NOT (src_found AND dst_found)"), batch_id, partial(self._unstored, batch_id))
+
+    def _with_end_files(self, edges: DataFrame) -> DataFrame:
+        files = {f"{end}_file": mapped("file_name", end_files(self.schema.edges, end)) for end in ENDS}
+        return edges.withColumns(files)
+
+    def _unstored(self, as_of: int, waiting: DataFrame) -> DataFrame:
+        """An edge stays among the waiting ones until their next snapshot, even once it is stored."""
+        return absent_from(waiting, self._stored.versions(waiting.sparkSession, as_of), EDGE_KEY)
 
     @property
-    def _waiting(self) -> BatchFolders:
-        return BatchFolders(f"{self.folder}/waiting")
+    def _waiting(self) -> UpdatedTable:
+        return UpdatedTable(f"{self.folder}/waiting", EDGE_KEY, order="row_id")
 
     @property
     def _nodes(self) -> UpdatedTable:

@@ -14,7 +14,7 @@ from omicweave.plans.metabolomics.annotations import is_confident
 from omicweave.plans.metabolomics.crosswalk import compound_ids_by_key
 from omicweave.plans.proteomics.groups import unpivot_samples
 from omicweave.sources.scratch import materialize
-from omicweave.streaming.tables import BatchFolders, UpdatedTable, keep_updated, start
+from omicweave.streaming.tables import BATCHES_PER_SNAPSHOT, BatchFolders, UpdatedTable, keep_updated, start
 
 # Rows that agree on all of these are the same peak, sent again.
 PEAK_IDENTITY = ("experiment_id", "ion_mode", "alignment_id", "exported_at", "metabolite_name", "inchikey")
@@ -111,6 +111,7 @@ class DailyAnnotationRates:
             counts = counts.union(spark.read.schema(counts.schema).parquet(earlier.folder))
         totals = named(n_peaks="sum(n_peaks)", n_confident="sum(n_confident)")
         self._counts.write(counts.groupBy("export_day", "ion_mode").agg(*totals), batch_id)
+        self._counts.release(spark, batch_id - BATCHES_PER_SNAPSHOT.get(spark))
 
     @property
     def _counts(self) -> BatchFolders:

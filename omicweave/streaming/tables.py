@@ -2,10 +2,14 @@
 
 Nothing is overwritten. When Spark repeats a batch after a failure, the new attempt gets a folder of its
 own, and readers use exactly one finished attempt of each batch.
+
+Superseded folders are removed by the process that wrote them, one generation late, so that a repeated batch and
+running readers still find theirs. Folders from before a restart of the process are never touched.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import takewhile
 from typing import NamedTuple
@@ -27,6 +31,9 @@ class Batch(NamedTuple):
     folder: str
 
 
+_written_here: dict[str, list[Batch]] = defaultdict(list)
+
+
 @dataclass(frozen=True)
 class BatchFolders:
     """The folders ``<path>/batch=<number>/attempt=<id>``."""
@@ -37,8 +44,18 @@ class BatchFolders:
         """Write the rows of a batch, and return them as written."""
         folder = f"{self.path}/batch={batch_id}/attempt=a{uuid.uuid4().hex}"
         rows.write.parquet(folder)
+        _written_here[self.path].append(Batch(batch_id, folder))
         return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
+    def release(self, spark: SparkSession, before: int) -> None:
+        """Remove the folders that this process wrote for the batches before the number ``before``."""
+        own = _written_here[self.path]
+        while own and own[0].number < before:
+            storage, folder = filesystem.resolve(spark, own.pop(0).folder)
+            storage.delete(folder, True)
+            if not storage.listStatus(folder.getParent()):
+                storage.delete(folder.getParent(), False)
+
     def finished(self, spark: SparkSession, as_of: int | None = None) -> Iterator[Batch]:
         """The finished batches up to the number ``as_of``, newest first."""
         numbers = (int(name.removeprefix("batch=")) for name in filesystem.list_names(spark, self.path))
@@ -63,7 +80,7 @@ class UpdatedTable:
 
     A batch writes only the rows it changed. A key's current row is its first by the SQL expression
     ``order``, by default the one from the newest ``batch``. Every so often a full snapshot is written,
-    which bounds how many folders a reader has to merge; older folders are then no longer read.
+    which bounds how many folders a reader has to merge; older folders are then released.
     """
 
     path: str
@@ -80,12 +97,18 @@ class UpdatedTable:
         """The whole table after some of the batches."""
         return BatchFolders(f"{self.path}/kind=snapshot")
 
-    def write(self, changes: DataFrame, batch_id: int) -> None:
-        """Record a batch's changed rows, one per key. Fit for ``foreachBatch``."""
+    def write(
+        self, changes: DataFrame, batch_id: int, prune: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """Record a batch's changed rows, one per key, and return them. ``prune`` picks what a snapshot keeps."""
         spark = changes.sparkSession
-        self.changes.write(changes, batch_id)
+        written = self.changes.write(changes, batch_id)
         if (batch_id + 1) % BATCHES_PER_SNAPSHOT.get(spark) == 0:
-            self.snapshots.write(self.read(spark, batch_id), batch_id)
+            self.snapshots.write(prune(self.read(spark, batch_id)), batch_id)
+            if previous := next(self.snapshots.finished(spark, batch_id - 1), None):
+                self.changes.release(spark, previous.number)
+                self.snapshots.release(spark, previous.number)
+        return written
 
     def read(self, spark: SparkSession, as_of: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were after the batch ``as_of``."""
@@ -111,4 +134,8 @@ def start(writer: DataStreamWriter, folder: str, interval: str | None) -> Stream
 
 def keep_updated(aggregate: DataFrame, table: UpdatedTable, folder: str, interval: str | None) -> StreamingQuery:
     """Start writing the changes of a streaming aggregate to a table."""
-    return start(aggregate.writeStream.outputMode("update").foreachBatch(table.write), folder, interval)
+
+    def write(changes: DataFrame, batch_id: int) -> None:
+        table.write(changes, batch_id)
+
+    return start(aggregate.writeStream.outputMode("update").foreachBatch(write), folder, interval)

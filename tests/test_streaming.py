@@ -114,3 +114,32 @@ def test_readers_skip_unfinished_batches_and_start_from_a_snapshot(spark, tmp_pa
     assert_rows(table.read(spark), [("a", 2), ("b", 1), ("c", 3)])
     assert_rows(table.read(spark, as_of=0), [("a", 1), ("b", 1)])
     assert table.versions(spark).count() == 3
+
+
+def test_superseded_folders_go_but_only_those_of_this_process(spark, tmp_path):
+    table, foreign = UpdatedTable(str(tmp_path), ["key"]), tmp_path / "kind=changes/batch=0/attempt=earlier"
+    foreign.mkdir(parents=True)
+    for batch in range(8):
+        table.write(frame(spark, "key INT, n INT", [(batch % 5, batch)]), batch)
+    assert sorted(path.name for path in tmp_path.glob("kind=changes/*")) == [f"batch={n}" for n in (0, 5, 6, 7)]
+    assert list(foreign.parent.iterdir()) == [foreign] and len(list(tmp_path.glob("kind=snapshot/*"))) == 2
+    assert_rows(table.read(spark), [(0, 5), (1, 6), (2, 7), (3, 3), (4, 4)])
+
+
+def shuffled_rows(spark):
+    context = spark.sparkContext._jsc.sc()
+    return context.env().metricsSystem().getSourcesByName("executor").head().METRIC_SHUFFLE_RECORDS_WRITTEN().getCount()
+
+
+def test_a_small_batch_does_not_shuffle_the_history(spark, tmp_path, configure):
+    configure(BATCHES_PER_SNAPSHOT.key, 20)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    nodes, edges = Inbox(spark, tmp_path / "nodes", NODE_ROWS), Inbox(spark, tmp_path / "edges", EDGE_ROWS)
+    job, keys = EdgeMerge(REACTION_GRAPH, f"{tmp_path}/job"), list(map(str, range(20_000)))
+    history = nodes.after(*(("reactions", key) for key in keys))
+    job.start(history, edges.after(*(("reaction_to_metabolite", key, key, 1, 0) for key in keys))).awaitTermination()
+    before = shuffled_rows(spark)
+    arrivals = nodes.after(("metabolites", "7")), edges.after(("reaction_to_metabolite", "8", "7", 1, 1))
+    job.start(*arrivals).awaitTermination()
+    assert 0 < shuffled_rows(spark) - before < 100
+    assert_rows(job.edges(spark).groupBy("status").count(), [("stored", 2), ("waiting", 19_999)])
