@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from omicweave.functions.expressions import named, quoted
 from omicweave.llm.documents import unpack
 from omicweave.operators.joins import measured_side, skew_join
+from omicweave.operators.ordered import number_rows
 from omicweave.sources.scratch import materialize, materialize_observed
 
 _HASH_BITS = 60
@@ -37,38 +38,21 @@ class Shards(NamedTuple):
 def assign_shards(docs: DataFrame, max_bytes: int) -> Shards:
     """Give each row a shard, by a hash of its id and text, so that no shard has more than ``max_bytes`` of text.
 
-    No bit can part a document from itself, so one that exceeds the limit, alone or with its repeated rows, gets a
-    shard of its own that is marked ``oversized``. Equal texts under other ids spread like any others. A null text
-    weighs nothing, and a null id hashes like any value. A column named ``shard`` is replaced. An empty table has
-    no shards.
+    Only a single row above the limit breaks that; it gets a shard of its own that is marked ``oversized``. Equal
+    texts under other ids spread like any others, and repeats of one row that overflow a shard are hashed with their
+    copy number. A null text weighs nothing, and a null id hashes like any value. A column named ``shard`` is
+    replaced. An empty table has no shards.
     """
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
-    rows = docs.selectExpr(
-        "struct(*) AS row",
-        f"shiftrightunsigned(xxhash64(bigint(doc_id), text), {64 - _HASH_BITS}) | {1 << _HASH_BITS} AS hash",
-        "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
-        "bigint(NULL) AS shard",
-    )
-    pending, counted = materialize_observed(rows.select("hash", "n_bytes"), n_docs="count(*)")
-    n_pending, levels = counted["n_docs"], []
-    for bottom in range(_LEVEL_BITS, _HASH_BITS + 1, _LEVEL_BITS):
-        cells, placed = materialize_observed(
-            _settled_cells(pending, bottom, max_bytes),
-            n_docs="coalesce(sum(n_docs), 0)",
-            depth="coalesce(length(bin(max(shard))) - 1, 0)",
-        )
-        slots = cells.selectExpr(f"shiftright(cell, {bottom - placed['depth']}) AS slot", "shard AS listed")
-        directory, slot = measured_side(slots.distinct()), F.shiftright("hash", _HASH_BITS - placed["depth"])
-        rows = skew_join(rows.withColumn("slot", slot), directory, "slot", "left")
-        rows = rows.selectExpr("row", "hash", "coalesce(shard, listed) AS shard")
-        levels.append(cells)
-        n_pending -= placed["n_docs"]
-        if not n_pending:
-            break
-        pending = skew_join(pending.withColumn("slot", slot), directory, "slot", "left_anti")
-
-    totals = reduce(DataFrame.union, levels).groupBy("shard").agg(*named(**_TOTALS))
+    rows = docs.selectExpr("struct(*) AS row", _hash_of("bigint(doc_id), text"))
+    placed, totals = _split_until_fit(rows, max_bytes)
+    crowded = totals.where(f"n_bytes > {max_bytes} AND n_docs > 1").selectExpr("lowest AS hash")
+    if not crowded.isEmpty():
+        crowded = measured_side(crowded)
+        repeats = skew_join(rows, crowded, "hash", "left_semi").withColumn("row_no", F.monotonically_increasing_id())
+        apart = number_rows(repeats, ["hash"], ["row_no"], "copy_no").selectExpr("row", _hash_of("hash, copy_no"))
+        placed, totals = _split_until_fit(apart.unionByName(skew_join(rows, crowded, "hash", "left_anti")), max_bytes)
     manifest = totals.selectExpr(
         "shard",
         "length(bin(shard)) - 1 AS depth",
@@ -77,7 +61,7 @@ def assign_shards(docs: DataFrame, max_bytes: int) -> Shards:
         "n_bytes",
         f"n_bytes > {max_bytes} AS oversized",
     )
-    return Shards(unpack(rows, shard="shard"), manifest)
+    return Shards(unpack(placed, shard="shard"), manifest)
 
 
 def write_shards(docs: DataFrame, folder: str, max_bytes: int) -> Shards:
@@ -94,6 +78,33 @@ def write_shards(docs: DataFrame, folder: str, max_bytes: int) -> Shards:
     )
 
 
+def _hash_of(values: str) -> str:
+    return f"shiftrightunsigned(xxhash64({values}), {64 - _HASH_BITS}) | {1 << _HASH_BITS} AS hash"
+
+
+def _split_until_fit(rows: DataFrame, max_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """Each ``row`` with the ``shard`` that the directory gives for its ``hash``, and the totals of each shard."""
+    sized = rows.selectExpr("hash", "bigint(coalesce(octet_length(row.text), 0)) AS n_bytes")
+    pending, counted = materialize_observed(sized, n_docs="count(*)")
+    rows, n_pending, levels = rows.selectExpr("*", "bigint(NULL) AS shard"), counted["n_docs"], []
+    for bottom in range(_LEVEL_BITS, _HASH_BITS + 1, _LEVEL_BITS):
+        cells, placed = materialize_observed(
+            _settled_cells(pending, bottom, max_bytes),
+            n_docs="coalesce(sum(n_docs), 0)",
+            depth="coalesce(length(bin(max(shard))) - 1, 0)",
+        )
+        slots = cells.selectExpr(f"shiftright(cell, {bottom - placed['depth']}) AS slot", "shard AS listed")
+        directory, slot = measured_side(slots.distinct()), F.shiftright("hash", _HASH_BITS - placed["depth"])
+        rows = skew_join(rows.withColumn("slot", slot), directory, "slot", "left")
+        rows = rows.selectExpr("row", "hash", "coalesce(shard, listed) AS shard")
+        levels.append(cells)
+        n_pending -= placed["n_docs"]
+        if not n_pending:
+            break
+        pending = skew_join(pending.withColumn("slot", slot), directory, "slot", "left_anti")
+    return rows, reduce(DataFrame.union, levels).groupBy("shard").agg(*named(**_TOTALS))
+
+
 def _settled_cells(pending: DataFrame, bottom: int, max_bytes: int) -> DataFrame:
     """Each ``cell`` of ``bottom`` bits that needs no deeper split, with the widest bucket that fits as ``shard``.
 

@@ -47,12 +47,13 @@ def test_growth_moves_documents_only_into_descendants_of_their_shard(spark):
 
 
 def test_odd_rows_come_back_from_one_file_per_shard(spark, tmp_path):
-    rows = [(None, None), (None, "é" * 5), (1, ""), (2, "long" * 500_000), (3, "abcd"), (3, "efgh"), *[(4, "same")] * 3]
+    rows = [(None, None), (None, "é" * 5), (1, ""), (2, "long" * 500_000), (3, "abcd"), (3, "efgh")]
+    rows += [(4, "same")] * 30 + [(5, "too long alone")] * 2
     docs = with_clashing_columns(documents(spark, rows))
     written, manifest = write_shards(docs, str(tmp_path), 10)
     assert_rows(written.select("doc_id", "text"), rows)
     assert_carried(written.collect(), replaced=("shard",))
-    assert_rows(manifest.where("n_bytes > 10").select("n_docs", "oversized"), [(1, True), (3, True)])
+    assert_rows(manifest.where("n_bytes > 10").select("n_docs", "oversized"), [(1, True)] * 3)
     assert len(list(tmp_path.glob("documents/*/*.parquet"))) == manifest.count()
     with pytest.raises(AnalysisException, match="already exists"):
         write_shards(docs, str(tmp_path), 10)
