@@ -1,21 +1,17 @@
 """Greedy set cover for many independent problems of any size."""
 
 import heapq
-import sys
 from collections import defaultdict
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from omicweave.functions.expressions import named
+from omicweave.operators.components import cluster_items
 from omicweave.operators.joins import skew_join
+from omicweave.operators.kernels import Batches, Results, map_groups
 from omicweave.operators.reshape import union_all
 from omicweave.operators.small_parts import split_by_size
-from omicweave.sources.scratch import materialize
-
-# Lets executors run this module's tasks without having the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from omicweave.sources.scratch import LoopState, materialize
 
 _SET, _ITEM = ["problem", "set_id"], ["problem", "item"]
 _CHOICES = "problem STRING, set_id STRING, size BIGINT, n_covered BIGINT"
@@ -24,33 +20,44 @@ _CHOICES = "problem STRING, set_id STRING, size BIGINT, n_covered BIGINT"
 def greedy_cover(blocks: DataFrame) -> DataFrame:
     """The sets that greedy choice takes: ``problem``, ``set_id``, ``size`` and the ``n_covered`` new items.
 
-    A row of ``blocks`` says that within a ``problem`` each of its ``set_ids`` holds all of its ``items``;
+    A row of ``blocks`` says that within a non-null ``problem`` each of its ``set_ids`` holds all of its ``items``;
     both are non-empty arrays of text. Greedy choice takes the set with the most uncovered items, ties to
     the least id, until no item is left.
 
-    A problem that is counted and found small is solved inside a task. A larger one is worn down in
-    parallel until it is small: a set that beats every set it shares an item with would be taken before
-    all of them, with the same items, so all such sets are taken at once. Both ways give the same answer.
+    Choices affect each other only within a part that shared items connect. A part that is counted and found
+    small is solved inside a task. A larger one is worn down in parallel until it falls into small parts: a set
+    that beats every set it shares an item with would be taken before all of them, with the same items, so all
+    such sets are taken at once. Both ways give the same answer.
     """
-    small, large = split_by_size(blocks, "problem", "sum(bigint(size(set_ids)) * size(items))")
-    solved = _cover_in_tasks(small)
+    small, large = split_by_size(materialize(_with_parts(blocks)), "part", "sum(bigint(size(set_ids)) * size(items))")
+    solved = map_groups(small, ["part"], _cover_in_task, _CHOICES)
     if large is None:
         return solved
 
-    pairs = large.selectExpr("*", "explode(set_ids) AS set_id").selectExpr(*_SET, "explode(items) AS item")
-    members = materialize(pairs.distinct())
+    members = materialize(_members(large).distinct())
     sizes, choices = members.groupBy(*_SET).agg(*named(size="count(*)")), []
+    uncovered, in_parts = LoopState(), LoopState()
     while members is not None:
         unbeaten = materialize(_unbeaten_sets(members))
-        covered = skew_join(members, unbeaten, _SET, "left_semi")
-        small, members = split_by_size(materialize(skew_join(members, covered, _ITEM, "left_anti")), "problem")
-        finished = _cover_in_tasks(small.selectExpr("problem", "array(set_id) AS set_ids", "array(item) AS items"))
-        choices += [unbeaten, finished.drop("size")]
+        left = skew_join(members, skew_join(members, unbeaten, _SET, "left_semi"), _ITEM, "left_anti")
+        left, _ = uncovered.advance(left.selectExpr("problem", "array(set_id) AS set_ids", "array(item) AS items"))
+        small, large = split_by_size(in_parts.advance(_with_parts(left))[0], "part")
+        choices += [unbeaten, materialize(map_groups(small, ["part"], _cover_in_task, _CHOICES).drop("size"))]
+        members = None if large is None else _members(large)
     return solved.unionByName(sizes.join(union_all(choices), _SET))
 
 
-def _cover_in_tasks(blocks: DataFrame) -> DataFrame:
-    return blocks.groupBy("problem").applyInArrow(_cover_one_problem, _CHOICES)
+def _with_parts(blocks: DataFrame) -> DataFrame:
+    """Add the number of each block's ``part``. Hashes that collide only put two parts together, which is harmless."""
+    blocks = blocks.selectExpr("*", "xxhash64(problem, true, set_ids[0]) AS anchor")
+    holdings = blocks.selectExpr(
+        "problem", "anchor", "size(set_ids) AS n_sets", "posexplode(concat(set_ids, items)) AS (place, name)"
+    ).selectExpr("anchor AS holder", "xxhash64(problem, place < n_sets, name) AS anchor")
+    return skew_join(blocks, cluster_items(holdings).selectExpr("anchor", "cluster AS part"), "anchor").drop("anchor")
+
+
+def _members(blocks: DataFrame) -> DataFrame:
+    return blocks.selectExpr("*", "explode(set_ids) AS set_id").selectExpr(*_SET, "explode(items) AS item")
 
 
 def _unbeaten_sets(members: DataFrame) -> DataFrame:
@@ -66,21 +73,23 @@ def _unbeaten_sets(members: DataFrame) -> DataFrame:
     )
 
 
-def _cover_one_problem(key: tuple[pa.Scalar], blocks: pa.Table) -> pa.Table:
-    items_of = defaultdict(set)
-    for set_ids, items in zip(blocks["set_ids"].to_numpy(), blocks["items"].to_numpy()):
-        for set_id in set_ids:
-            items_of[set_id].update(items)
-    queue = sorted((-len(items), set_id) for set_id, items in items_of.items())
-    problem, covered, choices = key[0].as_py(), set(), []
-    while queue:
-        # Counts only fall, so a set whose count is still right at the head of the queue is the best.
-        deficit, set_id = heapq.heappop(queue)
-        items = items_of[set_id]
-        n_new = len(items - covered)
-        if n_new == -deficit:
-            covered |= items
-            choices.append({"problem": problem, "set_id": set_id, "size": len(items), "n_covered": n_new})
-        elif n_new:
-            heapq.heappush(queue, (-n_new, set_id))
-    return pa.Table.from_pylist(choices)
+def _cover_in_task(batches: Batches) -> Results:
+    """Parts are independent, so one queue can serve all those of a batch."""
+    for batch in batches:
+        items_of = defaultdict(set)
+        for block in batch.select(["problem", "set_ids", "items"]).to_pylist():
+            for set_id in block["set_ids"]:
+                items_of[block["problem"], set_id].update(block["items"])
+        queue = sorted((-len(items), *key) for key, items in items_of.items())
+        covered, choices = defaultdict(set), []
+        while queue:
+            # Counts only fall, so a set whose count is still right at the head of the queue is the best.
+            deficit, problem, set_id = heapq.heappop(queue)
+            items = items_of[problem, set_id]
+            n_new = len(items - covered[problem])
+            if n_new == -deficit:
+                covered[problem] |= items
+                choices.append((problem, set_id, len(items), n_new))
+            elif n_new:
+                heapq.heappush(queue, (-n_new, problem, set_id))
+        yield dict(zip([*_SET, "size", "n_covered"], map(list, zip(*choices))))

@@ -4,6 +4,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from omicweave.operators import set_cover
 from omicweave.operators.communities import modularity_communities
 from omicweave.operators.components import connected_components
 from omicweave.operators.cycles import strong_components
@@ -130,3 +131,17 @@ def test_a_huge_reaction_is_crossed_without_pairing_its_metabolites(spark):
     ]
     pools = network.interconvertible_pools(reaction_rows(spark, nodes, edges), n_currency=0)
     assert_rows(pools, [("A0000", "A0000", 1)] + [(key, "A0001", 5_999) for key in left[1:] + right])
+
+
+@pytest.mark.parametrize("is_linked", [False, True])
+def test_rounds_of_set_cover_do_not_follow_the_length_of_tied_chains(spark, configure, monkeypatch, is_linked):
+    configure(MAX_PART_SIZE.key, 200)
+    sets = {f"{chain}{n:02}": {f"{chain}{n}", f"{chain}{n + 1}"} for chain in "abcdef" for n in range(60)}
+    if is_linked:
+        sets["hub"] = {f"{chain}30" for chain in "abcdef"}
+    rounds, one_round = [], set_cover._unbeaten_sets
+    monkeypatch.setattr(set_cover, "_unbeaten_sets", lambda members: rounds.append(members) or one_round(members))
+    blocks = [("X", [name], sorted(items)) for name, items in sets.items()]
+    found = greedy_cover(frame(spark, "problem STRING, set_ids ARRAY<STRING>, items ARRAY<STRING>", blocks))
+    assert_rows(found.drop("problem"), brute_force.greedy_cover(sets))
+    assert len(rounds) == is_linked
