@@ -1,5 +1,7 @@
 """A linear classifier whose predictions are plain column expressions."""
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import array_to_vector
@@ -9,12 +11,15 @@ from pyspark.sql import functions as F
 from omicweave.functions.expressions import constant
 from omicweave.sources.scratch import materialize_observed
 
+logger = logging.getLogger(__name__)
+
 
-def fit_classifier(examples: DataFrame) -> Column:
+def fit_classifier(examples: DataFrame, tolerance: float = 1e-4, max_rounds: int = 1_000) -> Column:
     """Learn a text ``label`` from an array of ``features`` by multinomial regression; rows have a ``weight``.
 
     Returns the expression for the likeliest label of any row with ``features``; null if nothing was learnt.
     The fitted model itself is never sent to tasks, as it can hold on to the session through its summary.
+    The ``tolerance`` ends the fit; if ``max_rounds`` does instead, a warning says so.
     """
     examples, seen = materialize_observed(examples, first="min(label)", last="max(label)")
     if seen["first"] == seen["last"]:
@@ -22,9 +27,11 @@ def fit_classifier(examples: DataFrame) -> Column:
 
     indexer = StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc").fit(examples)
     regression = LogisticRegression(
-        labelCol="class", weightCol="weight", family="multinomial", regParam=0.001, maxIter=25, tol=1e-4
+        labelCol="class", weightCol="weight", family="multinomial", regParam=0.001, maxIter=max_rounds, tol=tolerance
     )
     model = regression.fit(indexer.transform(examples).withColumn("features", array_to_vector("features")))
+    if model.summary.totalIterations >= max_rounds:
+        logger.warning("The classifier had not converged after %d rounds", max_rounds)
 
     scores = []
     for number, (weights, intercept) in enumerate(zip(model.coefficientMatrix.toArray(), model.interceptVector)):

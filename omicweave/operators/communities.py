@@ -17,7 +17,8 @@ def modularity_communities(pairs: DataFrame, tolerance: float = 0.05) -> DataFra
     are divided at random into hosts and movers, and each mover joins the neighbouring host that
     adds the most modularity for its size. The graph of communities then replaces the graph, so
     levels get cheaper. It ends when the best merge of every community, taken together, would add
-    less than ``tolerance`` times the modularity reached; that is never below zero.
+    less than ``tolerance`` times the modularity reached; that is never below zero. So the default gives
+    up about 5% of modularity to save the last, least rewarding levels; 0 goes on while any merge helps.
     """
     loop = LoopState()
     links, size = loop.advance(both_ways(pairs, "1L AS weight"), volume="count(*)")

@@ -3,26 +3,42 @@
 A protein is absent only if all of its peptides are wrong or belong to other proteins. A shared
 peptide is divided among its proteins in proportion to their probabilities, which are then worked
 out again, so proteins with evidence of their own draw shared peptides away from those without.
+That is repeated until nothing changes, separately for each part that shared peptides connect.
 """
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from omicweave.functions.expressions import named
 from omicweave.functions.numbers import is_finite
+from omicweave.operators.components import cluster_items
 from omicweave.operators.joins import measured_side, skew_join
+from omicweave.operators.kernels import Batches, Results, columns, map_groups, numbers
+from omicweave.operators.reshape import union_all
+from omicweave.operators.small_parts import split_by_size
 from omicweave.plans.proteomics.edges import evidenced_groups
 from omicweave.plans.proteomics.groups import DECOY_PREFIX
 from omicweave.plans.proteomics.identification import PEPTIDE, PROTEIN
 from omicweave.sources.scratch import LoopState, materialize
 
 _BUNDLE = ["first_row", "peptide_sequence"]
+_BELIEFS = "experiment_id STRING, uniprot_id STRING, belief DOUBLE"
 _BANDS_PER_DOUBLING = 2
 _MIN_GROUP_PROBABILITY = 0.01
 
 
-def protein_probabilities(groups: DataFrame, iterations: int = 3) -> DataFrame:
-    """Per experiment and protein: ``n_peptides``, ``n_unique_peptides``, ``is_decoy`` and ``probability``."""
+def protein_probabilities(groups: DataFrame, tolerance: float = 1e-7) -> DataFrame:
+    """Per experiment and protein: ``n_peptides``, ``n_unique_peptides``, ``is_decoy`` and ``probability``.
+
+    A part is settled once a round changes none of its probabilities by more than ``tolerance``. Parts that are
+    counted and found small take their rounds inside a task, and the others take the same rounds as joins.
+    """
+    if tolerance <= 0:
+        raise ValueError("tolerance must be above 0")
     evidence = materialize(_peptide_bundles(trusted_groups(groups)))
     proteins = materialize(
         evidence.groupBy(*PROTEIN).agg(
@@ -36,16 +52,16 @@ def protein_probabilities(groups: DataFrame, iterations: int = 3) -> DataFrame:
     )
 
     # Only proteins with a shared peptide can change.
-    shared, loop = evidence.where("n_proteins > 1"), LoopState()
-    beliefs = proteins.selectExpr(*PROTEIN, "log_unique_wrong", "even_split AS belief")
-    for _ in range(iterations):
-        claims = skew_join(shared, beliefs, PROTEIN)
-        totals = claims.groupBy(*_BUNDLE).agg(*named(all_beliefs="sum(belief)"))
-        revised = skew_join(claims, totals, _BUNDLE).groupBy(*PROTEIN, "log_unique_wrong").agg(
-            *named(belief="-expm1(log_unique_wrong + sum(n_peptides * log1p(-correct * belief / all_beliefs)))")
-        )
-        beliefs, _ = loop.advance(revised)
-    return proteins.join(beliefs.select(*PROTEIN, "belief"), PROTEIN, "left").selectExpr(
+    shared = evidence.where("n_proteins > 1").drop("n_proteins")
+    parts = cluster_items(shared.selectExpr(f"xxhash64({', '.join(_BUNDLE)}) AS holder", *PROTEIN))
+    starts = proteins.join(parts, PROTEIN).selectExpr(
+        *PROTEIN, "cluster AS part", "log_unique_wrong", "even_split AS belief"
+    )
+    small, large = split_by_size(materialize(skew_join(shared, starts, PROTEIN)), "part")
+    beliefs = map_groups(small, ["part"], partial(_settle_in_task, tolerance), _BELIEFS)
+    if large is not None:
+        beliefs = beliefs.unionByName(_settle_by_joins(large, tolerance))
+    return proteins.join(beliefs, PROTEIN, "left").selectExpr(
         *PROTEIN,
         "n_peptides",
         "n_unique_peptides",
@@ -71,6 +87,55 @@ def trusted_groups(groups: DataFrame) -> DataFrame:
     )
 
 
+def _settle_by_joins(claims: DataFrame, tolerance: float) -> DataFrame:
+    state = [*PROTEIN, "part", "log_unique_wrong"]
+    beliefs, claims = claims.select(*state, "belief").distinct(), claims.drop("part", "log_unique_wrong", "belief")
+    revised = "-expm1(log_unique_wrong + sum(n_peptides * log1p(-correct * belief / all_beliefs)))"
+    rounds, moving_parts, settled = LoopState(), LoopState(), []
+    while True:
+        believed = skew_join(claims, beliefs, PROTEIN)
+        totals = believed.groupBy(*_BUNDLE).agg(*named(all_beliefs="sum(belief)"))
+        beliefs, _ = rounds.advance(
+            skew_join(believed, totals, _BUNDLE)
+            .groupBy(*state)
+            .agg(*named(belief=revised, is_moving=f"abs({revised} - max(belief)) > {tolerance}D"))
+        )
+        parts, seen = moving_parts.advance(
+            beliefs.groupBy("part").agg(*named(is_moving="bool_or(is_moving)")),
+            some="bool_or(is_moving)",
+            every="bool_and(is_moving)",
+        )
+        if not seen["every"]:
+            settled.append(materialize(skew_join(beliefs, parts.where("is_moving"), "part", "left_anti")))
+            beliefs = skew_join(beliefs, parts.where("is_moving"), "part", "left_semi")
+        if not seen["some"]:
+            return union_all(settled).select(*PROTEIN, "belief")
+
+
+def _settle_in_task(tolerance: float, batches: Batches) -> Results:
+    for batch in batches:
+        proteins, bundles = _identities(batch, PROTEIN), _identities(batch, _BUNDLE)
+        own = batch.take(np.unique(proteins, return_index=True)[1])
+        part, log_unique_wrong, belief = map(np.array, numbers(own, "group", "log_unique_wrong", "belief"))
+        claims = [proteins, bundles, *numbers(batch, "correct", "n_peptides")]
+        while len(claims[0]):
+            (active, protein), (_, bundle) = (np.unique(ids, return_inverse=True) for ids in claims[:2])
+            (correct, n_peptides), (_, parts) = claims[2:], np.unique(part[active], return_inverse=True)
+            now, is_moving = belief[active], np.ones(1, bool)
+            while is_moving.all():
+                share = now[protein] / np.bincount(bundle, now[protein])[bundle]
+                log_wrong = log_unique_wrong[active] + np.bincount(protein, n_peptides * np.log1p(-correct * share))
+                before, now = now, -np.expm1(log_wrong)
+                is_moving = np.bincount(parts, np.abs(now - before) > tolerance) > 0
+            belief[active] = now
+            claims = [column[is_moving[parts[protein]]] for column in claims]
+        yield columns(own) | {"belief": belief}
+
+
+def _identities(batch: pa.RecordBatch, keys: list[str]) -> np.ndarray:
+    return batch.select(keys).to_pandas().groupby(keys, sort=False).ngroup().to_numpy()
+
+
 def _peptide_bundles(groups: DataFrame) -> DataFrame:
     """Each protein with its bundles: ``n_peptides`` equally ``correct`` peptides of the same ``n_proteins``.
 

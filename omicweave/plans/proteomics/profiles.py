@@ -4,6 +4,7 @@ A group's *profile* is its log2 intensities minus their mean. Only groups measur
 have one.
 """
 
+import logging
 import sys
 from itertools import combinations_with_replacement
 
@@ -23,6 +24,8 @@ from omicweave.sources.scratch import materialize_observed
 # Lets executors run this module's tasks without having the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+logger = logging.getLogger(__name__)
+
 _MIN_GROUPS_FOR_COMPONENTS = 4
 _MIN_TOTAL_VARIANCE = 1e-9
 
@@ -38,12 +41,20 @@ def response_profiles(groups: DataFrame) -> DataFrame:
     )
 
 
-def cluster_profiles(groups: DataFrame, n_clusters: int = 6, seed: int = 7) -> DataFrame:
-    """Cluster the profiles of all experiments by k-means; each with its distance to its cluster's mean."""
+def cluster_profiles(
+    groups: DataFrame, n_clusters: int = 6, seed: int = 7, tolerance: float = 0.01, max_rounds: int = 1_000
+) -> DataFrame:
+    """Cluster the profiles of all experiments by k-means; each with its distance to its cluster's mean.
+
+    The fit ends when no centre moves by more than ``tolerance``; if ``max_rounds`` ends it, a warning says so.
+    """
     profiles, size = materialize_observed(response_profiles(groups), n_rows="count(*)")
     if size["n_rows"]:
         points = profiles.withColumn("features", array_to_vector("profile"))
-        model = KMeans(k=n_clusters, seed=seed, tol=0.01, predictionCol="cluster_no").fit(points)
+        k_means = KMeans(k=n_clusters, seed=seed, tol=tolerance, maxIter=max_rounds, predictionCol="cluster_no")
+        model = k_means.fit(points)
+        if model.summary.numIter >= max_rounds:
+            logger.warning("k-means had not converged after %d rounds", max_rounds)
         assigned = model.transform(points)
     else:
         assigned = profiles.withColumn("cluster_no", F.lit(0))
