@@ -6,13 +6,18 @@ from omicweave.functions.expressions import named
 from omicweave.operators.joins import skew_join
 
 
-def gather_by(rows: DataFrame, key: str, spread_by: str, rows_per_share: int) -> DataFrame:
+def gather_by(
+    rows: DataFrame, key: str, spread_by: str, rows_per_share: int, sizes: DataFrame | None = None
+) -> DataFrame:
     """Bring each key's rows together, in as many shares as its size calls for.
 
     Without this every task writes a file for every key; with a plain repartition, a hot key is written by
     one task. Here a small key gets one file, and a large one is salted by a hash of the column ``spread_by``.
+    A caller that already has each key's ``n_rows`` can pass them as ``sizes``.
     """
-    shares = rows.groupBy(key).agg(*named(_n_shares=f"ceil(count(*) / {rows_per_share})")).where("_n_shares > 1")
+    if sizes is None:
+        sizes = rows.groupBy(key).agg(*named(n_rows="count(*)"))
+    shares = sizes.select(key, *named(_n_shares=f"ceil(n_rows / {rows_per_share})")).where("_n_shares > 1")
     salt = named(_share=f"pmod(xxhash64({spread_by}), _n_shares)")
     salted = skew_join(rows, shares, key, "left").select("*", *salt)
     return salted.repartition(key, "_share").drop("_n_shares", "_share")

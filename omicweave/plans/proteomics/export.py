@@ -39,28 +39,38 @@ def export_experiment(spark: SparkSession, path: str, experiment_id: str, output
     export_experiments(union_all([read_protein_groups(spark, path, experiment_id), blank]), output_folder)
 
 
-def export_experiments(groups: DataFrame, output_folder: str) -> None:
+def export_experiments(groups: DataFrame, output_folder: str) -> DataFrame:
     """Write the four outputs of every experiment in ``groups``, in four writes for any number of them.
 
-    Earlier outputs of these experiments are replaced; those of other experiments stay.
+    Earlier outputs of these experiments are replaced; those of other experiments stay. Returns the experiments.
     """
     sample_names(groups, *LIST_COLUMNS)
-    gathered = gather_by(groups, "experiment_id", "row_id", _GROUPS_PER_FILE)
-    # Numbering leaves the peptides gathered by experiment already.
-    catalog = materialize(peptide_catalog(groups))
-    rows = {
-        "peptide_nodes": catalog,
-        "MAXQUANT": catalog,
-        "INFERENCE": inference_edges(gathered),
-        "QUANTIFICATION": quantification_edges(gathered),
-    }
 
-    def write(name: str) -> None:
-        output = rows[name].selectExpr(*OUTPUTS[name], "experiment_id AS experiment")
+    def write(name: str, rows: DataFrame) -> None:
+        output = rows.selectExpr(*OUTPUTS[name], "experiment_id AS experiment")
         write_csv(output, f"{output_folder}/{name}", partition_by="experiment", replace=True)
 
-    run_together(groups.sparkSession, [partial(write, name) for name in OUTPUTS])
-    _write_empty_outputs(groups, output_folder)
+    def write_together(**outputs: DataFrame) -> None:
+        run_together(groups.sparkSession, [partial(write, *output) for output in outputs.items()])
+
+    def write_peptides() -> None:
+        # Numbering leaves the peptides gathered by experiment already.
+        catalog = materialize(peptide_catalog(groups))
+        write_together(peptide_nodes=catalog, MAXQUANT=catalog)
+
+    def write_edges() -> tuple[DataFrame, dict[str, int]]:
+        experiments, n_empty = _per_experiment(groups)
+        gathered = gather_by(groups, "experiment_id", "row_id", _GROUPS_PER_FILE, experiments)
+        write_together(INFERENCE=inference_edges(gathered), QUANTIFICATION=quantification_edges(gathered))
+        return experiments, n_empty
+
+    _, (experiments, n_empty) = run_together(groups.sparkSession, [write_peptides, write_edges])
+    # Where an experiment has no rows, a lone header sees to it that no earlier output survives.
+    for name in (name for name in OUTPUTS if n_empty[name]):
+        header = named(**{column: f"'{column}'" for column in OUTPUTS[name]}, experiment="experiment_id")
+        headers = experiments.where(f"NOT {name}").select(*header)
+        write_csv(headers, f"{output_folder}/{name}", partition_by="experiment", header=False, replace=True)
+    return experiments.select("experiment_id")
 
 
 def read_output(spark: SparkSession, output_folder: str, name: str) -> DataFrame:
@@ -82,12 +92,12 @@ def summarize_export(spark: SparkSession, output_folder: str, experiments: DataF
         .groupBy(*named(experiment_id="experiment"), "output_name")
         .agg(*named(n_rows="sum(n_copies)", n_distinct="count(*)"), F.sum(intensity).alias("intensity_sum"))
     )
-    expected = experiments.select("experiment_id").distinct().withColumn("output_name", F.explode(F.lit(list(OUTPUTS))))
+    expected = experiments.withColumn("output_name", F.explode(F.lit(list(OUTPUTS))))
     return expected.join(totals, ["experiment_id", "output_name"], "left").fillna(0, ["n_rows", "n_distinct"])
 
 
-def _write_empty_outputs(groups: DataFrame, output_folder: str) -> None:
-    """Write a lone header where an experiment has no rows, so that no earlier output survives."""
+def _per_experiment(groups: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Each experiment's ``n_rows`` and whether it fills each output, and how many leave each output empty."""
     has_proteins, has_peptides = map(is_present, LIST_COLUMNS)
     gives_rows = {
         "peptide_nodes": has_peptides,
@@ -95,11 +105,8 @@ def _write_empty_outputs(groups: DataFrame, output_folder: str) -> None:
         "INFERENCE": has_proteins & has_peptides,
         "QUANTIFICATION": has_proteins & (F.size(F.array_remove(intensities(groups), 0.0)) > 0),
     }
-    filled, n_empty = materialize_observed(
-        groups.groupBy("experiment_id").agg(*(F.bool_or(test).alias(name) for name, test in gives_rows.items())),
+    fills = [F.bool_or(test).alias(name) for name, test in gives_rows.items()]
+    return materialize_observed(
+        groups.groupBy("experiment_id").agg(*named(n_rows="count(*)"), *fills),
         **{name: f"count_if(NOT {name})" for name in OUTPUTS},
     )
-    for name in (name for name in OUTPUTS if n_empty[name]):
-        header = named(**{column: f"'{column}'" for column in OUTPUTS[name]}, experiment="experiment_id")
-        headers = filled.where(f"NOT {name}").select(*header)
-        write_csv(headers, f"{output_folder}/{name}", partition_by="experiment", header=False, replace=True)

@@ -17,8 +17,7 @@ def _groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_proteomics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every experiment's four graph import files, and summarise what they hold."""
     groups, output = _groups(spark, data_dir), output or scratch_path(spark, "export")
-    export.export_experiments(groups, output)
-    return export.summarize_export(spark, output, groups)
+    return export.summarize_export(spark, output, export.export_experiments(groups, output))
 
 
 def load_proteomics_graph(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
