@@ -1,7 +1,7 @@
 """The graphs that the library builds.
 
-File names, labels, edge types and CSV headers are those of the import files that labs already
-have, spelling included.
+File names, labels, edge types, CSV headers and search names are those that labs already
+use, spelling included.
 """
 
 from omicweave.graph.schema import EdgeSpec, GraphSchema, NodeSpec, Property
@@ -15,6 +15,10 @@ def _number(name: str) -> Property:
     return Property(name, name, numeric=True)
 
 
+def _searched_as(**names: str) -> tuple[tuple[str, str], ...]:
+    return tuple(names.items())
+
+
 # The metabolite graph: what public databases know about each metabolite, and the lab's samples.
 METABOLITE = NodeSpec("metabolites", "Metabolite", ("ramp_id",))
 SYNONYM = NodeSpec("synonyms", "Synonym", ("analyte_synonym_id",), (_text("synonym_text", "synonym"),))
@@ -54,6 +58,7 @@ PATHWAY = NodeSpec(
         _text("pathway_category", "pathwayCategory"),
         _text("pathway_name", "pathwayName"),
     ),
+    _searched_as(pathway_name="pathwayName"),
 )
 ONTOLOGY = NodeSpec(
     "ontology",
@@ -135,11 +140,28 @@ REACTANT = NodeSpec(
     "Metabolite",
     ("metabolite_id",),
     (_text("node_name", "metabolite_name"), _text("chemical_formula"), _number("molecular_weight")),
+    _searched_as(node_key="metaboliteID", node_name="name"),
+)
+REACTION = NodeSpec(
+    "reactions",
+    "Reaction",
+    ("reaction_id",),
+    (_text("node_name", "reaction_name"),),
+    _searched_as(node_key="reactionID", node_name="name"),
+)
+ROUTE = NodeSpec(
+    "pathways",
+    "Pathway",
+    ("pathway_id",),
+    (_text("node_name", "pathway_name"),),
+    _searched_as(node_key="pathwayID", node_name="name"),
 )
-REACTION = NodeSpec("reactions", "Reaction", ("reaction_id",), (_text("node_name", "reaction_name"),))
-ROUTE = NodeSpec("pathways", "Pathway", ("pathway_id",), (_text("node_name", "pathway_name"),))
 ENZYME = NodeSpec(
-    "proteins", "Protein", ("protein_id",), (_text("node_name", "product_name"), _text("gene_name"))
+    "proteins",
+    "Protein",
+    ("protein_id",),
+    (_text("node_name", "product_name"), _text("gene_name")),
+    _searched_as(node_key="proteinID", node_name="product", gene_name="gene"),
 )
 REACTION_GRAPH = GraphSchema(
     "reaction",
@@ -151,6 +173,17 @@ REACTION_GRAPH = GraphSchema(
     ),
 )
 
+# What was measured in each sample. These edges join nodes of the two graphs above, so it has no nodes of its own.
+_MEASURED = (_text("experiment_id"), _number("abundance"))
+MEASUREMENT_GRAPH = GraphSchema(
+    "measurement",
+    (),
+    (
+        EdgeSpec("quantified", SAMPLE, "QUANTIFICATION", ENZYME, _MEASURED),
+        EdgeSpec("detected", SAMPLE, "DETECTED", METABOLITE, _MEASURED),
+    ),
+)
+
 # The proteomics graph: which peptides and proteins each experiment and sample showed.
 SEARCH = NodeSpec("experiments", "Experiment", ("experiment_id",))
 PEPTIDE = NodeSpec("peptides", "Peptide", ("peptide_sequence",))

@@ -1,7 +1,7 @@
 """What a graph is made of: its node tables, its edge tables and the files they come from."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 NODE_KEY = ("file_name", "node_key")
@@ -22,12 +22,16 @@ class Property:
 
 @dataclass(frozen=True)
 class NodeSpec:
-    """A node table. Its key is read from the first of ``key_headers`` that a file has."""
+    """A node table. Its key is read from the first of ``key_headers`` that a file has.
+
+    ``searched_as`` pairs the columns that people search by with the names that they know them under.
+    """
 
     file_name: str
     label: str
     key_headers: tuple[str, ...]
     properties: tuple[Property, ...] = ()
+    searched_as: tuple[tuple[str, str], ...] = field(default=(), compare=False)
 
     @property
     def table_name(self) -> str:
@@ -39,9 +43,15 @@ class NodeSpec:
         """Each key column with the headers it may have, the preferred one first."""
         return {"node_key": self.key_headers}
 
+    @property
+    def search_names(self) -> dict[str, str]:
+        """The key column and the other searched columns, each with the name that it is known under."""
+        return {"node_key": self.key_headers[0], **dict(self.searched_as)}
+
     def column_of(self, name: str) -> str:
-        """The column that a header of the import file fills. Any other name stands for itself."""
+        """The column for one of the ``search_names`` or import headers. Any other name stands for itself."""
         columns = dict.fromkeys(self.key_headers, "node_key") | {entry.header: entry.name for entry in self.properties}
+        columns |= {known_as: column for column, known_as in self.searched_as}
         return name if name in columns.values() else columns.get(name, name)
 
 
@@ -116,7 +126,8 @@ class GraphSchema:
             return tuple(Property(**entry) for entry in table["properties"])
 
         def node(table: dict[str, Any]) -> NodeSpec:
-            return NodeSpec(table["file_name"], table["label"], tuple(table["key_headers"]), properties(table))
+            names = tuple(map(tuple, table.get("searched_as", ())))
+            return NodeSpec(table["file_name"], table["label"], tuple(table["key_headers"]), properties(table), names)
 
         def edge(table: dict[str, Any]) -> EdgeSpec:
             source, target = node(table["source"]), node(table["target"])

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from omicweave.functions.expressions import mapped, named
 from omicweave.graph.model import PropertyGraph
 from omicweave.operators.joins import hub_join, skew_join
 from omicweave.operators.reshape import require_columns
@@ -23,8 +24,8 @@ class Hop(NamedTuple):
 def find_nodes(graph: PropertyGraph, label: str, /, **equals: str | float) -> DataFrame:
     """The nodes of a label whose ``node_key`` or properties have exactly the given values.
 
-    A column may also be named by its header in the import files, such as ``ramp_id`` for a key. On a stored graph
-    the conditions are pushed down to the Parquet scan.
+    A column may also be given by its search name or import header, such as ``gene`` or ``ramp_id``. On a stored
+    graph the conditions are pushed down to the Parquet scan.
     """
     spec = graph.schema.node(label)
     nodes, names = graph.table(spec.file_name), list(map(spec.column_of, equals))
@@ -45,6 +46,24 @@ def find_nodes_by_values(graph: PropertyGraph, label: str, column: str, values:
     return skew_join(values.toDF(column).distinct(), find_nodes(graph, label), column, "left")
 
 
+def value_index(graph: PropertyGraph) -> DataFrame:
+    """Every value that each label's nodes have under its search names, with the keys of the nodes that it finds."""
+    tables = graph.schema.nodes
+    columns = list(dict.fromkeys(column for spec in tables for column in spec.search_names))
+    searched = {
+        spec.file_name: [[spec.label, name, column] for column, name in spec.search_names.items()] for spec in tables
+    }
+    value = "CASE entry[2] " + " ".join(f"WHEN '{column}' THEN string({column})" for column in columns) + " END"
+    return (
+        graph.stacked_nodes(tables, columns[1:])
+        .withColumn("entry", F.explode(mapped("file_name", searched)))
+        .select("node_key", *named(label="entry[0]", property_name="entry[1]", property_value=value))
+        .dropna()
+        .groupBy(F.lit(graph.schema.name).alias("graph_name"), "label", "property_name", "property_value")
+        .agg(*named(node_keys="sort_array(collect_list(node_key))", n_nodes="count(*)"))
+    )
+
+
 def traverse(
     graph: PropertyGraph, start: str, start_as: str, hops: Sequence[Hop], start_keys: DataFrame | None = None
 ) -> DataFrame:

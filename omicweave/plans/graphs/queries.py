@@ -5,6 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from omicweave.graph import deliveries
+from omicweave.graph.catalog import METABOLITE_GRAPH, REACTION_GRAPH
+from omicweave.graph.search import value_index
 from omicweave.graph.store import GraphStore
 from omicweave.operators.reshape import union_all
 from omicweave.plans.graphs import audit
@@ -14,13 +16,24 @@ from omicweave.sources.scratch import scratch_path
 from omicweave.sources.tables import write_table
 
 
-def store_graph(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep both graphs in one store, and list what it holds."""
+def _store_both(spark: SparkSession, data_dir: str, output: str | None, with_edges: bool = True) -> GraphStore:
     path = output or scratch_path(spark, "store")
     graphs = metabolite_graph(spark, data_dir), reaction_graph(spark, data_dir)
     merge = GraphStore(spark, path).merge
-    run_together(spark, [partial(merge, graph.schema, graph.node_rows, graph.edge_rows) for graph in graphs])
-    return GraphStore(spark, path).describe()
+    loads = [partial(merge, graph.schema, graph.node_rows, graph.edge_rows if with_edges else None) for graph in graphs]
+    run_together(spark, loads)
+    return GraphStore(spark, path)
+
+
+def store_graph(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep both graphs in one store, and list what it holds."""
+    return _store_both(spark, data_dir, output).describe()
+
+
+def index_node_properties(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the nodes of both graphs, and list which of them each key and name finds."""
+    store = _store_both(spark, data_dir, output, with_edges=False)
+    return union_all(value_index(store.open(schema.name)) for schema in (METABOLITE_GRAPH, REACTION_GRAPH))
 
 
 def merge_metabolite_graph_loads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

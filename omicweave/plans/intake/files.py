@@ -34,11 +34,19 @@ def read_headers(lines: DataFrame, formats: Sequence[FileFormat]) -> DataFrame:
     return (
         candidates.where(F.col("line_no") == _header_line(formats))
         .groupBy(*FILE)
-        .agg(*named(line_text="min(line_text)"))
+        .agg(_first_text(lines))
         .select(*FILE, F.transform(_cells(formats), unwrap).alias("header"))
     )
 
 
+def read_preambles(lines: DataFrame, kind: FileFormat) -> DataFrame:
+    """Each file's ``preamble``: the cells of every line before its header; null for an absent or broken line."""
+    tops = lines.where(one_of("file_name", kind.file_names)).where(f"line_no < {kind.header_line}")
+    cut = tops.groupBy(*FILE, "line_no").agg(_first_text(lines)).withColumn("cells", _cells([kind]))
+    by_number = ", ".join(f"max(cells) FILTER (WHERE line_no = {number})" for number in range(1, kind.header_line))
+    return cut.groupBy(*FILE).agg(*named(preamble=f"array({by_number})"))
+
+
 def header_samples() -> Column:
     """The samples that a ``header`` declares, each with the name and position of its intensity column."""
 
@@ -123,21 +131,27 @@ class ParsedFiles:
     """
 
     def __init__(self, lines: DataFrame, kind: FileFormat, columns: Mapping[str, Sequence[str]]):
-        lines = lines.where(one_of("file_name", kind.file_names)).select(*FILE, "line_no", "line_text")
+        lines = lines.where(one_of("file_name", kind.file_names))
         positions = F.transform(
             constant(list(columns.values())),
             lambda names: F.get(F.array_compact(F.transform(names, lambda name: position_of("header", name))), 0),
         )
         self._files = materialize(check_headers(lines, [kind]).withColumn("positions", positions))
-        accepted = self._files.where("status = 'ok'").selectExpr(*FILE, "size(header) AS width", "positions", "samples")
         problem = "CASE WHEN cells IS NULL THEN 'bad_quoting' WHEN size(cells) > width THEN 'too_many_cells' END"
         self._lines = (
-            skew_join(_data_lines(lines, [kind]), accepted, FILE)
+            skew_join(_data_lines(lines, [kind]), self.accepted(), FILE)
             .withColumn("cells", evaluated_once(_cells([kind])))
             .withColumn("values", F.transform("positions", lambda position: cell_at("cells", position)))
             .select("*", *named(problem=problem, **{name: f"values[{at}]" for at, name in enumerate(columns)}))
         )
 
+    def accepted(self) -> DataFrame:
+        """The files with a good header. ``named_positions`` has each ``name`` in it with its first ``position``."""
+        first = "named_struct('name', name, 'position', int(array_position(header, name)) - 1)"
+        named_positions = f"transform(array_distinct(array_compact(header)), name -> {first}) AS named_positions"
+        accepted = self._files.where("status = 'ok'")
+        return accepted.selectExpr(*FILE, "size(header) AS width", "positions", "samples", named_positions)
+
     def reject(self, condition: str, reason: str) -> None:
         """Also send the lines that meet an SQL condition to quarantine."""
         self._lines = self._lines.withColumn("problem", F.coalesce("problem", F.when(F.expr(condition), reason)))
@@ -165,6 +179,11 @@ def _by_folder(lines: DataFrame, root: str) -> DataFrame:
     )
 
 
+def _first_text(lines: DataFrame) -> Column:
+    """Of rows that share a line number, the text of the first, or without a ``row_id`` the least."""
+    return F.min_by("line_text", "row_id" if "row_id" in lines.columns else "line_text").alias("line_text")
+
+
 def _header_line(formats: Sequence[FileFormat]) -> Column:
     return mapped("file_name", {name: kind.header_line for kind in formats for name in kind.file_names})
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from omicweave.graph.catalog import CHEM_PROPS, CLASS
 from omicweave.plans.inputs import compound_crosswalk
-from omicweave.plans.intake import files, ingest
+from omicweave.plans.intake import curation, files, ingest
 from omicweave.sources.scratch import scratch_path
 from omicweave.sources.tables import read_table
 
@@ -34,6 +34,18 @@ def ingest_alignment_files(spark: SparkSession, data_dir: str, output: str | Non
     return ingest.ingest_alignments(_lines(spark, data_dir), crosswalk, output or scratch_path(spark, "intake"))
 
 
+def curate_protein_group_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Judge every delivered protein group at a false discovery rate of 1%, and write the accepted ones whole."""
+    return curation.curate_protein_groups(_lines(spark, data_dir), output or scratch_path(spark, "intake"))
+
+
+def ingest_alignment_heights(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the confident peaks of the delivered alignment files whole, and list their heights by sample."""
+    peaks = curation.ingest_heights(_lines(spark, data_dir), output or scratch_path(spark, "intake"))
+    identity = ["experiment_id AS folder", "ion_mode", "line_no", "inchikey", "metabolite_name"]
+    return peaks.selectExpr(*identity, "inline(heights)")
+
+
 def load_chem_props_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the delivered chemical property files into typed nodes."""
     return ingest.ingest_node_files(_lines(spark, data_dir), CHEM_PROPS, output or scratch_path(spark, "intake"))

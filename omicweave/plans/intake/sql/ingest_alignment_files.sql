@@ -1,7 +1,5 @@
 WITH peaks AS (
-    SELECT folder, IF(file_name = 'positive.tsv', 'Positive', 'Negative') AS ion_mode, line_no, header,
-           [IF(list_contains(markers, cell), NULL, cell) FOR cell IN cells] AS cells
-    FROM good_lines, (SELECT list(token) AS markers FROM missing)
+    SELECT *, IF(file_name = 'positive.tsv', 'Positive', 'Negative') AS ion_mode FROM cleaned_lines
     WHERE file_name IN ('positive.tsv', 'negative.tsv')
 )
 SELECT * FROM (

@@ -1,10 +1,13 @@
 """Queries that combine the experimental tables and the graphs of a data folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from omicweave.graph.store import GraphStore
-from omicweave.plans.inputs import compound_crosswalk, metabolite_graph, reaction_graph
-from omicweave.plans.integration import identifications, multiomics, names
+from omicweave.plans.inputs import compound_crosswalk, library_entries, metabolite_graph, reaction_graph
+from omicweave.plans.integration import features, identifications, measurements, multiomics, names
+from omicweave.session import run_together
 from omicweave.sources.scratch import scratch_path
 from omicweave.sources.tables import read_table, write_table
 
@@ -23,10 +26,29 @@ def load_annotations_into_graph(spark: SparkSession, data_dir: str, output: str
     store = GraphStore(spark, output)
     store.merge(rows.schema.part(*identifications.TABLES_NEEDED), rows.node_rows, rows.edge_rows)
     load = identifications.load_annotations(_alignments(spark, data_dir), compound_crosswalk(spark, data_dir), store)
-    write_table(load.unlinked, output, f"unlinked_annotations/graph_version={load.graph_version}")
+    write_table(load.unlinked, output, f"unlinked_annotations/graph_version={load.graph_version}", if_exists="ignore")
+    return load.edges
+
+
+def link_measurements_to_samples(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Link samples to the proteins and metabolites measured in them, after storing the tables that this needs."""
+    store, loads = GraphStore(spark, output or scratch_path(spark, "measured")), []
+    for rows in (metabolite_graph(spark, data_dir), reaction_graph(spark, data_dir)):
+        needed = rows.schema.part(*measurements.TABLES_NEEDED[rows.schema.name])
+        loads.append(partial(store.merge, needed, rows.node_rows, rows.edge_rows if needed.edges else None))
+    run_together(spark, loads)
+    load = measurements.link_measurements(_groups(spark, data_dir), _alignments(spark, data_dir), store)
+    write_table(load.unlinked, store.path, f"unlinked_samples/graph_version={load.graph_version}", if_exists="ignore")
     return load.edges
 
 
+def export_reference_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the spectral libraries as import files of reference features and their matches, and read those back."""
+    output = output or scratch_path(spark, "features")
+    features.export_features(library_entries(spark, data_dir), metabolite_graph(spark, data_dir), output)
+    return features.read_features(spark, output)
+
+
 def experiment_class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each experiment's identified metabolites by chemical class."""
     return identifications.class_profile(_alignments(spark, data_dir), metabolite_graph(spark, data_dir))

@@ -95,12 +95,23 @@ def ion_mode_agreement(alignments: DataFrame, library: DataFrame) -> DataFrame:
 
 
 def fold_changes(alignments: DataFrame, control: str = "ctrl_", treated: str = "treat_") -> DataFrame:
-    """Treated over control for the strongest peak of each compound that an experiment identified."""
-    controls, treatments, heights = (
-        [measured(name) for name in alignments.columns if name.startswith(HEIGHT_PREFIX + prefix)]
-        for prefix in (control, treated, "")
-    )
-    summary = named(top=max_of(heights), mean_ctrl=mean_of(controls), mean_treat=mean_of(treatments))
+    """Treated over control for the strongest peak of each compound that an experiment identified.
+
+    ``control`` and ``treated`` are how the samples of the ``height_<sample>`` columns start. Peaks from files with
+    different samples have a list of ``heights`` instead; for those, the two name a ``sample_class``.
+    """
+    if "heights" in alignments.columns:
+        usable = "filter(heights, sample -> sample.height > 0 AND sample.height < double('inf'))"
+        summary = named(top=f"array_max({usable}.height)")
+        for name, wanted in (("mean_ctrl", control), ("mean_treat", treated)):
+            own = F.filter(F.expr(usable), lambda sample: sample["sample_class"] == wanted)["height"]
+            summary.append(F.try_divide(F.aggregate(own, F.lit(0.0), lambda a, b: a + b), F.size(own)).alias(name))
+    else:
+        controls, treatments, heights = (
+            [measured(name) for name in alignments.columns if name.startswith(HEIGHT_PREFIX + prefix)]
+            for prefix in (control, treated, "")
+        )
+        summary = named(top=max_of(heights), mean_ctrl=mean_of(controls), mean_treat=mean_of(treatments))
     peaks = alignments.where(is_confident()).select(*COMPOUND, "row_id", "ion_mode", *summary).where("top IS NOT NULL")
     strongest = first_per_key(peaks, COMPOUND, "struct(-top, row_id)").drop("top")
     return strongest.selectExpr("*", "try_divide(mean_treat, mean_ctrl) AS fold_change")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from omicweave.plans.inputs import compound_crosswalk, library_entries, metabolite_graph
-from omicweave.plans.metabolomics import annotations, crosswalk, libraries, peaks, retention
+from omicweave.plans.metabolomics import annotations, consensus, crosswalk, libraries, peaks, retention
 from omicweave.sources.scratch import scratch_path
 from omicweave.sources.tables import read_table
 
@@ -69,6 +69,11 @@ def match_peaks_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return peaks.match_to_features(_alignments(spark, data_dir), features)
 
 
+def consensus_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The peaks of all experiments aligned into shared features, each with its commonest identification."""
+    return consensus.consensus_features(_alignments(spark, data_dir))
+
+
 def ion_mode_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each experiment's compounds compared across ion modes and with the libraries."""
     return peaks.ion_mode_agreement(_alignments(spark, data_dir), read_table(spark, data_dir, "library_compounds"))

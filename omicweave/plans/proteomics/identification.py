@@ -18,6 +18,7 @@ from omicweave.plans.proteomics.groups import DECOY_PREFIX
 
 PEPTIDE = ["experiment_id", "peptide_sequence"]
 PROTEIN = ["experiment_id", "uniprot_id"]
+_LEVEL = ["experiment_id", "score"]
 
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -34,16 +35,20 @@ def decoy_q_values(groups: DataFrame) -> DataFrame:
 
     The rate at a score is the decoys over the other groups that score at least as well, at most 1.
     """
-    level = ["experiment_id", "score"]
-    scored = scored_groups(groups).select("row_id", *level, "is_decoy")
-    counts = scored.groupBy(*level).agg(*named(n_decoys="count_if(is_decoy)", n_targets="count_if(NOT is_decoy)"))
+    scored = scored_groups(groups).select("row_id", *_LEVEL, "is_decoy")
+    return skew_join(scored, q_values_by_score(scored), _LEVEL).select(*scored.columns, "q_value")
+
+
+def q_values_by_score(scored: DataFrame) -> DataFrame:
+    """The ``q_value`` of each ``experiment_id`` and ``score``, from rows that tell whether each ``is_decoy``."""
+    counts = scored.groupBy(*_LEVEL).agg(*named(n_decoys="count_if(is_decoy)", n_targets="count_if(NOT is_decoy)"))
     q_values = (
         SlicedGroups.of(counts, ["experiment_id"], ["score"])
         .with_totals(decoys=Total("sum", "n_decoys", "from_row"), targets=Total("sum", "n_targets", "from_row"))
         .with_totals(q_value=Total("min", "least(try_divide(decoys, targets), 1D)"))
         .rows()
     )
-    return skew_join(scored, q_values, level).select(*scored.columns, "q_value")
+    return q_values.select(*_LEVEL, "q_value")
 
 
 def razor_peptides(groups: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ file_kinds(file_name, mark, header_line) AS (
            ('chem_props.csv', ',', 1), ('metabolite_class.csv', ',', 1)
 ),
 cut_lines AS (
-    SELECT folder, file_name, line_no, line_text, header_line,
+    SELECT row_id, folder, file_name, line_no, line_text, header_line,
            CASE WHEN regexp_full_match(line_text || mark, '(' || cell || ')*') THEN [
                CASE WHEN raw[1] = '"' THEN replace(raw[2:-2], '""', '"') ELSE nullif(raw, '') END
                FOR raw IN regexp_extract_all(line_text || mark, cell, 1)
@@ -22,8 +22,12 @@ cut_lines AS (
         SELECT *, replace('("(?:[^"]|"")*"|[^"@][^@]*|)@', '@', mark) AS cell FROM file_kinds
     ) USING (file_name)
 ),
+top_lines AS (
+    FROM cut_lines WHERE line_no <= header_line
+    QUALIFY row_number() OVER (PARTITION BY folder, file_name, line_no ORDER BY row_id) = 1
+),
 headers AS (
-    SELECT folder, file_name, cells AS header FROM cut_lines WHERE line_no = header_line AND cells IS NOT NULL
+    SELECT folder, file_name, cells AS header FROM top_lines WHERE line_no = header_line AND cells IS NOT NULL
 ),
 header_samples AS (
     SELECT DISTINCT folder, name[10:] AS sample_name, 'LFQ intensity ' || name[10:] AS intensity_column,
@@ -52,6 +56,10 @@ data_lines AS (
 good_lines AS (
     SELECT * FROM data_lines ANTI JOIN absent_columns USING (folder, file_name) WHERE NOT is_broken
 ),
+cleaned_lines AS (
+    SELECT folder, file_name, line_no, header, [IF(list_contains(markers, cell), NULL, cell) FOR cell IN cells] AS cells
+    FROM good_lines, (SELECT list(token) AS markers FROM missing)
+),
 
 -- The texts that read as numbers, in the graph tables and in the delivered files.
 number_form(pattern) AS (VALUES (' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')),

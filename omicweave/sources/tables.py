@@ -1,6 +1,7 @@
 """The Parquet tables of a data folder, and Parquet outputs."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,13 +37,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
-def write_table(frame: DataFrame, folder: str | None, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write the new table ``<folder>/<name>``, and return the written rows. Fails if it exists.
+def write_table(
+    frame: DataFrame,
+    folder: str | None,
+    name: str,
+    partition_by: Sequence[str] = (),
+    if_exists: Literal["error", "ignore"] = "error",
+) -> DataFrame:
+    """Write the new table ``<folder>/<name>``, and return the written rows. An existing one is never changed.
 
     Without a folder the table goes to scratch space. Partition columns must be text and not null.
     """
     path = f"{folder or scratch_path(frame.sparkSession, 'output')}/{name}"
-    frame.write.parquet(path, partitionBy=list(partition_by))
+    frame.write.parquet(path, if_exists, partitionBy=list(partition_by))
     written = frame.sparkSession.read.schema(frame.schema).parquet(path).selectExpr(*frame.columns)
     # A folder name can't tell empty text from null.
     return written.fillna("", list(partition_by)) if partition_by else written

@@ -4,9 +4,11 @@ import pytest
 
 from omicweave.cli import main
 from omicweave.graph.catalog import CLASS
+from omicweave.plans.intake import curation
 from omicweave.plans.intake.files import read_tree
 from omicweave.plans.intake.ingest import ingest_node_files
 from omicweave.plans.metabolomics.annotations import HEADERS
+from omicweave.plans.metabolomics.peaks import fold_changes
 from tests.builders import write_lines
 from tests.comparison import assert_rows
 
@@ -69,3 +71,27 @@ def test_node_files_merge_across_folders(spark, inbox, tmp_path):
     nodes = ingest_node_files(read_tree(spark, inbox), CLASS, str(tmp_path))
     assert_rows(nodes, [("1", None, None, "first", None), ("2", None, None, None, "")])
     assert_rows(quarantine(spark, tmp_path), [("007", 3, "null_key", None)])
+
+
+def test_a_rate_of_exactly_one_in_a_hundred_is_accepted_with_all_columns(spark, tmp_path):
+    lines = ["500\tREV__1\tA\t", *(f"{n}\tP{n}\tA\tNA" for n in range(2, 101)), "1\tCON__1\tA", "0\tREV__2\tA"]
+    lines += ["0\tlate\tA\t 1", "high\tP\tA"]
+    write_lines(tmp_path / "in/E/proteinGroups.txt", "Score\tProtein IDs\tPeptide sequences\tNote", *lines)
+    judged = curation.curate_protein_group_tree(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    counts = [("accepted", 99), ("decoy", 2), ("contaminant", 1), ("uncertain", 1), ("unranked", 1)]
+    assert_rows(judged.groupBy("status").count(), counts)
+    assert judged.where("protein_ids = 'late'").first().other_cells == ["Note= 1", "Peptide sequences=A"]
+    written = spark.read.parquet(f"{tmp_path}/out/accepted").where("score = 2").first()
+    assert written.columns == {"Score": "2", "Protein IDs": "P2", "Peptide sequences": "A", "Note": None}
+
+
+def test_ingested_heights_give_fold_changes_by_sample_class(spark, tmp_path):
+    preamble = ["Class\twt\twt\tko\twt", '"broken', "Injection order\t1\t2\t3\tAverage", "Batch ID\t1\tNA"]
+    header = "\t".join(["first", "a", "b", "c", "mean", *HEADERS.values()])
+    peaks = [f"9\t2\t0\t6\t1\t0\t1.5\t90\t{name}\t\t\t\tK" for name in ("alanine", "w/o MS2:alanine")]
+    write_lines(tmp_path / "in/E/negative.tsv", *preamble, header, *peaks)
+    ingested = curation.ingest_height_tree(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    expected = [("first", None, None, None, None, 9.0), ("a", "wt", None, "1", "1", 2.0)]
+    expected += [("b", "wt", None, "2", None, 0.0), ("c", "ko", None, "3", None, 6.0)]
+    assert_rows(ingested.selectExpr("inline(heights)"), expected)
+    assert_rows(fold_changes(ingested, "wt", "ko").drop("row_id"), [("E", "K", "Negative", 2.0, 6.0, 3.0)])

@@ -1,14 +1,16 @@
 import sqlite3
 from contextlib import closing
 
+import numpy as np
 import pytest
 
 from omicweave.cli import main
 from omicweave.graph.store import GraphStore
 from omicweave.plans.inputs import compound_crosswalk
 from omicweave.plans.integration.identifications import load_annotations
-from omicweave.plans.integration.queries import load_annotations_into_graph
-from omicweave.plans.metabolomics import annotations, crosswalk, libraries
+from omicweave.plans.integration.measurements import link_measurements
+from omicweave.plans.integration.queries import link_measurements_to_samples, load_annotations_into_graph
+from omicweave.plans.metabolomics import annotations, consensus, crosswalk, libraries
 from omicweave.plans.metabolomics.peaks import fold_changes
 from omicweave.sources.csv_files import read_csv_text
 from omicweave.sources.tables import read_table
@@ -101,3 +103,26 @@ def test_annotations_load_once_and_every_other_key_is_accounted_for(spark, awkwa
     assert first
     assert_rows(again.edges, first)
     assert {row.problem for row in again.unlinked.collect()} == {"no_compound_id", "no_metabolite", "no_experiment"}
+
+
+def test_crowded_peaks_form_the_features_that_all_pairs_would(spark):
+    dice = np.random.default_rng(0)
+    points = np.repeat(dice.uniform(0, 16, (90, 2)), 12, axis=0) + dice.normal(0, 0.15, (1_080, 2)).round(1)
+    mz, rt = 500 + points[:, 0] * 0.005, points[:, 1] * 0.2
+    linked = (abs(mz - mz[:, None]) <= 0.00001 * np.minimum(mz, mz[:, None])) & (abs(rt - rt[:, None]) <= 0.2)
+    least = np.arange(len(mz))
+    while (least != (spread := np.where(linked, least, len(mz)).min(axis=1))).any():
+        least = spread
+    peaks = frame(spark, "row_id BIGINT, average_mz DOUBLE, average_rt_min DOUBLE", zip(range(len(mz)), mz, rt))
+    tags = [f"'x' AS {name}" for name in ("experiment_id", "ion_mode", "metabolite_name", "inchikey")]
+    found = consensus.consensus_features(peaks.selectExpr("*", *tags))
+    assert_rows(found.select("row_id", "consensus_id"), enumerate(least.tolist()))
+
+
+def test_linking_measurements_twice_changes_nothing(spark, sample_dir, tmp_path):
+    first = link_measurements_to_samples(spark, sample_dir, str(tmp_path)).collect()
+    tables = (read_table(spark, sample_dir, name) for name in ("protein_groups", "alignments"))
+    again = link_measurements(*tables, GraphStore(spark, str(tmp_path)))
+    assert first and again.graph_version == 1
+    assert_rows(again.edges, first)
+    assert {row.sample_id for row in again.unlinked.collect()}.isdisjoint(row.sample_id for row in first)

@@ -10,7 +10,7 @@ from omicweave.graph.model import ImportView
 from omicweave.plans.graphs import audit
 from omicweave.plans.integration import multiomics, names
 from omicweave.plans.knowledge import metabolites, pathways, studies
-from omicweave.plans.metabolomics import peaks
+from omicweave.plans.metabolomics import consensus, peaks
 from tests.builders import frame
 from tests.comparison import assert_rows
 
@@ -261,3 +261,12 @@ def test_fold_changes_come_from_the_first_of_the_strongest_peaks(numbered):
     alignments = numbered(PEAKS, *(("E", "name", key, mode, None, *own) for key, mode, own in heights))
     expected = [("E", "K", 1, "Negative", 2.0, 6.0, 3.0), ("E", "L", 3, "Positive", None, 3.0, None)]
     assert_rows(peaks.fold_changes(alignments), expected)
+
+
+def test_consensus_features_follow_chains_within_one_mode(numbered):
+    layout = "row_id BIGINT, experiment_id STRING, ion_mode STRING, average_mz DOUBLE, average_rt_min DOUBLE"
+    chain = [("E", "Positive", 100_000 + n, n / 8, "name", key) for n, key in enumerate(["L", "K", "null"])]
+    apart = [("F", "Negative", 100_000, 0.0), ("F", "Positive", 100_003.1, 0.25), ("F", "Positive", 99_999.5, -0.21)]
+    rows = [*chain, ("F", "Positive", 100_000, 0.2, "w/o MS2:name", "L"), *apart, ("F", "Positive", 100_000, None)]
+    found = consensus.consensus_features(numbered(f"{layout}, metabolite_name STRING, inchikey STRING", *rows))
+    assert_rows(found, [*((n, 0, 4, 2, "K") for n in range(4)), *((n, n, 1, 1, None) for n in (4, 5, 6))])
