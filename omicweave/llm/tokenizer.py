@@ -85,6 +85,7 @@ class Encoder:
         pairs = data.values[:-1].astype(np.uint16) << 8 | data.values[1:]
         is_cut = np.zeros(len(data.values) + 1, bool)
         is_cut[: len(pairs)] = self._cuts_before[pairs]
+        is_cut[data.offsets - 1] = False
         is_cut[1 : len(pairs) + 1] |= self._cuts_between[pairs]
         is_cut[data.offsets] = True
         cuts = np.flatnonzero(is_cut)

@@ -1,8 +1,10 @@
+import json
 import os
 import random
 
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from omicweave.llm.documents import keyed_texts
 from omicweave.llm.token_counts import count_tokens, splice_counts
@@ -17,6 +19,15 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text():
         assert encoder.encode(pa.array(texts, pa.string())).to_arrow().to_pylist() == list(map(token_ids, texts))
 
 
+def test_runs_of_spaces_stay_whole_for_a_vocabulary_that_merges_them():
+    spec = json.loads(tokenizer().to_str())
+    spec["model"]["vocab"]["ĠĠ"] = 50_257
+    spec["model"]["merges"].append(["Ġ", "Ġ"])
+    texts, merging = ["a  ", "b   c", "d  <|endoftext|>", "  "], Tokenizer.from_str(json.dumps(spec))
+    encoded = Encoder(merging.to_str()).encode(pa.array(texts))
+    assert encoded.to_arrow().to_pylist() == [merging.encode(text).ids for text in texts]
+
+
 @pytest.mark.parametrize("chunk_chars, overlap_chars", [(50, 40), (97, 1), (300, 64)])
 def test_spliced_counts_equal_those_of_the_whole_text(spark, chunk_chars, overlap_chars):
     rng = random.Random(chunk_chars)
