@@ -3,7 +3,7 @@
 import json
 import os
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +19,9 @@ from omicweave.llm.words import byte_class
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 _MAX_KNOWN_BYTES = 16 << 20
-_WORDS_AT_ONCE = 2_000
+_WORDS_PER_TEXT = 100
+# How byte-level vocabularies write a space.
+_SPACE_SYMBOL = "Ġ"
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -59,7 +61,7 @@ class Encoder:
     """Gives the tokenizer's own ids, but asks it only once for each different word of a task."""
 
     def __init__(self, spec: str) -> None:
-        self._tokenizer = open_tokenizer(spec)
+        self._tokenizer, self._starts_with_space = open_tokenizer(spec), _space_tokens(spec)
         self._cuts_between, self._cuts_before = _safe_cuts(added_strings(self._tokenizer))
         self._forget()
 
@@ -82,11 +84,11 @@ class Encoder:
         if self._known.nbytes > _MAX_KNOWN_BYTES:
             self._forget()
         data = from_binary(texts)
-        pairs = data.values[:-1].astype(np.uint16) << 8 | data.values[1:]
+        pairs = _byte_pairs(data.values)
         is_cut = np.zeros(len(data.values) + 1, bool)
-        is_cut[: len(pairs)] = self._cuts_before[pairs]
+        is_cut[: len(pairs)] = self._cuts_before.take(pairs)
         is_cut[data.offsets - 1] = False
-        is_cut[1 : len(pairs) + 1] |= self._cuts_between[pairs]
+        is_cut[1 : len(pairs) + 1] |= self._cuts_between.take(pairs)
         is_cut[data.offsets] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -100,15 +102,38 @@ class Encoder:
         return Ragged(places[words.indices.to_numpy()], np.searchsorted(cuts, data.offsets))
 
     def _learn(self, words: pa.Array) -> None:
+        """Most words begin with their only space. Those are encoded many to a text, and parted again at the spaces."""
+        data = from_binary(words)
+        openings = np.append(_byte_pairs(data.values), 0)[data.offsets[:-1]]
+        n_spaces = data.reduce(np.add, (data.values == ord(" ")).astype(np.int64))
+        is_plain = self._cuts_before[openings] & (n_spaces == 1)
+        plain = data.take(np.flatnonzero(is_plain))
+        ids = self._ask(Ragged(plain.values, np.append(plain.offsets[:-1:_WORDS_PER_TEXT], plain.offsets[-1]))).values
+        parted = Ragged(ids, np.append(np.flatnonzero(self._starts_with_space[ids]), len(ids)))
+        learnt = self._ask(data.take(np.flatnonzero(~is_plain))).followed_by(parted)
+        places = np.where(is_plain, np.sum(~is_plain) + np.cumsum(is_plain), np.cumsum(~is_plain)) - 1
+        self._known, self._ids = pa.concat_arrays([self._known, words]), self._ids.followed_by(learnt.take(places))
+
+    def _ask(self, texts: Ragged) -> Ragged:
         ids, sizes = [], []
-        for done in range(0, len(words), _WORDS_AT_ONCE):
-            some = words[done : done + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False)
-            texts = [word.decode(errors="replace") for word in some]
-            encoded = [one.ids for one in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            ids.extend(chain.from_iterable(encoded))
-            sizes.extend(map(len, encoded))
-        self._known = pa.concat_arrays([self._known, words])
-        self._ids = self._ids.followed_by(Ragged.of_sizes(np.array(ids, np.uint32), np.array(sizes, np.int64)))
+        for text in to_binary(texts).to_numpy(zero_copy_only=False):
+            (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+            ids += encoding.ids
+            sizes.append(len(encoding))
+        return Ragged.of_sizes(np.array(ids, np.uint32), np.array(sizes, np.int64))
+
+
+@lru_cache(maxsize=1)
+def _space_tokens(spec: str) -> np.ndarray:
+    """For each id, whether its token begins with a space."""
+    vocabulary = open_tokenizer(spec).get_vocab()
+    starts = np.zeros(max(vocabulary.values()) + 1, bool)
+    starts[[token_id for token, token_id in vocabulary.items() if token.startswith(_SPACE_SYMBOL)]] = True
+    return starts
+
+
+def _byte_pairs(data: np.ndarray) -> np.ndarray:
+    return data[:-1].astype(np.uint16) << 8 | data[1:]
 
 
 def _safe_cuts(added: list[str]) -> tuple[np.ndarray, np.ndarray]:
