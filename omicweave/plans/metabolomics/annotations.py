@@ -114,9 +114,13 @@ def combine_annotation_files(
     spark: SparkSession, positive_path: str, negative_path: str, crosswalk_path: str, experiment_id: str
 ) -> CombinedAnnotations:
     """``combine_annotations`` for one experiment's two alignment exports and a published crosswalk."""
-    positive = read_alignments(spark, positive_path, experiment_id, POSITIVE)
-    negative = read_alignments(spark, negative_path, experiment_id, NEGATIVE)
-    return combine_annotations(positive, negative, read_crosswalk(spark, crosswalk_path))
+
+    def read(path: str) -> DataFrame:
+        text = DelimitedFile(spark, path, header_line=HEADER_LINE).select(list(HEADERS.values()))
+        typed = {name: as_number(name) for name in NUMBER_COLUMNS}
+        return text.toDF("file_path", "line_no", *HEADERS).withColumns({**typed, "experiment_id": F.lit(experiment_id)})
+
+    return combine_annotations(read(positive_path), read(negative_path), read_crosswalk(spark, crosswalk_path))
 
 
 def filter_report(alignments: DataFrame, crosswalk: DataFrame) -> DataFrame:

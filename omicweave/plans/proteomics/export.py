@@ -36,7 +36,8 @@ def export_experiment(spark: SparkSession, path: str, experiment_id: str, output
     """Write the four outputs of one tab-separated protein group file."""
     # A group without lists adds no rows, but gives the experiment its outputs even if the file is empty.
     blank = from_records(spark, [{"experiment_id": experiment_id}], "experiment_id STRING")
-    export_experiments(union_all([read_protein_groups(spark, path, experiment_id), blank]), output_folder)
+    groups = read_protein_groups(spark, path, experiment_id, all_columns=False)
+    export_experiments(union_all([groups, blank]), output_folder)
 
 
 def export_experiments(groups: DataFrame, output_folder: str) -> DataFrame:

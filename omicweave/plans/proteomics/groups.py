@@ -84,10 +84,10 @@ def measured_intensities(groups: DataFrame, *kept: str) -> DataFrame:
     return unpivot_samples(groups, *kept).where(is_measured("lfq_intensity"))
 
 
-def read_protein_groups(spark: SparkSession, path: str, experiment_id: str) -> DataFrame:
-    """Read one experiment's tab-separated protein group file into a frame of groups, with all its columns.
+def read_protein_groups(spark: SparkSession, path: str, experiment_id: str, all_columns: bool = True) -> DataFrame:
+    """Read one experiment's tab-separated protein group file into a frame of groups.
 
-    ``score`` is there if the file has one. Columns that this library doesn't use stay text, under their headers.
+    ``score`` is there if the file has one. With ``all_columns``, the rest stay text under their headers.
     """
     source = DelimitedFile(spark, path)
     lists = dict(zip(LIST_COLUMNS, (PROTEINS_HEADER, PEPTIDES_HEADER)))
@@ -98,4 +98,5 @@ def read_protein_groups(spark: SparkSession, path: str, experiment_id: str) -> D
         amounts["score"] = SCORE_HEADER
     typed = {name: F.col(quoted(name)).try_cast("int") for name in counts}
     typed |= {name: as_number(quoted(name)) for name in amounts}
-    return source.table(lists | counts | amounts).withColumns({**typed, "experiment_id": F.lit(experiment_id)})
+    typed["experiment_id"] = F.lit(experiment_id)
+    return source.table(lists | counts | amounts, all_columns).withColumns(typed)

@@ -68,15 +68,15 @@ class DelimitedFile:
         self.header: list[str] = [name or "" for name in header]
         self.preamble = {line_no: found[line_no][1] or [] for line_no in range(1, header_line)}
 
-    def table(self, required: Mapping[str, str]) -> DataFrame:
-        """All named columns as text, and a ``row_id`` that numbers the rows from 0 in the order of the files.
+    def table(self, required: Mapping[str, str], all_columns: bool = True) -> DataFrame:
+        """The columns as text, and a ``row_id`` that numbers the rows from 0 in the order of the files.
 
-        ``required`` maps column names to their headers. The other columns follow under their headers; of those that
-        differ only in case, which Spark can't tell apart, the first counts.
+        ``required`` maps column names to their headers. With ``all_columns`` the others follow under their headers;
+        of those that differ only in case, which Spark can't tell apart, the first counts.
         """
         headers = dict(required)
         taken = {name.lower() for name in (*required, *required.values(), "row_id", "")}
-        for header in self.header:
+        for header in self.header if all_columns else ():
             if header.lower() not in taken:
                 taken.add(header.lower())
                 headers[header] = header
