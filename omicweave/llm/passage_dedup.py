@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from omicweave.functions.expressions import named
 from omicweave.llm import jaccard
-from omicweave.llm.arrays import Ragged, covered, odd_multipliers, ranges, signed
+from omicweave.llm.arrays import Ragged, covered, odd_multipliers, portions, ranges, signed
 from omicweave.llm.documents import KEY, KEY_LAYOUT, NO_ID, keyed_rows, keyed_texts, once_each, restricted_to, unpack
 from omicweave.llm.heavy_hitters import frequent_keys
 from omicweave.llm.set_join import SetJoin
@@ -33,10 +33,12 @@ from omicweave.operators.kernels import Batches, Results, columns, map_batches,
 from omicweave.sources.scratch import materialize
 
 _BLOCK_STARTS = 256
+_MAX_DEPTH = 10
 _LOW_HALF = (1 << 32) - 1
-_WORDS_AT_ONCE = 500_000
+_WORDS_AT_ONCE = 200_000
 _SOURCE = ["source_id", "source_version"]
 _RUN_LAYOUT = f"{KEY_LAYOUT}, start INT, end INT"
+_WINDOW_LAYOUT = f"{KEY_LAYOUT}, centre INT, reach BIGINT"
 _HOLDER_LAYOUT = "source_id BIGINT, source_version BIGINT, shift INT"
 
 
@@ -66,26 +68,33 @@ class Passages:
     def windows(self, batches: Batches) -> Results:
         """Each compact window: its min-hash as ``key``, that token's place as ``centre``, and its starts.
 
-        ``reach`` packs how far the first and the last start lie before the centre, to keep the shuffle small.
+        To keep the shuffle small, ``reach`` packs how far the first and the last start lie before the centre, and how
+        many windows just like this one follow it, as they do in repetitive text.
         """
         for batch in text_slices(batches):
             tokens = shingles(batch["text"], self.shingle_words)
             for factor in odd_multipliers(self.n_hashes):
                 hashes = tokens.values * factor
                 centres, starts, ends = compact_windows(Ragged(hashes, tokens.offsets), self.n_tokens)
-                rows = np.searchsorted(tokens.offsets, centres, "right") - 1
-                yield columns(batch.select(KEY).take(rows)) | {
-                    "key": signed(hashes[centres]),
-                    "centre": centres - tokens.offsets[rows],
-                    "reach": (centres - starts) * self.n_tokens + centres - ends + 1,
+                rows = np.repeat(np.arange(len(batch)), np.diff(np.searchsorted(centres, tokens.offsets)))
+                reach = (centres - starts) * self.n_tokens + centres - ends + 1
+                n_alike = np.bincount(run_numbers(rows, hashes[centres], reach))
+                firsts = np.cumsum(n_alike) - n_alike
+                yield columns(batch.select(KEY).take(rows[firsts])) | {
+                    "key": signed(hashes[centres[firsts]]),
+                    "centre": (centres - tokens.offsets[rows])[firsts],
+                    "reach": (n_alike - 1 << 32) + reach[firsts],
                 }
 
     def join_intervals(self, batches: Batches) -> Results:
         """The runs of suspect starts of each document; then, by holder and ``shift``, those that line up with one."""
         for batch in batches:
-            group, centre, reach, source_reach = numbers(batch, "group", "centre", "reach", "source_reach")
-            centre = (group << 32) + centre
-            (far, near), (source_far, source_near) = divmod(reach, self.n_tokens), divmod(source_reach, self.n_tokens)
+            n_alike = (batch["reach"].to_numpy() >> 32) + 1
+            batch = batch.take(np.repeat(np.arange(len(batch)), n_alike))
+            group, centre, shift, *reaches = numbers(batch, "group", "centre", "shift", "reach", "source_reach")
+            (far, near), (source_far, source_near) = (divmod(reach & _LOW_HALF, self.n_tokens) for reach in reaches)
+            ahead = ranges(0, n_alike) * (far - near + 1)
+            centre, shift = (group << 32) + centre + ahead, shift - ahead
             suspect_starts, suspect_ends = covered(centre - far, centre - near + 1, self.min_shared)
             suspects = _runs(batch.take(np.searchsorted(group, suspect_starts >> 32)), suspect_starts, suspect_ends)
             yield suspects | dict.fromkeys([*_SOURCE, "shift"], pa.nulls(len(suspect_starts)))
@@ -94,34 +103,39 @@ class Passages:
             first = np.searchsorted(suspect_ends, starts, "right")
             n_met = np.where(starts < ends, np.searchsorted(suspect_starts, ends, "left") - first, 0)
             rows, met = np.repeat(np.arange(len(batch)), n_met), ranges(first, n_met)
-            alignment = [key[rows] for key in numbers(batch, *_SOURCE, "shift", "group")]
+            alignment = [key[rows] for key in (*numbers(batch, *_SOURCE), shift, group)]
             order = np.lexsort(alignment)
             rows, met, aligned = rows[order], met[order], run_numbers(*(key[order] for key in alignment))
             run_starts, run_ends = covered(
                 (aligned << 32) + (np.maximum(starts[rows], suspect_starts[met]) & _LOW_HALF),
                 (aligned << 32) + (np.minimum(ends[rows], suspect_ends[met]) & _LOW_HALF),
             )
-            yield _runs(batch.take(rows[np.searchsorted(aligned, run_starts >> 32)]), run_starts, run_ends)
+            examples = rows[np.searchsorted(aligned, run_starts >> 32)]
+            yield _runs(batch.take(examples), run_starts, run_ends) | {"shift": shift[examples]}
 
     def verify(self, batches: Batches) -> Results:
-        """The parts of each run at which the passage is similar to the holder's, given a block of either text."""
+        """The starts at which a passage is similar to the holder's, given two blocks of text and their ``runs``."""
         for batch in text_slices(batches):
-            starts, ends, shifts = numbers(batch, "start", "end", "shift")
-            rows, sizes = np.arange(len(batch)), ends - starts + self.n_tokens - 1
-            own = shingles(batch["text"], self.shingle_words).cut(rows, starts % _BLOCK_STARTS, sizes)
-            held = shingles(batch["other_text"], self.shingle_words).cut(rows, (starts + shifts) % _BLOCK_STARTS, sizes)
-            differs = own.reduce(np.logical_or, own.values != held.values)
-            yield columns(batch.drop_columns(["text", "other_text"]).filter(~differs))
-
-            rows = rows[differs]
-            own, held = own.take(rows), held.take(rows)
-            total = sliding_distinct(own.values, self.n_tokens) + sliding_distinct(held.values, self.n_tokens)
-            union = sliding_distinct(np.stack([own.values, held.values], axis=1).ravel(), 2 * self.n_tokens)[::2]
-            places = ranges(own.offsets[:-1], (ends - starts)[rows])
-            similar = ranges((rows << 32) + starts[rows], (ends - starts)[rows])
-            similar = similar[jaccard.reaches(total[places], union[places], self.percent)]
-            run_starts, run_ends = similar[np.diff(similar, prepend=-2) != 1], similar[np.diff(similar, append=0) != 1]
-            yield _runs(batch.select([*KEY, "source_id"]).take(run_starts >> 32), run_starts, run_ends + 1)
+            own, held = (shingles(batch[name], self.shingle_words) for name in ("text", "other_text"))
+            runs = batch["runs"].flatten().flatten().to_numpy().reshape(-1, 3)
+            owners, documents = batch["runs"].value_parent_indices().to_numpy(), batch.select([*KEY, "source_id"])
+            for part in portions(runs[:, 1] - runs[:, 0] + self.n_tokens, _WORDS_AT_ONCE):
+                rows, (starts, ends, shifts) = owners[part], runs[part].T
+                sizes, places = ends - starts + self.n_tokens - 1, np.stack([starts, starts + shifts]) % _BLOCK_STARTS
+                is_similar = self._compare(own.cut(rows, places[0], sizes), held.cut(rows, places[1], sizes))
+                similar = np.sort(ranges((rows << 32) + starts, ends - starts)[is_similar])
+                firsts, lasts = similar[np.diff(similar, prepend=-2) > 1], similar[np.diff(similar, append=2**62) > 1]
+                yield _runs(documents.take(firsts >> 32), firsts, lasts + 1)
+
+    def _compare(self, own: Ragged, held: Ragged) -> np.ndarray:
+        """For each start in pairs of equally long rows of tokens, whether the two passages are similar."""
+        differs, n_starts = own.reduce(np.logical_or, own.values != held.values), own.sizes - self.n_tokens + 1
+        own, held = own.take(np.flatnonzero(differs)), held.take(np.flatnonzero(differs))
+        total = sliding_distinct(own.values, self.n_tokens) + sliding_distinct(held.values, self.n_tokens)
+        union = sliding_distinct(np.stack([own.values, held.values], axis=1).ravel(), 2 * self.n_tokens)[::2]
+        places, is_similar = ranges(own.offsets[:-1], n_starts[differs]), np.repeat(~differs, n_starts)
+        is_similar[~is_similar] = jaccard.reaches(total[places], union[places], self.percent)
+        return is_similar
 
     def intact_suspects(self, batches: Batches) -> Results:
         """For each document, the suspect starts whose passage has no word in common with a repeated one."""
@@ -141,7 +155,7 @@ def compact_windows(hashes: Ragged, length: int) -> tuple[np.ndarray, np.ndarray
 
     Returns each node's token, and the half-open interval of the starts of ``length`` tokens in which it is the
     least by its upper 32 bits; ties go to the left. All trees are built together, from the root down, a level at
-    a time. Rows are first cut into overlapping blocks, which bounds the depth on repetitive text.
+    a time, in overlapping blocks. Repetitive text makes a tree a chain, so a deep subtree is cut into single starts.
     """
     ranked = np.append(hashes.values & ~np.uint64(_LOW_HALF), np.uint64(0))
     ranked |= np.arange(len(ranked), dtype=np.uint64)
@@ -150,6 +164,9 @@ def compact_windows(hashes: Ragged, length: int) -> tuple[np.ndarray, np.ndarray
     ends = np.minimum(starts + _BLOCK_STARTS, np.repeat(hashes.offsets[1:] - length + 1, n_blocks))
     levels = [np.empty((3, 0), np.int64)]
     while len(starts):
+        if len(levels) > _MAX_DEPTH:
+            starts = ranges(starts, ends - starts)
+            ends = starts + 1
         subtrees = np.stack([starts, ends + length - 1], axis=1).ravel()
         roots = np.minimum.reduceat(ranked[: subtrees[-1] + 1], subtrees)[::2].view(np.int64) & _LOW_HALF
         root_starts, root_ends = np.maximum(starts, roots - length + 1), np.minimum(ends, roots + 1)
@@ -217,45 +234,46 @@ def _repeated_runs(texts: DataFrame, method: Passages) -> DataFrame:
 
 
 def _shared_windows(texts: DataFrame, method: Passages) -> DataFrame:
-    """The windows, but for holders, whose min-hash occurs in several documents, with the holder and its ``shift``.
+    """The windows, but for lone holders, whose min-hash occurs in several documents, with the holder's ``shift``.
 
     The windows of a frequent min-hash are scattered, and get their holder from an aggregate instead.
     """
-    frequent = frequent_keys(texts, kernel=method.windows).withColumn("is_frequent", F.lit(True))
-    windows = map_batches(texts, method.windows, f"key BIGINT, {KEY_LAYOUT}, centre INT, reach INT")
+    frequent = frequent_keys(texts, kernel=method.windows).selectExpr("key", "key AS frequent_key")
+    windows = map_batches(texts, method.windows, f"key BIGINT, {_WINDOW_LAYOUT}")
+    window = windows.columns[1:]
     spread = windows.join(F.broadcast(frequent), "key", "left").selectExpr(
-        *windows.columns, "IF(is_frequent, hash(id, version, centre) | 1, 0) AS salt"
+        "IF(frequent_key IS NULL, key, xxhash64(key, id, version, centre)) AS slot", "frequent_key", *window
     )
-    layout = f"{windows.schema.toDDL()}, {_HOLDER_LAYOUT}, source_reach INT"
-    shared = materialize(map_groups(spread, ["key", "salt"], _follow_holders, layout))
+    layout = f"frequent_key BIGINT, {_WINDOW_LAYOUT}, {_HOLDER_LAYOUT}, source_reach BIGINT"
+    shared = materialize(map_groups(spread, ["slot"], _follow_holders, layout))
 
-    unheld = shared.where("shift IS NULL").select(*windows.columns)
-    window = "struct(id, version, centre, reach)"
-    ends = unheld.groupBy("key").agg(*named(holder=f"min({window})", last="max(struct(id, version))"))
+    unheld = shared.where("frequent_key IS NOT NULL").withColumn("own", F.struct(*window))
+    ends = unheld.groupBy("frequent_key").agg(*named(holder="min(own)", last="max(struct(id, version))"))
     # There are no more keys here than the summaries have counters.
     holders = F.broadcast(ends.where("struct(holder.id, holder.version) != last"))
-    held = unheld.join(holders, "key").where(f"{window} != holder")
-    held = held.selectExpr(*windows.columns, "holder.id", "holder.version", "holder.centre - centre", "holder.reach")
-    return shared.where("shift IS NOT NULL").union(held).drop("key")
+    held = unheld.join(holders, "frequent_key").where(f"own != holder OR reach > {_LOW_HALF}")
+    held = held.selectExpr(*window, "holder.id", "holder.version", "holder.centre - centre", "holder.reach")
+    return shared.where("frequent_key IS NULL").drop("frequent_key").union(held)
 
 
 def _follow_holders(batches: Batches) -> Results:
     for batch in batches:
-        group, salt = numbers(batch, "group", "salt")
-        frequent = batch.filter(salt != 0)
+        group, is_frequent = batch["group"].to_numpy(), batch["frequent_key"].is_valid().to_numpy(zero_copy_only=False)
+        frequent = batch.filter(is_frequent)
         yield columns(frequent) | dict.fromkeys([*_SOURCE, "shift", "source_reach"], pa.nulls(len(frequent)))
 
-        others = batch.filter((salt == 0) & (np.bincount(group)[group] > 1))
+        others = batch.filter(~is_frequent & (np.bincount(group)[group] > 1))
         others = others.take(np.lexsort(numbers(others, "centre", "version", "id", "group")))
-        group, ids, versions, centres = numbers(others, "group", *KEY, "centre")
+        group, ids, versions, centres, reach = numbers(others, "group", *KEY, "centre", "reach")
         first, last = np.searchsorted(group, group, "left"), np.searchsorted(group, group, "right") - 1
-        follows = (first != np.arange(len(others))) & ((ids[first] != ids[last]) | (versions[first] != versions[last]))
+        is_shared = (ids[first] != ids[last]) | (versions[first] != versions[last])
+        follows = is_shared & ((first != np.arange(len(others))) | (reach > _LOW_HALF))
         holders = first[follows]
         yield columns(others.filter(follows)) | {
             "source_id": ids[holders],
             "source_version": versions[holders],
             "shift": centres[holders] - centres[follows],
-            "source_reach": others["reach"].take(holders),
+            "source_reach": reach[holders],
         }
 
 
@@ -271,10 +289,10 @@ def _verified(runs: DataFrame, texts: DataFrame, method: Passages) -> DataFrame:
             }
         )
     own, source = [*KEY, "place"], [*_SOURCE, "source_place"]
-    wanted = runs.select(own).union(runs.select(source))
-    wanted = materialize(wanted.groupBy(*KEY).agg(*named(places="collect_set(place)")))
+    pairs = materialize(runs.groupBy(*own, *source).agg(*named(runs="collect_list(array(start, end, shift))")))
+    wanted = pairs.select(own).union(pairs.select(source)).groupBy(*KEY).agg(*named(places="collect_set(place)"))
     blocks = materialize(_excerpts(_with_texts(wanted, texts), _BLOCK_STARTS + method.n_words - 1))
-    full = skew_join(skew_join(runs, blocks, own), blocks.toDF(*source, "other_text"), source)
+    full = skew_join(skew_join(pairs, blocks, own), blocks.toDF(*source, "other_text"), source)
     return map_batches(full, method.verify, f"{_RUN_LAYOUT}, source_id BIGINT")
 
 
