@@ -1 +1 @@
-SELECT * EXCLUDE (folded_name) FROM confident
+SELECT * EXCLUDE (folded_name) REPLACE (exported_at::TIMESTAMP AS exported_at) FROM confident

@@ -55,10 +55,10 @@ def test_a_large_file_is_split_unless_a_cell_has_a_line_break(spark, tmp_path, c
     assert_rows(read_csv_text(spark, path), whole)
 
 
-@pytest.mark.parametrize("texts", [[], [None], [None, "", " ", "a", None, '"', "a,b"], [None, "a\n\nb", None, "\r"]])
+@pytest.mark.parametrize("texts", [[], [None], ["a"], [None, "", " ", None, '"', "a,b"], [None, "a\n\nb", None, "\r"]])
 def test_nulls_survive_in_a_file_of_one_column(spark, tmp_path, texts):
     rows = [(text,) for text in texts]
-    write_csv(frame(spark, "key STRING", rows), f"{tmp_path}/out")
+    write_csv(frame(spark, "key STRING", rows).coalesce(len(rows) or 1), f"{tmp_path}/out")
     assert_rows(read_csv_text(spark, f"{tmp_path}/out").select("key"), rows)
 
 
