@@ -1,17 +1,23 @@
 """Looking nodes up, and walking from them."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from omicweave.functions.expressions import mapped, named
+from omicweave.graph.merge import rows_of
 from omicweave.graph.model import PropertyGraph
 from omicweave.operators.joins import hub_join, skew_join
 from omicweave.operators.reshape import require_columns
 from omicweave.sources.scratch import materialize
 
+# One task makes this many walks in seconds, so fewer through one node aren't worth spreading.
+_HUB_WALKS = 5_000_000
+
 
 class Hop(NamedTuple):
     """One step of a walk: the edge table to follow, and the column name for the key it reaches."""
@@ -89,7 +95,22 @@ def traverse(
     walks = steps[0] if steps else graph.nodes(start, start_as)
     if start_keys is not None:
         walks = skew_join(walks, start_keys.toDF(start_as).distinct(), start_as, "left_semi")
-    for n_joined, (step, shared) in enumerate(zip(steps[1:], names[1:])):
-        # The join reads its sides twice, which would double the plan at every hop.
-        walks = hub_join(materialize(walks) if n_joined else walks, step, shared)
+    for n_joined, (step, shared, may_be_hub) in enumerate(zip(steps[1:], names[1:], _possible_hubs(graph, hops))):
+        if may_be_hub:
+            # This join reads its sides twice, which would double the plan at every hop.
+            walks = hub_join(materialize(walks) if n_joined else walks, step, shared)
+        else:
+            walks = skew_join(walks, step, shared)
     return walks.select(*names)
+
+
+def _possible_hubs(graph: PropertyGraph, hops: Sequence[Hop]) -> Iterator[bool]:
+    """For the node between each two hops, whether the greatest degrees allow it to be a hub."""
+    tables = [graph.schema.edge(hop.edge) for hop in hops]
+    ends = rows_of(graph.edge_rows, tables).selectExpr("file_name", "stack(2, true, src_key, false, dst_key)")
+    degrees = ends.toDF("file_name", "is_source", "key").dropna().groupBy("file_name", "is_source", "key").count()
+    greatest = Counter({row[:2]: row[2] for row in degrees.groupBy("file_name", "is_source").max("count").collect()})
+    n_arriving = 1
+    for (hop, table), (next_hop, next_table) in pairwise(zip(hops, tables)):
+        n_arriving *= greatest[table.file_name, hop.backwards]
+        yield n_arriving * greatest[next_table.file_name, not next_hop.backwards] > _HUB_WALKS

@@ -228,14 +228,16 @@ class GraphStore:
 
         A row is known by its content, with ``load_no`` and ``row_id`` where it has them, and by how often that occurs.
         """
+        rows, seen = materialize_observed(rows, n_rows="count(*)")
+        if not seen["n_rows"]:
+            return None, 0
         layout = load.manifest.schema.node_layout(typed=False)
         stored = self._read(load.manifest, "rejected", layout)
-        conformed = union_all([from_records(self.spark, [], layout), rows]).select(stored.columns)
-        new_rows, seen = materialize_observed(conformed, n_rows="count(*)")
+        new_rows = union_all([stored.limit(0), rows]).select(stored.columns)
         if any(folder.startswith("rejected/") for folder in load.manifest.folders):
             new_rows = new_rows.exceptAll(stored)
-        if not seen["n_rows"] or new_rows.isEmpty():
-            return None, seen["n_rows"]
+            if new_rows.isEmpty():
+                return None, seen["n_rows"]
         folder, path = self._new_folder(load, "rejected")
         new_rows.write.parquet(path)
         return folder, seen["n_rows"]

@@ -7,6 +7,9 @@ import numpy as np
 import pytest
 
 from omicweave.cli import named_queries
+from omicweave.graph.catalog import REACTION_GRAPH
+from omicweave.graph.model import PropertyGraph
+from omicweave.graph.search import Hop, traverse
 from omicweave.operators.gather import gather_by
 from omicweave.operators.joins import JOIN_TILE_ROWS, hub_join, skew_join, splittable_equal
 from omicweave.operators.kernels import map_groups
@@ -52,6 +55,15 @@ def test_the_pairs_of_a_hub_are_spread_over_the_tasks(spark, configure):
     assert max(n_rows for _, n_rows in per_task) < 4_000 * 4_000 / 8
 
 
+def test_the_walks_through_a_hub_protein_are_spread_over_the_tasks(spark, configure):
+    configure("spark.sql.shuffle.partitions", 32)
+    edges = spark.range(3_000).selectExpr("'protein_to_reaction' file_name", "'hub' src_key", "string(id) dst_key")
+    hops = [Hop("CATALYZES", "protein", backwards=True), Hop("CATALYZES", "partner")]
+    walks = traverse(PropertyGraph(REACTION_GRAPH, None, edges.coalesce(1)), "Reaction", "reaction", hops)
+    per_task = [n_rows for _, n_rows in walks.selectExpr("spark_partition_id() task").groupBy("task").count().collect()]
+    assert sum(per_task) == 3_000**2 and max(per_task) < sum(per_task) / 4
+
+
 def test_a_hub_join_keeps_repeats_and_the_keys_beyond_the_largest_hubs(spark, configure):
     configure(JOIN_TILE_ROWS.key, 2)
     configure("spark.sql.shuffle.partitions", 1)
