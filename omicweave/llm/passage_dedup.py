@@ -10,6 +10,8 @@ its passages by min-hash: each node is a compact window, the interval of starts
 3. Each window is aligned with its holder at the shared token, and the suspects that lie in both intervals are
    verified on their full sets. This settles a passage that many documents share in linear time.
 4. Suspects that are still intact may resemble each other rather than a holder. An exact join settles those.
+
+The kernels work on many documents at once, and keep their intervals apart by a number in the upper 32 bits.
 """
 
 from dataclasses import dataclass
@@ -83,7 +85,7 @@ class Passages:
                 yield columns(batch.select(KEY).take(rows[firsts])) | {
                     "key": signed(hashes[centres[firsts]]),
                     "centre": (centres - tokens.offsets[rows])[firsts],
-                    "reach": (n_alike - 1 << 32) + reach[firsts],
+                    "reach": ((n_alike - 1) << 32) + reach[firsts],
                 }
 
     def join_intervals(self, batches: Batches) -> Results:
@@ -214,7 +216,7 @@ def remove_repeated_passages(docs: DataFrame, method: Passages = Passages()) ->
 
 
 def _runs(rows: pa.RecordBatch, starts: np.ndarray, ends: np.ndarray) -> dict[str, object]:
-    """Kernels keep the intervals of different rows apart by their upper 32 bits; this takes those off again."""
+    """The rows with their intervals, which count from the start of each document again."""
     return columns(rows) | {"start": starts & _LOW_HALF, "end": ends & _LOW_HALF}
 
 
