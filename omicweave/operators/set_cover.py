@@ -2,6 +2,7 @@
 
 import heapq
 from collections import defaultdict
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -41,7 +42,7 @@ def greedy_cover(blocks: DataFrame) -> DataFrame:
         unbeaten = materialize(_unbeaten_sets(members))
         left = skew_join(members, skew_join(members, unbeaten, _SET, "left_semi"), _ITEM, "left_anti")
         left, _ = uncovered.advance(left.selectExpr("problem", "array(set_id) AS set_ids", "array(item) AS items"))
-        small, large = split_by_size(in_parts.advance(_with_parts(left))[0], "part")
+        small, large = split_by_size(in_parts.advance_by(partial(_with_parts, left)), "part")
         choices += [unbeaten, materialize(map_groups(small, ["part"], _cover_in_task, _CHOICES).drop("size"))]
         members = None if large is None else _members(large)
     return solved.unionByName(sizes.join(union_all(choices), _SET))

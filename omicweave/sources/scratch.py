@@ -9,8 +9,9 @@ import tempfile
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,6 +25,7 @@ _own_folders: dict[str, str] = {}
 _own_folders_lock = threading.Lock()
 _running_writes: Counter[SparkSession] = Counter()
 _running_writes_lock = threading.Lock()
+_by_products: ContextVar[list[str]] = ContextVar("by_products")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -59,13 +61,31 @@ class LoopState:
         observed = frame.observe(observation, *named(**metrics)) if metrics else frame
         written = _write_and_reopen(observed, path)
         if self._path:
-            storage, superseded = filesystem.resolve(spark, self._path)
-            storage.delete(superseded, True)
+            _remove(spark, self._path)
         self._path = path
         return written, observation.get if metrics else {}
 
+    def advance_by(self, step: Callable[[], DataFrame]) -> DataFrame:
+        """Write the next version as ``step`` builds it, then remove the tables that it materialized on the way."""
+        paths = []
+        outer = _by_products.set(paths)
+        try:
+            frame = step()
+        finally:
+            _by_products.reset(outer)
+        written, _ = self.advance(frame)
+        for path in paths:
+            _remove(frame.sparkSession, path)
+        return written
+
+
+def _remove(spark: SparkSession, own_path: str) -> None:
+    storage, target = filesystem.resolve(spark, own_path)
+    storage.delete(target, True)
+
 
 def _write_and_reopen(frame: DataFrame, path: str) -> DataFrame:
+    _by_products.get([]).append(path)
     with _releasing_shuffles(frame.sparkSession):
         frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -120,6 +120,19 @@ def test_a_loop_keeps_only_its_newest_state(spark, tmp_path):
     assert not any(tmp_path.joinpath(path.removeprefix("file://")).exists() for path in first_files)
 
 
+def test_a_step_leaves_none_of_its_own_tables_behind(spark, tmp_path):
+    given, own_files = materialize(spark.range(3)), []
+
+    def step():
+        doubled = materialize(given.selectExpr("2 * id AS id"))
+        own_files.extend(doubled.inputFiles())
+        return doubled
+
+    assert_rows(LoopState().advance_by(step), [(0,), (2,), (4,)])
+    assert own_files and not any(tmp_path.joinpath(path.removeprefix("file://")).exists() for path in own_files)
+    assert given.count() == 3
+
+
 def test_writing_a_table_leaves_the_settings_as_they_were(spark):
     before = spark.conf.getAll
     materialize(spark.range(3).distinct())
