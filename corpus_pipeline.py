@@ -5,6 +5,8 @@ and ``benchmark`` tables. All but the last return the rows that they keep, with
 An empty table passes through every stage, and columns that the stages don't know are carried along unchanged.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,8 +61,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read again."""
+    """Apply the stages to the folder's documents.
+
+    Each result is written to the shared folder and read again; the one before it and the stage's own tables then go.
+    """
     docs, latest = read_corpus_table(spark, sf_dir, "documents"), LoopState()
     for _, stage in STAGES:
-        docs, _ = latest.advance(stage(spark, docs, sf_dir))
+        docs = latest.advance_by(partial(stage, spark, docs, sf_dir))
     return docs
