@@ -37,6 +37,7 @@ SOURCE = [f"source_{name}" for name in RECORD]
 
 _COUNT_SLOTS = 1 << 21
 _COUNT_STRIPES = 64
+_TOKEN_BITS = 40
 _FIRST_PASS_CANDIDATES = 3
 _PAIRS_AT_ONCE = 200_000
 _RECORD_LAYOUT = f"{KEY_LAYOUT}, place INT"
@@ -84,11 +85,14 @@ class SetJoin:
     def _similar_sets(self, sets: DataFrame, records: DataFrame) -> DataFrame:
         block = TILE_POSTINGS.get(sets.sparkSession)
         postings = sets.selectExpr(*RECORD, "size", "low", "high", "posexplode(prefix) AS (position, token)")
-        lists = postings.groupBy("token").agg(*named(n_blocks=f"ceil(count(*) / {block})"))
+        # Only a token that is common enough can have a long list. The blocks of such lists get negative numbers.
+        common = postings.where(f"token >= {int(_rarity_class(block)) << _TOKEN_BITS}")
+        lists = common.groupBy("token").agg(*named(n_blocks=f"ceil(count(*) / {block})"))
+        scattered = "xxhash64(token, pmod(xxhash64(token, id, version, place), n_blocks)) | shiftleft(1L, 63)"
         blocks = skew_join(postings, measured_side(lists.where("n_blocks > 1")), "token", "left").selectExpr(
-            *postings.columns, "coalesce(1 + pmod(xxhash64(token, id, version, place), n_blocks), 0) AS tile"
+            *postings.columns, f"IF(n_blocks IS NULL, token, {scattered}) AS tile"
         )
-        proposals = materialize(map_groups(blocks, ["token", "tile"], self._propose_earliest, _PROPOSAL_LAYOUT))
+        proposals = materialize(map_groups(blocks, ["tile"], self._propose_earliest, _PROPOSAL_LAYOUT))
         matches = self._verified(proposals.where("source_id IS NOT NULL"), records)
 
         unfinished = proposals.where("source_id IS NULL").select("token", *RECORD)
@@ -135,7 +139,7 @@ class SetJoin:
             filled = np.flatnonzero(sets.sizes)
             sets = Ragged.of_sizes(sets.values, sets.sizes[filled])
             tokens, sizes = sets.values, sets.sizes
-            ranks = rarity.value[_slots(tokens)].astype(np.uint64) << np.uint64(40) | tokens >> np.uint64(24)
+            ranks = rarity.value[_slots(tokens)].astype(np.uint64) << _TOKEN_BITS | tokens >> (64 - _TOKEN_BITS)
             prefix_sizes = sizes * (100 - self.percent) // 100 + 1
             bits = np.uint64(1) << (tokens & np.uint64(63))
             high = sets.reduce(np.bitwise_xor, bits * (tokens >> np.uint64(63)))
@@ -152,7 +156,7 @@ class SetJoin:
         for batch in batches:
             everyone = np.arange(len(batch))
             ids, versions, places, tiles = numbers(batch, *RECORD, "tile")
-            has_more = tiles > 0
+            has_more = tiles < 0
             for left, right in self._candidates(batch, everyone, everyone):
                 order = np.lexsort((places[right], versions[right], ids[right], left))
                 left, right = left[order], right[order]
@@ -198,6 +202,10 @@ def _slots(tokens: np.ndarray) -> np.ndarray:
     return tokens.view(np.int64) & (_COUNT_SLOTS - 1)
 
 
+def _rarity_class(counts: np.ndarray | int) -> np.ndarray:
+    return (4 * np.log2(1 + counts)).astype(np.uint8)
+
+
 def _classify_stripes(batches: Batches) -> Results:
     totals = {}
     for batch in batches:
@@ -205,7 +213,7 @@ def _classify_stripes(batches: Batches) -> Results:
         for stripe, of_task in zip(batch["stripe"].to_pylist(), counts):
             totals[stripe] = totals.get(stripe, 0) + of_task.astype(np.int64)
     for stripe, counts in totals.items():
-        yield {"stripe": [stripe], "classes": [(4 * np.log2(1 + counts)).astype(np.uint8).tobytes()]}
+        yield {"stripe": [stripe], "classes": [_rarity_class(counts).tobytes()]}
 
 
 def _proposals(batch: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> dict[str, pa.Array]:
