@@ -55,6 +55,19 @@ def test_a_large_file_is_split_unless_a_cell_has_a_line_break(spark, tmp_path, c
     assert_rows(read_csv_text(spark, path), whole)
 
 
+@pytest.mark.parametrize("header", ["n,text", ",text"])
+def test_a_line_break_keeps_only_its_own_file_from_being_split(spark, tmp_path, configure, header):
+    configure("spark.sql.files.maxPartitionBytes", 4_000)
+    configure(MIN_SPLIT_BYTES.key, 4_000)
+    rows = [(str(n), "a\nb" if n in (500, 4_005) else "plain") for n in range(4_010)]
+    for name, part in (("a 100%.csv", rows[:1_000]), ("b.csv", rows[1_000:4_000]), ("c.csv", rows[4_000:])):
+        write_lines(tmp_path / name, header, *(f'{n},"{text}"' for n, text in part))
+    read = read_csv_text(spark, str(tmp_path), ordered=True)
+    n_splits = dict(read.select("file_order.*").drop("place").distinct().groupBy("file_name").count().collect())
+    assert n_splits.pop("b.csv") > 5 and list(n_splits.values()) == [1, 1]
+    assert [row[:2] for row in read.orderBy("file_order").collect()] == rows
+
+
 @pytest.mark.parametrize("texts", [[], [None], ["a"], [None, "", " ", None, '"', "a,b"], [None, "a\n\nb", None, "\r"]])
 def test_nulls_survive_in_a_file_of_one_column(spark, tmp_path, texts):
     rows = [(text,) for text in texts]
