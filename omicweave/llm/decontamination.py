@@ -27,7 +27,7 @@ from omicweave.sources.scratch import LoopState, materialize_observed
 
 BLOCK_BYTES = Setting("spark.omicweave.llm.benchmarkBlockBytes", 4 << 20)
 
-_FOUND_LAYOUT = f"{CUT_LAYOUT}, item_ids ARRAY<STRING>"
+_FOUND_LAYOUT = f"{CUT_LAYOUT}, item_ids ARRAY<STRING>, still_leaks BOOLEAN"
 
 
 @dataclass(frozen=True)
@@ -124,23 +124,33 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, limits: Limits = L
 def remove_contamination(
     docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits(), max_hit_percent: int = 80
 ) -> DataFrame:
-    """The rows of ``find_contamination`` with just their own columns, unless more than ``max_hit_percent`` was cut."""
-    found = _scanned(docs, benchmark, limits).where(f"100 * found.n_cut <= {max_hit_percent} * found.n_words")
-    return unpack(found, text=cut_columns("found")["text"])
+    """The rows of ``find_contamination`` with just their own columns. No text of the result holds a leak.
 
+    A row goes altogether if more than ``max_hit_percent`` of its words were cut, or if the words on both sides of a
+    cut close up into a new leak, as when one item is quoted in the middle of another.
+    """
+    found = _scanned(docs, benchmark, limits, recheck=True)
+    kept = found.where(f"100 * found.n_cut <= {max_hit_percent} * found.n_words AND NOT found.still_leaks")
+    return unpack(kept, text=cut_columns("found")["text"])
+
+
+def _scanned(docs: DataFrame, benchmark: DataFrame, limits: Limits, recheck: bool = False) -> DataFrame:
+    """Each ``row``, and what all blocks of the benchmark ``found`` in it.
 
-def _scanned(docs: DataFrame, benchmark: DataFrame, limits: Limits) -> DataFrame:
-    """Each ``row``, and what all blocks of the benchmark ``found`` in it."""
+    With ``recheck``, also whether the cut text ``still_leaks``. That text is known from the last block's pass on, so
+    each of the other blocks then takes a second pass.
+    """
     spark, between_passes = docs.sparkSession, LoopState()
     items, n_blocks = _in_blocks(benchmark, BLOCK_BYTES.get(spark))
     rows = docs.selectExpr("struct(*) AS row", f"CAST(NULL AS STRUCT<{_FOUND_LAYOUT}>) AS found")
     so_far = {name: f"coalesce(found.{name}, array())" for name in ("start", "end", "item_ids")}
-    for block in range(n_blocks):
-        if block:
+    so_far["still_leaks"] = "found.still_leaks IS TRUE"
+    for n_done in range(2 * n_blocks - 1 if recheck else n_blocks):
+        if n_done:
             rows, _ = between_passes.advance(rows)
-        table = items.where(f"block = {block}").toArrow()
+        table = items.where(f"block = {n_done % n_blocks}").toArrow()
         index = ItemIndex(table["item_id"].to_pylist(), table["text"].combine_chunks(), limits)
-        scan = partial(_scan, spark.sparkContext.broadcast(index))
+        scan = partial(_scan, spark.sparkContext.broadcast(index), recheck and n_done >= n_blocks - 1)
         rows = annotate(rows, "found", scan, _FOUND_LAYOUT, text="string(row.text)", **so_far)
     return rows
 
@@ -155,7 +165,7 @@ def _in_blocks(benchmark: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     return items, seen["last"] + 1
 
 
-def _scan(shared: Broadcast, batches: Batches) -> Results:
+def _scan(shared: Broadcast, recheck: bool, batches: Batches) -> Results:
     for batch in text_slices(batches):
         index, words = shared.value, Words.of(batch["text"], ALPHANUMERIC)
         rows, starts, ends, windows = index.occurrences(words.hashes())
@@ -168,7 +178,13 @@ def _scan(shared: Broadcast, batches: Batches) -> Results:
 
         earlier_starts, earlier_ends = Ragged.from_arrow(batch["start"]), Ragged.from_arrow(batch["end"])
         earlier = earlier_starts.owners(), earlier_starts.values, earlier_ends.values
-        yield words.without(*map(np.append, (rows, starts, ends), earlier)) | {"item_ids": item_ids}
+        cut = words.without(*map(np.append, (rows, starts, ends), earlier))
+
+        still_leaks = batch["still_leaks"].to_numpy(zero_copy_only=False, writable=True)
+        if recheck:
+            leaking_rows, *_ = index.occurrences(Words.of(cut["text"], ALPHANUMERIC).hashes())
+            still_leaks[leaking_rows] = True
+        yield cut | {"item_ids": item_ids, "still_leaks": still_leaks}
 
 
 def _nearest_marked(links: np.ndarray, is_marked: np.ndarray) -> np.ndarray:

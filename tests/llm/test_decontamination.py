@@ -46,6 +46,16 @@ def test_odd_rows(spark):
     assert_carried(kept)
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 1])
+def test_a_row_goes_if_a_cut_closes_up_into_a_new_leak(spark, configure, block_bytes):
+    configure(BLOCK_BYTES.key, block_bytes)
+    items = frame(spark, ITEMS, [(1, "a b c d"), (2, "p q r s"), (3, "x y z")])
+    nested = [(1, "k a b, p q r s; c d"), (2, "k p q x y z r s"), (3, "k x a b c d y z"), (None, "x a b c d y z")]
+    others = [(4, "a b x y z k c d"), (5, "a b k c d"), (6, None), (7, "k x y a b c d p q r s k z")]
+    kept = remove_contamination(documents(spark, nested + others).coalesce(1), items)
+    assert_rows(kept, [(4, "a b  k c d"), (5, "a b k c d"), (6, None), (7, "k x y  k z")])
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), frame(spark, ITEMS, [(1, "a")])).collect() == []
     assert_rows(remove_contamination(documents(spark, [(1, "a")]), frame(spark, ITEMS, [])), [(1, "a")])
