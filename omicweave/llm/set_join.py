@@ -7,7 +7,8 @@ a match, and the pairs that pass them all are verified on their full sets.
 
 One match is enough, so a group of similar records is never expanded into its pairs. Equal sets are collapsed
 first. A first pass verifies only the earliest few candidates of each record, and cuts long posting lists into
-separate blocks. Records that are then neither matched nor out of candidates meet all the rest in a second pass.
+separate blocks. What is left of a list, such as the earliest record of each block, is dealt into blocks again for as
+long as that halves it. Records that are then neither matched nor out of candidates meet all the rest in a last pass.
 """
 
 from collections.abc import Iterator
@@ -85,26 +86,41 @@ class SetJoin:
     def _similar_sets(self, sets: DataFrame, records: DataFrame) -> DataFrame:
         block = TILE_POSTINGS.get(sets.sparkSession)
         postings = sets.selectExpr(*RECORD, "size", "low", "high", "posexplode(prefix) AS (position, token)")
-        # Only a token that is common enough can have a long list. The blocks of such lists get negative numbers.
+        # Only a token that is common enough can have a long list.
         common = postings.where(f"token >= {int(_rarity_class(block)) << _TOKEN_BITS}")
-        lists = common.groupBy("token").agg(*named(n_blocks=f"ceil(count(*) / {block})"))
-        scattered = "xxhash64(token, pmod(xxhash64(token, id, version, place), n_blocks)) | shiftleft(1L, 63)"
-        blocks = skew_join(postings, measured_side(lists.where("n_blocks > 1")), "token", "left").selectExpr(
-            *postings.columns, f"IF(n_blocks IS NULL, token, {scattered}) AS tile"
-        )
-        proposals = materialize(map_groups(blocks, ["tile"], self._propose_earliest, _PROPOSAL_LAYOUT))
-        matches = self._verified(proposals.where("source_id IS NOT NULL"), records)
+        lists = measured_side(_long_lists(common, block))
+        matches, unfinished = self._match_in_blocks(postings, lists, records)
+        while True:
+            unfinished = materialize(unfinished.join(matches, RECORD, "left_anti"))
+            if unfinished.isEmpty():
+                return matches
+            remains = _long_lists(unfinished, block).join(lists.toDF("token", "n_before"), "token")
+            lists = measured_side(remains.where("2 * n_blocks <= n_before").drop("n_before"))
+            if lists.isEmpty():
+                break
+            contenders = restricted_to(postings, skew_join(unfinished, lists, "token", "left_semi"))
+            further, _ = self._match_in_blocks(contenders, lists, records)
+            matches = matches.unionByName(further)
 
-        unfinished = proposals.where("source_id IS NULL").select("token", *RECORD)
-        unfinished = materialize(unfinished.join(matches, RECORD, "left_anti"))
-        if unfinished.isEmpty():
-            return matches
         reopened = restricted_to(postings, unfinished.select("token"))
         reopened = materialize(flag_matches(reopened, unfinished, unfinished.columns, "probes"))
         tiles = deal_tiles(reopened, "token", ", ".join(RECORD), "1", block)
         proposals = materialize(map_groups(tiles, ["token", "tile"], self._propose_all, _PROPOSAL_LAYOUT))
         return matches.unionByName(self._verified(proposals, records))
 
+    def _match_in_blocks(
+        self, postings: DataFrame, long_lists: DataFrame, records: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """The matches among each posting's earliest candidates in its block, and the postings that may have more."""
+        # The blocks of long lists get negative numbers.
+        scattered = "xxhash64(token, pmod(xxhash64(token, id, version, place), n_blocks)) | shiftleft(1L, 63)"
+        blocks = skew_join(postings, long_lists, "token", "left").selectExpr(
+            *postings.columns, f"IF(n_blocks IS NULL, token, {scattered}) AS tile"
+        )
+        proposals = materialize(map_groups(blocks, ["tile"], self._propose_earliest, _PROPOSAL_LAYOUT))
+        matches = self._verified(proposals.where("source_id IS NOT NULL"), records)
+        return matches, proposals.where("source_id IS NULL").select("token", *RECORD)
+
     def _verified(self, proposals: DataFrame, records: DataFrame) -> DataFrame:
         pairs = proposals.select(*RECORD, *SOURCE)
         if pairs.isEmpty():
@@ -198,6 +214,11 @@ class SetJoin:
             yield left[is_earlier], right[is_earlier]
 
 
+def _long_lists(postings: DataFrame, block: int) -> DataFrame:
+    """Each ``token`` whose postings fill more than one block, with their ``n_blocks``."""
+    return postings.groupBy("token").agg(*named(n_blocks=f"ceil(count(*) / {block})")).where("n_blocks > 1")
+
+
 def _slots(tokens: np.ndarray) -> np.ndarray:
     return tokens.view(np.int64) & (_COUNT_SLOTS - 1)
 

@@ -1,7 +1,9 @@
 import random
+from unittest.mock import Mock
 
 import pytest
 
+from omicweave.llm import set_join
 from omicweave.llm.line_dedup import remove_repeated_lines
 from omicweave.llm.set_join import TILE_POSTINGS
 from tests.comparison import assert_rows
@@ -48,3 +50,13 @@ def test_odd_rows(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_table_without_lines(spark, rows):
     assert_rows(remove_repeated_lines(documents(spark, rows)).select("doc_id", "text"), rows)
+
+
+def test_a_huge_group_of_near_copies_is_thinned_out_before_the_last_pass(spark, configure, monkeypatch):
+    configure(TILE_POSTINGS.key, 6)
+    monkeypatch.setattr(set_join, "deal_tiles", last_pass := Mock(wraps=set_join.deal_tiles))
+    shared = " ".join(f"w{n}" for n in range(20))
+    result = remove_repeated_lines(documents(spark, [(n, f"{shared} own{n}") for n in range(2_000)]))
+    assert [row.doc_id for row in result.where("n_removed = 0").collect()] == [0]
+    probes = last_pass.call_args.args[0].where("probes")
+    assert 0 < probes.select("id").distinct().count() <= 6
