@@ -121,12 +121,16 @@ def shingles(texts: pa.Array, width: int) -> Ragged:
     return Ragged.of_sizes(mix(rolled[ranges(words.offsets[:-1], sizes)]), sizes)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the ``text`` of each holds at most ``max_bytes`` besides that of its last row."""
+def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = 1 << 19) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the ``text`` of each holds at most ``max_bytes`` besides that of its last row.
+
+    Workers outlive their tasks, so after each batch Arrow hands back the memory that the slices have freed.
+    """
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64) + 64
         for part in portions(sizes, max_bytes):
             yield batch[part]
+        pa.default_memory_pool().release_unused()
 
 
 def _as_text(values: list[bytes | None]) -> pa.Array:
