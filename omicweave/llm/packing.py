@@ -1,7 +1,7 @@
 """Packing tokenized documents into training sequences by the sum-of-squares rule (Csirik et al., JACM 2006).
 
 The rule is online and sequential, so the documents are dealt at random into lanes of bounded size, and each lane
-is packed as a stream of its own. A task holds only the sequences that are still open.
+is packed as a stream by a task of its own, which holds only the sequences that are still open.
 """
 
 from collections import Counter, defaultdict, deque
@@ -12,7 +12,7 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 
 from omicweave.functions.expressions import named
@@ -115,8 +115,9 @@ def pack_documents(
     (n_bytes,) = texts.selectExpr("coalesce(sum(coalesce(octet_length(text), 0) + 16L), 0)").first()
 
     pieces = map_batches(texts, partial(_cut_pieces, spec, end_id, length, narrow), f"{_PIECE_LAYOUT}, draw BIGINT")
-    lanes = pieces.selectExpr("*", f"pmod(draw, {1 + n_bytes // lane_bytes}) AS lane")
-    streams = lanes.repartition("lane").sortWithinPartitions("lane", "draw").select(*Piece._fields, "lane")
+    n_lanes = 1 + n_bytes // lane_bytes
+    lanes = pieces.selectExpr("*", f"int(pmod(draw, {n_lanes})) AS lane").repartitionById(n_lanes, "lane")
+    streams = lanes.sortWithinPartitions("lane", "draw").select(*Piece._fields, "lane")
     layout = f"{_PIECE_LAYOUT}, length BIGINT, sequence_id BIGINT, offset BIGINT"
     return map_batches(streams, partial(_pack_lanes, length, max_padding, narrow), layout)
 
@@ -134,14 +135,18 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, length: int = 2048) -> Da
 
 
 def _cut_pieces(spec: Broadcast, end_id: int, length: int, narrow: np.dtype, batches: Batches) -> Results:
-    """Pieces with a random ``draw``. It differs between repeated rows, but doesn't depend on the order of rows."""
+    """Pieces with a random ``draw``, which doesn't depend on the order of rows.
+
+    A row's repeats get draws of their own, and each task steps through them by another stride.
+    """
     encoder, seen = Encoder(spec.value), Counter()
+    stride = mix(np.array([TaskContext.get().partitionId() + 1], np.uint64))
     for batch in text_slices(batches):
         repeats = []
         for draw in batch["draw"].to_pylist():
             repeats.append(seen[draw])
             seen[draw] += 1
-        draws = mix((batch["draw"].to_numpy() ^ np.array(repeats)).view(np.uint64))
+        draws = mix(batch["draw"].to_numpy().view(np.uint64) + np.array(repeats, np.uint64) * stride)
 
         encoded = encoder.encode(batch["text"])
         ids, doc_tokens = np.insert(encoded.values.astype(narrow), encoded.offsets[1:], end_id), encoded.sizes + 1

@@ -40,6 +40,15 @@ def test_a_long_stream_wastes_little_even_without_cutting():
     assert sum(map(len, sequences)) == len(sizes) and sizes.sum() / (100 * len(sequences)) > 0.99
 
 
+def test_every_lane_has_a_task_of_its_own_however_few_the_shuffle_partitions(spark, configure):
+    configure("spark.sql.shuffle.partitions", 2)
+    copies = documents(spark, [(7, "same text " * 10)] * 1_000)
+    pieces = pack_documents(copies, 1, 128, lane_bytes=10_000)
+    placed = pieces.selectExpr("spark_partition_id() AS task", "shiftright(sequence_id, 32) AS lane").collect()
+    sizes = Counter(map(tuple, placed))
+    assert sorted(sizes) == [(lane, lane) for lane in range(12)] and max(sizes.values()) < 125
+
+
 @pytest.mark.parametrize("max_padding, lane_bytes", [(0, 1 << 20), (3, 20_000), (128, 20_000)])
 def test_documents_come_back_whole_from_their_pieces(spark, max_padding, lane_bytes):
     rng = random.Random(1)
