@@ -9,7 +9,8 @@ its passages by min-hash: each node is a compact window, the interval of starts
    A passage that lies in enough of them, one per hash function, is a suspect.
 3. Each window is aligned with its holder at the shared token, and the suspects that lie in both intervals are
    verified on their full sets. This settles a passage that many documents share in linear time.
-4. Suspects that are still intact may resemble each other rather than a holder. An exact join settles those.
+4. A suspect with a word that is not cut yet is open: it may resemble another passage than the holder's. An exact
+   join settles those, over all passages that have enough min-hashes of open suspects, be they cut or not.
 
 The kernels work on many documents at once, and keep their intervals apart by a number in the upper 32 bits.
 """
@@ -42,6 +43,7 @@ _SOURCE = ["source_id", "source_version"]
 _RUN_LAYOUT = f"{KEY_LAYOUT}, start INT, end INT"
 _WINDOW_LAYOUT = f"{KEY_LAYOUT}, centre INT, reach BIGINT"
 _HOLDER_LAYOUT = "source_id BIGINT, source_version BIGINT, shift INT"
+_FOLLOWS = f"id != source_id OR version != source_version OR shift != 0 OR reach > {_LOW_HALF}"
 
 
 @dataclass(frozen=True)
@@ -139,13 +141,22 @@ class Passages:
         is_similar[~is_similar] = jaccard.reaches(total[places], union[places], self.percent)
         return is_similar
 
-    def intact_suspects(self, batches: Batches) -> Results:
-        """For each document, the suspect starts whose passage has no word in common with a repeated one."""
+    def open_suspects(self, batches: Batches) -> Results:
+        """The runs of suspect starts whose passage has a word outside all verified repeats."""
         for batch in batches:
-            group, starts, ends, is_repeat = numbers(batch, "group", "start", "end", "is_repeat")
-            margins, origins = is_repeat * (self.n_words - 1), group << 32
-            weights = np.where(is_repeat, -len(batch), 1)
-            starts, ends = covered(origins + starts - margins, origins + ends + margins, 1, weights)
+            group, starts, ends, is_repeat = _intervals(batch, "is_repeat")
+            cut_starts, cut_ends = covered(starts[is_repeat], ends[is_repeat] + self.n_words - 1)
+            starts, ends = starts[~is_repeat], ends[~is_repeat]
+            weights = np.repeat([1, -len(batch)], [len(starts), len(cut_starts)])
+            starts, ends = np.append(starts, cut_starts), np.append(ends, cut_ends - self.n_words + 1)
+            starts, ends = covered(starts, ends, 1, weights)
+            yield _runs(batch.take(np.searchsorted(group, starts >> 32)), starts, ends)
+
+    def contenders(self, batches: Batches) -> Results:
+        """For each document, the starts that lie in ``min_shared`` of the given windows."""
+        for batch in batches:
+            group, starts, ends = _intervals(batch)
+            starts, ends = covered(starts, ends, self.min_shared)
             places = ranges(starts, ends - starts)
             groups, sizes = np.unique(places >> 32, return_counts=True)
             documents = batch.take(np.searchsorted(group, groups))
@@ -220,23 +231,52 @@ def _runs(rows: pa.RecordBatch, starts: np.ndarray, ends: np.ndarray) -> dict[st
     return columns(rows) | {"start": starts & _LOW_HALF, "end": ends & _LOW_HALF}
 
 
+def _intervals(batch: pa.RecordBatch, *others: str) -> tuple[np.ndarray, ...]:
+    """Each row's group, its interval with the group in the upper 32 bits, and the ``others`` columns."""
+    group, starts, ends, *rest = numbers(batch, "group", "start", "end", *others)
+    return group, (group << 32) + starts, (group << 32) + ends, *rest
+
+
 def _repeated_runs(texts: DataFrame, method: Passages) -> DataFrame:
     """Runs of starts of verified repeats, from ``start`` up to ``end``, with their document and ``source_id``."""
     shared = _shared_windows(texts, method)
-    suspects = materialize(map_groups(shared, KEY, method.join_intervals, f"{_RUN_LAYOUT}, {_HOLDER_LAYOUT}"))
+    followers = shared.where(_FOLLOWS).drop("key")
+    suspects = materialize(map_groups(followers, KEY, method.join_intervals, f"{_RUN_LAYOUT}, {_HOLDER_LAYOUT}"))
     repeats = materialize(_verified(suspects.where("id != source_id OR version != source_version"), texts, method))
 
     marked = suspects.where("shift IS NULL").selectExpr(*KEY, "start", "end", "false AS is_repeat").unionByName(
         repeats.selectExpr(*KEY, "start", "end", "true AS is_repeat")
     )
-    intact = materialize(map_groups(marked, KEY, method.intact_suspects, f"{KEY_LAYOUT}, places ARRAY<INT>"))
-    passages = _excerpts(materialize(_with_texts(intact, texts)), method.n_words)
+    open_runs = materialize(map_groups(marked, KEY, method.open_suspects, _RUN_LAYOUT))
+    passages = _excerpts(materialize(_with_texts(_contenders(shared, open_runs, method), texts)), method.n_words)
     matches = SetJoin(method.shingle_words, method.percent, within_documents=False).later_matches(passages)
+    open_starts = open_runs.selectExpr(*KEY, "explode(sequence(start, end - 1)) AS place")
+    matches = matches.join(open_starts, open_starts.columns, "left_semi")
     return repeats.unionByName(matches.selectExpr(*KEY, "place AS start", "place + 1 AS end", "source_id"))
 
 
+def _contenders(shared: DataFrame, open_runs: DataFrame, method: Passages) -> DataFrame:
+    """The ``places`` of the open suspects, and of every passage that has ``min_shared`` of their min-hashes."""
+    far, near = (f"((reach & {_LOW_HALF}) {operator} {method.n_tokens})" for operator in ("div", "%"))
+    end = f"centre - {far} + (shiftright(reach, 32) + 1) * ({far} - {near} + 1)"
+    window = [*KEY, f"int(centre - {far}) AS start", f"int({end}) AS end", "key"]
+    nearby = restricted_to(shared.where(_FOLLOWS), open_runs.select(*KEY)).selectExpr(*window, "false AS is_open")
+    marked = nearby.unionByName(open_runs.selectExpr("*", "0L AS key", "true AS is_open"))
+    keys = materialize(map_groups(marked, KEY, _open_keys, "key BIGINT"))
+    windows = restricted_to(shared.selectExpr(*window), keys).drop("key")
+    return materialize(map_groups(windows, KEY, method.contenders, f"{KEY_LAYOUT}, places ARRAY<INT>"))
+
+
+def _open_keys(batches: Batches) -> Results:
+    for batch in batches:
+        _, starts, ends, keys, is_open = _intervals(batch, "key", "is_open")
+        n_begun = np.searchsorted(np.sort(starts[is_open]), ends, "left")
+        n_ended = np.searchsorted(np.sort(ends[is_open]), starts, "right")
+        yield {"key": np.unique(keys[~is_open & (n_begun > n_ended)])}
+
+
 def _shared_windows(texts: DataFrame, method: Passages) -> DataFrame:
-    """The windows, but for lone holders, whose min-hash occurs in several documents, with the holder's ``shift``.
+    """The windows whose min-hash ``key`` occurs in several documents, with the holder's ``shift``.
 
     The windows of a frequent min-hash are scattered, and get their holder from an aggregate instead.
     """
@@ -246,16 +286,17 @@ def _shared_windows(texts: DataFrame, method: Passages) -> DataFrame:
     spread = windows.join(F.broadcast(frequent), "key", "left").selectExpr(
         "IF(frequent_key IS NULL, key, xxhash64(key, id, version, centre)) AS slot", "frequent_key", *window
     )
-    layout = f"frequent_key BIGINT, {_WINDOW_LAYOUT}, {_HOLDER_LAYOUT}, source_reach BIGINT"
+    layout = f"slot BIGINT, frequent_key BIGINT, {_WINDOW_LAYOUT}, {_HOLDER_LAYOUT}, source_reach BIGINT"
     shared = materialize(map_groups(spread, ["slot"], _follow_holders, layout))
 
     unheld = shared.where("frequent_key IS NOT NULL").withColumn("own", F.struct(*window))
     ends = unheld.groupBy("frequent_key").agg(*named(holder="min(own)", last="max(struct(id, version))"))
     # There are no more keys here than the summaries have counters.
     holders = F.broadcast(ends.where("struct(holder.id, holder.version) != last"))
-    held = unheld.join(holders, "frequent_key").where(f"own != holder OR reach > {_LOW_HALF}")
-    held = held.selectExpr(*window, "holder.id", "holder.version", "holder.centre - centre", "holder.reach")
-    return shared.where("frequent_key IS NULL").drop("frequent_key").union(held)
+    held = unheld.join(holders, "frequent_key").selectExpr(
+        "frequent_key", *window, "holder.id", "holder.version", "holder.centre - centre", "holder.reach"
+    )
+    return shared.where("frequent_key IS NULL").drop("frequent_key").withColumnRenamed("slot", "key").union(held)
 
 
 def _follow_holders(batches: Batches) -> Results:
@@ -269,12 +310,11 @@ def _follow_holders(batches: Batches) -> Results:
         group, ids, versions, centres, reach = numbers(others, "group", *KEY, "centre", "reach")
         first, last = np.searchsorted(group, group, "left"), np.searchsorted(group, group, "right") - 1
         is_shared = (ids[first] != ids[last]) | (versions[first] != versions[last])
-        follows = is_shared & ((first != np.arange(len(others))) | (reach > _LOW_HALF))
-        holders = first[follows]
-        yield columns(others.filter(follows)) | {
+        holders = first[is_shared]
+        yield columns(others.filter(is_shared)) | {
             "source_id": ids[holders],
             "source_version": versions[holders],
-            "shift": centres[holders] - centres[follows],
+            "shift": centres[holders] - centres[is_shared],
             "source_reach": reach[holders],
         }
 

@@ -41,6 +41,36 @@ def test_a_repeat_is_found_although_earlier_fragments_hold_all_its_hashes(spark)
     assert_rows(found.select("doc_id", "text", "source_ids"), [(101, "", [100]), (102, "", [100])])
 
 
+def test_a_copy_that_overlaps_boilerplate_goes_whole(spark):
+    rows, verbatim, near = [], set(), set()
+    for seed in range(100):
+        rng = random.Random(seed)
+        boilerplate, own = words(rng, 60), words(rng, 30)
+        texts = [boilerplate, boilerplate + own, boilerplate[-40:] + own[:12]]
+        case = [(3 * seed + n, " ".join(text)) for n, text in enumerate(texts)]
+        rows += case
+        verbatim |= brute_force.repeated_words(case, 50, 50, 100)
+        near |= brute_force.repeated_words(case, 50, 5, 80)
+    removed = removed_words(remove_repeated_passages(documents(spark, rows)).collect())
+    assert len({doc_id for doc_id, _ in verbatim - removed}) == 0
+    assert removed <= near
+
+
+def test_a_near_copy_of_a_passage_that_is_cut_itself_goes(spark):
+    rows, near = [], set()
+    for seed in range(100):
+        rng = random.Random(seed)
+        first = words(rng, 50)
+        second = first[:25] + words(rng, 1) + first[26:]
+        third = second[:-1] + words(rng, 1)
+        case = [(3 * seed + n, " ".join(text)) for n, text in enumerate([first, second, third])]
+        rows += case
+        near |= brute_force.repeated_words(case, 50, 5, 80)
+    removed = removed_words(remove_repeated_passages(documents(spark, rows)).collect())
+    assert len({doc_id for doc_id, _ in near - removed if doc_id % 3 == 2}) == 0
+    assert removed <= near
+
+
 def test_a_passage_in_a_third_of_the_documents_stays_only_in_the_first(spark):
     rng = random.Random(2)
     passage = prose(rng, 51)
