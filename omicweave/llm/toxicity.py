@@ -45,22 +45,22 @@ class SeverityModel:
         labels: DataFrame,
         n_grades: int,
         max_rows: int = 20_000,
-        max_features: int = 1_000,
         ridge: float = 0.1,
     ) -> "SeverityModel":
         """Learn from ``labels``, which give some ``doc_id`` a ``grade`` from 0 (clean) to ``n_grades - 1``.
 
-        At most ``max_rows`` labelled documents are used, chosen by a hash of the id, with at most ``max_features``
-        features; together these bound what is collected. Labels with a null id, or a grade that is null or out of
-        range, are ignored, and a document with several grades has its highest. Of texts that share an id, one is
-        used. Without any useful feature, all texts get the same score, by the frequencies of the grades.
+        At most ``max_rows`` labelled documents are used, chosen by a hash of the id. Every feature that goes with high
+        grades gets a weight; what is collected is an entry for each of them in each used document that has it.
+        Labels with a null id, or a grade that is null or out of range, are ignored, and a document with several
+        grades has its highest. Of texts that share an id, one is used. Without any useful feature, all texts get the
+        same score, by the frequencies of the grades.
         """
         if n_grades < 2:
             raise ValueError("There must be two grades or more")
         sample, moments = materialize_observed(
             _labelled_sample(docs, labels, n_grades, max_rows), mean="avg(grade)", spread="stddev_pop(grade)"
         )
-        features = _telling_features(sample, max_features, **moments) if moments["spread"] else np.empty(0, np.int64)
+        features = _telling_features(sample, **moments) if moments["spread"] else np.empty(0, np.int64)
         layout = "grade INT, features ARRAY<INT>, values ARRAY<DOUBLE>"
         matrix = map_batches(sample, partial(_matrix_rows, features), layout).toArrow()
         grades, rows, values = (column.combine_chunks() for column in matrix.columns)
@@ -106,13 +106,13 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, n_grades: int, max_rows
     return first_per_key(texts, ["doc_id"], "xxhash64(text)").drop("doc_id")
 
 
-def _telling_features(sample: DataFrame, max_features: int, mean: float, spread: float) -> np.ndarray:
-    """The features whose documents' grades lie furthest above the mean, in standard errors."""
+def _telling_features(sample: DataFrame, mean: float, spread: float) -> np.ndarray:
+    """All features whose documents' grades lie enough standard errors above the mean, the furthest first."""
     counts = map_batches(sample, _count_features, "feature BIGINT, n_docs BIGINT, grades BIGINT")
     z_score = f"(sum(grades) - {mean}D * sum(n_docs)) / ({spread}D * sqrt(sum(n_docs)))"
     tested = counts.groupBy("feature").agg(*named(n_docs="sum(n_docs)", z_score=z_score))
     telling = tested.where(f"n_docs >= {_MIN_DOCUMENTS} AND z_score >= {_MIN_Z_SCORE}")
-    best = telling.orderBy(F.desc("z_score"), "feature").limit(max_features).collect()
+    best = telling.orderBy(F.desc("z_score"), "feature").collect()
     return np.array([row.feature for row in best], np.int64)
 
 

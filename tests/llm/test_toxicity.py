@@ -57,6 +57,17 @@ def test_held_out_documents_are_classified_well(spark, sample_dir):
     assert guess[truth == 1].mean() >= 0.9 and guess[truth == 0].mean() <= 0.01
 
 
+def test_the_rarer_words_of_a_large_rude_vocabulary_count_too(spark):
+    rng = random.Random(2)
+    common, rare = ([f"{n:04}zorp" for n in numbers] for numbers in (range(400), range(400, 800)))
+    rude = [" ".join(kind[n : n + 10]) for kind in [common] * 5 + [rare] * 3 for n in range(0, 400, 10)]
+    rows = list(enumerate([*rude, *(prose(rng, 10, 300) for _ in range(3_000))]))
+    labels = frame(spark, LABELS, [(doc_id, int(doc_id < len(rude))) for doc_id, _ in rows])
+    fitted = SeverityModel.fit(documents(spark, rows), labels, n_grades=2)
+    unseen = documents(spark, [(doc_id, " ".join(rng.sample(rare, 10))) for doc_id in range(100)])
+    assert (len(fitted.features), fitted.drop_toxic(unseen).count()) == (3 * 800, 0)
+
+
 def test_odd_rows(spark, model):
     rude = "Vorplax, ZUGZORP!"
     rows = [(None, rude), (1, None), (2, ""), (3, "w1"), (3, "w1"), (4, f"{'calm ' * 300_000}{rude * 9_000}")]
