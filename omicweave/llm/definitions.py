@@ -77,3 +77,31 @@ cleaned AS (
 SELECT doc_id, coalesce(n_lines, 0) AS n_lines, coalesce(n_removed, 0) AS n_removed, cleaned.text
 FROM documents LEFT JOIN cleaned USING (doc_id)
 """
+
+PHRASE_COLLOCATIONS = rf"""
+WITH clauses AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           regexp_extract_all(unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM documents),
+suffixes AS MATERIALIZED (
+    SELECT lang, unnest(words) AS x, unnest(words[2:]) AS y, unnest(words[3:]) AS z FROM clauses),
+counts AS MATERIALIZED (
+    SELECT lang, words, count(*) AS f
+    FROM (SELECT lang, unnest([[x], [x, y], [x, y, z]]) AS words FROM suffixes)
+    WHERE words[-1] IS NOT NULL GROUP BY ALL HAVING f >= 10),
+inner_pairs AS (SELECT lang, unnest([words[:2], words[2:]]) AS words, f FROM counts WHERE len(words) = 3),
+cuts AS (
+    SELECT *, unnest(range(1, len(words))) AS k FROM counts c
+    WHERE NOT EXISTS (FROM inner_pairs i WHERE i.lang = c.lang AND i.words = c.words AND 100 * i.f >= 50 * c.f)),
+scored AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, c.f AS a, head.f AS l, tail.f AS r,
+           (1000000::HUGEINT * a * a // (l::HUGEINT * r))::BIGINT AS score
+    FROM cuts c
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[:k]
+    JOIN counts tail ON tail.lang = c.lang AND tail.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, count(*) AS n FROM suffixes GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from omicweave.llm.chat_formatting import rotate_perspectives
+from omicweave.llm.collocations import best_collocations, find_collocations
 from omicweave.llm.decontamination import find_contamination
 from omicweave.llm.exact_dedup import find_exact_duplicates
 from omicweave.llm.line_dedup import remove_repeated_lines
 from omicweave.llm.near_dedup import MinHash, find_near_duplicates
 from omicweave.llm.packing import pack_documents
 from omicweave.llm.passage_dedup import remove_repeated_passages
+from omicweave.llm.prefix_trie import build_prefix_trie, with_ending_digests
 from omicweave.llm.sharding import write_shards
+from omicweave.llm.suffix_dedup import remove_repeated_bytes
 from omicweave.llm.token_counts import count_tokens
 from omicweave.llm.toxicity import SeverityModel
 from omicweave.operators.joins import skew_join
@@ -20,6 +23,7 @@ TOKEN_LIMIT = 512
 MAX_SEVERITY = 0.5
 SEQUENCE_LENGTH = 2048
 END_ID = 1
+PHRASES_PER_LANGUAGE = 2000
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,6 +44,12 @@ def piece_listing(docs: DataFrame) -> DataFrame:
     )
 
 
+def trie_listing(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every shared beginning of the conversations, with what sharing it saves at one token a byte."""
+    nodes = with_ending_digests(build_prefix_trie(turns, conversations))
+    return nodes.withColumnRenamed("saved_bytes", "saved_tokens")
+
+
 def document_shards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the documents as shards of at most 64 MiB of text, and list where each one went."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -108,5 +118,19 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     return rotate_perspectives(read_corpus_table(spark, data_dir, "conversations"))
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two or three words, with the counts behind their scores."""
+    found = find_collocations(read_corpus_table(spark, data_dir, "documents"))
+    counts = ["frequency AS a", "left_frequency AS l", "right_frequency AS r", "n_corpus_words AS n"]
+    return best_collocations(found, PHRASES_PER_LANGUAGE).selectExpr("lang", "rank", "phrase", *counts, "score")
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in strings of 100 bytes that start earlier too, and a digest of the rest."""
+    return remove_repeated_bytes(_texts(spark, data_dir)).selectExpr(
+        "doc_id", "n_bytes", "n_removed", "bigint(size(spans)) AS n_spans", "sha2(kept_bytes, 256) AS kept_sha256"
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -2,6 +2,8 @@
 
 import re
 import string
+from collections import Counter, defaultdict
+from hashlib import sha256
 from itertools import combinations
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -69,3 +71,67 @@ def leaks(text: str | None, items: list[tuple], n_words: int, percent: int) -> t
                 hit.update(range(start, start + size))
                 item_ids.add(str(item_id))
     return hit, sorted(item_ids)
+
+
+def repeated_bytes(rows: list[tuple], length: int) -> list[tuple]:
+    """The id, the removed byte ranges and the remaining bytes of each document."""
+    seen, results = set(), []
+    for doc_id, text in sorted(rows):
+        data = (text or "").encode()
+        removed = bytearray(len(data))
+        for start in range(len(data) - length + 1):
+            if data[start : start + length] in seen:
+                removed[start : start + length] = b"x" * length
+            seen.add(data[start : start + length])
+        kept = bytes(byte for byte, mark in zip(data, removed) if not mark)
+        results.append((doc_id, [run.span() for run in re.finditer(b"x+", removed)], kept))
+    return results
+
+
+def phrase_counts(rows: list[tuple], max_words: int) -> Counter:
+    """How often each tuple of words occurs in each language, from rows of text and language. () counts all words."""
+    counts = Counter()
+    for text, lang in rows:
+        for clause in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").translate(_LOWER)):
+            words = re.findall(r"[^\x20\x09]+", clause)
+            phrases = [run for size in range(1, max_words + 1) for run in runs(words, size)] + [()] * len(words)
+            counts.update(("und" if lang is None else lang, phrase) for phrase in phrases)
+    return counts
+
+
+def collocations(rows: list[tuple], max_words: int, min_count: int, limit: int) -> list[tuple]:
+    """Language, rank, phrase, its count, those of its two parts and of all words, and the score."""
+    counts, fragments, found = phrase_counts(rows, max_words), set(), defaultdict(list)
+    candidates = [(lang, words, n) for (lang, words), n in counts.items() if len(words) > 1 and n >= min_count]
+    for lang, words, n in candidates:
+        inner = (run for size in range(2, len(words)) for run in runs(words, size))
+        fragments.update((lang, run) for run in inner if 2 * n >= counts[lang, run])
+    for lang, words, n in (candidate for candidate in candidates if candidate[:2] not in fragments):
+        parts = [(counts[lang, words[:cut]], counts[lang, words[cut:]]) for cut in range(1, len(words))]
+        scores = [1_000_000 * n * n // (left * right) for left, right in parts]
+        found[lang].append((" ".join(words), n, *parts[scores.index(min(scores))], counts[lang, ()], min(scores)))
+    return [
+        (lang, rank, *row)
+        for lang, own in found.items()
+        for rank, row in enumerate(sorted(own, key=lambda row: (-row[-1], -row[1], row[0].encode()))[:limit], 1)
+    ]
+
+
+def trie_nodes(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """Each node's least member, depth, parent's least member, members, children, leaves, savings and ends' digest."""
+    members, children = defaultdict(list), defaultdict(set)
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+            children[tuple(turns[:depth])].update(turns[depth : depth + 1])
+    n_leaves, saved = Counter(), Counter()
+    for node, ids in members.items():
+        for depth in range(len(node) + 1):
+            n_leaves[node[:depth]] += not children[node]
+            saved[node[:depth]] += (len(ids) - 1) * len(node[-1][1].encode()) if node else 0
+    rows = []
+    for node, ids in members.items():
+        ends = ",".join(str(conv_id) for conv_id in ids if len(conversations[conv_id]) == len(node))
+        measures = len(ids), len(children[node]), n_leaves[node], saved[node], sha256(ends.encode()).hexdigest()
+        rows.append((ids[0], len(node), members[node[:-1]][0] if node else None, *measures))
+    return rows

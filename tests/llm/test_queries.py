@@ -1,5 +1,6 @@
 """The queries and the pipeline over realistic tables."""
 
+import hashlib
 import random
 import zlib
 
@@ -11,6 +12,7 @@ import corpus_pipeline
 from omicweave.llm import definitions, queries
 from tests.builders import frame
 from tests.comparison import assert_rows
+from tests.llm import brute_force
 from tests.llm.corpora import assert_carried, edited, prose, token_ids, with_clashing_columns
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
@@ -26,7 +28,9 @@ def texts(spark, small_dir) -> dict[int, str]:
     return dict(queries.read_corpus_table(spark, small_dir, "documents").select("doc_id", "text").collect())
 
 
-@pytest.mark.parametrize("name", ["exact_duplicates", "near_duplicates", "benchmark_leaks", "repeated_lines"])
+@pytest.mark.parametrize(
+    "name", ["exact_duplicates", "near_duplicates", "benchmark_leaks", "repeated_lines", "phrase_collocations"]
+)
 def test_query_matches_its_sql(spark, small_dir, name):
     with duckdb.connect() as database:
         for view in ("documents", "benchmark"):
@@ -41,6 +45,14 @@ def test_query_has_a_row_for_every_document(spark, small_dir, texts, query):
     assert sorted(row.doc_id for row in query(spark, small_dir).collect()) == sorted(texts)
 
 
+def test_repeated_bytes_match_a_plain_search(spark, small_dir, texts):
+    expected = []
+    for doc_id, spans, kept in brute_force.repeated_bytes(list(texts.items()), 100):
+        n_bytes = len(texts[doc_id].encode())
+        expected.append((doc_id, n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+    assert_rows(queries.repeated_bytes(spark, small_dir), expected)
+
+
 def test_token_counts_and_packed_pieces_follow_the_tokenizer(spark, small_dir, texts):
     ids = {doc_id: token_ids(text) for doc_id, text in texts.items()}
     expected = [(doc_id, len(texts[doc_id].encode()), len(own), len(own) > 512) for doc_id, own in ids.items()]
