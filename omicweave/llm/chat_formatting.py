@@ -2,70 +2,37 @@
 
 from pyspark.sql import DataFrame
 
-from omicweave.functions.expressions import named, quoted
-from omicweave.operators.joins import hub_join, measured_side, skew_join
-from omicweave.operators.ordered import SlicedGroups, Total
+from omicweave.functions.expressions import literal, named, quoted
+from omicweave.operators.joins import hub_join
+from omicweave.operators.ordered import SlicedGroups, Total, number_rows
+from omicweave.sources.scratch import materialize
 
 # The markers of the ChatML format.
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 SYSTEM, UNKNOWN_SPEAKER = "system", "unknown"
 
-_MARKUP_BYTES = 64
+_MARKER = literal(r"<(?=\\*\|im_(?:start|end)\|>)")
+_ORDER = ["turn", "speaker", "content"]
+_HEADER = rf"concat('{OPEN}', message.role, coalesce(' name=' || message.name, ''), '\n')"
+_RENDERED = rf"concat({_HEADER}, message.content, '{CLOSE}\n')"
 
 
-def rotate_perspectives(turns: DataFrame, speaker: str = "role", max_part_bytes: int = 1 << 18) -> DataFrame:
+def rotate_perspectives(turns: DataFrame, speaker: str = "role") -> DataFrame:
     """Render each conversation of ``turns`` (``conv_id``, ``turn``, the speaker, ``text``) once per participant.
 
     In a participant's view their turns are the assistant's, the other participants are users with a name, and the
-    speaker ``system``, who is no participant, stays the system. Returns ``conv_id``, ``speaker``, ``part``, the
-    ``messages`` (``role``, ``name``, ``content``, ``train``), their ChatML ``text``, and its ``loss_spans``: the
-    half-open ranges of characters, from 0, that hold the assistant's content and closing marker.
-
-    A conversation above ``max_part_bytes`` is cut between turns into ascending parts, and nothing is left out.
-    Turns are ordered by ``turn`` (null first), then speaker and text; repeated rows are all rendered. A null text
-    is empty, a null speaker is ``unknown``, and rows with a null ``conv_id`` form one conversation. A conversation
-    of only system turns has no view, and neither has an empty table. Spans come from lengths, so markers inside a
-    text don't disturb them. Other columns are ignored.
-    """
-    turns = turns.selectExpr(
-        "struct(conv_id) AS conversation",
-        "turn",
-        f"coalesce(string({quoted(speaker)}), '{UNKNOWN_SPEAKER}') AS speaker",
-        "coalesce(string(text), '') AS content",
-    ).selectExpr("*", f"octet_length(speaker) + octet_length(content) + {_MARKUP_BYTES}L AS n_bytes")
-    sizes = turns.groupBy("conversation").agg(*named(total_bytes="sum(n_bytes)"))
-    long = measured_side(sizes.where(f"total_bytes > {max_part_bytes}"))
-
-    whole = _gathered(skew_join(turns, long, "conversation", "left_anti").selectExpr("*", "0L AS part"))
-    views = whole.selectExpr("*", f"explode(array_except(turns.speaker, array('{SYSTEM}'))) AS speaker")
-    if not long.isEmpty():
-        views = views.unionByName(_views_in_parts(skew_join(turns, long, "conversation", "left_semi"), max_part_bytes))
-    return _rendered(views)
-
-
-def _gathered(turns: DataFrame) -> DataFrame:
-    in_order = "sort_array(collect_list(struct(turn, speaker, content)))"
-    return turns.groupBy("conversation", "part").agg(*named(turns=in_order))
+    speaker ``system``, who is no participant, stays the system. Returns ``conv_id``, ``speaker``, the ``messages``
+    (``role``, ``name``, ``content``, ``train``), their ChatML ``text``, and its ``loss_spans``: the half-open ranges of
+    characters, from 0, that hold the assistant's content and closing marker.
 
-
-def _views_in_parts(turns: DataFrame, max_part_bytes: int) -> DataFrame:
-    """No task sees a whole conversation: its running size is summed slice by slice."""
-    numbered = turns.selectExpr("*", "monotonically_increasing_id() AS row_no")
-    ordered = SlicedGroups.of(numbered, ["conversation"], ["turn", "speaker", "content", "row_no"])
-    placed = ordered.with_totals(so_far=Total("sum", "n_bytes")).rows()
-    parts = _gathered(placed.selectExpr("*", f"(so_far - n_bytes) DIV {max_part_bytes} AS part"))
-    participants = ordered.rows().where(f"speaker != '{SYSTEM}'").select("conversation", "speaker").distinct()
-    return hub_join(parts, participants, "conversation")
-
-
-def _rendered(views: DataFrame) -> DataFrame:
-    message = f"""struct(
-        CASE said.speaker WHEN speaker THEN 'assistant' WHEN '{SYSTEM}' THEN 'system' ELSE 'user' END AS role,
-        IF(said.speaker IN (speaker, '{SYSTEM}'), NULL, said.speaker) AS name,
-        said.content AS content,
-        said.speaker = speaker AS train)"""
-    header = rf"concat('{OPEN}', message.role, coalesce(' name=' || replace(message.name, '\n', ' '), ''), '\n')"
-    start = f"done.n_chars + length({header})"
+    No text or name can forge a turn: a marker in one gets a backslash after its ``<``, and a name's line breaks become
+    spaces. A view is always one whole row, however long; ``rotate_turns`` gives the same views a turn to a row.
+    Turns are ordered by ``turn`` (null first), then speaker and text; repeated rows are all rendered. A null text is
+    empty, a null speaker is ``unknown``, and rows with a null ``conv_id`` form one conversation. A conversation of only
+    system turns has no view, and neither has an empty table. Other columns are ignored.
+    """
+    in_order = f"sort_array(collect_list(struct({', '.join(_ORDER)})))"
+    start = f"done.n_chars + length({_HEADER})"
     end = f"{start} + length(message.content) + {len(CLOSE)}"
     loss_spans = f"""aggregate(
         messages,
@@ -74,10 +41,55 @@ def _rendered(views: DataFrame) -> DataFrame:
             {end} + 1 AS n_chars,
             IF(message.train, concat(done.spans, array(struct({start} AS start, {end} AS end))), done.spans) AS spans),
         done -> done.spans)"""
-    return views.selectExpr(
-        "conversation.conv_id", "speaker", "part", f"transform(turns, said -> {message}) AS messages"
-    ).selectExpr(
-        "*",
-        rf"array_join(transform(messages, message -> concat({header}, message.content, '{CLOSE}\n')), '') AS text",
-        f"{loss_spans} AS loss_spans",
+    return (
+        _spoken(turns, speaker)
+        .groupBy("conversation")
+        .agg(*named(turns=in_order))
+        .selectExpr("*", f"explode(array_except(turns.speaker, array('{SYSTEM}'))) AS speaker")
+        .selectExpr("conversation.conv_id", "speaker", f"transform(turns, said -> {_message()}) AS messages")
+        .select("*", *named(text=f"array_join(transform(messages, message -> {_RENDERED}), '')", loss_spans=loss_spans))
+    )
+
+
+def rotate_turns(turns: DataFrame, speaker: str = "role") -> DataFrame:
+    """The views of ``rotate_perspectives`` as a row per turn, for conversations too long for one row or one task.
+
+    Returns ``conv_id``, ``speaker``, the turn's ``place`` from 0, its ``message`` and rendered ``text``, and its
+    ``loss_span`` within the whole view, or null. Odd rows are treated in the same way.
+    """
+    placed = materialize(number_rows(_spoken(turns, speaker), ["conversation"], _ORDER, "place"))
+    participants = placed.where(f"speaker != '{SYSTEM}'").select("conversation", "speaker").distinct()
+    said = placed.selectExpr("conversation", "place", "struct(speaker, content) AS said")
+    messages = hub_join(said, participants, "conversation").selectExpr("* EXCEPT (said)", f"{_message()} AS message")
+    views = SlicedGroups.of(messages, ["conversation", "speaker"], ["place"])
+    span = f"struct(n_chars - length(message.content) - {len(CLOSE) + 1} AS start, n_chars - 1 AS end)"
+    return (
+        views.with_totals(n_chars=Total("sum", f"length({_RENDERED})"))
+        .rows()
+        .select("*", *named(text=_RENDERED, loss_span=f"IF(message.train, {span}, NULL)"))
+        .select("conversation.conv_id", "speaker", "place", "message", "text", "loss_span")
+    )
+
+
+def _spoken(turns: DataFrame, speaker: str) -> DataFrame:
+    return turns.selectExpr(
+        "struct(conv_id) AS conversation",
+        "turn",
+        f"coalesce(string({quoted(speaker)}), '{UNKNOWN_SPEAKER}') AS speaker",
+        "coalesce(string(text), '') AS content",
     )
+
+
+def _message() -> str:
+    """SQL for what was ``said``, as the ``speaker`` whose view it is sees it."""
+    name = _escaped(r"translate(said.speaker, '\r\n', '  ')")
+    return f"""struct(
+        CASE said.speaker WHEN speaker THEN 'assistant' WHEN '{SYSTEM}' THEN 'system' ELSE 'user' END AS role,
+        IF(said.speaker IN (speaker, '{SYSTEM}'), NULL, {name}) AS name,
+        {_escaped("said.content")} AS content,
+        said.speaker = speaker AS train)"""
+
+
+def _escaped(text: str) -> str:
+    """Markers that are escaped already get one more backslash, so different texts stay different."""
+    return rf"regexp_replace({text}, {_MARKER}, '<\\\\')"

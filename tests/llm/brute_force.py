@@ -135,3 +135,28 @@ def trie_nodes(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
         measures = len(ids), len(children[node]), n_leaves[node], saved[node], sha256(ends.encode()).hexdigest()
         rows.append((ids[0], len(node), members[node[:-1]][0] if node else None, *measures))
     return rows
+
+
+def exact_duplicates(rows: list[tuple]) -> list[tuple]:
+    """The id of each document, that of the equal one that stays, their number, whether it stays, and its digest."""
+    equals = defaultdict(list)
+    for doc_id, text in rows:
+        equals[(text or "").translate(_LOWER).encode()].append(doc_id)
+    return [
+        (doc_id, max(ids), len(ids), doc_id == max(ids), sha256(text).digest())
+        for text, ids in equals.items()
+        for doc_id in ids
+    ]
+
+
+def chat_view(turns: list[tuple[str, str]], participant: str) -> tuple[str, list[tuple[int, int]]]:
+    """The text that one participant is trained on, from speakers and their words, and the spans of the loss."""
+    text, spans = "", []
+    for speaker, said in turns:
+        name, said = (re.sub(r"<(\\*\|im_(start|end)\|>)", r"<\\\1", part) for part in (speaker, said))
+        user = "user name=" + re.sub("[\r\n]", " ", name)
+        text += "<|im_start|>" + {participant: "assistant", "system": "system"}.get(speaker, user) + "\n"
+        if speaker == participant:
+            spans.append((len(text), len(text + said + "<|im_end|>")))
+        text += said + "<|im_end|>\n"
+    return text, spans
