@@ -18,8 +18,9 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     Adds ``n_lines``, ``n_removed``, and ``removed``: each such ``line``, counted from 0, with the ``source_id`` and
     ``source_line`` of an earlier match. Blank lines stay, a null text has no lines and stays null, a document that
-    loses every line becomes empty, and repeated rows get the same result. Columns of the same names are replaced,
-    and an empty table gives no rows.
+    loses every line becomes empty, and repeated rows get the same result. Texts may be of any length; one line must
+    fit in a worker at some 40 times its size. Columns of the same names are replaced, and an empty table gives no
+    rows.
     """
     lines = keyed_texts(docs).selectExpr(*KEY, r"posexplode_outer(split(text, '\n')) AS (place, text)")
     matches = SetJoin(shingle_words=1, percent=percent, within_documents=True).later_matches(lines)

@@ -161,7 +161,8 @@ def find_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
     Words are separated by ASCII white space, with A-Z lower-cased. A component is what links connect, directly or
     not; it is named by its smallest ``doc_id``, and that document is kept. A null or blank text is linked with
     nothing and kept. A null id comes last, so it names only a component without other ids. Repeated rows get the
-    same result. Other columns are ignored, and an empty table gives no rows.
+    same result. A long text is compared whole, and must fit in a worker at some 40 times its size. Other columns are
+    ignored, and an empty table gives no rows.
     """
     return _components(docs, method).selectExpr(
         f"nullif(id, {NO_ID}) AS doc_id",

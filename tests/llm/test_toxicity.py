@@ -1,6 +1,7 @@
 """The rude words in these tests are made up."""
 
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -11,7 +12,8 @@ from omicweave.llm.queries import read_corpus_table
 from omicweave.llm.toxicity import SeverityModel
 from tests.builders import executed_plan, frame
 from tests.comparison import assert_rows
-from tests.llm.corpora import assert_carried, documents, prose, with_clashing_columns
+from tests.llm import brute_force
+from tests.llm.corpora import assert_carried, documents, jumble, prose, with_clashing_columns
 
 LABELS = "doc_id BIGINT, grade INT"
 RUDE_WORDS = [[], ["dweezil", "fribble"], ["gronkly", "snarfle"], ["vorplax", "zugzorp"]]
@@ -38,6 +40,28 @@ def test_the_fit_recovers_known_weights_and_thresholds():
     assert np.concatenate(fitted) == pytest.approx([*weights, *thresholds], abs=0.06)
 
 
+def test_features_and_scores_equal_a_plain_version(spark):
+    rng = random.Random(5)
+    grades = rng.choices(range(4), [12, 1, 1, 1], k=600)
+    texts = [f"{graded_text(rng, grade).title()}, {jumble(rng, 5)}" for grade in grades]
+    words = [[word.encode() for word in brute_force.alphanumeric_words(text)] for text in texts]
+    counts = [Counter((size, word[:size]) for word in own for size in (None, 4, 6)) for own in words]
+    excess = defaultdict(list)
+    for own, standardised in zip(counts, (grades - np.mean(grades)) / np.std(grades)):
+        for feature in own:
+            excess[feature].append(standardised)
+    telling = [feature for feature, own in excess.items() if len(own) >= 2 and sum(own) >= 4 * len(own) ** 0.5]
+    values = np.sqrt([[own[feature] for feature in telling] for own in counts])
+    values /= np.array([[1 + len(own) / 100] for own in words]) ** 0.25
+    dense = Ragged.of_sizes(np.tile(np.arange(len(telling)), 600), np.full(600, len(telling)))
+    weights, thresholds = fit_ordinal(dense, values.ravel(), np.array(grades), len(telling), 4, 0.1)
+    expected = sum(1 / (1 + np.exp(threshold - values @ weights)) for threshold in thresholds)
+
+    docs = documents(spark, list(enumerate(texts)))
+    scored = SeverityModel.fit(docs, frame(spark, LABELS, enumerate(grades)), n_grades=4).score(docs).collect()
+    assert [row.severity for row in sorted(scored)] == pytest.approx(expected, abs=0.01)
+
+
 def test_unseen_texts_get_their_grade_and_an_expected_severity(spark, model):
     rng = random.Random(1)
     scored = model.score(documents(spark, [(doc_id, graded_text(rng, doc_id % 4)) for doc_id in range(200)])).collect()
