@@ -14,6 +14,7 @@ MAX_BROADCAST_BYTES = Setting("spark.omicweave.maxBroadcastBytes", 32 * 1024 * 1
 JOIN_TILE_ROWS = Setting("spark.omicweave.joinTileRows", 100_000)
 _TILES_PER_TASK = 16
 _MAX_HUBS = 100_000
+_TEXT_TYPES = ("string", "binary")
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -31,7 +32,7 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     renamed = {key: f"_other_{key}" for key in keys}
     own, others = list(map(quoted, keys)), list(map(quoted, renamed.values()))
     salt = zlib.crc32(repr([left.columns, right.columns, how]).encode())
-    casts = _casts_to_common_types(left, right, keys)
+    casts = casts_to_common_types(left, right, keys)
     hashes = [f"xxhash64({salt}, {', '.join(map(str.format, casts, names))})" for names in (own, others)]
     condition = F.expr(" AND ".join(f"{one} = {other}" for one, other in [hashes, *zip(own, others)]))
     joined = left.join(right.withColumnsRenamed(renamed), condition, how)
@@ -91,10 +92,21 @@ def measured_side(frame: DataFrame, state: LoopState | None = None) -> DataFrame
     by a poor guess: next to exploded lists, whose growth it ignores, and inside loops. With a ``state``, the
     frame replaces that state's last version on disk.
     """
-    texts = [f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in frame.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{8 * (len(frame.columns) + 1)}L", *texts])
-    written, size = (state or LoopState()).advance(frame, n_bytes=f"coalesce(sum({row_bytes}), 0)")
-    return written.hint("broadcast" if size["n_bytes"] <= MAX_BROADCAST_BYTES.get(frame.sparkSession) else "merge")
+    written, size = (state or LoopState()).advance(frame, n_bytes=total_bytes(frame))
+    return sized_side(written, size["n_bytes"])
+
+
+def total_bytes(frame: DataFrame) -> str:
+    """An SQL aggregate for the memory that the rows of a flat frame take in a join."""
+    if nested := [name for name, kind in frame.dtypes if kind.startswith(("array", "map", "struct", "variant"))]:
+        raise ValueError(f"Only flat columns can be measured, not: {', '.join(nested)}")
+    texts = [f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in frame.dtypes if kind in _TEXT_TYPES]
+    return f"coalesce(sum({' + '.join([f'{8 * (len(frame.columns) + 1)}L', *texts])}), 0)"
+
+
+def sized_side(frame: DataFrame, n_bytes: int) -> DataFrame:
+    """A join side of a known size: broadcast if that is small, and otherwise shuffled."""
+    return frame.hint("broadcast" if n_bytes <= MAX_BROADCAST_BYTES.get(frame.sparkSession) else "merge")
 
 
 def flag_matches(
@@ -105,7 +117,7 @@ def flag_matches(
     return skew_join(frame, known, on, "left").withColumn(flag, F.isnotnull(flag))
 
 
-def _casts_to_common_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[str]:
+def casts_to_common_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[str]:
     """An SQL template per key. Equal numbers of different types would otherwise hash differently."""
     left_types, right_types = dict(left.dtypes), dict(right.dtypes)
     if all(key in left_types and left_types[key] == right_types.get(key) for key in keys):

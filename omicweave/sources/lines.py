@@ -1,42 +1,74 @@
-"""Text files as numbered lines, and delimited files whose header follows a preamble."""
+"""Text files as numbered lines, and delimited files whose header follows a preamble.
+
+Large files are read in blocks by many tasks. A first pass only counts the lines of each block. A line's number is then
+its place in its block plus the lines of the file's earlier blocks, so lines are never copied, shuffled or sorted.
+"""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from omicweave.functions.cells import split_cells, unwrap
 from omicweave.functions.expressions import named
 from omicweave.functions.text import null_if_missing
+from omicweave.operators.joins import sized_side, total_bytes
 from omicweave.operators.ordered import number_rows
 from omicweave.operators.reshape import require_columns
-from omicweave.sources.scratch import materialize
+from omicweave.sources.scratch import materialize_observed
+
+PER_FILE = "PARTITION BY file_path"
+
+_BLOCK_ID = "xxhash64(file_path, block) AS block_id"
+
+
+class LineScan:
+    """The lines of a text scan, which may end in any mix of LF, CRLF and CR.
+
+    ``lines`` has ``file_path``, ``line_no`` (from 1), ``line_text``, the scan's other columns and those ``carried``,
+    which are SQL over ``blocks``. That is the written result of ``summarize_blocks`` with the given ``measures``, and
+    ``totals`` has the values of SQL aggregates over it.
+    """
+
+    def __init__(
+        self,
+        scan: DataFrame,
+        measures: Mapping[str, str] | None = None,
+        carried: Mapping[str, str] | None = None,
+        totals: Mapping[str, str] | None = None,
+    ):
+        placed = _with_fixed_splits(place_rows(scan).withColumnRenamed("value", "line_text"))
+        blocks = summarize_blocks(placed, **measures or {}).select("*", *named(**carried or {}))
+        per_block = ["block_id", "shift", *(carried or ())]
+        size = total_bytes(blocks.select(per_block))
+        self.blocks, self.totals = materialize_observed(blocks, n_bytes=size, **totals or {})
+        shifts = sized_side(self.blocks.select(per_block), self.totals["n_bytes"])
+        self.lines = placed.selectExpr("*", _BLOCK_ID).join(shifts, "block_id").selectExpr(
+            "file_path", "serial + shift AS line_no", "* EXCEPT (file_path, block, block_id, serial, shift)"
+        )
+
+
+def place_rows(scan: DataFrame) -> DataFrame:
+    """Add to the rows of a file scan their ``file_path``, their ``block``, and a ``serial`` that counts through it."""
+    return scan.selectExpr(
+        "_metadata.file_path", "_metadata.file_block_start AS block", "monotonically_increasing_id() AS serial", "*"
+    )
+
+
+def summarize_blocks(placed: DataFrame, **measures: str) -> DataFrame:
+    """Each block's ``n_rows``, SQL aggregates over them, and the ``shift`` from a serial to a number in the file."""
+    blocks = placed.groupBy("file_path", "block").agg(*named(n_rows="count(*)", last="max(serial)", **measures))
+    shift = f"sum(n_rows) OVER ({PER_FILE} ORDER BY block) - last AS shift"
+    return blocks.selectExpr("* EXCEPT (last)", _BLOCK_ID, shift)
 
 
 def read_lines(spark: SparkSession, path: str, file_names: Sequence[str] = ()) -> DataFrame:
     """Every line below a path, as ``file_path``, ``line_no`` (from 1) and ``line_text``.
 
-    Large files are read in blocks by many tasks. A line's number is its place in its block plus
-    the lines of the file's earlier blocks, so no file is ever sorted. ``file_names`` restricts the
-    scan to files with those names.
+    ``file_names`` restricts the scan to files with those names.
     """
     wanted = "{" + ",".join(file_names) + "}" if file_names else None
-    scan = spark.read.text(path, recursiveFileLookup=True, pathGlobFilter=wanted)
-    # Both uses below have to see the same blocks and serial numbers.
-    lines = materialize(
-        scan.selectExpr(
-            "_metadata.file_path",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS serial",
-            "value AS line_text",
-        )
-    )
-    blocks = lines.groupBy("file_path", "block").agg(*named(n_lines="count(*)", last="max(serial)"))
-    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("block"))
-    shifts = blocks.select("file_path", "block", (lines_so_far - F.col("last")).alias("shift"))
-    return lines.join(shifts, ["file_path", "block"]).selectExpr(
-        "file_path", "serial + shift AS line_no", "line_text"
-    )
+    return LineScan(spark.read.text(path, recursiveFileLookup=True, pathGlobFilter=wanted)).lines
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
@@ -57,16 +89,25 @@ class DelimitedFile:
 
     def __init__(self, spark: SparkSession, path: str, separator: str = "\t", header_line: int = 1):
         self.path = path
-        lines = read_lines(spark, path).withColumn("cells", split_cells("line_text", separator))
-        self._data = lines.where(f"line_no > {header_line} AND line_text != ''")
-        tops = lines.where(f"line_no <= {header_line}").withColumn("cells", F.transform("cells", unwrap))
-        variants = tops.groupBy("line_no").agg(*named(least="min(struct(cells))", greatest="max(struct(cells))"))
-        found = {line_no: (least.cells, greatest.cells) for line_no, least, greatest in variants.collect()}
-        header, other = found.get(header_line, (None, None))
-        if header is None or header != other:
+        self._header_line = header_line
+        self._scan = LineScan(
+            spark.read.text(path, recursiveFileLookup=True),
+            measures={"last_empty": "max(IF(line_text = '', serial, NULL))"},
+            totals={"has_gaps": f"max(last_empty + shift) > {header_line}"},
+        )
+        lines = self._scan.lines.withColumn("cells", split_cells("line_text", separator))
+        tops = lines.withColumn("cells", F.transform("cells", unwrap))
+        top = tops.where(f"line_no = {header_line}").first()
+        if top is None or top.cells is None:
             raise ValueError(f"{path} needs one readable header on line {header_line}")
-        self.header: list[str] = [name or "" for name in header]
-        self.preamble = {line_no: found[line_no][1] or [] for line_no in range(1, header_line)}
+        self.header: list[str] = [name or "" for name in top.cells]
+        above = tops.where((F.col("file_path") == top.file_path) & (F.col("line_no") < header_line))
+        self.preamble = {line.line_no: line.cells or [] for line in above.take(header_line - 1)}
+
+        is_other_header = (F.col("line_no") == header_line) & (F.col("line_text") != top.line_text)
+        refusal = F.expr("raise_error(concat('Another header than that of the other parts in ', file_path))")
+        is_data = F.expr(f"line_no > {header_line} AND line_text != ''")
+        self._data = lines.where(F.when(is_other_header, refusal).otherwise(is_data))
 
     def table(self, required: Mapping[str, str], all_columns: bool = True) -> DataFrame:
         """The columns as text, and a ``row_id`` that numbers the rows from 0 in the order of the files.
@@ -82,8 +123,7 @@ class DelimitedFile:
                 headers[header] = header
         places = [f"cell_{place}" for place in range(len(headers))]
         cells = self.select(list(headers.values())).toDF("file_path", "line_no", *places)
-        numbered = number_rows(cells, [], ["file_path", "line_no"], "row_id")
-        return numbered.select(*places, "row_id").toDF(*headers, "row_id")
+        return self._numbered(cells).select(*places, "row_id").toDF(*headers, "row_id")
 
     def select(self, names: Sequence[str]) -> DataFrame:
         """``file_path``, ``line_no`` and the named columns as text, with missing cells as null.
@@ -106,3 +146,23 @@ class DelimitedFile:
                 *(F.get("cells", place).alias(name) for place, name in enumerate(names)),
             )
         )
+
+    def _numbered(self, rows: DataFrame) -> DataFrame:
+        """Add ``row_id``. It follows from the line numbers, unless empty lines leave gaps in those."""
+        if self._scan.totals["has_gaps"]:
+            return number_rows(rows, [], ["file_path", "line_no"], "row_id")
+        sizes = self._scan.blocks.groupBy("file_path").agg(*named(n=f"greatest(sum(n_rows) - {self._header_line}, 0)"))
+        starts = sizes.selectExpr("file_path", "sum(n) OVER (ORDER BY file_path) - n AS first_id")
+        starts, size = materialize_observed(starts, n_bytes=total_bytes(starts))
+        placed = rows.join(sized_side(starts, size["n_bytes"]), "file_path")
+        return placed.withColumn("row_id", F.expr(f"first_id + line_no - {self._header_line + 1}"))
+
+
+def _with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """The same rows from the same blocks in every job, so that their serial numbers hold still.
+
+    Spark cuts files anew for each job, by the cores that it has then. A frame made from the scan's JVM-side RDD keeps
+    one set of splits, and can still be computed again after a lost executor.
+    """
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)
