@@ -26,18 +26,18 @@ def named(**expressions: str) -> list[Column]:
 
 def constant(value: Constant) -> Column:
     """Text, a whole number, or nested lists of them, built in one step."""
-    return F.expr(_literal(value))
+    return F.expr(literal(value))
 
 
 def one_of(name: str, values: Iterable[str]) -> Column:
     """Whether a text column equals one of a fixed list of values; false for an empty list."""
-    listed = ", ".join(map(_literal, values))
+    listed = ", ".join(map(literal, values))
     return F.expr(f"{quoted(name)} IN ({listed})" if listed else "false")
 
 
 def mapped(name: str, mapping: Mapping[str, Constant]) -> Column:
     """Translate a text column through a fixed mapping; null for other values."""
-    cases = " ".join(f"WHEN {_literal(key)} THEN {_literal(value)}" for key, value in mapping.items())
+    cases = " ".join(f"WHEN {literal(key)} THEN {literal(value)}" for key, value in mapping.items())
     return F.expr(f"CASE {quoted(name)} {cases} END" if cases else "CAST(NULL AS STRING)")
 
 
@@ -49,9 +49,10 @@ def evaluated_once(costly: Column) -> Column:
     return F.explode_outer(F.array(costly))
 
 
-def _literal(value: Constant) -> str:
+def literal(value: Constant) -> str:
+    """A constant as SQL."""
     if isinstance(value, int):
         return str(value)
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    return f"array({', '.join(map(_literal, value))})"
+    return f"array({', '.join(map(literal, value))})"

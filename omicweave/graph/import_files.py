@@ -1,17 +1,20 @@
 """Import folders: one headered ``<file_name>.csv`` per table, each a file or a folder of parts."""
 
+from collections import defaultdict
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from omicweave.functions.expressions import named, quoted
+from omicweave.functions.expressions import mapped, named, quoted
 from omicweave.graph.merge import rows_of
 from omicweave.graph.schema import GraphSchema, TableSpec
 from omicweave.graph.store import GraphStore, Load
-from omicweave.operators.reshape import require_columns, union_all
+from omicweave.operators.reshape import require_columns
 from omicweave.session import run_together
-from omicweave.sources.csv_files import read_csv_text, write_csv
+from omicweave.sources import filesystem
+from omicweave.sources.csv_files import write_csv
+from omicweave.sources.csv_records import CsvRecords
 
 
 def load_import_folder(
@@ -25,39 +28,55 @@ def load_import_folder(
 def read_import_folder(spark: SparkSession, schema: GraphSchema, folder: str) -> tuple[DataFrame, DataFrame | None]:
     """The stacked node rows and edge rows of a folder, as text, each with its ``file_order``.
 
-    Columns are found by header. A file may lack property columns, but not key columns. A schema without
-    edge tables gives None for the edge rows.
+    Columns are found by their import header, or else by their name in the graph. A file may lack property columns,
+    but not key columns. A schema without edge tables gives None for the edge rows.
     """
+    kinds = [tables for tables in (schema.nodes, schema.edges) if tables]
+    node_rows, *edge_rows = run_together(spark, [partial(_read_tables, spark, tables, folder) for tables in kinds])
+    return node_rows, edge_rows[0] if edge_rows else None
 
-    def read(spec: TableSpec) -> DataFrame:
-        path = f"{folder}/{spec.file_name}.csv"
-        text = read_csv_text(spark, path, ordered=True)
-        keys = {
-            column: next((header for header in headers if header in text.columns), headers[0])
-            for column, headers in spec.key_columns.items()
-        }
-        require_columns(text.columns, keys.values(), path)
-        found = keys | {entry.name: entry.header for entry in spec.properties if entry.header in text.columns}
-        columns = named(**{name: quoted(header) for name, header in found.items()})
-        return text.select(F.lit(spec.file_name).alias("file_name"), "file_order", *columns)
 
-    files = run_together(spark, [partial(read, spec) for spec in schema.tables])
-    node_files, edge_files = files[: len(schema.nodes)], files[len(schema.nodes) :]
-    return union_all(node_files), union_all(edge_files) if edge_files else None
+def table_of_file(spark: SparkSession, folder: str) -> str:
+    """SQL for the name, without ``.csv``, of the folder's entry that a ``file_path`` is or lies in."""
+    entry = f"split(regexp_replace(file_path, '^[^/]*(//[^/]*)?/', ''), '/')[{filesystem.depth(spark, folder)}]"
+    return f"regexp_replace(url_decode(replace({entry}, '+', '%2B')), '[.]csv$', '')"
 
 
-def write_import_folder(schema: GraphSchema, node_rows: DataFrame, edge_rows: DataFrame, folder: str) -> None:
+def write_import_folder(
+    schema: GraphSchema, node_rows: DataFrame, edge_rows: DataFrame, folder: str, *, replace: bool = False
+) -> None:
     """Write stacked rows as the import files of a graph. A table without rows gets only its header.
 
-    Each frame is read once per table, so pass written tables.
+    Each frame is read once per table, so pass written tables. Fails if a file exists, unless ``replace`` is given.
     """
 
     def write(rows: DataFrame, spec: TableSpec) -> None:
         headers = {column: headers[0] for column, headers in spec.key_columns.items()}
         headers |= {entry.name: entry.header for entry in spec.properties}
         renamed = [f"{name} AS {quoted(header)}" for name, header in headers.items()]
-        write_csv(rows_of(rows, [spec]).selectExpr(*renamed), f"{folder}/{spec.file_name}.csv")
+        write_csv(rows_of(rows, [spec]).selectExpr(*renamed), f"{folder}/{spec.file_name}.csv", replace=replace)
 
     writes = [partial(write, node_rows, spec) for spec in schema.nodes]
     writes += [partial(write, edge_rows, spec) for spec in schema.edges]
     run_together(node_rows.sparkSession, writes)
+
+
+def _read_tables(spark: SparkSession, tables: Sequence[TableSpec], folder: str) -> DataFrame:
+    """One scan reads all the files. Each column is taken from the position that it has in the row's own file."""
+    paths = {spec.file_name: f"{folder}/{spec.file_name}.csv" for spec in tables}
+    files = CsvRecords(spark, list(paths.values()), table_of_file(spark, folder))
+    files.require_closed_quotes()
+    positions = defaultdict(dict)
+    for spec in tables:
+        names = files.headers[spec.file_name].names if spec.file_name in files.headers else []
+        accepted = spec.key_columns | {entry.name: (entry.header,) for entry in spec.properties}
+        found = {
+            column: next((header for header in (*headers, column) if header in names), headers[0])
+            for column, headers in accepted.items()
+        }
+        require_columns(names, [found[column] for column in spec.key_columns], paths[spec.file_name])
+        for column, header in found.items():
+            if header in names:
+                positions[column][spec.file_name] = names.index(header)
+    columns = [files.cell(mapped("table_name", places)).alias(column) for column, places in positions.items()]
+    return files.rows().select(*named(file_name="table_name", file_order="struct(file_path, line_no)"), *columns)

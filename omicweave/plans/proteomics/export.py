@@ -83,9 +83,8 @@ def read_output(spark: SparkSession, output_folder: str, name: str) -> DataFrame
 
 def summarize_export(spark: SparkSession, output_folder: str, experiments: DataFrame) -> DataFrame:
     """Rows, different rows and summed intensity of each written output of the given experiments."""
-    written = union_all(
-        read_output(spark, output_folder, name).withColumn("output_name", F.lit(name)) for name in OUTPUTS
-    )
+    outputs = run_together(spark, [partial(read_output, spark, output_folder, name) for name in OUTPUTS])
+    written = union_all(rows.withColumn("output_name", F.lit(name)) for name, rows in zip(OUTPUTS, outputs))
     intensity = F.when(is_finite("lfq_intensity"), F.expr("lfq_intensity * n_copies"))
     totals = (
         written.groupBy(*written.columns)
