@@ -32,12 +32,14 @@ def read_libraries(
 ) -> DataFrame:
     """Both SQLite library files as one frame of entries, tagged with ``ion_mode``.
 
-    Each file brings its own columns. One that a file lacks is null; one whose type differs is text.
+    Each file brings its own columns. One that a file lacks is null; one whose type differs is text. With
+    ``keys_only``, only ids and keys leave SQLite, and only for the entries that have a key and no placeholder.
     """
-    columns = list(FILE_COLUMNS) if keys_only else None
+    has_key = f"InChIKey COLLATE BINARY NOT IN ({', '.join('?' * len(PLACEHOLDER_KEYS))})"
+    options = {"columns": list(FILE_COLUMNS), "where": has_key, "parameters": PLACEHOLDER_KEYS} if keys_only else {}
 
     def read(path: str, ion_mode: str) -> DataFrame:
-        entries = read_sqlite(spark, path, LIBRARY_TABLE, columns=columns).withColumnsRenamed(FILE_COLUMNS)
+        entries = read_sqlite(spark, path, LIBRARY_TABLE, **options).withColumnsRenamed(FILE_COLUMNS)
         return entries.withColumns({"entry_id": F.col("entry_id").try_cast("bigint"), "ion_mode": F.lit(ion_mode)})
 
     return union_aligned(read(positive_path, POSITIVE), read(negative_path, NEGATIVE))

@@ -1,10 +1,16 @@
-"""SQLite tables, read in parallel by ranges of ``rowid``."""
+"""SQLite tables, read in parallel by ranges of ``rowid``.
+
+Columns and conditions are passed to the reader rather than taken from the plan. A Python data source would get them
+through ``pushFilters``, but Spark 4.1 keeps the filters of one query for later uses of the frame, which loses rows.
+"""
 
 import sqlite3
 import sys
-from collections.abc import Collection, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import closing
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -29,12 +35,17 @@ class _Range(NamedTuple):
     last: int
 
 
+_Task = Callable[[sqlite3.Connection, _Range], Iterator[list[tuple]]]
+
+
 def read_sqlite(
     spark: SparkSession,
     paths: str | Sequence[str],
     table: str,
     *,
     columns: Sequence[str] | None = None,
+    where: str = "1",
+    parameters: Sequence[object] = (),
     as_text: Collection[str] = (),
     bytes_per_task: int = BYTES_PER_TASK,
 ) -> DataFrame:
@@ -43,6 +54,9 @@ def read_sqlite(
     Column names and types come from the files. A column that a file lacks is null there, unless ``columns``
     asks for it. SQLite lets any cell hold any type; a cell that doesn't fit its column's declared number type is
     null, unless ``as_text`` names the column. Columns without a declared type, or with several, are text.
+
+    SQLite itself applies the condition ``where``, with ``parameters`` for its question marks. Large files are cut into
+    ranges with about equally many rows, however their rowids are spread.
     """
     paths = [paths] if isinstance(paths, str) else paths
     ranges = [part for path in paths for part in _ranges(path, table, columns or (), bytes_per_task)]
@@ -52,8 +66,9 @@ def read_sqlite(
     for name, kind in (column for part in ranges for column in part.types.items()):
         types[name] = kind if types.get(name, kind) == kind and name not in as_text else pa.string()
     schema = pa.schema((name, types[name]) for name in columns or types)
-    read = partial(_read_ranges, ranges, table, schema)
-    return spark.range(0, len(ranges), 1, len(ranges)).mapInArrow(read, from_arrow_schema(schema))
+    if len(ranges) > len(paths):
+        ranges = _evened_out(spark, ranges, table)
+    return _per_range(spark, ranges, partial(_read_range, table, where, tuple(parameters), schema), schema)
 
 
 def _ranges(path: str, table: str, required: Sequence[str], bytes_per_task: int) -> list[_Range]:
@@ -69,18 +84,57 @@ def _ranges(path: str, table: str, required: Sequence[str], bytes_per_task: int)
     types = {name: _arrow_type(kind) for name, kind in declared.items()}
     n_tasks = 1 + Path(path).stat().st_size // bytes_per_task
     cuts = [lowest + (highest - lowest + 1) * task // n_tasks for task in range(n_tasks + 1)]
-    return [_Range(uri, types, first, end - 1) for first, end in zip(cuts, cuts[1:])]
-
-
-def _read_ranges(
-    ranges: Sequence[_Range], table: str, schema: pa.Schema, task_numbers: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for uri, types, first, last in (ranges[number] for batch in task_numbers for number in batch[0].to_pylist()):
-        cells = ", ".join(_typed_cell(field) if field.name in types else "NULL" for field in schema)
-        with closing(sqlite3.connect(uri, uri=True)) as database:
-            cursor = database.execute(f"SELECT {cells} FROM {_quote(table)} WHERE rowid BETWEEN ? AND ?", (first, last))
-            while rows := cursor.fetchmany(_ROWS_PER_BATCH):
-                yield pa.record_batch(list(zip(*rows)), schema=schema)
+    return [_Range(uri, types, first, end - 1) for first, end in pairwise(cuts) if first < end]
+
+
+def _evened_out(spark: SparkSession, ranges: Sequence[_Range], table: str) -> list[_Range]:
+    """Count the rows of equally wide ranges, and cut the crowded ones at their quantiles, both on the executors."""
+    numbers = pa.schema([("numbers", pa.list_(pa.int64()))])
+    counts = [n_rows for ((n_rows,),) in _per_range(spark, ranges, partial(_count, table), numbers).collect()]
+    of_file = defaultdict(list)
+    for part, n_rows in zip(ranges, counts):
+        of_file[part.uri].append(n_rows)
+    shares = {uri: 1 + sum(own) // len(own) for uri, own in of_file.items()}
+    crowded = [n for n, part in enumerate(ranges) if counts[n] > 2 * shares[part.uri]]
+    quantiles = _per_range(spark, [ranges[n] for n in crowded], partial(_quantiles, table, shares), numbers).collect()
+    cuts = {n: rowids for n, (rowids,) in zip(crowded, quantiles)}
+    return [
+        part._replace(first=first, last=end - 1)
+        for n, part in enumerate(ranges)
+        for first, end in pairwise([part.first, *cuts.get(n, ()), part.last + 1] if counts[n] else [])
+    ]
+
+
+def _per_range(spark: SparkSession, ranges: Sequence[_Range], task: _Task, schema: pa.Schema) -> DataFrame:
+    def run(task_numbers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (ranges[number] for batch in task_numbers for number in batch[0].to_pylist()):
+            with closing(sqlite3.connect(part.uri, uri=True)) as database:
+                yield from (pa.record_batch(list(zip(*rows)), schema=schema) for rows in task(database, part))
+
+    return spark.range(0, len(ranges), 1, max(len(ranges), 1)).mapInArrow(run, from_arrow_schema(schema))
+
+
+def _read_range(
+    table: str, where: str, parameters: tuple, schema: pa.Schema, database: sqlite3.Connection, part: _Range
+) -> Iterator[list[tuple]]:
+    cells = ", ".join(_typed_cell(field) if field.name in part.types else "NULL" for field in schema)
+    query = f"SELECT {cells} FROM {_quote(table)} WHERE rowid BETWEEN ? AND ? AND ({where})"
+    cursor = database.execute(query, (part.first, part.last, *parameters))
+    while rows := cursor.fetchmany(_ROWS_PER_BATCH):
+        yield rows
+
+
+def _count(table: str, database: sqlite3.Connection, part: _Range) -> Iterator[list[tuple]]:
+    query = f"SELECT count(*) FROM {_quote(table)} WHERE rowid BETWEEN ? AND ?"
+    yield [(database.execute(query, (part.first, part.last)).fetchone(),)]
+
+
+def _quantiles(table: str, shares: dict[str, int], database: sqlite3.Connection, part: _Range) -> Iterator[list[tuple]]:
+    query = f"SELECT rowid FROM {_quote(table)} WHERE rowid BETWEEN ? AND ? ORDER BY rowid LIMIT 1 OFFSET ?"
+    cuts = [part.first]
+    while following := database.execute(query, (cuts[-1], part.last, shares[part.uri])).fetchone():
+        cuts += following
+    yield [(cuts[1:],)]
 
 
 def _arrow_type(declared: str) -> pa.DataType:

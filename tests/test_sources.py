@@ -6,11 +6,12 @@ from pyspark.errors import PySparkException
 
 from omicweave.operators.keyed import first_per_key
 from omicweave.operators.reshape import MissingColumnsError
-from omicweave.sources.csv_files import MIN_SPLIT_BYTES, read_csv_text, read_csv_typed, write_csv
+from omicweave.sources.csv_files import read_csv_text, read_csv_typed, write_csv
 from omicweave.sources.lines import DelimitedFile, read_lines
 from omicweave.sources.sqlite import read_sqlite
 from tests.builders import frame, write_lines
 from tests.comparison import assert_rows
+from tests.work import measured_work
 
 
 def test_any_text_survives_csv(spark, tmp_path):
@@ -37,34 +38,29 @@ def test_file_order_holds_across_files_and_splits(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 4_000)
     for name, numbers in (("a.csv", range(1_000)), ("b.csv", range(1_000, 5_000))):
         write_lines(tmp_path / name, "key,n", *(f"{n // 700},{n}" for n in numbers))
-    configure(MIN_SPLIT_BYTES.key, 4_000)
     rows = read_csv_text(spark, str(tmp_path), ordered=True)
     assert rows.rdd.getNumPartitions() > 5
     assert_rows(first_per_key(rows, ["key"], "file_order", ["n"]), [(str(key), str(key * 700)) for key in range(8)])
 
 
-@pytest.mark.parametrize("odd_cell, splits", [('"a ""b"", c"', True), ('5" disk', True), ('"a\nb"', False)])
-def test_a_large_file_is_split_unless_a_cell_has_a_line_break(spark, tmp_path, configure, odd_cell, splits):
-    configure("spark.sql.files.maxPartitionBytes", 4_000)
+@pytest.mark.parametrize("odd_cell", ['"a ""b"", c"', '5" disk', '"a\nb"'])
+def test_a_large_file_is_split_whatever_its_cells_hold(spark, tmp_path, configure, odd_cell):
     lines = [f"{n},{odd_cell if n % 99 == 0 else n}" for n in range(3_000)]
     path = write_lines(tmp_path / "large.csv", "n,text", *lines)
     whole = read_csv_text(spark, path).collect()
-    configure(MIN_SPLIT_BYTES.key, 4_000)
-    assert (read_csv_text(spark, path).rdd.getNumPartitions() > 5) == splits
-    assert len(whole) == 3_000
-    assert_rows(read_csv_text(spark, path), whole)
+    configure("spark.sql.files.maxPartitionBytes", 4_000)
+    split = read_csv_text(spark, path)
+    assert len(whole) == 3_000 and split.selectExpr("spark_partition_id()").distinct().count() > 5
+    assert_rows(split, whole)
 
 
 @pytest.mark.parametrize("header", ["n,text", ",text"])
-def test_a_line_break_keeps_only_its_own_file_from_being_split(spark, tmp_path, configure, header):
+def test_parts_with_and_without_line_breaks_keep_their_order(spark, tmp_path, configure, header):
     configure("spark.sql.files.maxPartitionBytes", 4_000)
-    configure(MIN_SPLIT_BYTES.key, 4_000)
     rows = [(str(n), "a\nb" if n in (500, 4_005) else "plain") for n in range(4_010)]
     for name, part in (("a 100%.csv", rows[:1_000]), ("b.csv", rows[1_000:4_000]), ("c.csv", rows[4_000:])):
         write_lines(tmp_path / name, header, *(f'{n},"{text}"' for n, text in part))
     read = read_csv_text(spark, str(tmp_path), ordered=True)
-    n_splits = dict(read.select("file_order.*").drop("place").distinct().groupBy("file_name").count().collect())
-    assert n_splits.pop("b.csv") > 5 and list(n_splits.values()) == [1, 1]
     assert [row[:2] for row in read.orderBy("file_order").collect()] == rows
 
 
@@ -92,6 +88,32 @@ def test_line_numbers_hold_across_splits(spark, tmp_path, configure):
     assert_rows(read_lines(spark, str(tmp_path)).drop("file_path"), 2 * list(enumerate(lines, 1)))
 
 
+def test_line_numbers_hold_when_files_would_be_cut_differently_later(spark, tmp_path, configure):
+    texts = [f"line {n}" for n in range(1, 2_000)]
+    configure("spark.sql.files.maxPartitionBytes", 2_000)
+    lines = read_lines(spark, write_lines(tmp_path / "one.txt", *texts))
+    configure("spark.sql.files.maxPartitionBytes", 3_333)
+    assert_rows(lines.drop("file_path"), enumerate(texts, 1))
+
+
+@pytest.mark.parametrize("gap", [[], [""]], ids=["dense", "empty_lines"])
+def test_rows_are_numbered_where_they_lie_unless_lines_are_empty(spark, tmp_path, configure, gap):
+    configure("spark.sql.files.maxPartitionBytes", 4_000)
+    for name, numbers in (("a.tsv", range(3_000)), ("b.tsv", []), ("c.tsv", range(3_000, 5_000))):
+        write_lines(tmp_path / name, "", "n", *gap, *map(str, numbers))
+    with measured_work(spark) as work:
+        rows = DelimitedFile(spark, str(tmp_path), header_line=2).table({"n": "n"}).where("n LIKE '%00'").collect()
+    assert_rows(rows, [(str(n), n) for n in range(100, 5_000, 100)])
+    assert gap or (work.rows_shuffled < 50 and work.rows_written < 50)
+
+
+def test_delimited_parts_must_agree_on_their_header(spark, tmp_path):
+    write_lines(tmp_path / "a.tsv", "id\tname", "1\tx")
+    write_lines(tmp_path / "b.tsv", "name\tid", "y\t2")
+    with pytest.raises(PySparkException, match="Another header"):
+        DelimitedFile(spark, str(tmp_path)).select(["id"]).where("id = '1'").collect()
+
+
 def test_a_delimited_file_is_read_past_its_preamble(spark, tmp_path):
     path = write_lines(tmp_path / "peaks.tsv", "note", "", "id\tname.1\tid\r", '1\t"a\tb"\t9\r', "", "2\tnull", "3")
     rows = DelimitedFile(spark, path, header_line=3).select(["name.1", "id"]).drop("file_path")
@@ -121,6 +143,18 @@ def test_sqlite_is_read_whole_by_several_tasks(spark, tmp_path):
         read_sqlite(spark, path, "another")
 
 
+def test_an_outlying_rowid_leaves_tasks_even_and_a_condition_reaches_sqlite(spark, tmp_path):
+    path = str(tmp_path / "library.db")
+    with closing(sqlite3.connect(path)) as database, database:
+        database.execute("CREATE TABLE entries (ID INTEGER PRIMARY KEY, name TEXT)")
+        database.executemany("INSERT INTO entries VALUES (?1, 'name ' || ?1)", zip([*range(4_000), 2**63 - 1]))
+    tasks = read_sqlite(spark, path, "entries", bytes_per_task=10_000).selectExpr("spark_partition_id() AS task")
+    sizes = [n_rows for _, n_rows in tasks.groupBy("task").count().collect()]
+    assert sum(sizes) == 4_001 and max(sizes) < 800
+    found = read_sqlite(spark, path, "entries", columns=["ID"], where="name GLOB ? OR ID = 7", parameters=["* 123?"])
+    assert_rows(found, zip([7, *range(1_230, 1_240)]))
+
+
 def test_sqlite_files_with_different_columns_are_read_together(spark, tmp_path):
     files = {"a.db": ("n INTEGER, energy INTEGER", (1, 20)), "b.db": ("energy TEXT, mass REAL", ("ramp", 1.5))}
     for name, (columns, row) in files.items():
