@@ -47,11 +47,16 @@ def merge_load(store: GraphStore, rows: ImportView, load_no: int) -> None:
 
 def merge_all_loads(store: GraphStore, rows: ImportView) -> None:
     """Merge every load, lowest number first."""
-    numbers = rows.node_rows.select("load_no").union(rows.edge_rows.select("load_no")).distinct()
-    for (load_no,) in sorted(numbers.collect()):
+    for load_no in load_numbers(rows):
         merge_load(store, rows, load_no)
 
 
+def load_numbers(rows: ImportView) -> list[int]:
+    """The loads that have rows, in ascending order."""
+    numbers = rows.node_rows.select("load_no").union(rows.edge_rows.select("load_no")).distinct()
+    return sorted(load_no for (load_no,) in numbers.collect())
+
+
 def pending_deliveries(store: GraphStore, rows: ImportView) -> list[Delivery]:
     """The deliveries that the journal doesn't have yet, in order: by load, node files first.
 

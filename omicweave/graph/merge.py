@@ -19,6 +19,8 @@ from omicweave.functions.numbers import as_number
 from omicweave.graph.schema import EDGE_KEY, NODE_KEY, ORIGIN, EdgeSpec, NodeSpec, TableSpec, properties_of
 from omicweave.operators.joins import flag_matches, skew_join
 from omicweave.operators.keyed import first_per_key
+from omicweave.operators.sieve import KeySieve
+from omicweave.sources.scratch import materialize_observed
 
 ENDS = ("src", "dst")
 
@@ -64,6 +66,20 @@ def resolve_endpoints(
     return resolved.selectExpr(*rows.columns)
 
 
+def resolve_delivery(rows: DataFrame, tables: Sequence[EdgeSpec], nodes: DataFrame) -> DataFrame:
+    """Like ``resolve_endpoints``, with a shuffle that follows the rows however many nodes there are.
+
+    The rows are written out, and the keys at their ends sieve the nodes before the exact joins.
+    """
+    counts = {end: f"approx_count_distinct(xxhash64(file_name, {end}_key), 0.2)" for end in ENDS}
+    written, n_keys = materialize_observed(rows_of(rows, tables), **counts)
+    resolved = written
+    for end in ENDS:
+        keys = written.select(mapped("file_name", end_files(tables, end)), f"{end}_key").toDF(*NODE_KEY)
+        resolved = resolve_endpoints(resolved, tables, KeySieve(keys, n_keys[end]).narrow(nodes), [end])
+    return resolved
+
+
 def flag_endpoints(rows: DataFrame, tables: Sequence[EdgeSpec], nodes: DataFrame) -> DataFrame:
     """The rows of the given edge tables, with ``src_found`` and ``dst_found``."""
     flagged = rows_of(rows, tables)

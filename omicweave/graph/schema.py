@@ -110,6 +110,12 @@ class GraphSchema:
         nodes, edges = (tuple(spec for spec in tables if spec in chosen) for tables in (self.nodes, self.edges))
         return GraphSchema(self.name, nodes, edges)
 
+    def searched_properties(self) -> dict[str, list[NodeSpec]]:
+        """Each property that people search by, with the node tables in which they do."""
+        names = properties_of(self.nodes)
+        searched = {name: [spec for spec in self.nodes if name in spec.search_names] for name in names}
+        return {name: tables for name, tables in searched.items() if tables}
+
     def node_layout(self, typed: bool = True) -> str:
         """DDL for all node tables stacked. Unless ``typed``, numbers are still text."""
         return _layout(NODE_KEY, self.nodes, typed)

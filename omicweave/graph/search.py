@@ -1,18 +1,17 @@
 """Looking nodes up, and walking from them."""
 
-from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from omicweave.functions.expressions import mapped, named
-from omicweave.graph.merge import rows_of
+from omicweave.graph.merge import ENDS, rows_of
 from omicweave.graph.model import PropertyGraph
 from omicweave.operators.joins import hub_join, skew_join
-from omicweave.operators.reshape import require_columns
+from omicweave.operators.reshape import require_columns, union_all
+from omicweave.operators.sieve import KeySieve
 from omicweave.sources.scratch import materialize
 
 # One task makes this many walks in seconds, so fewer through one node aren't worth spreading.
@@ -31,7 +30,8 @@ def find_nodes(graph: PropertyGraph, label: str, /, **equals: str | float) -> Da
     """The nodes of a label whose ``node_key`` or properties have exactly the given values.
 
     A column may also be given by its search name or import header, such as ``gene`` or ``ramp_id``. On a stored
-    graph the conditions are pushed down to the Parquet scan.
+    graph the conditions are pushed down to the Parquet scan, which skips all but a few pages for a key, and all but
+    a few row groups for a rare value of a searched property.
     """
     spec = graph.schema.node(label)
     nodes, names = graph.table(spec.file_name), list(map(spec.column_of, equals))
@@ -49,7 +49,8 @@ def find_nodes_by_values(graph: PropertyGraph, label: str, column: str, values:
     once, with a null ``node_key``.
     """
     column = graph.schema.node(label).column_of(column)
-    return skew_join(values.toDF(column).distinct(), find_nodes(graph, label), column, "left")
+    values, wanted = KeySieve.over(values.toDF(column).distinct(), [column])
+    return skew_join(values, wanted.narrow(find_nodes(graph, label)), column, "left")
 
 
 def value_index(graph: PropertyGraph) -> DataFrame:
@@ -75,8 +76,8 @@ def traverse(
 ) -> DataFrame:
     """Every walk along ``hops`` from the nodes labelled ``start``, with one key column per step.
 
-    ``start_keys``, a one-column frame, restricts where walks begin. A walk may use a node or an edge
-    again; one that can't finish gives no row.
+    ``start_keys``, a one-column frame, restricts where walks begin; only the edges that they can reach are
+    then shuffled. A walk may use a node or an edge again; one that can't finish gives no row.
     """
     names = [start_as, *(hop.arrives_as for hop in hops)]
     if len(set(names)) < len(names):
@@ -92,10 +93,15 @@ def traverse(
         steps.append(graph.edges(spec.file_name, *ends))
         at = arrives
 
-    walks = steps[0] if steps else graph.nodes(start, start_as)
-    if start_keys is not None:
-        walks = skew_join(walks, start_keys.toDF(start_as).distinct(), start_as, "left_semi")
-    for n_joined, (step, shared, may_be_hub) in enumerate(zip(steps[1:], names[1:], _possible_hubs(graph, hops))):
+    steps = steps or [graph.nodes(start, start_as)]
+    if start_keys is None:
+        degrees = _greatest_degrees(*_joined_ends_of_tables(graph, hops))
+    else:
+        steps = _edges_on_walks(steps, names, start_keys)
+        ends = [step.select(shared) for n, shared in enumerate(names[1:-1]) for step in steps[n : n + 2]]
+        degrees = _greatest_degrees(ends, range(len(ends)))
+    walks = steps[0]
+    for n_joined, (step, shared, may_be_hub) in enumerate(zip(steps[1:], names[1:], _possible_hubs(degrees))):
         if may_be_hub:
             # This join reads its sides twice, which would double the plan at every hop.
             walks = hub_join(materialize(walks) if n_joined else walks, step, shared)
@@ -104,13 +110,41 @@ def traverse(
     return walks.select(*names)
 
 
-def _possible_hubs(graph: PropertyGraph, hops: Sequence[Hop]) -> Iterator[bool]:
-    """For the node between each two hops, whether the greatest degrees allow it to be a hub."""
-    tables = [graph.schema.edge(hop.edge) for hop in hops]
-    ends = rows_of(graph.edge_rows, tables).selectExpr("file_name", "stack(2, true, src_key, false, dst_key)")
-    degrees = ends.toDF("file_name", "is_source", "key").dropna().groupBy("file_name", "is_source", "key").count()
-    greatest = Counter({row[:2]: row[2] for row in degrees.groupBy("file_name", "is_source").max("count").collect()})
+def _edges_on_walks(steps: Sequence[DataFrame], names: Sequence[str], start_keys: DataFrame) -> list[DataFrame]:
+    """A semi-join reduction: forwards to the edges that the starts reach, then back to those that lead to an end.
+
+    After it no join makes a partial walk that is thrown away later.
+    """
+    reduced, (_, frontier) = [], KeySieve.over(start_keys.toDF(names[0]), names[:1])
+    for step, arrives_as in zip(steps, names[1:] or names):
+        step, frontier = KeySieve.over(frontier.select(step), [arrives_as])
+        reduced.append(step)
+    for n in reversed(range(1, len(steps))):
+        onward = reduced[n].select(names[n]).distinct()
+        reduced[n - 1] = materialize(skew_join(reduced[n - 1], onward, names[n], "left_semi"))
+    return reduced
+
+
+def _joined_ends_of_tables(graph: PropertyGraph, hops: Sequence[Hop]) -> tuple[list[DataFrame], list[int]]:
+    """The key columns that the hops are joined on, each once, and which of them each side of each join is."""
+    ends = [(graph.schema.edge(hop.edge), end) for hop in hops for end in (ENDS[::-1] if hop.backwards else ENDS)][1:-1]
+    different = list(dict.fromkeys(ends))
+    columns = [rows_of(graph.edge_rows, [spec]).select(f"{end}_key") for spec, end in different]
+    return columns, list(map(different.index, ends))
+
+
+def _greatest_degrees(columns: Sequence[DataFrame], wanted: Sequence[int]) -> list[int]:
+    """How often the commonest key occurs in each of the ``wanted`` ones of some one-column frames."""
+    if not columns:
+        return []
+    keys = union_all(column.toDF("key").withColumn("number", F.lit(n)) for n, column in enumerate(columns))
+    greatest = dict(keys.dropna().groupBy("number", "key").count().groupBy("number").max("count").collect())
+    return [greatest.get(number, 0) for number in wanted]
+
+
+def _possible_hubs(degrees: Sequence[int]) -> Iterator[bool]:
+    """From the greatest degrees into and out of the node between each two hops, whether it can be a hub."""
     n_arriving = 1
-    for (hop, table), (next_hop, next_table) in pairwise(zip(hops, tables)):
-        n_arriving *= greatest[table.file_name, hop.backwards]
-        yield n_arriving * greatest[next_table.file_name, not next_hop.backwards] > _HUB_WALKS
+    for arriving, leaving in zip(degrees[::2], degrees[1::2]):
+        n_arriving *= arriving
+        yield n_arriving * leaving > _HUB_WALKS

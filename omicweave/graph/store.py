@@ -5,50 +5,88 @@
     <store>/<graph>/nodes/segment=<id>/file_name=<table>/part-*.parquet
     <store>/<graph>/edges/segment=<id>/file_name=<table>/part-*.parquet
     <store>/<graph>/rejected/segment=<id>/part-*.parquet
+    <store>/<graph>/<side table>/segment=<id>/part-*.parquet
     <store>/<graph>/manifests/<version>.json
 
 A load writes its new rows as a segment, then publishes a manifest that lists it. Readers follow the
 newest manifest, so they see all of a load or none, and the leftovers of a failed load do no harm.
 The files of a segment are sorted and cover disjoint ranges of keys, so Parquet's own statistics and page
-index lead a lookup straight to the one page that could hold the key. Run one load at a time per graph.
+index lead a lookup straight to the one page that could hold the key. Searched properties and the targets
+of edges are in no order; Parquet's Bloom filters tell which row groups can hold a value of those.
+
+A load sieves the stored keys by its own before it joins them, so it shuffles about its own size however
+large the graph has grown. Run one load at a time per graph.
 """
 
 import json
 import logging
 import uuid
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from omicweave.functions.expressions import named
-from omicweave.graph.merge import first_pairs, merge_nodes, resolve_endpoints, rows_of
+from omicweave.graph.merge import first_pairs, merge_nodes, resolve_delivery, resolve_endpoints, rows_of
 from omicweave.graph.model import PropertyGraph
 from omicweave.graph.schema import EDGE_KEY, NODE_KEY, ORIGIN, EdgeSpec, GraphSchema, NodeSpec, properties_of
-from omicweave.operators.keyed import absent_from
+from omicweave.operators.keyed import new_rows
 from omicweave.operators.reshape import union_all
-from omicweave.session import run_together
+from omicweave.operators.sieve import KeySieve
+from omicweave.session import Setting, run_together
 from omicweave.sources import filesystem
 from omicweave.sources.records import from_records
 from omicweave.sources.scratch import materialize_observed
 
 logger = logging.getLogger(__name__)
 
+ROW_GROUP_BYTES = Setting("spark.omicweave.rowGroupBytes", 32 * 1024 * 1024)
+
+_KEYS = {"nodes": NODE_KEY, "edges": EDGE_KEY}
+_TIER_RATIO = 4
+
 
 class NullKeyError(ValueError):
     """A strict load met a node row without a key."""
 
 
+@dataclass(frozen=True)
+class SideTable:
+    """A table that a job derives from a graph's edges and keeps beside them, with its DDL and its sort columns."""
+
+    name: str
+    layout: str
+    keys: Sequence[str]
+
+
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a stored graph: its schema, its folders, and notes that loaders left."""
+    """One version of a stored graph: its schema, its folders, and notes that loaders left.
+
+    ``edge_revision`` counts the loads that added edges. ``side_tables`` has the layout and keys of each side table,
+    and the revision at which it was last appended to.
+    """
 
     schema: GraphSchema
     version: int = 0
     folders: Sequence[str] = ()
     journal: Sequence[dict[str, Any]] = ()
+    edge_revision: int = 0
+    side_tables: Mapping[str, dict[str, Any]] = field(default_factory=dict)
+
+    def segments(self, kind: str) -> list[str]:
+        """The folders of ``nodes``, ``edges``, ``rejected`` rows or a side table."""
+        return [folder for folder in self.folders if folder.startswith(f"{kind}/")]
+
+    def is_current(self, table: SideTable) -> bool:
+        """Whether no edge has been added since a side table was last appended to."""
+        if table.name not in self.side_tables:
+            return not self.segments("edges")
+        return self.side_tables[table.name]["edge_revision"] == self.edge_revision
 
 
 @dataclass(frozen=True)
@@ -64,6 +102,14 @@ class Load:
         manifest = replace(self.manifest, folders=[*self.manifest.folders, folder])
         return replace(self, manifest=manifest, new_folders=[*self.new_folders, folder])
 
+    def excluding(self, folders: Collection[str]) -> "Load":
+        """The same load, leading to a version that no longer lists some earlier folders."""
+        return self.noting(folders=[folder for folder in self.manifest.folders if folder not in folders])
+
+    def noting(self, **fields: Any) -> "Load":
+        """The same load with some fields of its manifest replaced."""
+        return replace(self, manifest=replace(self.manifest, **fields))
+
 
 class GraphStore:
     """A folder that holds any number of graphs, each under its own name."""
@@ -93,15 +139,15 @@ class GraphStore:
         """A graph as it is now. Later loads don't change what the result reads."""
         return self.view(self._existing(name))
 
-    def view(self, manifest: Manifest) -> PropertyGraph:
-        """The graph that a manifest describes, published or not."""
-        schema = manifest.schema
+    def view(self, manifest: Manifest, folders: Sequence[str] | None = None) -> PropertyGraph:
+        """The graph that a manifest describes, published or not, or the part of it in some ``folders``."""
+        schema, manifest = manifest.schema, manifest if folders is None else replace(manifest, folders=folders)
         nodes = self._read(manifest, "nodes", schema.node_layout())
         return PropertyGraph(schema, nodes, self._read(manifest, "edges", schema.edge_layout()))
 
     def count_added(self, load: Load) -> dict[str, int]:
         """How many nodes or edges a load added, for each file name of its graph."""
-        added = self.view(replace(load.manifest, folders=load.new_folders)).elements()
+        added = self.view(load.manifest, load.new_folders).elements()
         counts = dict(added.groupBy("file_name").count().collect())
         return {spec.file_name: counts.get(spec.file_name, 0) for spec in load.manifest.schema.tables}
 
@@ -110,7 +156,17 @@ class GraphStore:
         manifest = self._existing(name)
         return self._read(manifest, "rejected", manifest.schema.node_layout(typed=False))
 
+    def read(self, manifest: Manifest, table: SideTable) -> DataFrame:
+        """All rows that had been appended to a side table as of a version."""
+        return self._read(manifest, table.name, table.layout)
+
     def merge(
+        self, schema: GraphSchema, node_rows: DataFrame | None, edge_rows: DataFrame | None, **options: Any
+    ) -> Load:
+        """Add the nodes and then the edges that are new: ``prepare`` a load, with those options, and ``commit`` it."""
+        return self.commit(self.prepare(schema, node_rows, edge_rows, **options))
+
+    def prepare(
         self,
         schema: GraphSchema,
         node_rows: DataFrame | None,
@@ -120,19 +176,24 @@ class GraphStore:
         strict: bool = False,
         check_ends: bool = True,
     ) -> Load:
-        """Add the nodes and then the edges that are new. A load that brings nothing new publishes no version.
+        """Write the nodes and then the edges that are new, without showing them to readers yet.
 
         Node rows without a key are set aside and reported; if ``strict``, they fail the load instead and
         nothing is stored. Edge rows with an end that isn't stored by then are dropped. A caller that made
         its node rows from those very ends can spare the two joins with ``check_ends=False``.
         """
-        before, load = self.manifest(schema.name), self.begin(schema)
+        load = self.begin(schema)
         if node_rows is not None:
             load = self.add_nodes(load, node_rows, schema.nodes, order)
         if strict and load.n_rejected:
             raise NullKeyError(f"{load.n_rejected} node rows of the {schema.name} graph have no key")
         if edge_rows is not None:
             load = self.add_edges(load, edge_rows, schema.edges, order, check_ends)
+        return load
+
+    def commit(self, load: Load) -> Load:
+        """Publish a load, unless it brings nothing new."""
+        before = self.manifest(load.manifest.schema.name)
         if before and before.schema == load.manifest.schema and not load.new_folders:
             return replace(load, manifest=before)
         self.publish(load)
@@ -148,7 +209,7 @@ class GraphStore:
         nodes = merge_nodes(rows, tables, [*ORIGIN, *properties_of(tables)], order)
         keyless = rows_of(rows, tables).where("node_key IS NULL")
         load, (rejected, n_rejected) = run_together(
-            self.spark, [partial(self._add, load, "nodes", nodes, NODE_KEY), partial(self._set_aside, load, keyless)]
+            self.spark, [partial(self._add, load, "nodes", nodes), partial(self._set_aside, load, keyless)]
         )
         if n_rejected:
             logger.warning("%d node rows of the %s graph have no key", n_rejected, load.manifest.schema.name)
@@ -160,8 +221,17 @@ class GraphStore:
         """Write the new edges among the rows of some tables."""
         edges = first_pairs(rows, tables, [*ORIGIN, *properties_of(tables)], order)
         if check_ends:
-            edges = resolve_endpoints(edges, tables, self._keys(load, "nodes", NODE_KEY))
-        return self._add(load, "edges", edges, EDGE_KEY)
+            # There is nothing to sieve out of nodes that all came with this load.
+            has_history = not set(load.manifest.segments("nodes")) <= set(load.new_folders)
+            edges = (resolve_delivery if has_history else resolve_endpoints)(edges, tables, self._keys(load, "nodes"))
+        extended = self._add(load, "edges", edges)
+        return load if extended is load else extended.noting(edge_revision=load.manifest.edge_revision + 1)
+
+    def append(self, load: Load, table: SideTable, rows: DataFrame) -> Load:
+        """Add rows to a side table as part of a load, which makes it current with that load's edges."""
+        entry = {"layout": table.layout, "keys": table.keys, "edge_revision": load.manifest.edge_revision}
+        load = load.noting(side_tables={**load.manifest.side_tables, table.name: entry})
+        return self._write(load, table.name, rows.to(StructType.fromDDL(table.layout)), table.keys)
 
     def publish(self, load: Load, notes: Sequence[dict[str, Any]] = ()) -> None:
         """Show a load to readers, together with any notes for the journal, all at once."""
@@ -171,17 +241,28 @@ class GraphStore:
         filesystem.publish_text(self.spark, path, json.dumps(asdict(manifest)))
         logger.info("Published version %d of the %s graph", manifest.version, name)
 
-    def compact(self, name: str) -> None:
-        """Rewrite a graph that many loads have scattered, as files that each cover one range of keys.
+    def compact(self, name: str, *, full: bool = False) -> Load:
+        """Merge the small segments that many loads have left, or with ``full`` all, into sorted files.
 
+        A segment is left alone if it and every larger one is over four times as large as all below it together. So
+        the number of segments, and how often a row is rewritten, grow only with the logarithm of the graph's size.
         The old segments stay for readers of earlier versions; the new manifest no longer lists them.
         """
-        manifest = self.begin(self._existing(name).schema).manifest
-        graph = self.view(manifest)
-        load = Load(replace(manifest, folders=[path for path in manifest.folders if path.startswith("rejected/")]))
-        for kind, rows, keys in (("nodes", graph.node_rows, NODE_KEY), ("edges", graph.edge_rows, EDGE_KEY)):
-            load = self._add(load, kind, rows, keys)
-        self.publish(load)
+        load = self.begin(self._existing(name).schema)
+        manifest, schema = load.manifest, load.manifest.schema
+        tables = {
+            "nodes": (schema.node_layout(), NODE_KEY),
+            "edges": (schema.edge_layout(), EDGE_KEY),
+            "rejected": (schema.node_layout(typed=False), ("file_name", *ORIGIN)),
+        } | {kind: (entry["layout"], entry["keys"]) for kind, entry in manifest.side_tables.items()}
+        for kind, (layout, keys) in tables.items():
+            folders = manifest.segments(kind)
+            if not full:
+                folders = _lowest_tier({at: filesystem.size(self.spark, f"{self.path}/{name}/{at}") for at in folders})
+            if len(folders) > 1:
+                rows = self._read(replace(manifest, folders=folders), kind, layout)
+                load = self._write(load.excluding(folders), kind, rows, keys)
+        return self.commit(load)
 
     def describe(self) -> DataFrame:
         """Every table of every graph, empty ones too, with its size and its range of (source) keys."""
@@ -209,19 +290,29 @@ class GraphStore:
 
     def _read(self, manifest: Manifest, kind: str, layout: str) -> DataFrame:
         root = f"{self.path}/{manifest.schema.name}"
-        folders = [f"{root}/{folder}" for folder in manifest.folders if folder.startswith(f"{kind}/")]
+        folders = [f"{root}/{folder}" for folder in manifest.segments(kind)]
         if not folders:
             return from_records(self.spark, [], layout)
         return self.spark.read.schema(layout).option("basePath", f"{root}/{kind}").parquet(*folders).drop("segment")
 
-    def _keys(self, load: Load, kind: str, keys: Sequence[str]) -> DataFrame:
-        return self._read(load.manifest, kind, ", ".join(f"{key} STRING" for key in keys))
+    def _keys(self, load: Load, kind: str) -> DataFrame:
+        return self._read(load.manifest, kind, ", ".join(f"{key} STRING" for key in _KEYS[kind]))
+
+    def _add(self, load: Load, kind: str, rows: DataFrame) -> Load:
+        if load.manifest.segments(kind):
+            rows = new_rows(rows, self._keys(load, kind), _KEYS[kind])
+        return self._write(load, kind, rows, _KEYS[kind])
 
-    def _add(self, load: Load, kind: str, rows: DataFrame, keys: Sequence[str]) -> Load:
+    def _write(self, load: Load, kind: str, rows: DataFrame, keys: Sequence[str]) -> Load:
+        """The load with the rows as one more segment, or itself if there are none."""
         folder, path = self._new_folder(load, kind)
-        new_rows = absent_from(rows, self._keys(load, kind, keys), keys)
-        new_rows.repartitionByRange(*keys).sortWithinPartitions(*keys).write.parquet(path, partitionBy="file_name")
-        return load.including(folder) if filesystem.list_names(self.spark, path) else load
+        options = {"parquet.block.size": ROW_GROUP_BYTES.get(self.spark), "parquet.bloom.filter.adaptive.enabled": True}
+        for column in {"nodes": load.manifest.schema.searched_properties(), "edges": ["dst_key"]}.get(kind, ()):
+            options[f"parquet.bloom.filter.enabled#{column}"] = True
+        writer = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).write.options(**options)
+        writer.parquet(path, partitionBy="file_name" if kind in _KEYS else None)
+        is_filled = filesystem.list_names(self.spark, path) if kind in _KEYS else not rows.isEmpty()
+        return load.including(folder) if is_filled else load
 
     def _set_aside(self, load: Load, rows: DataFrame) -> tuple[str | None, int]:
         """The folder of those rows that no earlier load has set aside, if any, and the number of all the rows.
@@ -233,13 +324,15 @@ class GraphStore:
             return None, 0
         layout = load.manifest.schema.node_layout(typed=False)
         stored = self._read(load.manifest, "rejected", layout)
-        new_rows = union_all([stored.limit(0), rows]).select(stored.columns)
-        if any(folder.startswith("rejected/") for folder in load.manifest.folders):
-            new_rows = new_rows.exceptAll(stored)
-            if new_rows.isEmpty():
+        unknown = union_all([stored.limit(0), rows]).select(stored.columns)
+        if load.manifest.segments("rejected"):
+            content = ["*", "xxhash64(*) AS content"]
+            sieve = KeySieve(unknown.to(stored.schema).selectExpr(content[1]), seen["n_rows"])
+            unknown = unknown.exceptAll(sieve.narrow(stored.selectExpr(content)).drop("content"))
+            if unknown.isEmpty():
                 return None, seen["n_rows"]
         folder, path = self._new_folder(load, "rejected")
-        new_rows.write.parquet(path)
+        unknown.write.parquet(path)
         return folder, seen["n_rows"]
 
     def _new_folder(self, load: Load, kind: str) -> tuple[str, str]:
@@ -247,6 +340,14 @@ class GraphStore:
         return folder, f"{self.path}/{load.manifest.schema.name}/{folder}"
 
 
+def _lowest_tier(sizes: Mapping[str, int]) -> list[str]:
+    """The smallest segments, up to the last one that doesn't dwarf all those below it."""
+    ascending = sorted(sizes, key=sizes.__getitem__)
+    below = accumulate(map(sizes.__getitem__, ascending), initial=0)
+    comparable = [n for n, (name, total) in enumerate(zip(ascending, below), 1) if sizes[name] <= _TIER_RATIO * total]
+    return ascending[: max(comparable, default=0)]
+
+
 def _extended(stored: GraphSchema, incoming: GraphSchema) -> GraphSchema:
     """The stored schema plus the incoming one's new tables. A stored table can't be redefined."""
     known = {spec.file_name: spec for spec in stored.tables}

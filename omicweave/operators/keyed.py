@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from omicweave.functions.expressions import quoted
+from omicweave.operators.sieve import KeySieve
 
 
 def first_per_key(
@@ -29,6 +30,15 @@ def absent_from(incoming: DataFrame, existing: DataFrame, keys: Sequence[str]) -
     return incoming.join(existing.select(*keys), list(keys), "left_anti")
 
 
+def new_rows(incoming: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``absent_from``, with a shuffle that follows the incoming rows however many exist.
+
+    The incoming rows are written out, and their keys sieve the existing ones before the exact join.
+    """
+    incoming, sieve = KeySieve.over(incoming, keys)
+    return absent_from(incoming, sieve.narrow(existing.select(*keys)), keys)
+
+
 def insert_if_absent(existing: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All existing rows, unchanged, and the incoming rows whose key is new."""
-    return existing.unionByName(absent_from(incoming, existing, keys))
+    """All existing rows, unchanged and unshuffled, and the incoming rows whose key is new."""
+    return existing.unionByName(new_rows(incoming, existing, keys))

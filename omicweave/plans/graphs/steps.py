@@ -40,7 +40,7 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reaction graph's edge rows whose two ends are nodes, repeats included."""
     rows = reaction_graph(spark, data_dir)
-    return merge.resolve_endpoints(rows.edge_rows, rows.schema.edges, rows.node_rows)
+    return merge.resolve_delivery(rows.edge_rows, rows.schema.edges, rows.node_rows)
 
 
 def merge_edges(spark: SparkSession, data_dir: str) -> DataFrame:
