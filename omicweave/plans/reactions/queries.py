@@ -3,15 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omicweave.graph import search
+from omicweave.graph import neighbourhoods, search
+from omicweave.graph.deliveries import load_numbers
 from omicweave.graph.search import Hop
 from omicweave.graph.store import GraphStore
 from omicweave.plans.inputs import reaction_graph
-from omicweave.plans.reactions import enzymes, network, pathways
+from omicweave.plans.reactions import changes, enzymes, network, pathways
+from omicweave.sources.records import from_records
 from omicweave.sources.scratch import scratch_path
 from omicweave.sources.tables import read_table
 
 DEFAULT_GENE = "vuxA"
+UNKNOWN_PRODUCT = "protein of unknown function"
+
+
+def _compound_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "library_compounds").select("compound_name").where("compound_name != ''")
 
 
 def find_nodes(spark: SparkSession, data_dir: str, output: str | None = None, gene: str = DEFAULT_GENE) -> DataFrame:
@@ -24,13 +31,31 @@ def find_nodes(spark: SparkSession, data_dir: str, output: str | None = None, ge
 
 def find_nodes_by_name_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compound names of the spectral libraries, looked up among the graph's metabolites."""
-    names = read_table(spark, data_dir, "library_compounds").select("compound_name").where("compound_name != ''")
+    names = _compound_names(spark, data_dir)
     found = search.find_nodes_by_values(reaction_graph(spark, data_dir), "Metabolite", "node_name", names)
     return found.selectExpr(
         "node_name AS compound_name", "node_key AS metabolite_id", "chemical_formula", "molecular_weight"
     )
 
 
+def search_neighbourhoods(spark: SparkSession, data_dir: str, output: str | None = None, radius: int = 2) -> DataFrame:
+    """Store the graph, and list what surrounds one gene, the unknown products, and the libraries' compound names."""
+    rows, store = reaction_graph(spark, data_dir), GraphStore(spark, output or scratch_path(spark, "store"))
+    store.merge(rows.schema, rows.node_rows, rows.edge_rows)
+    fixed = from_records(spark, [{"term": DEFAULT_GENE}, {"term": UNKNOWN_PRODUCT}], "term STRING")
+    terms = fixed.union(_compound_names(spark, data_dir))
+    return neighbourhoods.search_neighbourhoods(store.open(rows.schema.name), terms, radius, "node_name")
+
+
+def publish_pathway_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Deliver the loads to a store one by one, and read back the log of the members that each gave to pathways."""
+    rows, store = reaction_graph(spark, data_dir), GraphStore(spark, output or scratch_path(spark, "store"))
+    for load_no in load_numbers(rows):
+        delivered = (frame.where(f"load_no = {load_no}") for frame in (rows.node_rows, rows.edge_rows))
+        changes.publish_delivery(store, load_no, *delivered)
+    return changes.pathway_changes(store)
+
+
 def traverse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every walk from a pathway to a pathway through a shared enzyme."""
     hops = [

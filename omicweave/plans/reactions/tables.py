@@ -6,6 +6,7 @@ from omicweave.graph.model import PropertyGraph
 
 IS_SUBSTRATE = "edge_role = 'substrate'"
 IS_PRODUCT = "edge_role = 'product'"
+MEMBER = ("member_label", "member_key")
 
 
 def participants(graph: PropertyGraph, *properties: str) -> DataFrame:
@@ -21,3 +22,10 @@ def pathway_steps(graph: PropertyGraph) -> DataFrame:
 def catalysts(graph: PropertyGraph, *properties: str) -> DataFrame:
     """Each ``protein_id`` with each ``reaction_id`` that it catalyses."""
     return graph.edges("CATALYZES", "protein_id", "reaction_id", *properties)
+
+
+def reaction_members(graph: PropertyGraph) -> DataFrame:
+    """Each ``reaction_id`` with the ``member_label`` and ``member_key`` of each of its metabolites and proteins."""
+    metabolites = participants(graph).selectExpr("reaction_id", "'Metabolite'", "metabolite_id")
+    proteins = catalysts(graph).selectExpr("reaction_id", "'Protein'", "protein_id")
+    return metabolites.union(proteins).toDF("reaction_id", *MEMBER)
