@@ -1,12 +1,17 @@
 """The probability that a protein is present, after Nesvizhskii et al. (Anal. Chem. 2003).
 
-A protein is absent only if all of its peptides are wrong or belong to other proteins. A shared
-peptide is divided among its proteins in proportion to their probabilities, which are then worked
-out again, so proteins with evidence of their own draw shared peptides away from those without.
-That is repeated until nothing changes, separately for each part that shared peptides connect.
+A protein is absent only if the matches of all its peptides are wrong or belong to other proteins. Peptides
+that several proteins share are divided among them in proportion to their probabilities, which are then
+worked out again, so proteins with evidence of their own draw shared peptides away from those without.
+That is repeated until nothing changes, separately for each part that shared evidence connects.
+
+Every protein claims a little more than its probability. Without that, one that loses its peptides would fade
+ever more slowly and take thousands of rounds; with it, each round shrinks the error by a fixed factor.
 """
 
+import logging
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -14,46 +19,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from omicweave.functions.expressions import named
-from omicweave.functions.numbers import is_finite
 from omicweave.operators.components import cluster_items
-from omicweave.operators.joins import measured_side, skew_join
+from omicweave.operators.joins import skew_join
 from omicweave.operators.kernels import Batches, Results, columns, map_groups, numbers
 from omicweave.operators.reshape import union_all
 from omicweave.operators.small_parts import split_by_size
-from omicweave.plans.proteomics.edges import evidenced_groups
+from omicweave.plans.proteomics.bundles import BUNDLE, IS_VALID_MATCH, bundle_peptides
 from omicweave.plans.proteomics.groups import DECOY_PREFIX
 from omicweave.plans.proteomics.identification import PEPTIDE, PROTEIN
 from omicweave.sources.scratch import LoopState, materialize
 
-_BUNDLE = ["first_row", "peptide_sequence"]
+logger = logging.getLogger(__name__)
+
+# Right matches pile up on few peptides while wrong ones scatter, so a peptide's odds of being wrong are some times
+# those of its best match.
+ODDS_INFLATION = 10
+# Even sure matches may come from a protein that no group lists.
+MAX_CORRECT = 0.99
+BASE_CLAIM = 0.1
+
 _BELIEFS = "experiment_id STRING, uniprot_id STRING, belief DOUBLE"
-_BANDS_PER_DOUBLING = 2
-_MIN_GROUP_PROBABILITY = 0.01
 
 
-def protein_probabilities(groups: DataFrame, tolerance: float = 1e-7) -> DataFrame:
+def protein_probabilities(groups: DataFrame, matches: DataFrame, tolerance: float = 1e-7) -> DataFrame:
     """Per experiment and protein: ``n_peptides``, ``n_unique_peptides``, ``is_decoy`` and ``probability``.
 
+    A peptide's evidence is the least valid ``error_probability`` of its ``matches``; names play no part.
+
     A part is settled once a round changes none of its probabilities by more than ``tolerance``. Parts that are
     counted and found small take their rounds inside a task, and the others take the same rounds as joins.
     """
     if tolerance <= 0:
         raise ValueError("tolerance must be above 0")
-    evidence = materialize(_peptide_bundles(trusted_groups(groups)))
+    evidence = materialize(_evidence(groups, matches))
     proteins = materialize(
         evidence.groupBy(*PROTEIN).agg(
             *named(
                 n_peptides="sum(n_peptides)",
                 n_unique_peptides="sum(IF(n_proteins = 1, n_peptides, 0))",
-                log_unique_wrong="sum(IF(n_proteins = 1, n_peptides * log1p(-correct), 0D))",
-                even_split="-expm1(sum(n_peptides * log1p(-correct / n_proteins)))",
+                log_unique_wrong="sum(IF(n_proteins = 1, log1p(-correct), 0D))",
+                even_split="0 - expm1(sum(log1p(-correct / n_proteins)))",
             )
         )
     )
 
-    # Only proteins with a shared peptide can change.
-    shared = evidence.where("n_proteins > 1").drop("n_proteins")
-    parts = cluster_items(shared.selectExpr(f"xxhash64({', '.join(_BUNDLE)}) AS holder", *PROTEIN))
+    # Only proteins with shared evidence can change.
+    shared = evidence.where("n_proteins > 1 AND correct > 0").drop("n_proteins", "n_peptides")
+    parts = cluster_items(shared.selectExpr(f"xxhash64({', '.join(BUNDLE)}) AS holder", *PROTEIN))
     starts = proteins.join(parts, PROTEIN).selectExpr(
         *PROTEIN, "cluster AS part", "log_unique_wrong", "even_split AS belief"
     )
@@ -70,33 +82,27 @@ def protein_probabilities(groups: DataFrame, tolerance: float = 1e-7) -> DataFra
     )
 
 
-def trusted_groups(groups: DataFrame) -> DataFrame:
-    """The groups that have evidence, with the chance that any one of their peptides is ``correct``.
-
-    A group is wrong as often as decoys occur among the groups, of all experiments, that score about
-    the same. Its peptides share that doubt equally, so a lone protein inherits exactly the group's trust.
-    """
-    band = F.when(is_finite("score"), F.expr(f"floor({_BANDS_PER_DOUBLING} * log2(1 + greatest(score, 0)))"))
-    banded = evidenced_groups(groups).withColumn("band", band.otherwise(-1))
-    decoys = f"count_if(startswith(protein_ids, '{DECOY_PREFIX}'))"
-    error = f"least(({decoys} + 0.5D) / (count(*) - {decoys} + 1), {1 - _MIN_GROUP_PROBABILITY}D)"
-    # A double has at most 1,024 doublings, which bounds the number of bands.
-    errors = F.broadcast(banded.groupBy("band").agg(*named(error=error)))
-    return banded.join(errors, "band").selectExpr(
-        "row_id", "experiment_id", "proteins", "peptides", "-expm1(ln(error) / size(peptides)) AS correct"
+def _evidence(groups: DataFrame, matches: DataFrame) -> DataFrame:
+    """Each protein's bundles, with their ``n_peptides``, ``n_proteins``, and the chance that one is ``correct``."""
+    peptides, holders = bundle_peptides(groups)
+    best = matches.where(IS_VALID_MATCH).groupBy(*PEPTIDE).agg(*named(error="min(error_probability)"))
+    wrong = F.expr(f"coalesce({ODDS_INFLATION} * error / (1 + {ODDS_INFLATION - 1} * error), 1D)")
+    weighed = peptides.join(best, PEPTIDE, "left").groupBy(*BUNDLE).agg(
+        *named(n_peptides="count(*)"), (MAX_CORRECT * (1 - F.product(wrong))).alias("correct")
     )
+    return skew_join(holders, weighed.join(holders.groupBy(*BUNDLE).agg(*named(n_proteins="count(*)")), BUNDLE), BUNDLE)
 
 
 def _settle_by_joins(claims: DataFrame, tolerance: float) -> DataFrame:
     state = [*PROTEIN, "part", "log_unique_wrong"]
     beliefs, claims = claims.select(*state, "belief").distinct(), claims.drop("part", "log_unique_wrong", "belief")
-    revised = "-expm1(log_unique_wrong + sum(n_peptides * log1p(-correct * belief / all_beliefs)))"
+    revised = f"-expm1(log_unique_wrong + sum(log1p(-correct * (belief + {BASE_CLAIM}D) / all_claims)))"
     rounds, moving_parts, settled = LoopState(), LoopState(), []
-    while True:
+    for n_rounds in count(1):
         believed = skew_join(claims, beliefs, PROTEIN)
-        totals = believed.groupBy(*_BUNDLE).agg(*named(all_beliefs="sum(belief)"))
+        totals = believed.groupBy(*BUNDLE).agg(*named(all_claims=f"sum(belief + {BASE_CLAIM}D)"))
         beliefs, _ = rounds.advance(
-            skew_join(believed, totals, _BUNDLE)
+            skew_join(believed, totals, BUNDLE)
             .groupBy(*state)
             .agg(*named(belief=revised, is_moving=f"abs({revised} - max(belief)) > {tolerance}D"))
         )
@@ -109,22 +115,24 @@ def _settle_by_joins(claims: DataFrame, tolerance: float) -> DataFrame:
             settled.append(materialize(skew_join(beliefs, parts.where("is_moving"), "part", "left_anti")))
             beliefs = skew_join(beliefs, parts.where("is_moving"), "part", "left_semi")
         if not seen["some"]:
+            logger.info("The large parts settled in %d rounds", n_rounds)
             return union_all(settled).select(*PROTEIN, "belief")
 
 
 def _settle_in_task(tolerance: float, batches: Batches) -> Results:
     for batch in batches:
-        proteins, bundles = _identities(batch, PROTEIN), _identities(batch, _BUNDLE)
+        proteins, bundles = _identities(batch, PROTEIN), _identities(batch, BUNDLE)
         own = batch.take(np.unique(proteins, return_index=True)[1])
         part, log_unique_wrong, belief = map(np.array, numbers(own, "group", "log_unique_wrong", "belief"))
-        claims = [proteins, bundles, *numbers(batch, "correct", "n_peptides")]
+        claims = [proteins, bundles, *numbers(batch, "correct")]
         while len(claims[0]):
             (active, protein), (_, bundle) = (np.unique(ids, return_inverse=True) for ids in claims[:2])
-            (correct, n_peptides), (_, parts) = claims[2:], np.unique(part[active], return_inverse=True)
+            correct, (_, parts) = claims[2], np.unique(part[active], return_inverse=True)
             now, is_moving = belief[active], np.ones(1, bool)
             while is_moving.all():
-                share = now[protein] / np.bincount(bundle, now[protein])[bundle]
-                log_wrong = log_unique_wrong[active] + np.bincount(protein, n_peptides * np.log1p(-correct * share))
+                claim = now[protein] + BASE_CLAIM
+                share = claim / np.bincount(bundle, claim)[bundle]
+                log_wrong = log_unique_wrong[active] + np.bincount(protein, np.log1p(-correct * share))
                 before, now = now, -np.expm1(log_wrong)
                 is_moving = np.bincount(parts, np.abs(now - before) > tolerance) > 0
             belief[active] = now
@@ -134,37 +142,3 @@ def _settle_in_task(tolerance: float, batches: Batches) -> Results:
 
 def _identities(batch: pa.RecordBatch, keys: list[str]) -> np.ndarray:
     return batch.select(keys).to_pandas().groupby(keys, sort=False).ngroup().to_numpy()
-
-
-def _peptide_bundles(groups: DataFrame) -> DataFrame:
-    """Each protein with its bundles: ``n_peptides`` equally ``correct`` peptides of the same ``n_proteins``.
-
-    The peptides that only one group lists form one bundle. A peptide of several groups is a bundle of
-    its own, and is as correct as its most trusted group makes it.
-    """
-    sightings = groups.selectExpr("row_id", "experiment_id", "explode(peptides) AS peptide_sequence")
-    repeated = (
-        sightings.groupBy(*PEPTIDE)
-        .agg(*named(n_groups="count(*)", first_row="min(row_id)"))
-        .where("n_groups > 1")
-    )
-    common = materialize(skew_join(sightings, measured_side(repeated), PEPTIDE))
-
-    n_common = common.groupBy("row_id").agg(*named(n_common="count(*)"))
-    private = groups.join(n_common, "row_id", "left").selectExpr(
-        "experiment_id",
-        "explode(proteins) AS uniprot_id",
-        "row_id AS first_row",
-        "'' AS peptide_sequence",
-        "correct",
-        "size(peptides) - coalesce(n_common, 0) AS n_peptides",
-        "size(proteins) AS n_proteins",
-    )
-    holders = (
-        skew_join(common, groups.drop("experiment_id"), "row_id")
-        .selectExpr("*", "explode(proteins) AS uniprot_id")
-        .groupBy(*PROTEIN, *_BUNDLE)
-        .agg(*named(correct="max(correct)"))
-    )
-    spread = holders.groupBy(*_BUNDLE).agg(*named(correct="max(correct)", n_peptides="1", n_proteins="count(*)"))
-    return private.where("n_peptides > 0").unionByName(skew_join(holders.drop("correct"), spread, _BUNDLE))

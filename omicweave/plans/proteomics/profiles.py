@@ -16,10 +16,22 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from omicweave.functions.across import array_of, count_of, mean_of
+from omicweave.functions.across import array_of, count_of, mean_of, sum_of
 from omicweave.functions.expressions import named
-from omicweave.plans.proteomics.groups import log_signals, sample_at, sample_names, signals
-from omicweave.sources.scratch import materialize_observed
+from omicweave.functions.text import split_list
+from omicweave.operators.joins import skew_join
+from omicweave.operators.keyed import first_per_key
+from omicweave.operators.neighbours import NeighbourSearch, nearest_neighbours
+from omicweave.operators.ordered import number_rows
+from omicweave.plans.proteomics.groups import (
+    CONTAMINANT_PREFIX,
+    DECOY_PREFIX,
+    log_signals,
+    sample_at,
+    sample_names,
+    signals,
+)
+from omicweave.sources.scratch import materialize, materialize_observed
 
 # Lets executors run this module's tasks without having the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,16 +40,17 @@ logger = logging.getLogger(__name__)
 
 _MIN_GROUPS_FOR_COMPONENTS = 4
 _MIN_TOTAL_VARIANCE = 1e-9
+_MIN_VECTOR_LENGTH = 1e-6
 
 
-def response_profiles(groups: DataFrame) -> DataFrame:
-    """``row_id``, ``experiment_id`` and ``profile`` of each fully measured group."""
-    logs = log_signals(groups)
+def response_profiles(groups: DataFrame, *kept: str) -> DataFrame:
+    """``row_id``, ``experiment_id``, the ``kept`` columns and the ``profile`` of each fully measured group."""
+    logs, kept = log_signals(groups), ("row_id", "experiment_id", *kept)
     return (
         groups.where(f"{count_of(signals(groups))} = {len(logs)}")
-        .select("row_id", "experiment_id", *named(**logs))
+        .select(*kept, *named(**logs))
         .select("*", *named(level=mean_of(list(logs))))
-        .select("row_id", "experiment_id", *named(profile=array_of(f"{column} - level" for column in logs)))
+        .select(*kept, *named(profile=array_of(f"{column} - level" for column in logs)))
     )
 
 
@@ -67,6 +80,32 @@ def cluster_profiles(
     )
 
 
+def coregulated_proteins(groups: DataFrame, search: NeighbourSearch = NeighbourSearch()) -> DataFrame:
+    """Each ``uniprot_id`` with the proteins, as ``partner_id``, that respond like it over all experiments.
+
+    A group stands for its first protein, unless that is a decoy or contaminant. A protein's vector joins its first
+    profile of each experiment, less the experiment's average profile; it needs two profiles and some variation.
+    ``similarity`` is the exact cosine of two vectors, and ``n_experiments`` counts those that profile both.
+    """
+    leaders = groups.withColumn("item", F.get(split_list("protein_ids"), 0)).where(
+        f"item != '' AND NOT startswith(item, '{DECOY_PREFIX}') AND NOT startswith(item, '{CONTAMINANT_PREFIX}')"
+    )
+    profiles = first_per_key(response_profiles(leaders, "item"), ["experiment_id", "item"], "row_id", ["profile"])
+    profiles, places = materialize(profiles), range(len(sample_names(groups)))
+    averages = profiles.groupBy("experiment_id").agg(*named(average=array_of(f"avg(profile[{n}])" for n in places)))
+    centred = skew_join(profiles, number_rows(averages, [], ["experiment_id"], "block"), "experiment_id").select(
+        "item", "block", *named(values=array_of(f"profile[{n}] - average[{n}]" for n in places))
+    )
+    length = f"sqrt(sum({sum_of(f'values[{n}] * values[{n}]' for n in places)}))"
+    vectors = (
+        centred.groupBy("item")
+        .agg(*named(parts="sort_array(collect_list(struct(block, values)))", length=length))
+        .where(f"size(parts) >= 2 AND length > {_MIN_VECTOR_LENGTH}")
+        .select("item", *named(blocks="parts.block", values="transform(flatten(parts.values), x -> x / length)"))
+    )
+    return nearest_neighbours(vectors, search).toDF("uniprot_id", "partner_id", "similarity", "n_experiments")
+
+
 def sample_components(groups: DataFrame, n_components: int = 2) -> DataFrame:
     """The main directions in which each experiment's samples differ, with every sample's loading.
 

@@ -1,11 +1,11 @@
-"""Proteomics queries over the ``protein_groups`` table of a data folder."""
+"""Proteomics queries over the ``protein_groups`` and ``peptide_matches`` tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from omicweave.graph.catalog import PROTEOMICS_GRAPH
 from omicweave.graph.store import GraphStore
-from omicweave.plans.proteomics import abundance, edges, export, identification, imputation, presence, profiles
+from omicweave.plans.proteomics import abundance, edges, export, identification, imputation, presence, profiles, spectra
 from omicweave.sources.scratch import scratch_path
 from omicweave.sources.tables import read_table, write_table
 
@@ -120,7 +120,18 @@ def approx_distinct_peptides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def probabilistic_protein_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each protein is present in each experiment."""
-    return presence.protein_probabilities(_groups(spark, data_dir))
+    return presence.protein_probabilities(_groups(spark, data_dir), read_table(spark, data_dir, "peptide_matches"))
+
+
+def quantify_proteins_from_spectra(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each sample's spectra per set of indistinguishable proteins, also written as quantification edges."""
+    matches, output = read_table(spark, data_dir, "peptide_matches"), output or scratch_path(spark, "export")
+    return spectra.quantify_from_spectra(matches, _groups(spark, data_dir), output).counts
+
+
+def coregulated_proteins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each protein, up to ten others whose abundance rises and falls with it across all experiments."""
+    return profiles.coregulated_proteins(_groups(spark, data_dir))
 
 
 def impute_intensities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,9 @@ TABLE_SCHEMAS = {
     "met_edges": METABOLITE_GRAPH.edge_layout(typed=False),
     "rxn_nodes": REACTION_GRAPH.node_layout(typed=False),
     "rxn_edges": REACTION_GRAPH.edge_layout(typed=False),
+    "peptide_matches": (
+        "row_id BIGINT, experiment_id STRING, sample_name STRING, peptide_sequence STRING, error_probability DOUBLE"
+    ),
     "inbox_lines": "row_id BIGINT, folder STRING, file_name STRING, line_no BIGINT, line_text STRING",
 }
 
@@ -42,9 +45,9 @@ def write_table(
     folder: str | None,
     name: str,
     partition_by: Sequence[str] = (),
-    if_exists: Literal["error", "ignore"] = "error",
+    if_exists: Literal["error", "ignore", "overwrite"] = "error",
 ) -> DataFrame:
-    """Write the new table ``<folder>/<name>``, and return the written rows. An existing one is never changed.
+    """Write the table ``<folder>/<name>``, and return the written rows. By default it must be new.
 
     Without a folder the table goes to scratch space. Partition columns must be text and not null.
     """

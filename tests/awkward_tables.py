@@ -36,7 +36,7 @@ PEPTIDES = ["AAK", "aak", " AAK", "CCK", "DDR", "EEK", "FFK", "GGR", "HHK", "IIK
 
 
 def write_awkward_tables(folder: Path, seed: int, scale: int = 1) -> str:
-    """Write all nine tables, with no rows if ``scale`` is 0, and return the folder."""
+    """Write all ten tables, with no rows if ``scale`` is 0, and return the folder."""
     dice = random.Random(seed)
     tables = {
         "protein_groups": _protein_groups(dice, 90 * scale),
@@ -48,6 +48,7 @@ def write_awkward_tables(folder: Path, seed: int, scale: int = 1) -> str:
         "rxn_nodes": _nodes(dice, REACTION_GRAPH, 200 * scale),
         "rxn_edges": _edges(dice, REACTION_GRAPH, 330 * scale, ["substrate", "product"] * 5 + ["Product", "", None]),
         "inbox_lines": _inbox(dice, 12 * scale),
+        "peptide_matches": _matches(random.Random(seed), 600 * scale),
     }
     for name, columns in tables.items():
         n_rows = len(next(iter(columns.values())))
@@ -91,6 +92,16 @@ def _protein_groups(dice: random.Random, n: int) -> dict[str, pa.Array]:
     }
 
 
+def _matches(dice: random.Random, n: int) -> dict[str, pa.Array]:
+    errors = [1e-9, 1e-4, 0.001, 0.002] * 4 + [0.01, 0.03, 0.5, 1.0, 1.5] + ODD_NUMBERS
+    return {
+        "experiment_id": _draw(dice, [*EXPERIMENTS, "rare 1", "rare 2", "without groups"], n),
+        "sample_name": _draw(dice, [*SAMPLES[:3], "", None], n),
+        "peptide_sequence": _draw(dice, [*PEPTIDES, "UNLISTED", None], n),
+        "error_probability": _draw(dice, errors, n, pa.float64()),
+    }
+
+
 def _alignments(dice: random.Random, n: int) -> dict[str, pa.Array]:
     return {
         "experiment_id": _draw(dice, EXPERIMENTS, n),

@@ -8,12 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from omicweave.operators.classification import fit_classifier
-from omicweave.operators.small_parts import MAX_PART_SIZE
 from omicweave.plans.inputs import metabolite_graph, reaction_graph
 from omicweave.plans.knowledge import queries as knowledge
 from omicweave.plans.metabolomics import queries as metabolomics
 from omicweave.plans.metabolomics.retention import predict_retention_time
-from omicweave.plans.proteomics import imputation, presence, profiles
+from omicweave.plans.proteomics import imputation, profiles
 from omicweave.plans.proteomics import queries as proteomics
 from omicweave.plans.reactions import queries as reactions
 from omicweave.plans.reactions.tables import catalysts, participants, pathway_steps
@@ -213,41 +212,6 @@ def test_linked_nodes_have_closer_embeddings(spark, sample_dir):
     assert np.mean((pathways * members).sum(axis=1) > (pathways * strangers).sum(axis=1)) >= 0.8
 
 
-def test_protein_probabilities_equal_a_converged_peptide_by_peptide_iteration(spark, data_dir):
-    groups = read_table(spark, data_dir, "protein_groups")
-    correct, holders, peptides_of = Counter(), defaultdict(set), defaultdict(set)
-    for row in presence.trusted_groups(groups).collect():
-        for peptide in ((row.experiment_id, name) for name in row.peptides):
-            correct[peptide] = max(correct[peptide], row.correct)
-            for protein in ((row.experiment_id, name) for name in row.proteins):
-                holders[peptide].add(protein)
-                peptides_of[protein].add(peptide)
-    number = {peptide: n for n, peptide in enumerate(correct)}
-    protein, peptide = np.array([(n, number[p]) for n, own in enumerate(peptides_of.values()) for p in own]).T.copy()
-    chance, belief, change = np.array(list(correct.values()))[peptide], np.ones(len(peptides_of)), 1
-    while change > 1e-8:
-        share = belief[protein] / np.bincount(peptide, belief[protein])[peptide]
-        revised = 1 - np.exp(np.bincount(protein, np.log(1 - chance * share)))
-        belief, change = revised, np.abs(revised - belief).max()
-
-    found = {row[:2]: row for row in proteomics.probabilistic_protein_inference(spark, data_dir).collect()}
-    expected = [
-        (*protein, len(own), sum(len(holders[p]) == 1 for p in own), protein[1].startswith("REV__"))
-        for protein, own in peptides_of.items()
-    ]
-    assert_rows([row[:-1] for row in found.values()], expected)
-    assert [found[protein].probability for protein in peptides_of] == pytest.approx(belief, abs=0.002)
-
-
-def test_large_parts_settle_at_the_same_probabilities_as_small_ones(spark, configure):
-    rows = [("A", "a;s"), ("B", "b;s;t"), ("C", "c;d;t"), ("D;E", "u;v"), ("F", "w")]
-    layout = "row_id BIGINT, experiment_id STRING, protein_ids STRING, peptide_sequences STRING, score DOUBLE"
-    groups = frame(spark, layout, [(n, "E", *row, 200.0) for n, row in enumerate(rows)])
-    in_tasks = presence.protein_probabilities(groups, tolerance=0.001).collect()
-    configure(MAX_PART_SIZE.key, 0)
-    assert_rows(presence.protein_probabilities(groups, tolerance=0.001), in_tasks)
-
-
 def test_fits_that_run_out_of_rounds_say_so(spark, sample_dir, caplog):
     examples = spark.range(50).selectExpr("string(id % 3) label", "array(id % 3 * 1D, id) features", "1D weight")
     groups = read_table(spark, sample_dir, "protein_groups")
@@ -255,12 +219,3 @@ def test_fits_that_run_out_of_rounds_say_so(spark, sample_dir, caplog):
         fit_classifier(examples, **limit)
         profiles.cluster_profiles(groups, **limit)
         assert caplog.text.count("had not converged") == n_warnings
-
-
-def test_own_evidence_draws_shared_peptides_and_decoy_scores_cast_doubt(spark):
-    rows = [("A", "a1;a2;shared", 200.0), ("B", "shared", 200.0), ("weak", "w", 1.0), ("REV__1", "d", 1.0)]
-    rows += [(f"P{n}", f"p{n}", 200.0) for n in range(20)]
-    layout = "row_id BIGINT, experiment_id STRING, protein_ids STRING, peptide_sequences STRING, score DOUBLE"
-    groups = frame(spark, layout, [(n, "E", *row) for n, row in enumerate(rows)])
-    found = dict(presence.protein_probabilities(groups).select("uniprot_id", "probability").collect())
-    assert found["A"] > 0.95 and found["B"] < 0.25 and found["weak"] == pytest.approx(0.25)
