@@ -14,6 +14,8 @@ MONOISOTOPIC_MASSES = {
     "P": 30.973762,
     "S": 31.97207117,
 }
+# What an ion gains in the positive mode and loses in the negative one, in daltons.
+PROTON_MASS = 1.007276
 SKELETON_LENGTH = 14
 
 _PLAIN_FORMULA = rf"\A(?:[{''.join(MONOISOTOPIC_MASSES)}][0-9]{{0,4}})++\z"

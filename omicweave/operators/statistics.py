@@ -14,8 +14,9 @@ from omicweave.operators.ordered import SlicedGroups, Total
 _SKETCH_ACCURACY = 10_000
 _BRACKET = 3 / _SKETCH_ACCURACY
 
-# Beta functions of Commons Math, which ships with Spark; calling them keeps rows in the JVM.
+# Special functions of Commons Math, which ships with Spark; calling them keeps rows in the JVM.
 _BETA = "org.apache.commons.math3.special.Beta"
+_GAMMA = "org.apache.commons.math3.special.Gamma"
 
 
 def exact_median(frame: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:
@@ -106,6 +107,11 @@ def hypergeometric_test(
     )
 
 
+def chi_square_tail(statistic: str, degrees: str) -> str:
+    """SQL for the chance that a chi-square variable with the given degrees of freedom exceeds a statistic."""
+    return f"double(reflect('{_GAMMA}', 'regularizedGammaQ', ({degrees}) / 2D, ({statistic}) / 2D))"
+
+
 def benjamini_hochberg(tests: DataFrame, keys: Sequence[str], test_id: str) -> DataFrame:
     """Add ``q_value``, the false discovery adjustment of ``p_value`` within each group.
 

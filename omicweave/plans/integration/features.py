@@ -26,7 +26,7 @@ def export_features(entries: DataFrame, graph: PropertyGraph, output_folder: str
 
     A feature is a ``library_file`` and ``entry_id``, described by its first row, and matches the metabolites with
     its structure key. Entries without an id and features without a match are written to
-    ``<output_folder>/problems``, and returned.
+    ``<output_folder>/problems``, and returned. Running again replaces these three outputs.
     """
     entries = entries.withColumns({name: null_if_nan(name) for name in ("precursor_mz", "retention_time")}).select(
         "*", *named(file_name="'features'", node_key="library_file || ':' || entry_id", feature_name="compound_name")
@@ -34,12 +34,13 @@ def export_features(entries: DataFrame, graph: PropertyGraph, output_folder: str
     features = materialize(first_per_key(entries.where("node_key IS NOT NULL"), ["node_key"], "row_id"))
     keyed = without_placeholders(features).selectExpr("'matches_to' AS file_name", "node_key AS src_key", "inchikey")
     matches = materialize(hub_join(keyed, materialize(structure_keys(graph)).toDF("dst_key", "inchikey"), "inchikey"))
-    write_import_folder(_FILES, features, matches, output_folder)
+    write_import_folder(_FILES, features, matches, output_folder, replace=True)
 
     unmatched = features.join(matches.selectExpr("src_key AS node_key").distinct(), "node_key", "left_anti")
     lost = entries.where("node_key IS NULL").unionByName(unmatched)
     problem = "IF(node_key IS NULL, 'no_id', 'no_match') AS problem"
-    problems = write_table(lost.selectExpr("row_id", "node_key", "inchikey", problem), output_folder, "problems")
+    problems = lost.selectExpr("row_id", "node_key", "inchikey", problem)
+    problems = write_table(problems, output_folder, "problems", if_exists="overwrite")
     if counts := dict(problems.groupBy("problem").count().collect()):
         logger.warning("Library entries that weren't linked to the graph: %s", counts)
     return problems

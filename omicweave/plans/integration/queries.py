@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from omicweave.graph.store import GraphStore
 from omicweave.plans.inputs import compound_crosswalk, library_entries, metabolite_graph, reaction_graph
-from omicweave.plans.integration import features, identifications, measurements, multiomics, names
+from omicweave.plans.integration import features, identifications, measurements, multiomics, names, response, spreading
 from omicweave.session import run_together
 from omicweave.sources.scratch import scratch_path
 from omicweave.sources.tables import read_table, write_table
@@ -89,3 +89,14 @@ def enzyme_metabolite_correlation(spark: SparkSession, data_dir: str) -> DataFra
     """How each enzyme's abundance moves with that of its reactions' metabolites."""
     graph = reaction_graph(spark, data_dir)
     return multiomics.enzyme_metabolite_correlation(_groups(spark, data_dir), _alignments(spark, data_dir), graph)
+
+
+def joint_pathway_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pathways respond to each experiment's treatment, by their enzymes and metabolites together."""
+    graph = reaction_graph(spark, data_dir)
+    return response.joint_response(_groups(spark, data_dir), _alignments(spark, data_dir), graph)
+
+
+def annotate_peaks_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identities for unidentified peaks, spread along reactions from each experiment's identified metabolites."""
+    return spreading.annotate_by_network(_alignments(spark, data_dir), reaction_graph(spark, data_dir))
