@@ -8,9 +8,9 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 
 from omicweave.functions.expressions import named
-from omicweave.graph.merge import resolve_endpoints, rows_of
+from omicweave.graph.merge import resolve_delivery, rows_of
 from omicweave.graph.model import ImportView
-from omicweave.graph.schema import GraphSchema
+from omicweave.graph.schema import EDGE_KEY, EdgeSpec, GraphSchema
 from omicweave.graph.store import GraphStore
 from omicweave.session import run_together
 from omicweave.sources.records import from_records
@@ -102,9 +102,9 @@ def _apply_together(store: GraphStore, rows: ImportView, load_no: int, deliverie
     if node_tables:
         load = store.add_nodes(load, node_rows, node_tables)
     if edge_tables:
-        resolved = resolve_endpoints(edge_rows, edge_tables, store.view(load.manifest).node_rows)
+        count_resolved = partial(_count_resolved, edge_rows, edge_tables, store.view(load.manifest).node_rows)
         add_edges = partial(store.add_edges, load, edge_rows, edge_tables)
-        load, counts = run_together(store.spark, [add_edges, resolved.groupBy("file_name").count().collect])
+        load, counts = run_together(store.spark, [add_edges, count_resolved])
         n_resolved.update(counts)
     added = store.count_added(load)
 
@@ -117,3 +117,8 @@ def _apply_together(store: GraphStore, rows: ImportView, load_no: int, deliverie
         return replace(delivery, n_added=n_added, n_dangling=delivery.n_rows - n_usable, n_known=n_usable - n_added)
 
     store.publish(load, [asdict(outcome(delivery)) for delivery in deliveries])
+
+
+def _count_resolved(edge_rows: DataFrame, tables: list[EdgeSpec], nodes: DataFrame) -> dict[str, int]:
+    resolved = resolve_delivery(edge_rows.select(*EDGE_KEY), tables, nodes)
+    return dict(resolved.groupBy("file_name").count().collect())

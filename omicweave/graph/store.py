@@ -258,7 +258,7 @@ class GraphStore:
         for kind, (layout, keys) in tables.items():
             folders = manifest.segments(kind)
             if not full:
-                folders = _lowest_tier({at: filesystem.size(self.spark, f"{self.path}/{name}/{at}") for at in folders})
+                folders = lowest_tier({at: filesystem.size(self.spark, f"{self.path}/{name}/{at}") for at in folders})
             if len(folders) > 1:
                 rows = self._read(replace(manifest, folders=folders), kind, layout)
                 load = self._write(load.excluding(folders), kind, rows, keys)
@@ -340,8 +340,8 @@ class GraphStore:
         return folder, f"{self.path}/{load.manifest.schema.name}/{folder}"
 
 
-def _lowest_tier(sizes: Mapping[str, int]) -> list[str]:
-    """The smallest segments, up to the last one that doesn't dwarf all those below it."""
+def lowest_tier(sizes: Mapping[str, int]) -> list[str]:
+    """The segments worth merging: the smallest, up to the last one that doesn't dwarf all those below it."""
     ascending = sorted(sizes, key=sizes.__getitem__)
     below = accumulate(map(sizes.__getitem__, ascending), initial=0)
     comparable = [n for n, (name, total) in enumerate(zip(ascending, below), 1) if sizes[name] <= _TIER_RATIO * total]

@@ -8,7 +8,7 @@ import pytest
 from omicweave.graph.catalog import REACTION_GRAPH
 from omicweave.graph.neighbourhoods import search_neighbourhoods
 from omicweave.graph.search import Hop, find_nodes, find_nodes_by_values, traverse
-from omicweave.graph.store import ROW_GROUP_BYTES, GraphStore
+from omicweave.graph.store import ROW_GROUP_BYTES, GraphStore, lowest_tier
 from omicweave.operators.joins import MAX_BROADCAST_BYTES
 from omicweave.operators.keyed import insert_if_absent
 from omicweave.operators.sieve import MAX_PUSHED_KEYS, KeySieve
@@ -141,3 +141,14 @@ def test_compaction_leaves_a_large_segment_alone_and_few_in_all(spark, store):
     assert store.compact("reaction").manifest.version == compacted.version and compacted.is_current(changes.SUPPORT)
     assert len(store.compact("reaction", full=True).manifest.segments("nodes")) == 1
     assert store.open("reaction").table("Protein").count() == N_PROTEINS + 12
+
+
+def test_compacting_after_every_load_keeps_segments_and_rewrites_few():
+    sizes, n_rewritten = {"large": 1_000_000}, 0
+    for load_no in range(5_000):
+        sizes[f"load {load_no}"] = 1
+        if tier := lowest_tier(sizes):
+            sizes[f"merge {load_no}"] = sum(map(sizes.pop, tier))
+            n_rewritten += sizes[f"merge {load_no}"]
+        assert "large" in sizes and len(sizes) <= 7
+    assert n_rewritten < 20 * 5_000
