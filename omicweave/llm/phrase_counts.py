@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from omicweave.functions.expressions import named
 from omicweave.llm.arrays import GOLDEN, Ragged, from_binary, mix, ranges, signed, to_binary
 from omicweave.llm.heavy_hitters import MAX_COUNTERS, frequent_keys
+from omicweave.llm.tasks import group_slices
 from omicweave.llm.words import Words, byte_class, text_slices
 from omicweave.operators.kernels import Batches, Results, columns, map_batches, map_groups, numbers
 from omicweave.session import SHUFFLE_PARTITIONS, Setting
@@ -32,7 +33,7 @@ _WORD_BYTES = byte_class(rb"[^.,;:!?\x0A-\x0D\x20\x09]")
 _SPACE = ord(" ")
 _BUCKETS_PER_TASK = 8
 _COUNTERS_PER_BUCKET = 4
-_BYTES_TO_ROUTE = 1 << 21
+_BYTES_TO_SORT = 1 << 20
 _PARCEL_LAYOUT = (
     "bucket BIGINT, lang STRING, lang_key BIGINT, words BINARY, lengths BINARY, n_spread BINARY, weights BINARY"
 )
@@ -131,7 +132,7 @@ def _all_prefixes(max_words: int, batches: Batches) -> Results:
 
 def _route(max_words: int, n_buckets: int, frequent: Broadcast, batches: Batches) -> Results:
     """A parcel of suffixes for each bucket and language. A row for each word would cost more than the counting."""
-    for batch in text_slices(batches, _BYTES_TO_ROUTE):
+    for batch in text_slices(batches):
         words, lengths, keys = _suffixes(batch, max_words)
         routes, n_spread = _shortest_rare_prefixes(keys, lengths, frequent.value)
         rows = np.repeat(np.arange(len(batch)), np.diff(words.offsets))
@@ -180,7 +181,7 @@ def _with_spaces(words: Words) -> pa.Array:
 
 
 def _count_buckets(min_count: int, batches: Batches) -> Results:
-    for batch in batches:
+    for batch in group_slices(batches, "words", _BYTES_TO_SORT):
         text, lengths = from_binary(batch["words"]).values, from_binary(batch["lengths"])
         spelled = Ragged(text, np.append(0, np.flatnonzero(text == _SPACE) + 1))
         suffixes = WordSuffixes(

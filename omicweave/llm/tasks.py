@@ -3,15 +3,18 @@
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from omicweave.functions.expressions import named
+from omicweave.llm.arrays import portions
 from omicweave.operators.joins import measured_side, skew_join
-from omicweave.operators.kernels import Kernel, typed_results
+from omicweave.operators.kernels import Batches, Kernel, typed_results
 from omicweave.shipping import ship_package
 
 
@@ -29,6 +32,18 @@ def annotate(frame: DataFrame, name: str, kernel: Kernel, layout: str, **inputs:
     return frame.withColumn(name, function(F.struct(*named(**inputs))))
 
 
+def group_slices(batches: Batches, column: str, max_bytes: int) -> Batches:
+    """Cut the batches of ``map_groups`` between groups, to about ``max_bytes`` of a binary column each."""
+    for batch in batches:
+        group = batch["group"].to_numpy()
+        firsts = np.searchsorted(group, np.arange(group[-1] + 2))
+        sizes = np.add.reduceat(pc.binary_length(batch[column]).to_numpy(), firsts[:-1], dtype=np.int64)
+        for part in portions(sizes, max_bytes):
+            rows = slice(firsts[part.start], firsts[part.stop])
+            yield batch[rows].drop_columns("group").append_column("group", pa.array(group[rows] - part.start))
+        pa.default_memory_pool().release_unused()
+
+
 def deal_tiles(rows: DataFrame, key: str, member: str, weight: str, block_weight: int) -> DataFrame:
     """Deal each group into tiles, in which every row that ``probes`` meets every row of its group once.
 
