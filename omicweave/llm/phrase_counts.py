@@ -6,6 +6,9 @@ time: the size of each equal partition is the count of a phrase, and a partition
 
 A suffix is routed by its shortest prefix that is not among the corpus's most frequent. So a very common word or phrase
 is spread over many buckets; each reports its share, however small, and the shares are added up.
+
+Suffixes travel in parcels, as a row for each would cost more than the counting. Parcels stay large at any size of
+corpus because a task deals to a fixed number of them. Where that gives too few buckets, they are dealt once more.
 """
 
 from collections.abc import Iterator
@@ -18,34 +21,38 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from omicweave.functions.expressions import named
-from omicweave.llm.arrays import GOLDEN, Ragged, from_binary, mix, ranges, signed, to_binary
-from omicweave.llm.heavy_hitters import MAX_COUNTERS, frequent_keys
+from omicweave.llm.arrays import GOLDEN, Ragged, from_binary, mix, portions, ranges, signed, to_binary
+from omicweave.llm.heavy_hitters import MAX_COUNTERS, MIN_COUNTERS, frequent_keys
 from omicweave.llm.tasks import group_slices
 from omicweave.llm.words import Words, byte_class, text_slices
 from omicweave.operators.kernels import Batches, Results, columns, map_batches, map_groups, numbers
 from omicweave.session import SHUFFLE_PARTITIONS, Setting
 
-BUCKET_TEXT_BYTES = Setting("spark.omicweave.llm.bucketTextBytes", 2 << 20)
+BUCKET_TEXT_BYTES = Setting("spark.omicweave.llm.bucketTextBytes", 8 << 20)
+FAN_OUT = Setting("spark.omicweave.llm.suffixFanOut", 4_096)
 UNKNOWN_LANGUAGE = "und"
 
 _CLAUSE_ENDS = byte_class(rb"[.,;:!?\x0A-\x0D]")
 _WORD_BYTES = byte_class(rb"[^.,;:!?\x0A-\x0D\x20\x09]")
 _SPACE = ord(" ")
-_BUCKETS_PER_TASK = 8
-_COUNTERS_PER_BUCKET = 4
+_COUNTERS_PER_SHARE = 8
+_BYTES_TO_DEAL = 1 << 21
 _BYTES_TO_SORT = 1 << 20
+_ADDRESS = ["bucket", "lang_key"]
 _PARCEL_LAYOUT = (
-    "bucket BIGINT, lang STRING, lang_key BIGINT, words BINARY, lengths BINARY, n_spread BINARY, weights BINARY"
+    "bucket BIGINT, lang STRING, lang_key BIGINT,"
+    " words BINARY, lengths BINARY, n_spread BINARY, weights BINARY, targets BINARY"
 )
 
 
 class WordSuffixes(NamedTuple):
     """Suffix ``i`` is the ``lengths[i]`` of ``words`` from ``starts[i]`` on, and occurs ``weights[i]`` times.
 
-    Its prefixes of up to ``n_spread[i]`` words also occur in other buckets.
+    Its prefixes of up to ``n_spread[i]`` words also occur in other buckets. Words are spelled out, each with a space
+    after it, while they travel, and are numbers while they are sorted.
     """
 
-    words: np.ndarray
+    words: pa.Array | np.ndarray
     starts: np.ndarray
     lengths: np.ndarray
     n_spread: np.ndarray
@@ -67,17 +74,21 @@ def count_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10) -> D
     lang = f"coalesce(string(lang), '{UNKNOWN_LANGUAGE}')"
     texts = docs.select(*named(lang=lang, lang_key=f"xxhash64({lang})", salt="xxhash64(doc_id)", text="string(text)"))
     (n_bytes,) = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()
-    n_buckets = max(n_bytes // BUCKET_TEXT_BYTES.get(spark), _BUCKETS_PER_TASK * SHUFFLE_PARTITIONS.get(spark))
-
-    counters = min(_COUNTERS_PER_BUCKET * max_words * n_buckets, MAX_COUNTERS)
-    frequent = frequent_keys(texts, counters, partial(_all_prefixes, max_words)).toArrow()["key"].to_numpy()
-    route = partial(_route, max_words, n_buckets, spark.sparkContext.broadcast(np.sort(frequent.view(np.uint64))))
-    shares = map_groups(
-        map_batches(texts, route, _PARCEL_LAYOUT),
-        ["bucket", "lang_key"],
-        partial(_count_buckets, min_count),
-        "lang STRING, phrase STRING, n_words INT, frequency BIGINT",
-    )
+    n_needed, fan_out = n_bytes // BUCKET_TEXT_BYTES.get(spark), max(FAN_OUT.get(spark), 2)
+    n_buckets = max(n_needed, fan_out)
+
+    # A prefix that isn't frequent fills at most a quarter of a full bucket, and of a task's share.
+    counters = _COUNTERS_PER_SHARE * max_words * max(n_needed, SHUFFLE_PARTITIONS.get(spark))
+    keys = frequent_keys(texts, min(max(counters, MIN_COUNTERS), MAX_COUNTERS), partial(_all_prefixes, max_words))
+    frequent = spark.sparkContext.broadcast(np.sort(keys.toArrow()["key"].to_numpy().view(np.uint64)))
+
+    width = -(-n_buckets // fan_out)
+    parcels = map_batches(texts, partial(_route, max_words, frequent, n_buckets, width), _PARCEL_LAYOUT)
+    while width > 1:
+        width, arrived = -(-width // fan_out), parcels.repartition(*_ADDRESS).sortWithinPartitions(*_ADDRESS)
+        parcels = map_batches(arrived, partial(_route_on, width), _PARCEL_LAYOUT)
+    layout = "lang STRING, phrase STRING, n_words INT, frequency BIGINT"
+    shares = map_groups(parcels.drop("targets"), _ADDRESS, partial(_count_buckets, min_count), layout)
     totals = shares.groupBy("lang", "phrase", "n_words").agg(*named(frequency="sum(frequency)"))
     return totals.where(f"frequency >= {min_count}")
 
@@ -130,9 +141,9 @@ def _all_prefixes(max_words: int, batches: Batches) -> Results:
         yield {"key": signed(np.concatenate([key[lengths > depth] for depth, key in enumerate(keys)]))}
 
 
-def _route(max_words: int, n_buckets: int, frequent: Broadcast, batches: Batches) -> Results:
-    """A parcel of suffixes for each bucket and language. A row for each word would cost more than the counting."""
-    for batch in text_slices(batches):
+def _route(max_words: int, frequent: Broadcast, n_buckets: int, width: int, batches: Batches) -> Results:
+    """The suffixes of texts, in a parcel for each language and each range of ``width`` buckets."""
+    for batch in text_slices((batch.sort_by("lang_key") for batch in batches), _BYTES_TO_DEAL):
         words, lengths, keys = _suffixes(batch, max_words)
         routes, n_spread = _shortest_rare_prefixes(keys, lengths, frequent.value)
         rows = np.repeat(np.arange(len(batch)), np.diff(words.offsets))
@@ -143,20 +154,49 @@ def _route(max_words: int, n_buckets: int, frequent: Broadcast, batches: Batches
         _, firsts, n_alike = np.unique(routes[common], return_index=True, return_counts=True)
         weights[common[firsts]] = n_alike
 
-        languages = np.unique(batch["lang_key"].to_numpy(), return_inverse=True)[1]
-        parcels = languages[rows] * n_buckets + signed(routes % np.uint64(n_buckets))
-        sent = np.argsort(parcels)
-        sent = sent[weights[sent] > 0]
-        bounds = np.append(np.flatnonzero(np.diff(parcels[sent], prepend=-1)), len(sent))
-        spelled = from_binary(_with_spaces(words).take(ranges(sent, lengths[sent])))
-        first_words, leaders = np.append(0, np.cumsum(lengths[sent]))[bounds], sent[bounds[:-1]]
-        yield columns(batch.select(["lang", "lang_key"]).take(rows[leaders])) | {
-            "bucket": parcels[leaders] % n_buckets,
-            "words": to_binary(Ragged(spelled.values, spelled.offsets[first_words])),
-            "lengths": to_binary(Ragged(lengths[sent].astype(np.uint8), bounds)),
-            "n_spread": to_binary(Ragged(n_spread[sent], bounds)),
-            "weights": to_binary(Ragged(weights[sent], bounds)),
-        }
+        sent = np.flatnonzero(weights)
+        suffixes = WordSuffixes(_with_spaces(words), sent, lengths[sent], n_spread[sent], weights[sent])
+        yield _packed(batch, rows[sent], suffixes, (routes[sent] % np.uint64(n_buckets)).astype(np.uint32), width)
+
+
+def _route_on(width: int, batches: Batches) -> Results:
+    for whole in batches:
+        for batch in map(whole.__getitem__, portions(from_binary(whole["words"]).sizes, _BYTES_TO_DEAL)):
+            suffixes, rows = _unpacked(batch)
+            yield _packed(batch, rows, suffixes, from_binary(batch["targets"]).values.view(np.uint32), width)
+
+
+def _packed(
+    batch: pa.RecordBatch, rows: np.ndarray, suffixes: WordSuffixes, targets: np.ndarray, width: int
+) -> dict[str, object]:
+    """Parcels of spelled-out suffixes, each from one of a batch's ``rows``. Their buckets go along while needed."""
+    languages = np.unique(batch["lang_key"].to_numpy(), return_inverse=True)[1]
+    parcels = (languages[rows] << 32) + targets // width
+    order = np.argsort(parcels)
+    bounds = np.append(np.flatnonzero(np.diff(parcels[order], prepend=-1)), len(order))
+    lengths, leaders = suffixes.lengths[order].astype(np.int64), order[bounds[:-1]]
+    spelled = from_binary(suffixes.words.take(ranges(suffixes.starts[order], lengths)))
+    return columns(batch.select(["lang", "lang_key"]).take(rows[leaders])) | {
+        "bucket": targets[leaders] // width,
+        "words": to_binary(Ragged(spelled.values, spelled.offsets[np.append(0, np.cumsum(lengths))[bounds]])),
+        "lengths": to_binary(Ragged(lengths.astype(np.uint8), bounds)),
+        "n_spread": to_binary(Ragged(suffixes.n_spread[order], bounds)),
+        "weights": to_binary(Ragged(suffixes.weights[order], bounds)),
+        "targets": to_binary(Ragged(targets[order], bounds)) if width > 1 else pa.nulls(len(leaders)),
+    }
+
+
+def _unpacked(parcels: pa.RecordBatch) -> tuple[WordSuffixes, np.ndarray]:
+    """The spelled-out suffixes of some parcels, and the parcel of each."""
+    text, lengths = from_binary(parcels["words"]).values, from_binary(parcels["lengths"])
+    suffixes = WordSuffixes(
+        words=to_binary(Ragged(text, np.append(0, np.flatnonzero(text == _SPACE) + 1))),
+        starts=np.cumsum(lengths.values, dtype=np.int64) - lengths.values,
+        lengths=lengths.values,
+        n_spread=from_binary(parcels["n_spread"]).values,
+        weights=from_binary(parcels["weights"]).values.view(np.int32),
+    )
+    return suffixes, lengths.owners()
 
 
 def _shortest_rare_prefixes(
@@ -182,26 +222,18 @@ def _with_spaces(words: Words) -> pa.Array:
 
 def _count_buckets(min_count: int, batches: Batches) -> Results:
     for batch in group_slices(batches, "words", _BYTES_TO_SORT):
-        text, lengths = from_binary(batch["words"]).values, from_binary(batch["lengths"])
-        spelled = Ragged(text, np.append(0, np.flatnonzero(text == _SPACE) + 1))
-        suffixes = WordSuffixes(
-            words=to_binary(spelled).dictionary_encode().indices.to_numpy(),
-            starts=np.cumsum(lengths.values, dtype=np.int64) - lengths.values,
-            lengths=lengths.values,
-            n_spread=from_binary(batch["n_spread"]).values,
-            weights=from_binary(batch["weights"]).values.view(np.int32),
-        )
-        (group,) = numbers(batch, "group")
-        bounds = lengths.offsets[np.searchsorted(group, np.arange(group[-1] + 2))]
-        totals = bounds[:-1], np.zeros(len(bounds) - 1, int), np.add.reduceat(suffixes.weights, bounds[:-1], dtype=int)
-        found = zip(totals, *equal_partitions(suffixes, np.diff(bounds), min_count))
-        examples, n_words, counts = map(np.concatenate, found)
-
-        firsts = suffixes.starts[examples]
-        sizes = np.maximum(spelled.offsets[firsts + n_words] - spelled.offsets[firsts] - 1, 0)
+        suffixes, rows = _unpacked(batch)
+        sizes = np.bincount(numbers(batch, "group")[0][rows])
+        firsts = np.cumsum(sizes) - sizes
+        all_words = firsts, np.zeros(len(sizes), int), np.add.reduceat(suffixes.weights, firsts, dtype=int)
+        numbered = suffixes._replace(words=suffixes.words.dictionary_encode().indices.to_numpy())
+        examples, n_words, counts = map(np.concatenate, zip(all_words, *equal_partitions(numbered, sizes, min_count)))
+
+        spelled, starts = from_binary(suffixes.words), suffixes.starts[examples]
+        n_bytes = np.maximum(spelled.offsets[starts + n_words] - spelled.offsets[starts] - 1, 0)
         yield {
-            "lang": batch["lang"].take(np.searchsorted(lengths.offsets, examples, "right") - 1),
-            "phrase": to_binary(spelled.cut(firsts, 0, sizes)).view(pa.string()),
+            "lang": batch["lang"].take(rows[examples]),
+            "phrase": to_binary(spelled.cut(starts, 0, n_bytes)).view(pa.string()),
             "n_words": n_words,
             "frequency": counts,
         }

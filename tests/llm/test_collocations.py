@@ -6,7 +6,7 @@ import pytest
 
 from omicweave.llm import collocations
 from omicweave.llm.collocations import Collocations, best_collocations, find_collocations
-from omicweave.llm.phrase_counts import WordSuffixes, count_phrases, equal_partitions
+from omicweave.llm.phrase_counts import BUCKET_TEXT_BYTES, FAN_OUT, WordSuffixes, count_phrases, equal_partitions
 from tests.builders import frame
 from tests.comparison import assert_rows
 from tests.llm import brute_force
@@ -39,8 +39,10 @@ def test_the_sizes_of_equal_partitions_are_the_counts():
     assert sorted(found) == sorted((key, n) for key, n in counts.items() if n >= 40 or key[1:] == (12,))
 
 
-@pytest.mark.parametrize("max_words, min_count", [(1, 1), (3, 1), (3, 10), (5, 3)])
-def test_phrases_are_counted_exactly(spark, max_words, min_count):
+@pytest.mark.parametrize("max_words, min_count, fan_out", [(1, 1, 4_096), (3, 1, 100), (3, 10, 4), (5, 3, 4_096)])
+def test_phrases_are_counted_exactly_however_often_they_are_dealt(spark, configure, max_words, min_count, fan_out):
+    configure(BUCKET_TEXT_BYTES.key, 3_000)
+    configure(FAN_OUT.key, fan_out)
     rng = random.Random(max_words)
     rows = [(clauses(rng, rng.randrange(200)), rng.choice(["en", "en", "", "und", None])) for _ in range(200)]
     rows += [(jumble(rng, 500), "xx"), ("ha " * 5_000, "en"), *[("one and the same", "en")] * 100]
