@@ -3,6 +3,7 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the ``documents``, ``labels``
 and ``benchmark`` tables. All but the last return the rows that they keep, with the columns that they were given.
 An empty table passes through every stage, and columns that the stages don't know are carried along unchanged.
+Every stage works on whole texts, however long; one text must fit in a worker at some 40 times its size.
 """
 
 from functools import partial
@@ -18,19 +19,25 @@ from omicweave.sources.scratch import LoopState
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the model of the folder's labels rejects. Null and empty texts score as harmless."""
+    """Drop the documents that the model of the folder's labels rejects.
+
+    Null and empty texts score as harmless. Repeated rows all stay or all go.
+    """
     return severity_model(spark, sf_dir).drop_toxic(docs, MAX_SEVERITY)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the largest id, of texts that differ only in the case of A-Z. Null equals empty."""
+    """Keep one row, that with the largest id, of texts that differ only in the case of A-Z.
+
+    Null equals empty, and of a repeated row one stays.
+    """
     return drop_exact_duplicates(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each group linked by a similarity of 0.8 on five-word shingles.
 
-    Texts without words are linked with nothing.
+    Texts without words are linked with nothing, and of a repeated row at most one stays.
     """
     return drop_near_duplicates(docs)
 
@@ -38,7 +45,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out benchmark passages, drop documents that were little else, and bring ``n_chars`` up to date.
 
-    A null text stays null and keeps its ``n_chars``.
+    A null text stays null and keeps its ``n_chars``. Repeated rows are all treated alike.
     """
     cleaned = remove_contamination(docs, read_corpus_table(spark, sf_dir, "benchmark"))
     if "n_chars" not in docs.columns:
@@ -47,7 +54,10 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and pack it into sequences; returns the pieces. A null text is just the end id."""
+    """Tokenize every row and pack it into sequences; returns the pieces.
+
+    A null text is just the end id, and a repeated row is packed as often as it comes.
+    """
     return piece_listing(docs)
 
 
