@@ -9,8 +9,9 @@ its passages by min-hash: each node is a compact window, the interval of starts
    A passage that lies in enough of them, one per hash function, is a suspect.
 3. Each window is aligned with its holder at the shared token, and the suspects that lie in both intervals are
    verified on their full sets. This settles a passage that many documents share in linear time.
-4. A suspect with a word that is not cut yet is open: it may resemble another passage than the holder's. An exact
-   join settles those, over all passages that have enough min-hashes of open suspects, be they cut or not.
+4. A suspect with a word that is not cut yet is open: it may resemble another passage than the holder's. Its contenders
+   are all passages that have enough min-hashes of open suspects, be they cut or not. ``Contenders`` rules out most
+   open suspects by their tokens, aligns the others with a second source, and leaves the last few to an exact join.
 
 The kernels work on many documents at once, and keep their intervals apart by a number in the upper 32 bits.
 """
@@ -25,20 +26,23 @@ from pyspark.sql import functions as F
 
 from omicweave.functions.expressions import named
 from omicweave.llm import jaccard
-from omicweave.llm.arrays import Ragged, covered, odd_multipliers, portions, ranges, signed
+from omicweave.llm.arrays import Ragged, covered, odd_multipliers, portions, ranges, signed, sliding_distinct, to_binary
+from omicweave.llm.contenders import Contenders
 from omicweave.llm.documents import KEY, KEY_LAYOUT, NO_ID, keyed_rows, keyed_texts, once_each, restricted_to, unpack
 from omicweave.llm.heavy_hitters import frequent_keys
-from omicweave.llm.set_join import SetJoin
 from omicweave.llm.tasks import annotate
 from omicweave.llm.words import CUT_LAYOUT, Words, cut_columns, shingles, text_slices
 from omicweave.operators.joins import skew_join
 from omicweave.operators.kernels import Batches, Results, columns, map_batches, map_groups, numbers, run_numbers
+from omicweave.operators.reshape import union_all
 from omicweave.sources.scratch import materialize
 
 _BLOCK_STARTS = 256
 _MAX_DEPTH = 10
 _LOW_HALF = (1 << 32) - 1
 _WORDS_AT_ONCE = 200_000
+_SIMILAR, _EQUAL = 1, 2
+_WINDOW, _OPEN_RUN, _COPIED_RUN = 1, 0, -1
 _SOURCE = ["source_id", "source_version"]
 _RUN_LAYOUT = f"{KEY_LAYOUT}, start INT, end INT"
 _WINDOW_LAYOUT = f"{KEY_LAYOUT}, centre INT, reach BIGINT"
@@ -118,7 +122,7 @@ class Passages:
             yield _runs(batch.take(examples), run_starts, run_ends) | {"shift": shift[examples]}
 
     def verify(self, batches: Batches) -> Results:
-        """The starts at which a passage is similar to the holder's, given two blocks of text and their ``runs``."""
+        """The starts at which a passage is similar or equal to the holder's, given two blocks and their ``runs``."""
         for batch in text_slices(batches):
             own, held = (shingles(batch[name], self.shingle_words) for name in ("text", "other_text"))
             runs = batch["runs"].flatten().flatten().to_numpy().reshape(-1, 3)
@@ -126,20 +130,25 @@ class Passages:
             for part in portions(runs[:, 1] - runs[:, 0] + self.n_tokens, _WORDS_AT_ONCE):
                 rows, (starts, ends, shifts) = owners[part], runs[part].T
                 sizes, places = ends - starts + self.n_tokens - 1, np.stack([starts, starts + shifts]) % _BLOCK_STARTS
-                is_similar = self._compare(own.cut(rows, places[0], sizes), held.cut(rows, places[1], sizes))
-                similar = np.sort(ranges((rows << 32) + starts, ends - starts)[is_similar])
-                firsts, lasts = similar[np.diff(similar, prepend=-2) > 1], similar[np.diff(similar, append=2**62) > 1]
-                yield _runs(documents.take(firsts >> 32), firsts, lasts + 1)
+                verdicts = self._compare(own.cut(rows, places[0], sizes), held.cut(rows, places[1], sizes))
+                compared = ranges((rows << 32) + starts, ends - starts)
+                for verdict in (_SIMILAR, _EQUAL):
+                    found = np.sort(compared[verdicts == verdict])
+                    firsts, lasts = found[np.diff(found, prepend=-2) > 1], found[np.diff(found, append=2**62) > 1]
+                    is_equal = np.full(len(firsts), verdict == _EQUAL)
+                    yield _runs(documents.take(firsts >> 32), firsts, lasts + 1) | {"is_equal": is_equal}
 
     def _compare(self, own: Ragged, held: Ragged) -> np.ndarray:
-        """For each start in pairs of equally long rows of tokens, whether the two passages are similar."""
+        """For each start in pairs of equally long rows of tokens, whether the sets are equal, similar, or neither."""
         differs, n_starts = own.reduce(np.logical_or, own.values != held.values), own.sizes - self.n_tokens + 1
         own, held = own.take(np.flatnonzero(differs)), held.take(np.flatnonzero(differs))
         total = sliding_distinct(own.values, self.n_tokens) + sliding_distinct(held.values, self.n_tokens)
         union = sliding_distinct(np.stack([own.values, held.values], axis=1).ravel(), 2 * self.n_tokens)[::2]
-        places, is_similar = ranges(own.offsets[:-1], n_starts[differs]), np.repeat(~differs, n_starts)
-        is_similar[~is_similar] = jaccard.reaches(total[places], union[places], self.percent)
-        return is_similar
+        places, verdicts = ranges(own.offsets[:-1], n_starts[differs]), np.full(n_starts.sum(), _EQUAL)
+        total, union = total[places], union[places]
+        is_similar = jaccard.reaches(total, union, self.percent)
+        verdicts[np.repeat(differs, n_starts)] = np.where(total == 2 * union, _EQUAL, _SIMILAR * is_similar)
+        return verdicts
 
     def open_suspects(self, batches: Batches) -> Results:
         """The runs of suspect starts whose passage has a word outside all verified repeats."""
@@ -153,14 +162,18 @@ class Passages:
             yield _runs(batch.take(np.searchsorted(group, starts >> 32)), starts, ends)
 
     def contenders(self, batches: Batches) -> Results:
-        """For each document, the starts that lie in ``min_shared`` of the given windows."""
+        """For each document, the starts in ``min_shared`` windows and in no copied run, and whether each is open."""
         for batch in batches:
-            group, starts, ends = _intervals(batch)
-            starts, ends = covered(starts, ends, self.min_shared)
+            group, starts, ends, kinds = _intervals(batch, "kind")
+            open_edges = np.sort(np.append(starts[kinds == _OPEN_RUN], ends[kinds == _OPEN_RUN]))
+            weights = np.where(kinds == _COPIED_RUN, -len(batch), kinds == _WINDOW)
+            starts, ends = covered(starts, ends, self.min_shared, weights)
             places = ranges(starts, ends - starts)
             groups, sizes = np.unique(places >> 32, return_counts=True)
-            documents = batch.take(np.searchsorted(group, groups))
-            yield columns(documents) | {"places": Ragged.of_sizes(places & _LOW_HALF, sizes).to_arrow()}
+            yield columns(batch.take(np.searchsorted(group, groups))) | {
+                "places": Ragged.of_sizes(places & _LOW_HALF, sizes).to_arrow(),
+                "is_open": to_binary(Ragged.of_sizes(np.searchsorted(open_edges, places, "right") % 2 == 1, sizes)),
+            }
 
 
 def compact_windows(hashes: Ragged, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -192,16 +205,6 @@ def compact_windows(hashes: Ragged, length: int) -> tuple[np.ndarray, np.ndarray
     return centres[opens], starts[opens], ends[closes]
 
 
-def sliding_distinct(values: np.ndarray, length: int) -> np.ndarray:
-    """How many different values there are among the ``length`` that start at each place."""
-    places, order = np.arange(len(values)), np.argsort(values, kind="stable")
-    previous = np.full(len(values), -1)
-    repeats = values[order[1:]] == values[order[:-1]]
-    previous[order[1:][repeats]] = order[:-1][repeats]
-    counts_from = np.maximum(previous, places - length) + 1
-    return np.cumsum(np.bincount(counts_from, minlength=len(values))) - places
-
-
 def remove_repeated_passages(docs: DataFrame, method: Passages = Passages()) -> DataFrame:
     """Every row with the passages that nearly repeat one of an earlier document cut out of ``text``.
 
@@ -210,8 +213,8 @@ def remove_repeated_passages(docs: DataFrame, method: Passages = Passages()) ->
 
     Adds ``n_words``, ``n_removed``, the half-open word ranges that were cut as ``spans``, and the ``source_ids`` of
     the documents that they were verified against. A null text stays null, a text shorter than a passage is never
-    touched, and repeated rows get the same result. Columns of the same names are replaced, and an empty table
-    gives no rows.
+    touched, and repeated rows get the same result. A long text is searched whole, and must fit in a worker at some 40
+    times its size. Columns of the same names are replaced, and an empty table gives no rows.
     """
     runs = _repeated_runs(once_each(keyed_texts(docs)), method)
     gathered = runs.groupBy(*KEY).agg(
@@ -248,23 +251,26 @@ def _repeated_runs(texts: DataFrame, method: Passages) -> DataFrame:
         repeats.selectExpr(*KEY, "start", "end", "true AS is_repeat")
     )
     open_runs = materialize(map_groups(marked, KEY, method.open_suspects, _RUN_LAYOUT))
-    passages = _excerpts(materialize(_with_texts(_contenders(shared, open_runs, method), texts)), method.n_words)
-    matches = SetJoin(method.shingle_words, method.percent, within_documents=False).later_matches(passages)
-    open_starts = open_runs.selectExpr(*KEY, "explode(sequence(start, end - 1)) AS place")
-    matches = matches.join(open_starts, open_starts.columns, "left_semi")
-    return repeats.unionByName(matches.selectExpr(*KEY, "place AS start", "place + 1 AS end", "source_id"))
+    places = _with_texts(_contenders(shared, open_runs, repeats.where("is_equal"), method), texts)
+    contenders = Contenders(places, method.n_words, method.shingle_words, method.percent)
+    realigned = materialize(_verified(contenders.alignments(), texts, method))
+    return union_all([repeats, realigned, contenders.other_matches(realigned)])
 
 
-def _contenders(shared: DataFrame, open_runs: DataFrame, method: Passages) -> DataFrame:
-    """The ``places`` of the open suspects, and of every passage that has ``min_shared`` of their min-hashes."""
+def _contenders(shared: DataFrame, open_runs: DataFrame, copies: DataFrame, method: Passages) -> DataFrame:
+    """The ``places`` of the open suspects, and of every passage that has ``min_shared`` of their min-hashes.
+
+    The runs of ``copies`` are left out: each has the very set of an earlier passage, which contends in its place.
+    """
     far, near = (f"((reach & {_LOW_HALF}) {operator} {method.n_tokens})" for operator in ("div", "%"))
     end = f"centre - {far} + (shiftright(reach, 32) + 1) * ({far} - {near} + 1)"
     window = [*KEY, f"int(centre - {far}) AS start", f"int({end}) AS end", "key"]
     nearby = restricted_to(shared.where(_FOLLOWS), open_runs.select(*KEY)).selectExpr(*window, "false AS is_open")
     marked = nearby.unionByName(open_runs.selectExpr("*", "0L AS key", "true AS is_open"))
     keys = materialize(map_groups(marked, KEY, _open_keys, "key BIGINT"))
-    windows = restricted_to(shared.selectExpr(*window), keys).drop("key")
-    return materialize(map_groups(windows, KEY, method.contenders, f"{KEY_LAYOUT}, places ARRAY<INT>"))
+    kinds = {_WINDOW: restricted_to(shared.selectExpr(*window), keys), _OPEN_RUN: open_runs, _COPIED_RUN: copies}
+    marked = union_all(runs.selectExpr(*KEY, "start", "end", f"{kind} AS kind") for kind, runs in kinds.items())
+    return materialize(map_groups(marked, KEY, method.contenders, f"{KEY_LAYOUT}, places ARRAY<INT>, is_open BINARY"))
 
 
 def _open_keys(batches: Batches) -> Results:
@@ -335,7 +341,7 @@ def _verified(runs: DataFrame, texts: DataFrame, method: Passages) -> DataFrame:
     wanted = pairs.select(own).union(pairs.select(source)).groupBy(*KEY).agg(*named(places="collect_set(place)"))
     blocks = materialize(_excerpts(_with_texts(wanted, texts), _BLOCK_STARTS + method.n_words - 1))
     full = skew_join(skew_join(pairs, blocks, own), blocks.toDF(*source, "other_text"), source)
-    return map_batches(full, method.verify, f"{_RUN_LAYOUT}, source_id BIGINT")
+    return map_batches(full, method.verify, f"{_RUN_LAYOUT}, source_id BIGINT, is_equal BOOLEAN")
 
 
 def _with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:

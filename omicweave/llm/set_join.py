@@ -23,21 +23,20 @@ from pyspark.sql import functions as F
 
 from omicweave.functions.expressions import named
 from omicweave.llm import jaccard
-from omicweave.llm.arrays import Ragged, from_binary, matrix_to_binary, range_pairs
+from omicweave.llm.arrays import Ragged, range_pairs
 from omicweave.llm.documents import KEY, KEY_LAYOUT, restricted_to
-from omicweave.llm.tasks import deal_tiles
+from omicweave.llm.rarity import Rarity, rarity_class
+from omicweave.llm.tasks import deal_tiles, tile_weight
 from omicweave.llm.words import shingles, text_slices
 from omicweave.operators.joins import flag_matches, measured_side, skew_join
 from omicweave.operators.kernels import Batches, Results, columns, map_batches, map_groups, numbers
 from omicweave.session import Setting
-from omicweave.sources.scratch import materialize
+from omicweave.sources.scratch import materialize, materialize_observed
 
 TILE_POSTINGS = Setting("spark.omicweave.llm.tilePostings", 2_000)
 RECORD = [*KEY, "place"]
 SOURCE = [f"source_{name}" for name in RECORD]
 
-_COUNT_SLOTS = 1 << 21
-_COUNT_STRIPES = 64
 _TOKEN_BITS = 40
 _FIRST_PASS_CANDIDATES = 3
 _PAIRS_AT_ONCE = 200_000
@@ -58,13 +57,14 @@ class SetJoin:
         if not 0 < self.percent <= 100:
             raise ValueError("percent must be from 1 to 100")
 
-    def later_matches(self, records: DataFrame) -> DataFrame:
+    def later_matches(self, records: DataFrame, askers: DataFrame | None = None) -> DataFrame:
         """Each record that is similar to an earlier one, with one such record in the columns ``SOURCE``.
 
         ``records`` has a ``text``, and is named and ordered by the columns ``RECORD``. A record without words
-        matches nothing. Records of one document match each other only if ``within_documents``.
+        matches nothing. Records of one document match each other only if ``within_documents``. If ``askers`` names
+        some records, only those are matched, and the others are just sources.
         """
-        rarity = records.sparkSession.sparkContext.broadcast(self._rarity_classes(records))
+        rarity = records.sparkSession.sparkContext.broadcast(Rarity.of(records, self.shingle_words))
         sketches = materialize(map_batches(records, partial(self._sketch, rarity), _SKETCH_LAYOUT))
         repeated = sketches.groupBy("fingerprint").agg(*named(source="min(struct(id, version, place))", n="count(*)"))
         firsts = measured_side(repeated.where("n > 1").select("fingerprint", "source.*").toDF("fingerprint", *SOURCE))
@@ -73,21 +73,28 @@ class SetJoin:
         representatives = materialize(equal.where(is_first).drop(*SOURCE).distinct())
         sets = skew_join(sketches, firsts, "fingerprint", "left_anti").unionByName(representatives)
 
-        similar = self._similar_sets(sets, records)
         copies = equal.where(f"NOT ({is_first})").select(*RECORD, *SOURCE)
+        if askers is not None:
+            asked = materialize(restricted_to(sketches, askers.select(*RECORD)).select("fingerprint", *RECORD))
+            sets, copies = flag_matches(sets, asked, "fingerprint", "is_asker"), copies.join(asked, RECORD, "left_semi")
+        similar = self._similar_sets(sets, records)
         if not self.within_documents:
             at_home = "id = source_id AND version = source_version"
             onward = similar.select(*RECORD, F.struct(*SOURCE)).toDF(*SOURCE, "next")
             inherited = skew_join(copies.where(at_home), onward, SOURCE).select(*RECORD, "next.*")
             copies = copies.where(f"NOT ({at_home})").unionByName(inherited)
+        if askers is not None:
+            similar = similar.join(asked, RECORD, "left_semi")
         earliest = F.min(F.struct(*SOURCE)).alias("source")
         return copies.unionByName(similar).groupBy(*RECORD).agg(earliest).select(*RECORD, "source.*")
 
     def _similar_sets(self, sets: DataFrame, records: DataFrame) -> DataFrame:
         block = TILE_POSTINGS.get(sets.sparkSession)
-        postings = sets.selectExpr(*RECORD, "size", "low", "high", "posexplode(prefix) AS (position, token)")
+        postings = sets.selectExpr("* EXCEPT (fingerprint, prefix)", "posexplode(prefix) AS (position, token)")
+        if "is_asker" in postings.columns:
+            postings = materialize(restricted_to(postings, postings.where("is_asker").select("token")))
         # Only a token that is common enough can have a long list.
-        common = postings.where(f"token >= {int(_rarity_class(block)) << _TOKEN_BITS}")
+        common = postings.where(f"token >= {int(rarity_class(block)) << _TOKEN_BITS}")
         lists = measured_side(_long_lists(common, block))
         matches, unfinished = self._match_in_blocks(postings, lists, records)
         while True:
@@ -103,7 +110,9 @@ class SetJoin:
             matches = matches.unionByName(further)
 
         reopened = restricted_to(postings, unfinished.select("token"))
-        reopened = materialize(flag_matches(reopened, unfinished, unfinished.columns, "probes"))
+        reopened = flag_matches(reopened, unfinished, unfinished.columns, "probes")
+        reopened, seen = materialize_observed(reopened, total="count(*)")
+        block = tile_weight(sets.sparkSession, seen["total"], block)
         tiles = deal_tiles(reopened, "token", ", ".join(RECORD), "1", block)
         proposals = materialize(map_groups(tiles, ["token", "tile"], self._propose_all, _PROPOSAL_LAYOUT))
         return matches.unionByName(self._verified(proposals, records))
@@ -129,33 +138,13 @@ class SetJoin:
         full = skew_join(skew_join(pairs.distinct(), texts, RECORD), texts.toDF(*SOURCE, "other_text"), SOURCE)
         return materialize(jaccard.confirm(full, self.shingle_words, self.percent))
 
-    def _rarity_classes(self, records: DataFrame) -> np.ndarray:
-        """The logarithm of how often the tokens of each slot of a fixed hash table occur in all records.
-
-        Tokens that share a slot look more common than they are. That costs time, never matches: the filters
-        hold for any one order of the tokens.
-        """
-        layout = "stripe INT, counts BINARY"
-        stripes = map_batches(records.select("text"), self._count_tokens, layout).repartition("stripe")
-        classes = np.zeros((_COUNT_STRIPES, _COUNT_SLOTS // _COUNT_STRIPES), np.uint8)
-        for stripe, of_stripe in map_batches(stripes, _classify_stripes, "stripe INT, classes BINARY").collect():
-            classes[stripe] = np.frombuffer(of_stripe, np.uint8)
-        return classes.ravel()
-
-    def _count_tokens(self, batches: Batches) -> Results:
-        counts = np.zeros(_COUNT_SLOTS, np.uint32)
-        for batch in text_slices(batches):
-            np.add.at(counts, _slots(shingles(batch["text"], self.shingle_words).values), np.uint32(1))
-        if counts.any():
-            yield {"stripe": np.arange(_COUNT_STRIPES), "counts": matrix_to_binary(counts.reshape(_COUNT_STRIPES, -1))}
-
     def _sketch(self, rarity: Broadcast, batches: Batches) -> Results:
         for batch in text_slices(batches):
             sets = shingles(batch["text"], self.shingle_words).distinct()
             filled = np.flatnonzero(sets.sizes)
             sets = Ragged.of_sizes(sets.values, sets.sizes[filled])
             tokens, sizes = sets.values, sets.sizes
-            ranks = rarity.value[_slots(tokens)].astype(np.uint64) << _TOKEN_BITS | tokens >> (64 - _TOKEN_BITS)
+            ranks = rarity.value.classes(tokens).astype(np.uint64) << _TOKEN_BITS | tokens >> (64 - _TOKEN_BITS)
             prefix_sizes = sizes * (100 - self.percent) // 100 + 1
             bits = np.uint64(1) << (tokens & np.uint64(63))
             high = sets.reduce(np.bitwise_xor, bits * (tokens >> np.uint64(63)))
@@ -170,10 +159,10 @@ class SetJoin:
     def _propose_earliest(self, batches: Batches) -> Results:
         """The earliest candidates of each posting, and a row without a source if it may have more."""
         for batch in batches:
-            everyone = np.arange(len(batch))
+            asks = numbers(batch, "is_asker")[0] if "is_asker" in batch.schema.names else np.ones(len(batch), bool)
             ids, versions, places, tiles = numbers(batch, *RECORD, "tile")
-            has_more = tiles < 0
-            for left, right in self._candidates(batch, everyone, everyone):
+            has_more = asks & (tiles < 0)
+            for left, right in self._candidates(batch, np.flatnonzero(asks), np.arange(len(batch))):
                 order = np.lexsort((places[right], versions[right], ids[right], left))
                 left, right = left[order], right[order]
                 is_early = np.arange(len(left)) - np.searchsorted(left, left) < _FIRST_PASS_CANDIDATES
@@ -219,24 +208,6 @@ def _long_lists(postings: DataFrame, block: int) -> DataFrame:
     return postings.groupBy("token").agg(*named(n_blocks=f"ceil(count(*) / {block})")).where("n_blocks > 1")
 
 
-def _slots(tokens: np.ndarray) -> np.ndarray:
-    return tokens.view(np.int64) & (_COUNT_SLOTS - 1)
-
-
-def _rarity_class(counts: np.ndarray | int) -> np.ndarray:
-    return (4 * np.log2(1 + counts)).astype(np.uint8)
-
-
-def _classify_stripes(batches: Batches) -> Results:
-    totals = {}
-    for batch in batches:
-        counts = from_binary(batch["counts"]).values.view(np.uint32).reshape(len(batch), -1)
-        for stripe, of_task in zip(batch["stripe"].to_pylist(), counts):
-            totals[stripe] = totals.get(stripe, 0) + of_task.astype(np.int64)
-    for stripe, counts in totals.items():
-        yield {"stripe": [stripe], "classes": [_rarity_class(counts).tobytes()]}
-
-
 def _proposals(batch: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> dict[str, pa.Array]:
     sources = batch.select(RECORD).take(right).rename_columns(SOURCE)
     return columns(batch.select(["token", *RECORD]).take(left)) | columns(sources)

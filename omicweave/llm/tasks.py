@@ -6,7 +6,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,8 +15,11 @@ from omicweave.functions.expressions import named
 from omicweave.llm.arrays import portions
 from omicweave.operators.joins import measured_side, skew_join
 from omicweave.operators.kernels import Batches, Kernel, typed_results
+from omicweave.session import SHUFFLE_PARTITIONS
 from omicweave.shipping import ship_package
 
+_MAX_SHRINKING = 16
+
 
 def annotate(frame: DataFrame, name: str, kernel: Kernel, layout: str, **inputs: str) -> DataFrame:
     """Set a struct column to the kernel's one result per row. Only the SQL ``inputs`` leave the JVM."""
@@ -44,6 +47,12 @@ def group_slices(batches: Batches, column: str, max_bytes: int) -> Batches:
         pa.default_memory_pool().release_unused()
 
 
+def tile_weight(spark: SparkSession, total: int, most: int) -> int:
+    """With little work in ``total``, tiles shrink to half a task's share, so one group can keep many tasks busy."""
+    share = total // (2 * max(SHUFFLE_PARTITIONS.get(spark), 1))
+    return min(most, max(share, most // _MAX_SHRINKING, _MAX_SHRINKING))
+
+
 def deal_tiles(rows: DataFrame, key: str, member: str, weight: str, block_weight: int) -> DataFrame:
     """Deal each group into tiles, in which every row that ``probes`` meets every row of its group once.
 

@@ -51,13 +51,17 @@ def line_sets(rows: list[tuple]) -> dict[tuple[int, int], set]:
 
 def repeated_words(rows: list[tuple], n_words: int, width: int, percent: int) -> set[tuple[int, int]]:
     """The document and place of every word in a passage that is similar to one of an earlier document."""
-    earlier, found = [], set()
+    earlier, found = defaultdict(set), set()
     for doc_id, text in sorted(rows):
-        passages = [shingle_set(run, width) for run in runs(spaced_words(text), n_words)]
+        passages = list(map(frozenset, runs(runs(spaced_words(text), width), n_words - width + 1)))
         for start, passage in enumerate(passages):
-            if any(similar(passage, other, percent) for other in earlier if not passage.isdisjoint(other)):
+            # A similar passage lacks so few shingles that it has one of any this many.
+            some = list(passage)[: len(passage) * (100 - percent) // 100 + 1]
+            if any(similar(passage, other, percent) for shingle in some for other in earlier[shingle]):
                 found.update((doc_id, place) for place in range(start, start + n_words))
-        earlier += passages
+        for passage in passages:
+            for shingle in passage:
+                earlier[shingle].add(passage)
     return found
 
 

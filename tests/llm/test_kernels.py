@@ -7,9 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from omicweave.llm.arrays import Ragged, covered, range_pairs
+from omicweave.llm.arrays import Ragged, covered, range_pairs, sliding_distinct
 from omicweave.llm.heavy_hitters import misra_gries
-from omicweave.llm.passage_dedup import compact_windows, sliding_distinct
+from omicweave.llm.passage_dedup import compact_windows
 from omicweave.llm.suffix_automaton import SuffixAutomaton
 from omicweave.llm.words import ALPHANUMERIC, NON_SPACE, Words, shingles, text_slices
 from tests.llm import brute_force

@@ -40,9 +40,29 @@ def test_query_matches_its_sql(spark, small_dir, name):
         assert_rows(result, expected.fetchall())
 
 
-@pytest.mark.parametrize("query", [queries.document_shards, queries.repeated_passages, queries.toxicity_scores])
-def test_query_has_a_row_for_every_document(spark, small_dir, texts, query):
-    assert sorted(row.doc_id for row in query(spark, small_dir).collect()) == sorted(texts)
+def test_shards_account_for_every_byte_of_every_document(spark, small_dir, texts):
+    placed = queries.document_shards(spark, small_dir).collect()
+    assert_rows([row[:2] for row in placed], [(doc_id, len(text.encode())) for doc_id, text in texts.items()])
+    for row in placed:
+        sizes = [other.n_bytes for other in placed if other.shard == row.shard]
+        assert (row.shard_docs, row.shard_bytes) == (len(sizes), sum(sizes)) and sum(sizes) <= queries.SHARD_BYTES
+
+
+def test_repeated_passages_match_an_exact_search(spark, small_dir, texts):
+    found = queries.repeated_passages(spark, small_dir).collect()
+    removed = {(row.doc_id, place) for row in found for span in row.spans for place in range(*span)}
+    expected = brute_force.repeated_words(list(texts.items()), 50, 5, 80)
+    assert sorted(row.doc_id for row in found) == sorted(texts)
+    assert removed <= expected and len(removed) >= 0.99 * len(expected) > 0
+
+
+def test_toxicity_scores_agree_with_the_labels(spark, sample_dir):
+    scored = queries.toxicity_scores(spark, sample_dir).collect()
+    labels = dict(queries.read_corpus_table(spark, sample_dir, "labels").select("doc_id", "toxic").collect())
+    ids = queries.read_corpus_table(spark, sample_dir, "documents").select("doc_id").collect()
+    assert_rows([row[:1] for row in scored], ids)
+    for label in (0, 1):
+        assert np.mean([row.toxic == label for row in scored if labels.get(row.doc_id) == label]) >= 0.9
 
 
 def test_repeated_bytes_match_a_plain_search(spark, small_dir, texts):
