@@ -26,12 +26,12 @@ from omicweave.llm import jaccard
 from omicweave.llm.arrays import Ragged, range_pairs
 from omicweave.llm.documents import KEY, KEY_LAYOUT, restricted_to
 from omicweave.llm.rarity import Rarity, rarity_class
-from omicweave.llm.tasks import deal_tiles, tile_weight
+from omicweave.llm.tasks import deal_tiles
 from omicweave.llm.words import shingles, text_slices
 from omicweave.operators.joins import flag_matches, measured_side, skew_join
 from omicweave.operators.kernels import Batches, Results, columns, map_batches, map_groups, numbers
 from omicweave.session import Setting
-from omicweave.sources.scratch import materialize, materialize_observed
+from omicweave.sources.scratch import materialize
 
 TILE_POSTINGS = Setting("spark.omicweave.llm.tilePostings", 2_000)
 RECORD = [*KEY, "place"]
@@ -92,7 +92,7 @@ class SetJoin:
         block = TILE_POSTINGS.get(sets.sparkSession)
         postings = sets.selectExpr("* EXCEPT (fingerprint, prefix)", "posexplode(prefix) AS (position, token)")
         if "is_asker" in postings.columns:
-            postings = materialize(restricted_to(postings, postings.where("is_asker").select("token")))
+            postings = self._within_reach(postings, "is_asker")
         # Only a token that is common enough can have a long list.
         common = postings.where(f"token >= {int(rarity_class(block)) << _TOKEN_BITS}")
         lists = measured_side(_long_lists(common, block))
@@ -110,13 +110,24 @@ class SetJoin:
             matches = matches.unionByName(further)
 
         reopened = restricted_to(postings, unfinished.select("token"))
-        reopened = flag_matches(reopened, unfinished, unfinished.columns, "probes")
-        reopened, seen = materialize_observed(reopened, total="count(*)")
-        block = tile_weight(sets.sparkSession, seen["total"], block)
-        tiles = deal_tiles(reopened, "token", ", ".join(RECORD), "1", block)
+        reopened = materialize(flag_matches(reopened, unfinished, unfinished.columns, "probes"))
+        tiles = deal_tiles(self._within_reach(reopened, "probes"), "token", ", ".join(RECORD), "1", block)
         proposals = materialize(map_groups(tiles, ["token", "tile"], self._propose_all, _PROPOSAL_LAYOUT))
         return matches.unionByName(self._verified(proposals, records))
 
+    def _within_reach(self, postings: DataFrame, asks: str) -> DataFrame:
+        """The positional filter on whole lists: the askers that some posting could fit, and the postings that could.
+
+        A common token lies late in most prefixes, so most of a long list goes before it is dealt into tiles.
+        """
+        largest = f"(bigint(size - position) * {100 + self.percent} DIV {self.percent} - size)"
+        of_askers = {"least": "min(size)", "most": f"max({largest})", "last": "max(id)"}
+        bounds = named(smallest="min(size)", **{key: f"{sql} FILTER (WHERE {asks})" for key, sql in of_askers.items()})
+        lists = measured_side(postings.groupBy("token").agg(*bounds).where("smallest <= most"))
+        bounded = skew_join(postings, lists, "token").withColumn(asks, F.expr(f"{asks} AND smallest <= {largest}"))
+        fitting = bounded.where(f"{asks} OR size <= most AND least <= {largest} AND id <= last")
+        return materialize(fitting.select(postings.columns))
+
     def _match_in_blocks(
         self, postings: DataFrame, long_lists: DataFrame, records: DataFrame
     ) -> tuple[DataFrame, DataFrame]:
