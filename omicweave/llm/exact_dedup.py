@@ -5,71 +5,72 @@ these are broadcast, so the copies of a frequent text are decided where they lie
 shuffled by digest, and none of their groups is large.
 """
 
-import hashlib
+from string import ascii_lowercase, ascii_uppercase
 
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from omicweave.functions.expressions import named
-from omicweave.llm.documents import unpack
+from omicweave.llm.documents import KEY, NO_ID, keyed_rows, keyed_texts, unpack
 from omicweave.llm.heavy_hitters import frequent_keys
-from omicweave.llm.tasks import annotate
-from omicweave.llm.words import text_slices
-from omicweave.operators.kernels import Batches, Results
+from omicweave.operators.joins import measured_side, skew_join
 from omicweave.sources.scratch import materialize
 
+_WINNER = "max(struct(doc_id, version, row_no))"
+
 
 def find_exact_duplicates(docs: DataFrame, counters: int | None = None) -> DataFrame:
     """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the SHA-256 ``digest`` of its whole text.
 
     Texts are equal when they are identical after lower-casing A-Z; null counts as empty. Of equal texts the row
     with the largest ``doc_id`` is kept, and a null id loses to any other. Exactly one row of a group is kept, even
-    if that row is repeated. Other columns are ignored, and an empty table gives no rows. ``counters`` sizes the
-    summaries and never changes the result.
+    if that row is repeated. Texts of any length are hashed where they lie. Other columns are ignored, and an empty
+    table gives no rows. ``counters`` sizes the summaries and never changes the result.
     """
+    return _decided(docs, counters).select("doc_id", "keep_id", "group_size", "kept", "digest")
+
+
+def drop_exact_duplicates(docs: DataFrame, counters: int | None = None) -> DataFrame:
+    """The rows that ``find_exact_duplicates`` keeps, with all their columns unchanged.
+
+    Only digests are grouped. The rows themselves are shuffled only if the list of losers is too long to broadcast.
+    """
+    copies = _decided(docs, counters).where("group_size > 1")
+    losers = copies.groupBy(*KEY).agg(*named(is_kept_once="bool_or(kept)", loses="NOT bool_and(kept)")).where("loses")
+    losers = measured_side(losers.drop("loses"))
+    kept, repeated = skew_join(keyed_rows(docs), losers, KEY, "left_anti"), losers.where("is_kept_once")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(skew_join(keyed_rows(docs), repeated, KEY, "left_semi").dropDuplicates(KEY))
+    return unpack(kept)
+
+
+def _decided(docs: DataFrame, counters: int | None) -> DataFrame:
     digests = _numbered_digests(docs)
     split = digests.join(_frequent_winners(digests, counters), "digest", "left")
     frequent = split.where("winner IS NOT NULL")
     others = split.where("winner IS NULL").withColumns(
         {
-            "winner": F.expr("max(struct(doc_id, row_no)) OVER (PARTITION BY digest)"),
+            "winner": F.expr(f"{_WINNER} OVER (PARTITION BY digest)"),
             "group_size": F.expr("count(*) OVER (PARTITION BY digest)"),
         }
     )
-    return frequent.unionByName(others).selectExpr(
-        "doc_id", "winner.doc_id AS keep_id", "group_size", "row_no = winner.row_no AS kept", "digest"
-    )
-
-
-def drop_exact_duplicates(docs: DataFrame, counters: int | None = None) -> DataFrame:
-    """The rows that ``find_exact_duplicates`` keeps, with all their columns unchanged."""
-    winners = _frequent_winners(_numbered_digests(docs), counters)
-    contenders = _with_digest(docs).join(winners, "digest", "left").where("winner IS NULL OR doc_id <=> winner.doc_id")
-    place = "row_number() OVER (PARTITION BY digest ORDER BY doc_id DESC, xxhash64(row.text)) AS place"
-    return unpack(contenders.selectExpr("row", place).where("place = 1"))
-
-
-def _with_digest(docs: DataFrame) -> DataFrame:
-    hashed = annotate(docs.selectExpr("struct(*) AS row"), "hashed", _digests, "digest BINARY", text="string(row.text)")
-    return hashed.selectExpr("row", "bigint(row.doc_id) AS doc_id", "hashed.digest")
+    return frequent.unionByName(others).selectExpr("*", "winner.doc_id AS keep_id", "row_no = winner.row_no AS kept")
 
 
 def _numbered_digests(docs: DataFrame) -> DataFrame:
     """Written out, so that the row numbers that break ties hold still."""
-    digests = _with_digest(docs.select("doc_id", "text"))
-    return materialize(digests.selectExpr("doc_id", "digest", "monotonically_increasing_id() AS row_no"))
+    # Spark's own lower case is much faster, but equals that of A-Z only on ASCII text.
+    translated = f"translate(text, '{ascii_uppercase}', '{ascii_lowercase}')"
+    lowered = f"coalesce(IF(length(text) = octet_length(text), lower(text), {translated}), '')"
+    columns = named(
+        doc_id=f"nullif(id, {NO_ID})", digest=f"unhex(sha2({lowered}, 256))", row_no="monotonically_increasing_id()"
+    )
+    return materialize(keyed_texts(docs).select(*KEY, *columns))
 
 
 def _frequent_winners(digests: DataFrame, counters: int | None) -> DataFrame:
     """The exact ``winner`` and ``group_size`` of the nominated digests, of which there are at most ``counters``."""
     keyed = digests.withColumn("key", F.xxhash64("digest"))
     nominated = keyed.join(F.broadcast(frequent_keys(keyed.select("key"), counters)), "key", "left_semi")
-    verified = nominated.groupBy("digest").agg(*named(winner="max(struct(doc_id, row_no))", group_size="count(*)"))
+    verified = nominated.groupBy("digest").agg(*named(winner=_WINNER, group_size="count(*)"))
     return F.broadcast(verified.where("group_size > 1"))
-
-
-def _digests(batches: Batches) -> Results:
-    for batch in text_slices(batches):
-        texts = pc.ascii_lower(batch["text"].fill_null(""))
-        yield {"digest": [hashlib.sha256(text.as_buffer()).digest() for text in texts]}

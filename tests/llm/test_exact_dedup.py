@@ -1,10 +1,12 @@
 import hashlib
+import random
 
 import pytest
 
 from omicweave.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates
 from tests.comparison import assert_rows
-from tests.llm.corpora import assert_carried, documents, with_clashing_columns
+from tests.llm import brute_force
+from tests.llm.corpora import assert_carried, documents, jumble, with_clashing_columns
 
 LONG = "long " * 500_000
 ODD_ROWS = [
@@ -33,6 +35,14 @@ def test_dropping_keeps_one_whole_row_of_each_text(spark, counters):
     assert_carried(kept)
 
 
+def test_random_texts_are_grouped_like_a_plain_version(spark):
+    rng = random.Random(0)
+    rows = [(n, rng.choice([str.upper, str.lower, str])(jumble(rng, rng.randrange(3)))) for n in range(1_000)]
+    expected = brute_force.exact_duplicates(rows)
+    assert_rows(find_exact_duplicates(documents(spark, rows), 20), expected)
+    assert_rows(drop_exact_duplicates(documents(spark, rows), 20), [rows[row[0]] for row in expected if row[3]])
+
+
 def test_the_copies_of_a_frequent_text_never_meet_in_one_task(spark):
     docs = spark.range(0, 30_000, 1, 8).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'hot', string(id DIV 3)) AS text")
     found = find_exact_duplicates(docs, 16).selectExpr("*", "spark_partition_id() AS task")
