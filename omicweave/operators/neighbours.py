@@ -98,9 +98,9 @@ def _probes_needed(vectors: DataFrame, trials: pa.RecordBatch, centres: Broadcas
     truth = search.best(map_batches(vectors, partial(_compare_all, search, shared, centres), _PAIR_LAYOUT)).collect()
     ranks = dict(zip(trials["item"].to_pylist(), np.argsort(_nearest_cells(trials, centres.value))))
     needed = sorted(ranks[pair.item][pair.cell] + 1 for pair in truth)
-    # Trials with hardly any neighbours say nothing about recall, so all cells are probed then.
+    # A few neighbours are too little to take a quantile of, so they are all found with room to spare.
     if len(needed) < search.n_trials:
-        return len(centres.value)
+        return min(max(2 * int(max(needed, default=0)), math.isqrt(len(centres.value))), len(centres.value))
     return int(needed[math.ceil(search.recall * len(needed)) - 1])
 
 

@@ -27,7 +27,7 @@ class KeySieve:
 
     A few keys become conditions of the scan, so that Parquet skips pages and row groups by its statistics and Bloom
     filters. More keys are broadcast as a blocked Bloom filter: a table of 64-bit words, in one of which each key sets
-    four bits. It never exceeds ``maxBroadcastBytes``, and still passes only one stranger in 40 at eight keys a word.
+    four bits. It never exceeds ``maxBroadcastBytes``, and still passes only one stranger in 30 at eight keys a word.
     Spark's runtime filters would do the same, but only for scans above 10 GB and keys below 10 MB.
     """
 
