@@ -57,9 +57,11 @@ def test_repeated_passages_match_an_exact_search(spark, small_dir, texts):
 
 
 def test_toxicity_scores_agree_with_the_labels(spark, sample_dir):
-    scored = queries.toxicity_scores(spark, sample_dir).collect()
-    labels = dict(queries.read_corpus_table(spark, sample_dir, "labels").select("doc_id", "toxic").collect())
-    ids = queries.read_corpus_table(spark, sample_dir, "documents").select("doc_id").collect()
+    # The smaller tables have too few toxic examples to show most of the rude words.
+    folder = sample_dir.replace("sf0.01", "sf0.1")
+    scored = queries.toxicity_scores(spark, folder).collect()
+    labels = dict(queries.read_corpus_table(spark, folder, "labels").select("doc_id", "toxic").collect())
+    ids = queries.read_corpus_table(spark, folder, "documents").select("doc_id").collect()
     assert_rows([row[:1] for row in scored], ids)
     for label in (0, 1):
         assert np.mean([row.toxic == label for row in scored if labels.get(row.doc_id) == label]) >= 0.9
