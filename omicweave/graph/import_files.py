@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from omicweave.functions.expressions import mapped, named, quoted
 from omicweave.graph.merge import rows_of
@@ -78,5 +79,6 @@ def _read_tables(spark: SparkSession, tables: Sequence[TableSpec], folder: str)
         for column, header in found.items():
             if header in names:
                 positions[column][spec.file_name] = names.index(header)
-    columns = [files.cell(mapped("table_name", places)).alias(column) for column, places in positions.items()]
-    return files.rows().select(*named(file_name="table_name", file_order="struct(file_path, line_no)"), *columns)
+    placed = files.rows().withColumns({f"_{column}": mapped("table_name", at) for column, at in positions.items()})
+    columns = [files.cell(F.col(f"_{column}")).alias(column) for column in positions]
+    return placed.select(*named(file_name="table_name", file_order="struct(file_path, line_no)"), *columns)
