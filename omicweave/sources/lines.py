@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from omicweave.functions.cells import split_cells, unwrap
 from omicweave.functions.expressions import named
 from omicweave.functions.text import null_if_missing
-from omicweave.operators.joins import sized_side, total_bytes
+from omicweave.operators.joins import measured_side, sized_side, total_bytes
 from omicweave.operators.ordered import number_rows
-from omicweave.operators.reshape import require_columns
-from omicweave.sources.scratch import materialize_observed
+from omicweave.operators.reshape import require_columns, union_all
+from omicweave.sources.scratch import materialize, materialize_observed
 
 PER_FILE = "PARTITION BY file_path"
 
@@ -26,8 +26,9 @@ class LineScan:
     """The lines of a text scan, which may end in any mix of LF, CRLF and CR.
 
     ``lines`` has ``file_path``, ``line_no`` (from 1), ``line_text``, the scan's other columns and those ``carried``,
-    which are SQL over ``blocks``. That is the written result of ``summarize_blocks`` with the given ``measures``, and
-    ``totals`` has the values of SQL aggregates over it.
+    which are SQL over ``blocks``. That table has each block's ``n_rows``, the ``shift`` from a ``serial`` to a line
+    number, and the given ``measures``; ``totals`` has the values of SQL aggregates over it. The blocks of a file meet
+    in one task, so a measure must be small. ``list_blocks`` is for those that grow with the lines.
     """
 
     def __init__(
@@ -38,15 +39,21 @@ class LineScan:
         totals: Mapping[str, str] | None = None,
     ):
         placed = _with_fixed_splits(place_rows(scan).withColumnRenamed("value", "line_text"))
-        blocks = summarize_blocks(placed, **measures or {}).select("*", *named(**carried or {}))
+        blocks = _with_shifts(_summarize(placed, **measures or {})).select("*", *named(**carried or {}))
         per_block = ["block_id", "shift", *(carried or ())]
         size = total_bytes(blocks.select(per_block))
         self.blocks, self.totals = materialize_observed(blocks, n_bytes=size, **totals or {})
         shifts = sized_side(self.blocks.select(per_block), self.totals["n_bytes"])
-        self.lines = placed.selectExpr("*", _BLOCK_ID).join(shifts, "block_id").selectExpr(
+        self._block_columns = ["file_path", "block", *per_block]
+        self._shifted = placed.selectExpr("*", _BLOCK_ID).join(shifts, "block_id")
+        self.lines = self._shifted.selectExpr(
             "file_path", "serial + shift AS line_no", "* EXCEPT (file_path, block, block_id, serial, shift)"
         )
 
+    def list_blocks(self, where: str, **lists: str) -> DataFrame:
+        """From another pass, SQL aggregates over some lines of each block, with its ``shift`` and what it carries."""
+        return self._shifted.where(where).groupBy(self._block_columns).agg(*named(**lists))
+
 
 def place_rows(scan: DataFrame) -> DataFrame:
     """Add to the rows of a file scan their ``file_path``, their ``block``, and a ``serial`` that counts through it."""
@@ -55,11 +62,14 @@ def place_rows(scan: DataFrame) -> DataFrame:
     )
 
 
-def summarize_blocks(placed: DataFrame, **measures: str) -> DataFrame:
-    """Each block's ``n_rows``, SQL aggregates over them, and the ``shift`` from a serial to a number in the file."""
-    blocks = placed.groupBy("file_path", "block").agg(*named(n_rows="count(*)", last="max(serial)", **measures))
-    shift = f"sum(n_rows) OVER ({PER_FILE} ORDER BY block) - last AS shift"
-    return blocks.selectExpr("* EXCEPT (last)", _BLOCK_ID, shift)
+def list_placed_rows(scans: Sequence[DataFrame], **lists: str) -> DataFrame:
+    """SQL aggregates over each block's placed rows, with the ``shift`` from a serial to a number in its file.
+
+    Each file lies in one of the scans. The lists are written block by block; only a file's counts meet in one task.
+    """
+    blocks = materialize(union_all(_summarize(placed, **lists) for placed in scans))
+    shifts = measured_side(_with_shifts(blocks).select("block_id", "shift"))
+    return blocks.join(shifts, "block_id").select("file_path", "shift", *lists)
 
 
 def read_lines(spark: SparkSession, path: str, file_names: Sequence[str] = ()) -> DataFrame:
@@ -158,6 +168,15 @@ class DelimitedFile:
         return placed.withColumn("row_id", F.expr(f"first_id + line_no - {self._header_line + 1}"))
 
 
+def _summarize(placed: DataFrame, **measures: str) -> DataFrame:
+    blocks = placed.groupBy("file_path", "block").agg(*named(n_rows="count(*)", last="max(serial)", **measures))
+    return blocks.selectExpr("*", _BLOCK_ID)
+
+
+def _with_shifts(blocks: DataFrame) -> DataFrame:
+    return blocks.selectExpr("* EXCEPT (last)", f"sum(n_rows) OVER ({PER_FILE} ORDER BY block) - last AS shift")
+
+
 def _with_fixed_splits(scan: DataFrame) -> DataFrame:
     """The same rows from the same blocks in every job, so that their serial numbers hold still.
 

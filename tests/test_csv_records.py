@@ -48,6 +48,21 @@ def test_only_the_records_of_several_lines_are_shuffled(spark, tmp_path, configu
     assert len({row.task for row in read}) > 10 and work.rows_shuffled < 500 and work.rows_written < 500
 
 
+@pytest.mark.parametrize("break_every", [10, 5_000, 1_000_000])
+def test_no_task_gathers_the_lines_of_a_file_that_quotes_every_cell(spark, tmp_path, configure, break_every):
+    configure("spark.sql.files.maxPartitionBytes", 50_000)
+    configure("spark.sql.shuffle.partitions", 32)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = [(str(n), "plain" if n % break_every else 'two\n"lines"') for n in range(1, 100_000)]
+    with open(tmp_path / "quoted.csv", "w", newline="") as file:
+        csv.writer(file, quoting=csv.QUOTE_ALL).writerows([("n", "text"), *rows])
+    with measured_work(spark) as work:
+        read = read_csv_text(spark, f"{tmp_path}/quoted.csv").collect()
+    assert sorted(map(tuple, read)) == sorted(rows)
+    assert work.most_bytes_fetched < 2 * len(rows)
+    assert work.rows_shuffled < 1_000 + 10 * len(rows) // break_every
+
+
 def test_odd_headers_short_records_and_other_escapes(spark, tmp_path):
     content = b'\r\n"two\nlines",a,A,\n1\r\r\n"x\\"\ry\\\\","","C\\C"z,4,5\n \n'
     (tmp_path / "odd.csv.gz").write_bytes(gzip.compress(content))

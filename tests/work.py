@@ -12,11 +12,15 @@ class Work:
     rows_read: int = 0
     rows_shuffled: int = 0
     rows_written: int = 0
+    most_bytes_fetched: int = 0
 
 
 @contextmanager
 def measured_work(spark: SparkSession) -> Iterator[Work]:
-    """The totals over all stages that ran inside the block. They are filled in when it ends."""
+    """The totals over all stages that ran inside the block, and the most that one task fetched from a shuffle.
+
+    They are filled in when the block ends.
+    """
     context, work = spark.sparkContext._jsc.sc(), Work()
     first = context.dagScheduler().nextJobId()
     yield work
@@ -26,3 +30,8 @@ def measured_work(spark: SparkSession) -> Iterator[Work]:
         work.rows_read += stage.inputRecords()
         work.rows_shuffled += stage.shuffleWriteRecords()
         work.rows_written += stage.outputRecords()
+        if stage.shuffleReadBytes() > work.most_bytes_fetched:
+            tasks = context.statusStore().taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+            reads = (tasks.apply(n).taskMetrics().get().shuffleReadMetrics() for n in range(tasks.size()))
+            fetched = (read.localBytesRead() + read.remoteBytesRead() for read in reads)
+            work.most_bytes_fetched = max([work.most_bytes_fetched, *fetched])
