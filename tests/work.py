@@ -25,8 +25,8 @@ def measured_work(spark: SparkSession) -> Iterator[Work]:
     first = context.dagScheduler().nextJobId()
     yield work
     context.listenerBus().waitUntilEmpty()
-    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().nextJobId()))
-    for stage in map(context.statusStore().lastStageAttempt, {stage for job in jobs if job for stage in job.stageIds}):
+    stages = {stage for job in range(first, context.dagScheduler().nextJobId()) for stage in _known_stages(spark, job)}
+    for stage in map(context.statusStore().lastStageAttempt, stages):
         work.rows_read += stage.inputRecords()
         work.rows_shuffled += stage.shuffleWriteRecords()
         work.rows_written += stage.outputRecords()
@@ -35,3 +35,13 @@ def measured_work(spark: SparkSession) -> Iterator[Work]:
             reads = (tasks.apply(n).taskMetrics().get().shuffleReadMetrics() for n in range(tasks.size()))
             fetched = (read.localBytesRead() + read.remoteBytesRead() for read in reads)
             work.most_bytes_fetched = max([work.most_bytes_fetched, *fetched])
+
+
+def _known_stages(spark: SparkSession, job_id: int) -> list[int]:
+    """A job's stages. A long session forgets skipped ones at once; they did no work, and no other may be missing."""
+    tracker = spark.sparkContext.statusTracker()
+    if not (job := tracker.getJobInfo(job_id)):
+        return []
+    known = [stage for stage in job.stageIds if tracker.getStageInfo(stage)]
+    assert len(job.stageIds) - len(known) <= spark.sparkContext._jsc.sc().statusStore().job(job_id).numSkippedStages()
+    return known
