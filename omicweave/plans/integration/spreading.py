@@ -14,17 +14,20 @@ from omicweave.functions.chemistry import PROTON_MASS, monoisotopic_mass
 from omicweave.functions.expressions import named
 from omicweave.functions.numbers import is_measured
 from omicweave.graph.model import PropertyGraph
-from omicweave.operators.joins import hub_join, skew_join
+from omicweave.operators.joins import hub_join, measured_side, skew_join
 from omicweave.operators.reshape import union_all
 from omicweave.operators.sieve import KeySieve
 from omicweave.plans.integration.names import named_peaks, with_folded_name
 from omicweave.plans.metabolomics.annotations import is_confident
 from omicweave.plans.reactions.tables import IS_PRODUCT, IS_SUBSTRATE, participants
-from omicweave.sources.scratch import LoopState, materialize
+from omicweave.sources.scratch import LoopState, materialize, materialize_observed
 
 _FOUND = ["experiment_id", "metabolite_id"]
-_SEEN_MASS = ["experiment_id", "mass"]
+_SEEN_BAND = ["experiment_id", "band"]
 _SIDE = ["reaction_id", "is_product"]
+_WEIGHED = ["metabolite_id", "mass", "band"]
+_TOLERANCES_PER_BAND = 8
+_MAX_PAIRED_SIDE = 8
 
 
 def annotate_by_network(alignments: DataFrame, graph: PropertyGraph, tolerance: float = 1e-5) -> DataFrame:
@@ -36,49 +39,112 @@ def annotate_by_network(alignments: DataFrame, graph: PropertyGraph, tolerance:
     peak's ``n_candidates``.
     """
     metabolites = graph.nodes("Metabolite", "metabolite_id", "node_name", "chemical_formula")
-    metabolites = materialize(metabolites.withColumn("mass", monoisotopic_mass("chemical_formula")))
-    masses = metabolites.select("metabolite_id", "mass")
-    fits = materialize(_fitting_masses(alignments.where(~is_confident()), masses, tolerance))
+    metabolites = metabolites.withColumn("mass", monoisotopic_mass("chemical_formula")).drop("chemical_formula")
+    metabolites = materialize(metabolites.withColumn("band", F.expr(_band("mass", tolerance))))
+    peaks = _Peaks(alignments.where(~is_confident()), tolerance)
 
     names = named_peaks(alignments).select("experiment_id", "folded_name").distinct()
-    seeds = hub_join(names, with_folded_name(metabolites, "node_name"), "folded_name").select(*_FOUND, "mass")
+    seeds = hub_join(names, with_folded_name(metabolites, "node_name"), "folded_name")
     roles = participants(graph, "edge_role").where(f"{IS_SUBSTRATE} OR {IS_PRODUCT}")
-    sides = skew_join(roles.withColumn("is_product", F.expr(IS_PRODUCT)).drop("edge_role"), masses, "metabolite_id")
-    found = _spread(seeds, materialize(sides), materialize(fits.select(*_SEEN_MASS).distinct()))
+    roles = roles.withColumn("is_product", F.expr(IS_PRODUCT)).drop("edge_role")
+    sides = materialize(skew_join(roles, metabolites.select(*_WEIGHED), "metabolite_id"))
+    found = _spread(seeds.select("experiment_id", *_WEIGHED), *_neighbour_lists(sides), peaks)
 
-    suggestions = materialize(hub_join(fits, found, _SEEN_MASS).select("row_id", *_FOUND, "found_round", "via_id"))
+    suggestions = hub_join(peaks.rows, found.where("band IS NOT NULL"), _SEEN_BAND).where(peaks.fits)
+    suggestions = materialize(suggestions.select("row_id", *_FOUND, "found_round", "via_id"))
     return skew_join(suggestions, suggestions.groupBy("row_id").agg(*named(n_candidates="count(*)")), "row_id")
 
 
-def _fitting_masses(peaks: DataFrame, masses: DataFrame, tolerance: float) -> DataFrame:
-    """Each peak with each different ``mass`` that it fits. Isomers share one row, and only near masses ever meet."""
-    band = "floor(ln({}) / " + f"{2 * tolerance}D)"
-    ions = (
-        masses.select("mass")
-        .distinct()
-        .selectExpr("mass", f"stack(2, 'Positive', mass + {PROTON_MASS}D, 'Negative', mass - {PROTON_MASS}D)")
-        .toDF("mass", "ion_mode", "ion")
-        .where("ion > 0")
-        .selectExpr("*", f"explode(sequence({band.format('ion')} - 1, {band.format('ion')} + 1)) AS band")
-    )
-    banded = peaks.where(is_measured("average_mz")).select(
-        "row_id", "experiment_id", "ion_mode", "average_mz", *named(band=band.format("average_mz"))
-    )
-    near = hub_join(banded, materialize(ions), ["ion_mode", "band"])
-    return near.where(f"abs(average_mz - ion) <= {tolerance}D * ion").select("row_id", *_SEEN_MASS)
+def _band(mass: str, tolerance: float) -> str:
+    """SQL for the number of a neutral mass's band. Bands widen with the mass, as the tolerance does."""
+    return f"floor(ln({mass} + {2 * PROTON_MASS}D) / {_TOLERANCES_PER_BAND * tolerance}D)"
+
+
+class _Peaks:
+    """Peaks, each in every ``band`` of the masses that it can fit. ``fits`` is SQL for the exact test of a ``mass``."""
+
+    def __init__(self, peaks: DataFrame, tolerance: float):
+        self.fits = f"abs(average_mz - (mass + adduct)) <= {tolerance}D * (mass + adduct)"
+        adduct = f"CASE ion_mode WHEN 'Positive' THEN {PROTON_MASS}D WHEN 'Negative' THEN -{PROTON_MASS}D END"
+        # The range is a little too wide, so that rounding can't lose a mass at its ends.
+        ends = (_band(f"average_mz / {1 + side * tolerance}D - adduct", tolerance) for side in (1.01, -1.01))
+        banded = (
+            peaks.where(is_measured("average_mz"))
+            .select("row_id", "experiment_id", "average_mz", *named(adduct=adduct))
+            .selectExpr("*", f"explode(sequence({', '.join(ends)})) AS band")
+        )
+        self.rows, self.sieve = KeySieve.over(banded, _SEEN_BAND)
+        self.counts = measured_side(self.rows.groupBy("experiment_id").agg(*named(n_peaks="count(*)")))
 
+    def fitted(self, candidates: DataFrame, sieve: KeySieve) -> DataFrame:
+        """The candidates that some peak of their experiment fits. The ``sieve`` is that of their bands."""
+        near = sieve.narrow(self.rows).selectExpr("experiment_id AS seen_in", "band AS seen_at", "average_mz", "adduct")
+        condition = F.expr(f"experiment_id = seen_in AND band = seen_at AND {self.fits}")
+        return candidates.join(near, condition, "left_semi")
+
+
+def _neighbour_lists(sides: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each metabolite's lists of neighbours, as ``list_id`` and ``n_members``; and their members that have a mass.
+
+    The small sides that face a metabolite make up a list of its own. A large side is one list for all that face it,
+    so the two tables grow with the number of participants, not with the product of a reaction's sides.
+    """
+    large = sides.groupBy(*_SIDE).count().where(f"count > {_MAX_PAIRED_SIDE}")
+    large = measured_side(large.select(*_SIDE, *named(list_id="IF(is_product, 'p', 's') || reaction_id")))
+    facing = sides.select("reaction_id", *named(is_product="NOT is_product", via_id="metabolite_id"))
+    weighed = sides.where("mass IS NOT NULL")
+    pairs = skew_join(facing, skew_join(weighed, large, _SIDE, "left_anti"), _SIDE)
+    own = pairs.select(*named(list_id="'m' || via_id"), *_WEIGHED).distinct()
+    members = materialize(own.union(skew_join(weighed, large, _SIDE).select(own.columns)))
 
-def _spread(seeds: DataFrame, sides: DataFrame, seen_masses: DataFrame) -> DataFrame:
-    """A breadth-first search for all experiments at once. It passes through reactions, never pairing their sides."""
-    newest, rounds, crossings = seeds.withColumn("via_id", F.lit(None).cast("string")), [], LoopState()
+    sizes = materialize(members.groupBy("list_id").agg(*named(n_members="count(*)")))
+    owned = sizes.where("startswith(list_id, 'm')").selectExpr("substr(list_id, 2) AS via_id", "*")
+    shared = skew_join(facing, measured_side(large.join(sizes, "list_id")), _SIDE).select(owned.columns)
+    return materialize(owned.union(shared).withColumnRenamed("via_id", "metabolite_id")), members
+
+
+def _spread(seeds: DataFrame, lists: DataFrame, members: DataFrame, peaks: _Peaks) -> DataFrame:
+    """A breadth-first search for all experiments at once. A round shuffles only what lies near its frontier."""
+    newest, rounds = seeds.withColumn("via_id", F.lit(None).cast("string")), []
+    visiting, reaching = LoopState(), LoopState()
     for round_no in count():
-        newest, frontier = KeySieve.over(newest.withColumn("found_round", F.lit(round_no)), ["metabolite_id"])
+        newest, size = materialize_observed(newest.withColumn("found_round", F.lit(round_no)), n_rows="count(*)")
         rounds.append(newest)
-        if not frontier.n_keys:
+        if not size["n_rows"]:
             return union_all(rounds)
-        entered = hub_join(newest.select(*_FOUND), frontier.narrow(sides.drop("mass")), "metabolite_id")
-        opposite = entered.groupBy("experiment_id", "reaction_id", *named(is_product="NOT is_product"))
-        crossed, _ = crossings.advance(opposite.agg(*named(via_id="min(metabolite_id)")))
-        reached = skew_join(hub_join(crossed, sides, _SIDE), seen_masses, _SEEN_MASS, "left_semi")
-        newest = reached.groupBy(*_FOUND, "mass").agg(*named(via_id="min(via_id)"))
-        newest = newest.join(union_all(rounds), _FOUND, "left_anti")
+        frontier = KeySieve(newest.select("metabolite_id"), size["n_rows"])
+        entered = skew_join(newest.select(*_FOUND), frontier.narrow(lists), "metabolite_id")
+        visits = entered.groupBy("experiment_id", "list_id", "n_members").agg(*named(via_id="min(metabolite_id)"))
+        visits = skew_join(visits, peaks.counts, "experiment_id")
+        reached, size = reaching.advance(_candidates(visits, members, peaks, visiting), n_rows="count(*)")
+        if not size["n_rows"]:
+            return union_all(rounds)
+        bands = KeySieve(reached.select(*_SEEN_BAND), size["n_rows"])
+        newest = peaks.fitted(reached, bands).groupBy("experiment_id", *_WEIGHED).agg(*named(via_id="min(via_id)"))
+        newest = newest.join(bands.narrow(union_all(rounds)).select(*_FOUND), _FOUND, "left_anti")
+
+
+def _candidates(visits: DataFrame, members: DataFrame, peaks: _Peaks, state: LoopState) -> DataFrame:
+    """Members of the lists that each experiment visits, among them all that its peaks fit.
+
+    A visit costs the smaller of two sizes: a short list is walked, and in a long one the peaks look up their bands.
+    So the neighbours of water are not listed for every experiment that finds it.
+    """
+    is_short = "n_members <= n_peaks"
+    visits, seen = state.advance(
+        visits,
+        n_visits="count(*)",
+        n_long=f"count_if(NOT {is_short})",
+        n_steps=f"coalesce(sum(IF({is_short}, n_members, 0)), 0)",
+    )
+    short, long = visits.where(is_short), visits.where(f"NOT {is_short}")
+    short, long = (part.select("experiment_id", "list_id", "via_id") for part in (short, long))
+    listed = KeySieve(short.select("list_id"), seen["n_visits"] - seen["n_long"]).narrow(members)
+    walked = hub_join(short, listed, "list_id").drop("list_id")
+    if seen["n_steps"] > peaks.sieve.n_keys:
+        walked = peaks.sieve.narrow(walked)
+    if not seen["n_long"]:
+        return walked
+    asking, wanted = KeySieve.over(skew_join(peaks.rows.drop("row_id"), long, "experiment_id"), ["list_id", "band"])
+    looked_up = skew_join(asking, wanted.narrow(members), ["list_id", "band"]).where(peaks.fits)
+    return walked.union(looked_up.select(walked.columns))

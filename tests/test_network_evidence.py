@@ -20,6 +20,7 @@ from tests import brute_force
 from tests.awkward_tables import SAMPLES
 from tests.builders import frame
 from tests.comparison import assert_rows
+from tests.work import measured_work
 
 
 def confident_name(peak) -> str | None:
@@ -121,6 +122,26 @@ def test_identities_stop_at_a_metabolite_that_no_peak_fits(spark):
     assert_rows(spreading.annotate_by_network(alignments, graph), [(1, "E", "M2", 1, "M1", 1)])
 
 
+@pytest.mark.parametrize("n_reactions", [1_000, 1], ids=["common_metabolite", "large_reaction"])
+def test_the_neighbours_of_a_hub_are_not_listed_for_every_experiment(spark, configure, n_reactions):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    products, seen = range(1, 1_001), range(1, 301)
+    nodes = [("metabolites", "W", 1, 0, "water", "H2O")]
+    nodes += [("metabolites", f"M{n}", 1, n, "", f"C{n}") for n in products]
+    nodes += [("reactions", f"R{n}", 1, 2_000 + n) for n in range(n_reactions)]
+    edges = [("reaction_to_metabolite", f"R{n % n_reactions}", f"M{n}", 1, n, "product") for n in products]
+    edges += [("reaction_to_metabolite", f"R{n}", "W", 1, 2_000 + n, "substrate") for n in range(n_reactions)]
+    layouts = REACTION_GRAPH.node_layout(typed=False), REACTION_GRAPH.edge_layout(typed=False)
+    graph = ImportView(REACTION_GRAPH, *(frame(spark, *table) for table in zip(layouts, (nodes, edges))))
+    peaks = [(-n, f"E{n}", "Positive", 19.0, "water", "K") for n in seen]
+    peaks += [(n, f"E{n}", "Negative", (12 * n - 1.007276) * (1 + 9.99e-6 * (-1) ** n)) for n in seen]
+    layout = "row_id BIGINT, experiment_id STRING, ion_mode STRING, average_mz DOUBLE, metabolite_name STRING"
+    with measured_work(spark) as work:
+        found = spreading.annotate_by_network(frame(spark, f"{layout}, inchikey STRING", peaks), graph).collect()
+    assert_rows(found, [(n, f"E{n}", f"M{n}", 1, "W", 1) for n in seen])
+    assert work.rows_shuffled + work.rows_written < len(seen) * len(products) / 4
+
+
 def test_features_are_exported_with_their_problems_and_again_into_the_same_folder(spark, tmp_path):
     nodes = [("metabolites", "M", 0, None), ("chem_props", "C", 1, "KEY")]
     graph = ImportView(
