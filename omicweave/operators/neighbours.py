@@ -6,22 +6,27 @@ and probes several, where it is compared exactly with those that lie there.
 
 How many cells to probe is measured, not guessed. Some trial items are compared with all rows, and the number is the
 least that finds the wanted share of their true neighbours.
+
+The cells are laid end to end and cut into a few shards that each fit a task. An item travels once to a shard, however
+many of its cells it probes, and only its best partners in the whole shard travel back.
 """
 
 import logging
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from omicweave.functions.expressions import named
-from omicweave.operators.kernels import Batches, Results, columns, map_batches, map_groups, numbers
+from omicweave.operators.kernels import Batches, Results, columns, map_batches, numbers
 from omicweave.session import Setting
 from omicweave.sources.records import from_records
 from omicweave.sources.scratch import materialize, materialize_observed
@@ -29,12 +34,19 @@ from omicweave.sources.scratch import materialize, materialize_observed
 logger = logging.getLogger(__name__)
 
 TILE_VECTORS = Setting("spark.omicweave.tileVectors", 1_000)
+SHARD_BYTES = Setting("spark.omicweave.vectorShardBytes", 64 * 1024 * 1024)
 
+_MIN_SHARDS = 6
 _MAX_CELLS = 2_048
 _CELLS_PER_ROOT = 6
 _FITTING_ROUNDS = 8
 _ROUTING_BLOCKS = 64
 _ROWS_AT_ONCE = 2_000
+_PAIRS_AT_ONCE = 1 << 16
+# A matrix product pays for a block that at least one pair of rows in this many shares.
+_DENSE_SPEEDUP = 128
+_MAX_DENSE_BLOCKS = 256
+_VECTOR_BYTES = "octet_length(item) + 8L * (size(blocks) + size(values))"
 _PAIR_LAYOUT = "item STRING, partner STRING, similarity DOUBLE, n_shared BIGINT, cell INT"
 
 
@@ -56,19 +68,32 @@ class NeighbourSearch:
         place = F.expr("row_number() OVER (PARTITION BY item ORDER BY similarity DESC, partner)")
         return pairs.withColumn("place", place).where(f"place <= {self.n_partners}").drop("place")
 
-    def compare(self, askers: pa.RecordBatch, members: pa.RecordBatch) -> dict[str, object]:
-        """For each asker, its best partners among some members of cells."""
-        similarity, n_shared = _products(askers, members)
-        is_self = numbers(askers, "item")[0][:, None] == numbers(members, "item")[0]
-        similarity[is_self] = -np.inf
-        tops = np.argpartition(-similarity, min(self.n_partners, len(members)) - 1)[:, : self.n_partners]
-        rows, places = np.nonzero(np.take_along_axis(similarity, tops, 1) >= self.min_similarity)
-        pairs = rows, tops[rows, places]
+    def compare(
+        self, askers: pa.RecordBatch, members: pa.RecordBatch, tiles: Iterable[tuple[np.ndarray, range]] | None = None
+    ) -> dict[str, object]:
+        """For each asker, its best partners among some members of cells.
+
+        ``tiles`` tell which rows of the askers meet which range of the members; by default all meet all.
+        """
+        shape = len(askers), self.n_partners
+        best, partners, n_shared = np.full(shape, -np.inf), np.zeros(shape, np.int64), np.zeros(shape, np.int64)
+        selves = pc.index_in(askers["item"], members["item"]).fill_null(-1).to_numpy()
+        for rows, span in [(np.arange(len(askers)), range(len(members)))] if tiles is None else tiles:
+            similarity, shared = _products(askers.take(rows), members[span.start : span.stop])
+            inside = np.flatnonzero((selves[rows] >= span.start) & (selves[rows] < span.stop))
+            similarity[inside, selves[rows[inside]] - span.start] = -np.inf
+            gains = similarity.max(axis=1) >= np.maximum(best[rows].min(axis=1), self.min_similarity)
+            rows, similarity = rows[gains], similarity[gains]
+            tops = np.argpartition(-np.hstack([best[rows], similarity]), self.n_partners - 1)[:, : self.n_partners]
+            places = np.broadcast_to(np.arange(span.start, span.stop), similarity.shape)
+            for kept, new in ((best, similarity), (partners, places), (n_shared, shared[gains])):
+                kept[rows] = np.take_along_axis(np.hstack([kept[rows], new]), tops, 1)
+        pairs = np.nonzero(best >= self.min_similarity)
         return {
             "item": askers["item"].take(pairs[0]),
-            "partner": members["item"].take(pairs[1]),
-            "cell": members["cell"].take(pairs[1]),
-            "similarity": similarity[pairs],
+            "partner": members["item"].take(partners[pairs]),
+            "cell": members["cell"].take(partners[pairs]),
+            "similarity": best[pairs],
             "n_shared": n_shared[pairs],
         }
 
@@ -87,9 +112,9 @@ def nearest_neighbours(vectors: DataFrame, search: NeighbourSearch = NeighbourSe
 
     n_probes = _probes_needed(vectors, sample[-search.n_trials :], centres, search)
     logger.info("Each of %d items probes %d of %d cells", seen["n_rows"], n_probes, n_cells)
-    layout = f"{vectors.schema.toDDL()}, cells ARRAY<INT>"
-    tiles = _tiles(materialize(map_batches(vectors, partial(_with_cells, centres, n_probes), layout)))
-    found = map_groups(tiles, ["cell", "down", "across"], partial(_compare_tiles, search), _PAIR_LAYOUT)
+    placed = materialize(map_batches(vectors, partial(_with_homes, centres), f"{vectors.schema.toDDL()}, cell INT"))
+    compare = partial(_search_shard, search, TILE_VECTORS.get(spark))
+    found = map_batches(_shards(placed, centres, n_probes), compare, _PAIR_LAYOUT)
     return search.best(found.drop("cell"))
 
 
@@ -104,42 +129,78 @@ def _probes_needed(vectors: DataFrame, trials: pa.RecordBatch, centres: Broadcas
     return int(needed[math.ceil(search.recall * len(needed)) - 1])
 
 
-def _tiles(placed: DataFrame) -> DataFrame:
-    """Each cell as a grid of blocks of its askers by blocks of its members, so that no task holds a crowded cell."""
-    block = TILE_VECTORS.get(placed.sparkSession)
-    roles = placed.selectExpr("* EXCEPT (cells)", "posexplode(array_prepend(cells, cells[0])) AS (probe, cell)")
-    sides = named(n_down=f"ceil(count_if(probe > 0) / {block})", n_across=f"ceil(count_if(probe = 0) / {block})")
-    grids = F.broadcast(roles.groupBy("cell").agg(*sides).where("n_across > 0"))
-    return (
-        roles.join(grids, "cell")
-        .selectExpr("*", "explode(sequence(0, IF(probe > 0, n_across, n_down) - 1)) AS copy")
-        .selectExpr(
-            "* EXCEPT (n_down, n_across, copy)",
-            "IF(probe > 0, pmod(xxhash64(item), n_down), copy) AS down",
-            "IF(probe > 0, copy, pmod(xxhash64(item), n_across)) AS across",
-        )
+def _shards(placed: DataFrame, centres: Broadcast, n_probes: int) -> DataFrame:
+    """Give each task the members of one shard, followed by askers with the bits of the cells that they ``probe``.
+
+    A crowded cell spans several shards. Where there are more cores than shards, a shard's askers are dealt to several
+    tasks. The bits count from the shard's ``first_cell``.
+    """
+    spark = placed.sparkSession
+    weights = dict(placed.groupBy("cell").agg(F.sum(F.expr(_VECTOR_BYTES))).collect())
+    edges = np.cumsum([0, *(weights.get(cell, 0) for cell in range(len(centres.value)))])
+    shard_bytes = min(SHARD_BYTES.get(spark), math.ceil(edges[-1] / _MIN_SHARDS))
+    cuts = np.append(np.arange(0, edges[-1], shard_bytes), edges[-1])
+    spans = list(map(slice, np.searchsorted(edges, cuts[:-1], "right") - 1, np.searchsorted(edges, cuts[1:])))
+    n_copies = math.ceil(spark.sparkContext.defaultParallelism / len(spans))
+
+    position = "edges[cell] + pmod(xxhash64(item), edges[cell + 1] - edges[cell])"
+    members = placed.withColumn("edges", F.lit(edges)).selectExpr(
+        "* EXCEPT (edges)", f"({position}) DIV {shard_bytes} AS shard", f"explode(sequence(0, {n_copies - 1})) AS copy"
     )
+    layout = f"{placed.drop('cell').schema.toDDL()}, shard BIGINT, first_cell INT, probe BINARY"
+    askers = map_batches(placed, partial(_ask_shards, centres, n_probes, spans), layout)
+    askers = askers.withColumn("copy", F.expr(f"pmod(hash(item), {n_copies})"))
+    rows = members.unionByName(askers, allowMissingColumns=True)
+    dealt = rows.repartitionById(len(spans) * n_copies, F.expr(f"int(shard * {n_copies} + copy)"))
+    return dealt.drop("shard", "copy").sortWithinPartitions(F.asc_nulls_last("cell"))
+
+
+def _with_homes(centres: Broadcast, batches: Batches) -> Results:
+    for batch in _in_parts(batches):
+        yield columns(batch) | {"cell": _homes(batch, centres.value)}
 
 
-def _with_cells(centres: Broadcast, n_probes: int, batches: Batches) -> Results:
+def _ask_shards(centres: Broadcast, n_probes: int, spans: list[slice], batches: Batches) -> Results:
     for batch in _in_parts(batches):
-        cells = _nearest_cells(batch, centres.value)[:, :n_probes]
-        yield columns(batch) | {"cells": pa.FixedSizeListArray.from_arrays(cells.ravel(), n_probes)}
+        probes = np.zeros((len(batch), len(centres.value)), bool)
+        np.put_along_axis(probes, _nearest_cells(batch, centres.value)[:, :n_probes], True, 1)
+        for shard, span in enumerate(spans):
+            rows = np.flatnonzero(probes[:, span].any(axis=1))
+            yield columns(batch.take(rows)) | {
+                "shard": np.full(len(rows), shard),
+                "first_cell": np.full(len(rows), span.start),
+                "probe": [bits.tobytes() for bits in np.packbits(probes[rows, span], axis=1)],
+            }
 
 
 def _compare_all(search: NeighbourSearch, trials: Broadcast, centres: Broadcast, batches: Batches) -> Results:
     for batch in _in_parts(batches):
-        homes = pa.array(_nearest_cells(batch, centres.value)[:, 0])
-        yield search.compare(trials.value, batch.append_column("cell", homes))
+        yield search.compare(trials.value, batch.append_column("cell", _homes(batch, centres.value)))
 
 
-def _compare_tiles(search: NeighbourSearch, batches: Batches) -> Results:
+def _search_shard(search: NeighbourSearch, tile_side: int, batches: Batches) -> Results:
+    """Hold the shard's members, which come first and by cell, and let its askers stream past them."""
+    held, waiting = [], []
     for batch in batches:
-        group, probe = numbers(batch, "group", "probe")
-        for start, end in pairwise(np.searchsorted(group, np.arange(group[-1] + 2))):
-            tile, asks = batch[start:end], probe[start:end] > 0
-            if asks.any() and not asks.all():
-                yield search.compare(tile.filter(asks), tile.filter(~asks))
+        n_members = batch["probe"].null_count
+        held.append(batch[:n_members])
+        if n_members < len(batch):
+            waiting.append(batch[n_members:])
+            break
+    if not waiting:
+        return
+    members = pa.concat_batches(held)
+    cells, starts = np.unique(*numbers(members, "cell"), return_index=True)
+    spans = [range(*ends) for ends in pairwise([*starts, len(members)])]
+
+    def cut(rows: np.ndarray | range) -> list:
+        return [rows[start : start + tile_side] for start in range(0, len(rows), tile_side)]
+
+    for askers in chain(waiting, batches):
+        bits = np.frombuffer(b"".join(askers["probe"].to_pylist()), np.uint8).reshape(len(askers), -1)
+        probes = np.unpackbits(bits, axis=1).T[cells - askers["first_cell"][0].as_py()]
+        tiles = (product(cut(np.flatnonzero(asks)), cut(span)) for asks, span in zip(probes, spans))
+        yield search.compare(askers.select(["item", "blocks", "values"]), members, chain.from_iterable(tiles))
 
 
 def _in_parts(batches: Batches) -> Batches:
@@ -154,17 +215,43 @@ def _entries(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def _products(left: pa.RecordBatch, right: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The dot product of every two rows, and how many blocks they share."""
-    products, n_shared = np.zeros((len(left), len(right))), np.zeros((len(left), len(right)), np.int32)
+    """The dot product of every two rows, and how many blocks they share.
+
+    Blocks that many rows share are multiplied as matrices, and the others pair by pair.
+    """
     (rows, blocks, values), (other_rows, other_blocks, other_values) = _entries(left), _entries(right)
-    for block in np.intersect1d(blocks, other_blocks):
-        own, others = blocks == block, other_blocks == block
-        pairs = np.ix_(rows[own], other_rows[others])
-        products[pairs] += values[own] @ other_values[others].T
-        n_shared[pairs] += 1
+    n_blocks = max(blocks.max(), other_blocks.max()) + 1
+    n_own, n_others = (np.bincount(side, minlength=n_blocks) for side in (blocks, other_blocks))
+    common = np.flatnonzero(n_own * n_others * _DENSE_SPEEDUP >= len(left) * len(right))
+    common = common[np.argsort(-n_own[common] * n_others[common], kind="stable")[:_MAX_DENSE_BLOCKS]]
+    slots = np.full(n_blocks, -1)
+    slots[common] = np.arange(len(common))
+    own = _dense((len(left), len(common)), rows, slots[blocks], values)
+    others = _dense((len(right), len(common)), other_rows, slots[other_blocks], other_values)
+    products, n_shared = (one @ other.T for one, other in zip(own, others))
+
+    order, firsts = np.argsort(other_blocks, kind="stable"), np.cumsum(n_others) - n_others
+    n_pairs = np.where(slots[blocks] < 0, n_others[blocks], 0)
+    ends = np.cumsum(n_pairs)
+    for start in range(0, ends[-1], _PAIRS_AT_ONCE):
+        pairs = np.arange(start, min(start + _PAIRS_AT_ONCE, ends[-1]))
+        one = np.searchsorted(ends, pairs, "right")
+        other = order[firsts[blocks[one]] + pairs - ends[one] + n_pairs[one]]
+        places = rows[one] * len(right) + other_rows[other]
+        np.add.at(products.reshape(-1), places, np.einsum("ij,ij->i", values[one], other_values[other]))
+        np.add.at(n_shared.reshape(-1), places, np.float32(1))
     return products, n_shared
 
 
+def _dense(
+    shape: tuple[int, int], rows: np.ndarray, slots: np.ndarray, values: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For the blocks whose slot isn't negative: each row's values end to end, and a 1 for each block that it has."""
+    matrix, filled, chosen = np.zeros((*shape, values.shape[1])), np.zeros(shape, np.float32), slots >= 0
+    matrix[rows[chosen], slots[chosen]], filled[rows[chosen], slots[chosen]] = values[chosen], 1
+    return matrix.reshape(shape[0], -1), filled
+
+
 def _folded(batch: pa.RecordBatch, n_blocks: int) -> np.ndarray:
     """Dense vectors of a bounded number of blocks, by which cells are chosen. Further blocks wrap around."""
     rows, blocks, values = _entries(batch)
@@ -188,6 +275,11 @@ def _affinities(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return points.reshape(len(points), -1) @ centres.reshape(len(centres), -1).T
 
 
+def _homes(batch: pa.RecordBatch, centres: np.ndarray) -> pa.Array:
+    """The nearest cell of each row."""
+    return pa.array(_affinities(_folded(batch, centres.shape[1]), centres).argmax(axis=1), pa.int32())
+
+
 def _nearest_cells(batch: pa.RecordBatch, centres: np.ndarray) -> np.ndarray:
     """All cells for each row, the nearest first."""
     return np.argsort(-_affinities(_folded(batch, centres.shape[1]), centres), kind="stable").astype(np.int32)
