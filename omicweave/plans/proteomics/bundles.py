@@ -28,7 +28,9 @@ def bundle_peptides(groups: DataFrame) -> Bundles:
     """Bundle the non-empty peptide tokens of the groups that have a non-empty protein token."""
     groups = evidenced_groups(groups)
     sightings = groups.selectExpr("row_id", "experiment_id", "explode(peptides) AS peptide_sequence")
-    listings = named(first_row="min(row_id)", rows_hash="bit_xor(xxhash64(row_id))", n_rows="count(*)")
+    # With the first row left out, the hash is 0 for most bundles, and takes next to no room once compressed.
+    other_rows = "bit_xor(xxhash64(row_id)) ^ xxhash64(min(row_id))"
+    listings = named(first_row="min(row_id)", rows_hash=other_rows, n_rows="count(*)")
     peptides = materialize(sightings.groupBy(*PEPTIDE).agg(*listings))
     # Most peptides have one group, which their bundle names already.
     in_several = skew_join(sightings, measured_side(peptides.where("n_rows > 1")), PEPTIDE).select("row_id", *BUNDLE)

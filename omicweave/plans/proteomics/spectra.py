@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from omicweave.functions.expressions import named
 from omicweave.operators.gather import gather_by
-from omicweave.operators.joins import skew_join
+from omicweave.operators.joins import measured_side, skew_join
 from omicweave.operators.ordered import SlicedGroups, Total
 from omicweave.plans.proteomics.bundles import BUNDLE, IS_VALID_MATCH, bundle_peptides
 from omicweave.plans.proteomics.identification import PEPTIDE, PROTEIN
@@ -27,6 +27,7 @@ logger = logging.getLogger(__name__)
 MAX_MEAN_ERROR = 0.010000001
 
 _EDGES_PER_FILE = 2_000_000
+_MATCH = ["row_id", *PEPTIDE, "sample_name"]
 _GROUP = ["experiment_id", "group_id"]
 _GROUP_IN_SAMPLE = ["experiment_id", "sample_name", "group_id"]
 
@@ -53,25 +54,30 @@ def quantify_from_spectra(
     bundles, thresholds = run_together(spark, steps)
     problem = f"""CASE WHEN NOT {IS_VALID_MATCH} THEN 'invalid'
         WHEN threshold IS NULL OR error_probability > threshold THEN 'rejected'
-        WHEN sample_name IS NULL THEN 'no_sample' WHEN first_row IS NULL THEN 'no_protein' END"""
-    judged = skew_join(skew_join(matches, thresholds, "experiment_id", "left"), bundles.peptides, PEPTIDE, "left")
-    judged = materialize(judged.select("row_id", *PEPTIDE, "sample_name", *BUNDLE, *named(problem=problem)))
-    problems = write_table(judged.where("problem IS NOT NULL").drop(*BUNDLE), output_folder, "problems")
+        WHEN sample_name IS NULL THEN 'no_sample' END"""
+    judged = skew_join(matches, thresholds, "experiment_id", "left").select(*_MATCH, *named(problem=problem))
+    # A match that counts needs only its sample and bundle from here on. The others are kept whole for the report.
+    orphan = named(orphan=f"IF(first_row IS NULL, struct({', '.join(_MATCH)}), NULL)")
+    accepted = skew_join(judged.where("problem IS NULL"), bundles.peptides, PEPTIDE, "left")
+    accepted = materialize(accepted.select("sample_name", *BUNDLE, *orphan))
+    orphans = accepted.where("first_row IS NULL").selectExpr("orphan.*", "'no_protein' AS problem")
+    problems = write_table(judged.where("problem IS NOT NULL").union(orphans), output_folder, "problems")
     if totals := dict(problems.groupBy("problem").count().collect()):
         logger.warning("Peptide matches that weren't counted: %s", totals)
 
     regrouped = materialize(indistinguishable_proteins(bundles.holders))
     claims = skew_join(bundles.holders.withColumnRenamed("uniprot_id", "group_id"), regrouped, _GROUP, "left_semi")
-    spectra = judged.where("problem IS NULL").groupBy("sample_name", *BUNDLE).agg(*named(n_spectra="count(*)"))
-    counts = skew_join(_divided(spectra, claims), regrouped, _GROUP)
-    counts = materialize(counts.select(*_GROUP_IN_SAMPLE, "protein_ids", "n_unique", "n_shared", "spectral_count"))
-
-    edges = counts.selectExpr(
+    counted = accepted.where("first_row IS NOT NULL")
+    spectra = counted.groupBy("sample_name", *BUNDLE).agg(*named(n_spectra="count(*)"))
+    # A group travels as one row. Its samples and proteins are paired only in the task that writes them.
+    quantified = materialize(_divided(spectra, materialize(claims)).join(regrouped.hint("merge"), _GROUP))
+    sizes = quantified.groupBy("experiment_id").agg(*named(n_rows="sum(bigint(size(samples)) * size(protein_ids))"))
+    gathered = gather_by(quantified, "experiment_id", "group_id", _EDGES_PER_FILE, measured_side(sizes))
+    edges = _per_sample(gathered).selectExpr(
         "sample_name", "explode(protein_ids) AS uniprot_id", "group_id", "spectral_count", "experiment_id AS experiment"
     )
-    gathered = gather_by(edges, "experiment", "uniprot_id", _EDGES_PER_FILE)
-    write_csv(gathered, f"{output_folder}/QUANTIFICATION", partition_by="experiment")
-    return SpectralCounts(counts, problems)
+    write_csv(edges, f"{output_folder}/QUANTIFICATION", partition_by="experiment")
+    return SpectralCounts(_per_sample(quantified), problems)
 
 
 def error_thresholds(matches: DataFrame, max_mean_error: float) -> DataFrame:
@@ -81,7 +87,7 @@ def error_thresholds(matches: DataFrame, max_mean_error: float) -> DataFrame:
         n_matches=Total("sum", "n"), n_wrong=Total("sum", "n * error_probability")
     )
     acceptable = so_far.rows().where(f"n_wrong / n_matches < {max_mean_error}D")
-    return materialize(acceptable.groupBy("experiment_id").agg(*named(threshold="max(error_probability)")))
+    return measured_side(acceptable.groupBy("experiment_id").agg(*named(threshold="max(error_probability)")))
 
 
 def indistinguishable_proteins(holders: DataFrame) -> DataFrame:
@@ -93,17 +99,30 @@ def indistinguishable_proteins(holders: DataFrame) -> DataFrame:
 
 
 def _divided(spectra: DataFrame, claims: DataFrame) -> DataFrame:
-    """Deal each bundle's spectra of a sample to the groups that claim it."""
+    """Deal each bundle's spectra of a sample to the groups that claim it. Each group gets a list of its ``samples``."""
     in_sample = ["sample_name", *BUNDLE]
-    contested = spectra.join(claims.groupBy(*BUNDLE).agg(*named(n_groups="count(*)")), BUNDLE)
-    dealt = materialize(skew_join(claims, contested, BUNDLE))
+    contested = claims.groupBy(*BUNDLE).agg(*named(n_groups="count(*)")).where("n_groups > 1")
+    dealt = skew_join(skew_join(claims, contested, BUNDLE, "left"), spectra, BUNDLE)
     own = dealt.groupBy(*_GROUP_IN_SAMPLE).agg(
-        *named(n_unique="sum(IF(n_groups = 1, n_spectra, 0))", n_shared="sum(IF(n_groups > 1, n_spectra, 0))")
+        *named(
+            n_unique="sum(IF(n_groups IS NULL, n_spectra, 0))",
+            shared=f"collect_list(struct({', '.join(BUNDLE)}, n_groups, n_spectra)) FILTER (WHERE n_groups > 1)",
+        )
     )
-    shared = skew_join(dealt.where("n_groups > 1"), own, _GROUP_IN_SAMPLE)
+    own = materialize(own)
+    shared = own.selectExpr(*_GROUP_IN_SAMPLE, "n_unique", "inline(shared)")
     rivals = shared.groupBy(*in_sample).agg(*named(all_unique="sum(n_unique)"))
-    portions = skew_join(shared, rivals, in_sample).groupBy(*_GROUP_IN_SAMPLE).agg(
-        *named(portions="sum(n_spectra * IF(all_unique > 0, n_unique / all_unique, 1 / n_groups))")
+    portion = "n_spectra * IF(all_unique > 0, n_unique / all_unique, 1 / n_groups)"
+    portions = skew_join(shared, rivals.hint("merge"), in_sample).select(
+        *_GROUP_IN_SAMPLE, "n_unique", "n_spectra", *named(portion=portion)
     )
-    total = named(spectral_count="n_unique + coalesce(portions, 0D)")
-    return own.join(portions, _GROUP_IN_SAMPLE, "left").select("*", *total)
+    unshared = own.where("size(shared) = 0").selectExpr(*_GROUP_IN_SAMPLE, "n_unique", "0L", "0D")
+    totals = named(n_unique="max(n_unique)", n_shared="sum(n_spectra)", spectral_count="max(n_unique) + sum(portion)")
+    counts = portions.union(unshared).repartition(*_GROUP).groupBy(*_GROUP_IN_SAMPLE).agg(*totals)
+    samples = named(samples="collect_list(struct(sample_name, n_unique, n_shared, spectral_count))")
+    return counts.groupBy(*_GROUP).agg(*samples)
+
+
+def _per_sample(quantified: DataFrame) -> DataFrame:
+    rows = quantified.selectExpr(*_GROUP, "protein_ids", "inline(samples)")
+    return rows.select(*_GROUP_IN_SAMPLE, "protein_ids", "n_unique", "n_shared", "spectral_count")

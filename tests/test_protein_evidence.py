@@ -15,6 +15,7 @@ from tests import brute_force
 from tests.awkward_tables import SAMPLES
 from tests.builders import frame
 from tests.comparison import assert_rows
+from tests.work import measured_work
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -101,6 +102,16 @@ def test_spectra_are_controlled_regrouped_divided_and_written(spark, tmp_path):
     assert_rows(read_csv_text(spark, f"{tmp_path}/QUANTIFICATION", schema=layout), edges)
 
 
+def test_samples_and_proteins_are_not_paired_before_a_shuffle(spark, tmp_path):
+    proteins, samples = [f"P{n:03d}" for n in range(200)], [f"s{n}" for n in range(100)]
+    groups, matches = experiment(spark, [(";".join(proteins), "a")], [(sample, "a", 0.0) for sample in samples])
+    with measured_work(spark) as work:
+        counts, _ = quantify_from_spectra(matches, groups, str(tmp_path))
+    assert_rows(counts, [("E", sample, "P000", proteins, 1, 0, 1.0) for sample in samples])
+    assert read_csv_text(spark, f"{tmp_path}/QUANTIFICATION").count() == len(proteins) * len(samples)
+    assert work.rows_shuffled < len(proteins) * len(samples) / 4
+
+
 @pytest.mark.parametrize("sample_rows, tile", [(20_000, 1_000), (40, 7)], ids=["default", "small_sample_and_tiles"])
 def test_nearly_all_coregulated_proteins_are_found_with_exact_cosines(spark, configure, data_dir, sample_rows, tile):
     groups, firsts = read_table(spark, data_dir, "protein_groups"), defaultdict(dict)
