@@ -102,9 +102,21 @@ def covered(
     return edges[0::2], edges[1::2]
 
 
+def grouped_order(values: np.ndarray) -> np.ndarray:
+    """An order that brings equal whole numbers together, and keeps the order among them.
+
+    Sorting short hashes with the places in their low bits is several times faster than a stable sort, which is left
+    for when two different values share a hash.
+    """
+    low = np.uint64((1 << len(values).bit_length()) - 1)
+    packed = np.sort((values.astype(np.uint64) * GOLDEN & ~low) | np.arange(len(values), dtype=np.uint64))
+    order, ties = (packed & low).view(np.int64), np.flatnonzero((packed[1:] ^ packed[:-1]) <= low)
+    return order if np.array_equal(values[order[ties]], values[order[ties + 1]]) else np.argsort(values, kind="stable")
+
+
 def sliding_distinct(values: np.ndarray, length: int) -> np.ndarray:
     """How many different values there are among the ``length`` that start at each place."""
-    places, order = np.arange(len(values)), np.argsort(values, kind="stable")
+    places, order = np.arange(len(values)), grouped_order(values)
     previous = np.full(len(values), -1)
     repeats = values[order[1:]] == values[order[:-1]]
     previous[order[1:][repeats]] = order[:-1][repeats]

@@ -14,21 +14,28 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from omicweave.functions.expressions import named
-from omicweave.llm.arrays import Ragged, from_binary, ranges, signed, sliding_distinct, to_binary
+from omicweave.llm.arrays import Ragged, from_binary, grouped_order, ranges, signed, sliding_distinct, to_binary
 from omicweave.llm.documents import KEY, KEY_LAYOUT
+from omicweave.llm.heavy_hitters import frequent_keys
+from omicweave.llm.parcels import Parcels, bucket_count
 from omicweave.llm.set_join import RECORD, SetJoin
 from omicweave.llm.words import Words, shingles, text_slices
 from omicweave.operators.joins import measured_side, skew_join
-from omicweave.operators.kernels import Batches, Results, columns, map_batches, numbers, run_numbers
-from omicweave.sources.scratch import materialize
+from omicweave.operators.kernels import Batches, Results, columns, map_batches, map_groups, numbers, run_numbers
+from omicweave.sources.scratch import materialize, materialize_observed
 
 _STRETCH_STARTS = 256
 _BYTES_AT_ONCE = 1 << 16
 _STRETCH_LAYOUT = f"{KEY_LAYOUT}, start INT, nth INT, is_open BINARY, sizes ARRAY<SMALLINT>, text STRING"
 _CLUE_LAYOUT = f"{KEY_LAYOUT}, place INT, position BIGINT, token BIGINT, largest INT, aligned BIGINT"
+_TOKEN_LAYOUT = "token BIGINT, position BIGINT, smallest SMALLINT"
+_TOKENS = Parcels(token=np.int64, position=np.int64, smallest=np.int16, is_open=np.bool)
+_SEEN = Parcels(position=np.int64, token=np.int64, first=np.int64, smallest=np.int16, n=np.int64)
 _UNSEEN = np.iinfo(np.int64).max
 
 
@@ -41,15 +48,12 @@ class Contenders:
         stretches, order = materialize(map_batches(documents, kernels.stretches, _STRETCH_LAYOUT)), [*KEY, "start"]
         # These numbers ascend from task to task. All stretches of a document lie in one, so theirs have no gaps.
         in_order = stretches.repartitionByRange(*KEY).sortWithinPartitions(*order)
-        self._stretches = materialize(in_order.selectExpr("*", "monotonically_increasing_id() AS stretch"))
+        numbered = in_order.selectExpr("*", "monotonically_increasing_id() AS stretch")
+        n_tokens = f"coalesce(sum(size(sizes) + {kernels.n_tokens - 1}), 0)"
+        self._stretches, size = materialize_observed(numbered, n_tokens=n_tokens)
 
-        facts = named(first="min(position)", smallest="min(smallest)", n="count(*)")
-        known = materialize(self._tokens().groupBy("token").agg(*facts).where("n > 1"))
-        seen = skew_join(self._tokens(only_open=True).drop("smallest"), known, "token").where("first < position")
-        gathered = seen.groupBy(*named(stretch=f"position DIV {kernels.span}")).agg(
-            *named(seen="collect_list(struct(position, token, first, smallest, n))")
-        )
-        self._clues = materialize(map_batches(self._stretches.join(gathered, "stretch"), kernels.clues, _CLUE_LAYOUT))
+        informed = self._stretches.join(self._seen_tokens(size["n_tokens"]), "stretch")
+        self._clues = materialize(map_batches(informed, kernels.clues, _CLUE_LAYOUT))
 
     def alignments(self) -> DataFrame:
         """Starts that have a clue, each with the source document and the ``shift`` at which it first occurs."""
@@ -68,8 +72,8 @@ class Contenders:
         if clues.isEmpty():
             return settled.limit(0)
         wanted = measured_side(clues.groupBy("token").agg(*named(largest="max(largest)")))
-        n_tokens = self._kernels.n_tokens
-        marks = skew_join(self._tokens(), wanted, "token").selectExpr("position", f"{n_tokens} AS reach", "largest")
+        tokens, n_tokens = map_batches(self._stretches, self._kernels.tokens, _TOKEN_LAYOUT), self._kernels.n_tokens
+        marks = skew_join(tokens, wanted, "token").selectExpr("position", f"{n_tokens} AS reach", "largest")
         marks = marks.union(clues.selectExpr("position", "1", str(n_tokens)))
         gather = named(marks="collect_set(array(offset, reach, largest))")
         marked = self._stretches.join(self._located(marks, "position").groupBy("stretch").agg(*gather), "stretch")
@@ -77,9 +81,24 @@ class Contenders:
         matches = self._join.later_matches(passages, clues)
         return matches.selectExpr(*KEY, "place AS start", "place + 1 AS end", "source_id")
 
-    def _tokens(self, only_open: bool = False) -> DataFrame:
-        kernel = partial(self._kernels.tokens, only_open)
-        return map_batches(self._stretches, kernel, "token BIGINT, position BIGINT, smallest SMALLINT")
+    def _seen_tokens(self, n_tokens: int) -> DataFrame:
+        """For each ``stretch``, what is known of those tokens of its open passages that occur earlier too.
+
+        Tokens meet their equals in buckets. The frequent ones, no more than the summaries have counters, are
+        aggregated beforehand and scattered.
+        """
+        spark, stretches, kernels = self._stretches.sparkSession, self._stretches, self._kernels
+        keys = frequent_keys(stretches.select("text"), kernel=kernels.token_keys).toArrow()["key"]
+        common = map_batches(stretches, partial(kernels.among, spark.sparkContext.broadcast(keys)), _TOKEN_LAYOUT)
+        facts = named(first="min(position)", smallest="min(smallest)", n="count(*)")
+        frequent = spark.sparkContext.broadcast(common.groupBy("token").agg(*facts).toArrow())
+
+        n_buckets = bucket_count(spark, n_tokens)
+        by_token = partial(_TOKENS.deal, partial(kernels.slot_tokens, frequent), n_buckets)
+        by_stretch = partial(_SEEN.deal, partial(kernels.look_up, frequent), n_buckets)
+        tokens = map_batches(stretches, by_token, _TOKENS.dealt_layout)
+        seen = map_groups(tokens, ["bucket"], by_stretch, _SEEN.dealt_layout)
+        return map_groups(seen, ["bucket"], kernels.gather, f"stretch BIGINT, {_SEEN.layout}")
 
     def _located(self, rows: DataFrame, position: str) -> DataFrame:
         span = self._kernels.span
@@ -113,27 +132,64 @@ class _Kernels:
                 "text": texts,
             }
 
-    def tokens(self, only_open: bool, batches: Batches) -> Results:
-        """Every token of the stretches, or of their open passages, with the ``smallest`` set of its stretch."""
+    def token_keys(self, batches: Batches) -> Results:
+        """Every token of the stretches, as a ``key``."""
+        return ({"key": signed(shingles(batch["text"], self.shingle_words).values)} for batch in text_slices(batches))
+
+    def tokens(self, batches: Batches) -> Results:
+        """Every token, with the ``smallest`` set of its stretch, and whether a passage that has it ``is_open``."""
         for batch in text_slices(batches):
             tokens, sizes = shingles(batch["text"], self.shingle_words), Ragged.from_arrow(batch["sizes"])
-            chosen = np.ones(len(tokens.values), bool)
-            if only_open:
-                n_begun = np.cumsum(np.bincount(self._open_starts(batch)[0], minlength=len(chosen)))
-                chosen = n_begun > np.append(np.zeros(self.n_tokens, int), n_begun[: -self.n_tokens])
+            n_begun = np.cumsum(np.bincount(self._open_starts(batch)[0], minlength=len(tokens.values)))
             yield {
-                "token": signed(tokens.values[chosen]),
-                "position": ranges(batch["stretch"].to_numpy() * self.span, tokens.sizes)[chosen],
-                "smallest": np.repeat(sizes.reduce(np.minimum, sizes.values), tokens.sizes)[chosen],
+                "token": signed(tokens.values),
+                "position": ranges(batch["stretch"].to_numpy() * self.span, tokens.sizes),
+                "smallest": np.repeat(sizes.reduce(np.minimum, sizes.values), tokens.sizes),
+                "is_open": n_begun > np.append(np.zeros(self.n_tokens, int), n_begun[: -self.n_tokens]),
             }
 
+    def among(self, wanted: Broadcast, batches: Batches) -> Results:
+        """The occurrences of some tokens."""
+        for tokens in map(pa.record_batch, self.tokens(batches)):
+            yield columns(tokens.filter(pc.is_in(tokens["token"], wanted.value)))
+
+    def slot_tokens(self, frequent: Broadcast, batches: Batches) -> Results:
+        """Every token with a ``slot``, which it shares with its equals unless it is frequent."""
+        for tokens in self.tokens(batches):
+            is_frequent = np.asarray(pc.is_in(tokens["token"], frequent.value["token"]))
+            yield tokens | {"slot": np.where(is_frequent, tokens["position"], tokens["token"])}
+
+    def look_up(self, frequent: Broadcast, batches: Batches) -> Results:
+        """From whole buckets, the open tokens that occur earlier too, with their facts and the stretch as ``slot``."""
+        for batch in _TOKENS.opened(batches):
+            batch = batch.take(grouped_order(batch["token"].to_numpy()))
+            token, position, smallest, is_open = numbers(batch, "token", "position", "smallest", "is_open")
+            group = run_numbers(token)
+            lists = Ragged.of_sizes(token, np.bincount(group))
+            first, smallest = (lists.reduce(np.minimum, values) for values in (position, smallest))
+            facts = {"first": first, "smallest": smallest, "n": lists.sizes}
+            rows = pc.index_in(token[lists.offsets[:-1]], frequent.value["token"])
+            for name, values in facts.items():
+                values[np.asarray(rows.is_valid())] = frequent.value[name].take(rows.drop_null()).to_numpy()
+            seen = np.flatnonzero(is_open & (facts["first"][group] < position))
+            own = {"slot": position[seen] // self.span, "position": position[seen], "token": token[seen]}
+            yield own | {name: values[group[seen]] for name, values in facts.items()}
+
+    def gather(self, batches: Batches) -> Results:
+        """From whole buckets, one row with the seen tokens of each ``stretch``."""
+        for batch in _SEEN.opened(batches):
+            stretch = batch["position"].to_numpy() // self.span
+            order = grouped_order(stretch)
+            offsets = np.flatnonzero(np.diff(stretch[order], prepend=-1, append=-1))
+            yield {"stretch": stretch[order[offsets[:-1]]]} | _SEEN.pack(batch.take(order), offsets)
+
     def clues(self, batches: Batches) -> Results:
-        """The clues of each open start, from what is known of the tokens of its stretch that were ``seen`` before."""
+        """The clues of each open start, from what is known of the tokens of its stretch that were seen before."""
         for batch in text_slices(batches, _BYTES_AT_ONCE):
             stretch, nth, start = numbers(batch, "stretch", "nth", "start")
             starts, sizes, origins = self._open_starts(batch)
-            position, token, first, smallest, count = (field.to_numpy() for field in batch["seen"].flatten().flatten())
-            owners = batch["seen"].value_parent_indices().to_numpy()
+            position, token, first, smallest, count = (field.to_numpy() for field in _SEEN.unpack(batch).columns)
+            owners = _SEEN.owners(batch)
             # Facts are numbered from the rarest token on, and a token that repeats always gets its first number.
             facts = np.flatnonzero(first < (stretch - nth)[owners] * self.span)
             facts = facts[np.lexsort((token[facts], count[facts]))]

@@ -21,31 +21,48 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from omicweave.functions.expressions import named
 from omicweave.llm import jaccard
-from omicweave.llm.arrays import Ragged, covered, odd_multipliers, portions, ranges, signed, sliding_distinct, to_binary
+from omicweave.llm.arrays import (
+    Ragged,
+    covered,
+    grouped_order,
+    odd_multipliers,
+    portions,
+    ranges,
+    signed,
+    sliding_distinct,
+    to_binary,
+)
 from omicweave.llm.contenders import Contenders
 from omicweave.llm.documents import KEY, KEY_LAYOUT, NO_ID, keyed_rows, keyed_texts, once_each, restricted_to, unpack
 from omicweave.llm.heavy_hitters import frequent_keys
+from omicweave.llm.parcels import Parcels, bucket_count
 from omicweave.llm.tasks import annotate
 from omicweave.llm.words import CUT_LAYOUT, Words, cut_columns, shingles, text_slices
 from omicweave.operators.joins import skew_join
 from omicweave.operators.kernels import Batches, Results, columns, map_batches, map_groups, numbers, run_numbers
 from omicweave.operators.reshape import union_all
-from omicweave.sources.scratch import materialize
+from omicweave.sources.scratch import LoopState, materialize
 
 _BLOCK_STARTS = 256
 _MAX_DEPTH = 10
 _LOW_HALF = (1 << 32) - 1
 _WORDS_AT_ONCE = 200_000
+_ROW_WINDOWS = 64
+_ROWS_AT_ONCE = 1024
 _SIMILAR, _EQUAL = 1, 2
 _WINDOW, _OPEN_RUN, _COPIED_RUN = 1, 0, -1
 _SOURCE = ["source_id", "source_version"]
 _RUN_LAYOUT = f"{KEY_LAYOUT}, start INT, end INT"
 _WINDOW_LAYOUT = f"{KEY_LAYOUT}, centre INT, reach BIGINT"
+_WINDOWS = Parcels(key=np.int64, id=np.int64, version=np.int64, centre=np.int32, reach=np.int64)
+_KEYS = Parcels(key=np.int64)
 _HOLDER_LAYOUT = "source_id BIGINT, source_version BIGINT, shift INT"
 _FOLLOWS = f"id != source_id OR version != source_version OR shift != 0 OR reach > {_LOW_HALF}"
 
@@ -124,13 +141,14 @@ class Passages:
     def verify(self, batches: Batches) -> Results:
         """The starts at which a passage is similar or equal to the holder's, given two blocks and their ``runs``."""
         for batch in text_slices(batches):
-            own, held = (shingles(batch[name], self.shingle_words) for name in ("text", "other_text"))
+            blocks = pa.concat_arrays([batch["text"], batch["other_text"]]).dictionary_encode()
+            tokens, sides = shingles(blocks.dictionary, self.shingle_words), blocks.indices.to_numpy().reshape(2, -1)
             runs = batch["runs"].flatten().flatten().to_numpy().reshape(-1, 3)
             owners, documents = batch["runs"].value_parent_indices().to_numpy(), batch.select([*KEY, "source_id"])
             for part in portions(runs[:, 1] - runs[:, 0] + self.n_tokens, _WORDS_AT_ONCE):
                 rows, (starts, ends, shifts) = owners[part], runs[part].T
                 sizes, places = ends - starts + self.n_tokens - 1, np.stack([starts, starts + shifts]) % _BLOCK_STARTS
-                verdicts = self._compare(own.cut(rows, places[0], sizes), held.cut(rows, places[1], sizes))
+                verdicts = self._compare(*(tokens.cut(side[rows], place, sizes) for side, place in zip(sides, places)))
                 compared = ranges((rows << 32) + starts, ends - starts)
                 for verdict in (_SIMILAR, _EQUAL):
                     found = np.sort(compared[verdicts == verdict])
@@ -284,34 +302,61 @@ def _open_keys(batches: Batches) -> Results:
 def _shared_windows(texts: DataFrame, method: Passages) -> DataFrame:
     """The windows whose min-hash ``key`` occurs in several documents, with the holder's ``shift``.
 
-    The windows of a frequent min-hash are scattered, and get their holder from an aggregate instead.
+    The windows are worked out once and kept, many to a row, until they are grouped. Those of a frequent min-hash are
+    scattered, and get their holder from an aggregate instead.
     """
-    frequent = frequent_keys(texts, kernel=method.windows).selectExpr("key", "key AS frequent_key")
-    windows = map_batches(texts, method.windows, f"key BIGINT, {_WINDOW_LAYOUT}")
-    window = windows.columns[1:]
-    spread = windows.join(F.broadcast(frequent), "key", "left").selectExpr(
-        "IF(frequent_key IS NULL, key, xxhash64(key, id, version, centre)) AS slot", "frequent_key", *window
-    )
-    layout = f"slot BIGINT, frequent_key BIGINT, {_WINDOW_LAYOUT}, {_HOLDER_LAYOUT}, source_reach BIGINT"
-    shared = materialize(map_groups(spread, ["slot"], _follow_holders, layout))
-
-    unheld = shared.where("frequent_key IS NOT NULL").withColumn("own", F.struct(*window))
-    ends = unheld.groupBy("frequent_key").agg(*named(holder="min(own)", last="max(struct(id, version))"))
-    # There are no more keys here than the summaries have counters.
+    spark, state, window = texts.sparkSession, LoopState(), [*KEY, "centre", "reach"]
+    packed = map_batches(texts, partial(_pack_windows, method), _WINDOWS.layout)
+    windows, size = state.advance(packed, n_windows="coalesce(sum(length(key) DIV 8), 0)")
+    # There are no more frequent keys than the summaries have counters, so they and their holders may be broadcast.
+    frequent = spark.sparkContext.broadcast(frequent_keys(windows.select("key"), kernel=_unpack_keys).toArrow()["key"])
+    deal = partial(_WINDOWS.deal, partial(_slot_windows, frequent), bucket_count(spark, size["n_windows"]))
+    parcels = map_batches(windows, deal, _WINDOWS.dealt_layout)
+    layout = f"key BIGINT, {_WINDOW_LAYOUT}, {_HOLDER_LAYOUT}, source_reach BIGINT"
+    shared, _ = state.advance(map_groups(parcels, ["bucket"], partial(_follow_holders, frequent), layout))
+
+    unheld = materialize(shared.where("shift IS NULL")).withColumn("own", F.struct(*window))
+    ends = unheld.groupBy("key").agg(*named(holder="min(own)", last="max(struct(id, version))"))
     holders = F.broadcast(ends.where("struct(holder.id, holder.version) != last"))
-    held = unheld.join(holders, "frequent_key").selectExpr(
-        "frequent_key", *window, "holder.id", "holder.version", "holder.centre - centre", "holder.reach"
+    held = unheld.join(holders, "key").selectExpr(
+        "key", *window, "holder.id", "holder.version", "holder.centre - centre", "holder.reach"
     )
-    return shared.where("frequent_key IS NULL").drop("frequent_key").withColumnRenamed("slot", "key").union(held)
+    return shared.where("shift IS NOT NULL").union(materialize(held.toDF(*shared.columns)))
+
 
+def _pack_windows(method: Passages, batches: Batches) -> Results:
+    for windows in method.windows(batches):
+        if n_windows := len(windows["key"]):
+            yield _WINDOWS.pack(windows, np.append(np.arange(0, n_windows, _ROW_WINDOWS), n_windows))
 
-def _follow_holders(batches: Batches) -> Results:
+
+def _row_slices(batches: Batches) -> Batches:
     for batch in batches:
-        group, is_frequent = batch["group"].to_numpy(), batch["frequent_key"].is_valid().to_numpy(zero_copy_only=False)
-        frequent = batch.filter(is_frequent)
-        yield columns(frequent) | dict.fromkeys([*_SOURCE, "shift", "source_reach"], pa.nulls(len(frequent)))
+        yield from (batch.slice(done, _ROWS_AT_ONCE) for done in range(0, len(batch), _ROWS_AT_ONCE))
+        pa.default_memory_pool().release_unused()
+
+
+def _unpack_keys(batches: Batches) -> Results:
+    return (columns(_KEYS.unpack(batch)) for batch in _row_slices(batches))
+
+
+def _slot_windows(frequent: Broadcast, batches: Batches) -> Results:
+    for batch in map(_WINDOWS.unpack, _row_slices(batches)):
+        keys, ids, versions, centres = numbers(batch, "key", *KEY, "centre")
+        is_frequent = np.asarray(pc.is_in(batch["key"], frequent.value))
+        yield columns(batch) | {"slot": np.where(is_frequent, keys + (ids << 20) + versions + centres, keys)}
+
+
+def _follow_holders(frequent: Broadcast, batches: Batches) -> Results:
+    for batch in _WINDOWS.opened(batches):
+        keys, is_frequent = batch["key"].to_numpy(), np.asarray(pc.is_in(batch["key"], frequent.value))
+        unheld = batch.filter(is_frequent)
+        yield columns(unheld) | dict.fromkeys([*_SOURCE, "shift", "source_reach"], pa.nulls(len(unheld)))
 
-        others = batch.filter(~is_frequent & (np.bincount(group)[group] > 1))
+        order = grouped_order(keys)
+        group = run_numbers(keys[order])
+        repeats = ~is_frequent[order] & (np.bincount(group)[group] > 1)
+        others = batch.take(order[repeats]).append_column("group", pa.array(group[repeats]))
         others = others.take(np.lexsort(numbers(others, "centre", "version", "id", "group")))
         group, ids, versions, centres, reach = numbers(others, "group", *KEY, "centre", "reach")
         first, last = np.searchsorted(group, group, "left"), np.searchsorted(group, group, "right") - 1

@@ -65,18 +65,23 @@ class SetJoin:
         some records, only those are matched, and the others are just sources.
         """
         rarity = records.sparkSession.sparkContext.broadcast(Rarity.of(records, self.shingle_words))
-        sketches = materialize(map_batches(records, partial(self._sketch, rarity), _SKETCH_LAYOUT))
+        sketches = map_batches(records, partial(self._sketch, rarity), _SKETCH_LAYOUT)
+        if askers is not None:
+            flags = measured_side(askers.select(*RECORD).distinct().withColumn("is_asker", F.lit(True)))
+            sketches = skew_join(sketches, flags, RECORD, "left").withColumn("is_asker", F.isnotnull("is_asker"))
+        sketches = materialize(sketches)
         repeated = sketches.groupBy("fingerprint").agg(*named(source="min(struct(id, version, place))", n="count(*)"))
         firsts = measured_side(repeated.where("n > 1").select("fingerprint", "source.*").toDF("fingerprint", *SOURCE))
         equal = skew_join(sketches, firsts, "fingerprint")
         is_first = "id = source_id AND version = source_version AND place = source_place"
-        representatives = materialize(equal.where(is_first).drop(*SOURCE).distinct())
-        sets = skew_join(sketches, firsts, "fingerprint", "left_anti").unionByName(representatives)
+        representatives = equal.where(is_first).drop(*SOURCE, "is_asker").distinct()
 
         copies = equal.where(f"NOT ({is_first})").select(*RECORD, *SOURCE)
         if askers is not None:
-            asked = materialize(restricted_to(sketches, askers.select(*RECORD)).select("fingerprint", *RECORD))
-            sets, copies = flag_matches(sets, asked, "fingerprint", "is_asker"), copies.join(asked, RECORD, "left_semi")
+            asked = materialize(sketches.where("is_asker").select("fingerprint", *RECORD))
+            representatives = flag_matches(representatives, asked, "fingerprint", "is_asker")
+            copies = copies.join(asked, RECORD, "left_semi")
+        sets = skew_join(sketches, firsts, "fingerprint", "left_anti").unionByName(materialize(representatives))
         similar = self._similar_sets(sets, records)
         if not self.within_documents:
             at_home = "id = source_id AND version = source_version"

@@ -2,13 +2,15 @@
 
 import random
 from collections import Counter
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from omicweave.llm.arrays import Ragged, covered, range_pairs, sliding_distinct
+from omicweave.llm.arrays import GOLDEN, Ragged, covered, grouped_order, range_pairs, sliding_distinct
 from omicweave.llm.heavy_hitters import misra_gries
+from omicweave.llm.parcels import Parcels
 from omicweave.llm.passage_dedup import compact_windows
 from omicweave.llm.suffix_automaton import SuffixAutomaton
 from omicweave.llm.words import ALPHANUMERIC, NON_SPACE, Words, shingles, text_slices
@@ -87,6 +89,23 @@ def test_compact_windows_group_the_starts_by_their_least_token(n_values):
     ]
 
 
+@pytest.mark.parametrize("step", [1, pow(int(GOLDEN), -1, 2**64)], ids=["plain", "clashing_hashes"])
+def test_equal_values_come_together_in_their_own_order(step):
+    values = np.random.default_rng(0).integers(20, size=300, dtype=np.uint64) * np.uint64(step)
+    groups = [(value, list(places)) for value, places in groupby(grouped_order(values), values.__getitem__)]
+    assert sorted(groups) == [(value, np.flatnonzero(values == value).tolist()) for value in np.unique(values)]
+
+
+def test_parcels_hold_every_record_once_and_a_slot_in_one_bucket():
+    parcels, numbers = Parcels(number=np.int32, is_odd=np.bool), np.arange(700_000)
+    parts = [{"slot": part % 1_000 - 500, "number": part, "is_odd": part % 2 == 1} for part in np.split(numbers, 7)]
+    dealt = pa.concat_batches([pa.record_batch(rows) for rows in parcels.deal(iter, 16, parts)])
+    number, is_odd = map(np.asarray, parcels.unpack(dealt).columns)
+    buckets = dealt["bucket"].to_numpy()[parcels.owners(dealt)]
+    assert np.array_equal(np.sort(number), numbers) and np.array_equal(is_odd, number % 2 == 1)
+    assert len(dealt) == 32 and len(np.unique(number % 1_000 * 16 + buckets)) == 1_000
+
+
 def test_sliding_distinct_counts():
     values = np.random.default_rng(0).integers(6, size=200)
     assert sliding_distinct(values, 9).tolist() == [len(set(values[start : start + 9])) for start in range(200)]

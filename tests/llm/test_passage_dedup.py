@@ -6,6 +6,7 @@ from omicweave.llm.passage_dedup import Passages, remove_repeated_passages
 from tests.comparison import assert_rows
 from tests.llm import brute_force
 from tests.llm.corpora import assert_carried, documents, edited, prose, with_clashing_columns, words
+from tests.work import measured_work
 
 
 def removed_words(found: list) -> set[tuple[int, int]]:
@@ -81,6 +82,18 @@ def test_a_passage_in_a_third_of_the_documents_stays_only_in_the_first(spark):
     assert all(25 <= row.spans[0].start <= 30 and 81 <= row.spans[0].end <= 86 for row in found)
 
 
+def test_windows_and_tokens_are_not_shuffled_as_a_row_each(spark):
+    rng = random.Random(4)
+    passages = [prose(rng, 200) for _ in range(100)]
+    rows = [(n, f"{prose(rng, 900)} {passages[n % 100]} {prose(rng, 900)}") for n in range(200)]
+    with measured_work(spark) as work:
+        found = remove_repeated_passages(documents(spark, rows)).where("n_removed > 0").collect()
+    assert sorted(row.doc_id for row in found) == list(range(100, 200))
+    assert {tuple(span) for row in found for span in row.spans} == {(895, 1_105)}
+    # These texts have about 100,000 windows.
+    assert work.rows_shuffled < 40_000
+
+
 def test_odd_rows(spark):
     rng = random.Random(3)
     text, short, own, long = prose(rng, 50), prose(rng, 49), prose(rng, 80), prose(rng, 100_000)
